@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from homesift import columns as C
-from homesift.functions.parsing import to_double
+from homesift.functions.parsing import is_number
 from homesift.rules import Box, Rules
 
 
@@ -34,8 +34,9 @@ def in_box(lat: Column, lon: Column, box: Box) -> Column:
 
 def has_point(rules: Rules) -> Column:
     """The coordinate texts are numbers inside the country's box; never null."""
-    inside = in_box(to_double(F.col(C.LAT)), to_double(F.col(C.LON)), rules.box)
-    return F.coalesce(inside, F.lit(False))
+    lat, lon = F.col(C.LAT), F.col(C.LON)
+    inside = in_box(lat.try_cast("double"), lon.try_cast("double"), rules.box)
+    return F.coalesce(is_number(lat) & is_number(lon) & inside, F.lit(False))
 
 
 def has_numeric_district() -> Column:

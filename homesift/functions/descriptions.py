@@ -1,13 +1,15 @@
 """Facts that an advert states in its free text. The whole text is always searched."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from homesift.rules import RENT, SALE, Range
 
-# A mention starts where a run of digits starts or where the last mention ended. Saying so keeps
-# the search linear on long runs of digits.
-_AREA_MENTION = r"(?:\G|(?<![0-9]))([0-9]++(?:[.,][0-9]++)?)[ \xA0]?m[²2]"
+# A mention starts inside a run of digits only right after an 'm2'. Saying so keeps the search linear
+# on long runs of digits.
+_AREA_MENTION = r"([0-9](?<![^m][0-9][0-9])[0-9]*+(?:[.,][0-9]++)?)[ \xA0]?m[²2]"
 
 # Layouts such as '2+kk' (two rooms with a kitchenette) and '3+1' (three rooms and a kitchen).
 _LAYOUT = r"(?<![0-9])([1-9]\+(?:kk|1))(?![0-9])"
@@ -15,6 +17,21 @@ _LAYOUT = r"(?<![0-9])([1-9]\+(?:kk|1))(?![0-9])"
 # The Czech words with which an advert announces its offer type.
 OFFER_WORDS = {RENT: "pronájem", SALE: "prodej"}
 
+# Czech word stems for the condition, construction and extras that move a home's price.
+FEATURE_STEMS = {
+    "new_build": "novostavb",
+    "renovated": "po rekonstrukci",
+    "unrenovated": "původní",
+    "brick": "cihl",
+    "prefab": "panel",
+    "lift": "výtah",
+    "balcony": "balk",
+    "terrace": "teras",
+    "garage": "garáž",
+    "garden": "zahrad",
+    "cellar": "sklep",
+}
+
 
 def area_mentions(description: Column) -> Column:
     """The number of every '54 m²' or '54,5m2' in the text, as written, from left to right."""
@@ -38,8 +55,12 @@ def states_own_area(description: Column) -> Column:
 
 
 def announced_offer(description: Column) -> Column:
-    """The offer type that the text names first, or null."""
-    pattern = f"(?iu){'|'.join(OFFER_WORDS.values())}"
-    found = F.lower(F.regexp_extract(description, pattern, 0))
-    offers = F.create_map(*[F.lit(text) for offer, word in OFFER_WORDS.items() for text in (word, offer)])
-    return offers[found]
+    """The offer type that the text names, or null if it names none or several."""
+    named = topics(description, OFFER_WORDS)
+    return F.when(named.isin(*OFFER_WORDS), named)
+
+
+def topics(description: Column, stems: Mapping[str, str]) -> Column:
+    """The names of the stems that occur in the text in any case, separated by spaces."""
+    lowered = F.lower(description)
+    return F.concat_ws(" ", *[F.when(lowered.contains(stem), name) for name, stem in stems.items()])

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 def apply_aliases(name: Column, aliases: Mapping[str, str]) -> Column:
     """Replace a name that equals an alias, ignoring case but not spaces; keep any other."""
-    lowered = F.lower(name)
-    replaced = [
-        F.when(lowered == alias.lower(), official) for alias, official in aliases.items()
-    ]
-    return F.coalesce(*replaced, name)
+    if not aliases:
+        return name
+    pairs = [F.lit(text) for alias, official in aliases.items() for text in (alias.lower(), official)]
+    return F.coalesce(F.create_map(*pairs)[F.lower(name)], name)
 
 
 def normalize_key(name: Column) -> Column:
     """Strip outer spaces, close up hyphens, collapse white space and lower-case. Accents stay."""
     collapsed = F.regexp_replace(F.trim(name), r"\s+", " ")
-    return F.lower(F.regexp_replace(collapsed, " ?- ?", "-"))
+    hyphen = F.lit("-")
+    return F.lower(F.replace(F.replace(collapsed, F.lit(" -"), hyphen), F.lit("- "), hyphen))
 
 
 def district_key(district: Column, aliases: Mapping[str, str]) -> Column:

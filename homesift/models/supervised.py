@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homesift import columns as C
 from homesift.functions.descriptions import area_mentions, first_plausible_area, layout, states_own_area
 from homesift.functions.geo import grid_cell
-from homesift.models.training import Learner, LinearLearner, description_words, mean_log_error, traits
+from homesift.models.training import Learner, LinearLearner, mean_log_error, traits
 from homesift.operators.nearest import with_nearest
 from homesift.rules import RENT, Range
 
@@ -31,9 +31,7 @@ class PriceModel(LinearLearner):
                 region=["offer_type", "kraj"],
                 district=["okres"],
                 district_town=[F.col(C.CITY) == F.substring_index("okres", "-", 1)],
-                square=list(grid_cell(2).values()),
             ),
-            "words": description_words(),
             "log_area": F.log("area"),
         }
 
@@ -71,7 +69,6 @@ class AreaModel(LinearLearner):
                 year=[unsure, "rok"],
                 district=[F.when(unsure, F.lower(F.trim(C.DISTRICT)))],
             ),
-            "words": description_words(),
             "log_own_area": F.when(unsure, 0.0).otherwise(log_mentioned),
             "log_other_area": F.when(unsure, log_mentioned).otherwise(0.0),
         }
@@ -95,7 +92,6 @@ class OfferTypeModel(LinearLearner):
     def features(self) -> dict[str, Column]:
         return {
             "traits": traits(kind=["property_type"], price=[_log_step("price", 1)], ppm=[_log_step("ppm", 1)]),
-            "words": description_words(),
         }
 
     def estimator(self) -> Estimator:

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift import columns as C
+from homesift.functions.descriptions import FEATURE_STEMS, OFFER_WORDS, topics
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources.scratch import materialize, scratch_path
 from homesift.sources.tables import read_table, save_table
@@ -99,13 +100,12 @@ class Learner(ABC):
 
 
 class LinearLearner(Learner):
-    """A linear model over ``traits`` (categories), ``words`` and any further, numeric features.
+    """A linear model over the categories in ``traits`` and any further, numeric features.
 
     The number of weights is capped, so the memory that training needs does not grow with the data.
     """
 
     max_traits = 600
-    word_buckets = 256
 
     @abstractmethod
     def estimator(self) -> Estimator:
@@ -120,11 +120,10 @@ class LinearLearner(Learner):
         """``predicted``, made from the estimator's output."""
 
     def fit(self, training: DataFrame, path: str) -> None:
-        numbers = [name for name in training.columns if name not in (C.ID, "row_kind", "actual", "traits", "words")]
+        numbers = [name for name in training.columns if name not in (C.ID, "row_kind", "actual", "traits")]
         stages = [
             CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=self.max_traits, binary=True),
-            HashingTF(inputCol="words", outputCol="word_flags", numFeatures=self.word_buckets, binary=True),
-            VectorAssembler(inputCols=["trait_flags", "word_flags", *numbers], outputCol="features"),
+            VectorAssembler(inputCols=["trait_flags", *numbers], outputCol="features"),
             self.estimator(),
         ]
         Pipeline(stages=stages).fit(training.withColumn("label", self.target())).save(path)
@@ -134,15 +133,11 @@ class LinearLearner(Learner):
 
 
 def traits(**parts: Sequence[Column | str]) -> Column:
-    """One category per argument, named by the argument and the values of its columns, nulls included."""
-    return F.array(*[F.concat(F.lit(name), F.struct(*values).cast("string")) for name, values in parts.items()])
-
-
-def description_words() -> Column:
-    """The distinct lower-cased words of the whole description. Numbers are left out, so that a price
-    or an area in the text cannot slip in unnoticed."""
-    text = F.lower(F.coalesce(C.DESCRIPTION, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{3,}+"), 0))
+    """The categories of a listing: one per argument, named by it and the values of its columns, and
+    one for each offer type and feature that the description mentions."""
+    stated = F.array(*[F.concat_ws("|", F.lit(name), *values) for name, values in parts.items()])
+    described = topics(F.col(C.DESCRIPTION), {**OFFER_WORDS, **FEATURE_STEMS})
+    return F.concat(stated, F.split(described, " "))
 
 
 def mean_log_error() -> Column:

@@ -28,6 +28,10 @@ _SITE = ["market", "lat", "lon"]
 _CELL = ["market", "level", "y", "x"]
 _SPOT = ["market", "spot_y", "spot_x"]
 
+# The cells of level n are 4**n metres wide. A site searches the first level that exceeds its radius.
+_SIDE_M = "shiftleft(1L, 2 * level)"
+_LEVEL = "if(radius = 0, 0, length(conv(radius, 10, 4)))"
+
 # A spot is a cell so small that all distances inside it round to 0 m.
 _SPOT_M = 0.35
 # A spot with this many candidates gets a shortlist instead of being joined with itself.
@@ -47,6 +51,12 @@ class _Plane:
     def east(self) -> Column:
         return (F.col("lon") - self.box.lon.low) * (0.999 * metres_per_lon_degree(self.box)[0])
 
+    def at_most(self, other: str) -> str:
+        """SQL for a cheap bound that the metres to the point in the struct ``other`` never exceed."""
+        north = f"(lat - {other}.lat) * {METRES_PER_DEGREE}D"
+        east = f"(lon - {other}.lon) * {metres_per_lon_degree(self.box)[1]}D"
+        return f"sqrt({north} * {north} + {east} * {east}) + 1e-6"
+
     def spot_side(self) -> float:
         shortest, longest = metres_per_lon_degree(self.box)
         return _SPOT_M * 0.999 * shortest / longest
@@ -124,20 +134,21 @@ def _with_search_radius(candidates: DataFrame, plane: _Plane, k: int, radius_m:
     )
     along = Window.partitionBy("stretch", "market").orderBy("z", C.ID)
     crowded = F.lead("z", max(_CROWD, k)).over(along) == F.col("z")
-    distances = F.transform("around", lambda other: distance_m(F.col("lat"), F.col("lon"), other.lat, other.lon))
-    radius = F.least(F.get(F.sort_array(distances), k), F.lit(radius_m))
-    return curve.withColumns(
-        {
-            "around": F.collect_list(F.struct("lat", "lon")).over(along.rowsBetween(-k, k)),
-            "last_needed": F.when(crowded, F.lead(C.ID, k).over(along)),
-        }
-    ).select(*candidates.columns, F.when(F.col("is_first"), radius).alias("radius"), "last_needed")
+    steps = [step for step in range(-k, k + 1) if step]
+    around = {f"around_{step + k}": F.lead("point", step).over(along) for step in steps}
+    bounds = ", ".join(f"least(floor({plane.at_most(other)} + 0.5), {radius_m:d})" for other in around)
+    radius = f"if(is_first, sort_array(array({bounds}))[{k - 1}], NULL) AS radius"
+    return (
+        curve.withColumn("point", F.struct("lat", "lon"))
+        .withColumns({**around, "last_needed": F.when(crowded, F.lead(C.ID, k).over(along))})
+        .selectExpr(*candidates.columns, radius, "last_needed")
+    )
 
 
 def _probes(candidates: DataFrame, plane: _Plane) -> DataFrame:
-    """Each site once per cell that its radius reaches, on the finest grid of cells no narrower than it."""
-    probes = candidates.where("radius IS NOT NULL").withColumn("level", F.expr("int(ceil(log(4, radius + 1)))"))
-    side, reach = F.pow(F.lit(4), "level"), F.col("radius") + 0.501
+    """Each site once per cell that its radius reaches, on its own level."""
+    probes = candidates.where("radius IS NOT NULL").withColumn("level", F.expr(_LEVEL))
+    side, reach = F.expr(_SIDE_M), F.col("radius") + 0.501
     for axis, metres in (("y", plane.north()), ("x", plane.east())):
         cells = F.sequence(F.floor((metres - reach) / side), F.floor((metres + reach) / side))
         probes = probes.withColumn(axis, F.explode(cells))
@@ -145,9 +156,9 @@ def _probes(candidates: DataFrame, plane: _Plane) -> DataFrame:
 
 
 def _entries(candidates: DataFrame, plane: _Plane, radius_m: int) -> DataFrame:
-    """Each candidate once per grid, in its cell. The cells of level n are 4**n metres wide."""
-    levels = list(range(math.floor(math.log(radius_m + 2, 4)) + 2))
-    side = F.pow(F.lit(4), "level")
+    """Each candidate once per grid, in its cell."""
+    levels = list(range((radius_m.bit_length() + 1) // 2 + 1))
+    side = F.expr(_SIDE_M)
     placed = candidates.withColumn("level", F.explode(F.lit(levels)))
     return _as_entries(placed.withColumns({"y": F.floor(plane.north() / side), "x": F.floor(plane.east() / side)}))
 

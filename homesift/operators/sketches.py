@@ -90,17 +90,16 @@ def frequent_values(scrapes: DataFrame, rules: Rules = DEFAULT_RULES, share: flo
     }
     # The sketch errs by at most 3.5 rows in every `tracked`.
     tracked = math.ceil(3.5 / (share / 4))
-    partial = (
-        scrapes.select((F.spark_partition_id() % _MERGING_TASKS).alias("task"), *[text.alias(name) for name, text in fields.items()])
-        .groupBy("task")
-        .agg(F.count("*").alias("n"), *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in fields])
-    )
-    merged = partial.agg(
-        F.sum("n").alias("n"),
-        *[F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {tracked}) AS {name}") for name in fields],
-    )
+    task = (F.spark_partition_id() % _MERGING_TASKS).alias("task")
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in fields]
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})")
     return (
-        merged.unpivot("n", list(fields), "field_name", "items")
+        scrapes.select(task, *[text.alias(name) for name, text in fields.items()])
+        .groupBy("task")
+        .agg(F.count("*").alias("n"), *sketches)
+        .unpivot("n", list(fields), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("n").alias("n"), merged.alias("items"))
         .select("n", "field_name", F.inline("items"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("n") * (0.75 * share)))
         .selectExpr("field_name", "item AS value_text", "count AS approx_rows")

@@ -77,7 +77,7 @@ def join_salted(
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table of short rows is small enough to send to every executor."""
-    return df.select().offset(BROADCAST_ROWS.of(df.sparkSession)).isEmpty()
+    return df.count() <= BROADCAST_ROWS.of(df.sparkSession)
 
 
 def join_lookup(

@@ -127,10 +127,8 @@ def publish_market_table(
         "lat",
         "lon",
     )
-    # Rebalancing gives each folder a few full files instead of one from every task, and splits large ones.
-    folders = ["rok", "offer_type"]
     target = output or scratch_path(spark, "market")
-    return save_table(market.hint("rebalance", *folders), target, folders, require_unique)
+    return save_table(market, target, ["rok", "offer_type"], require_unique)
 
 
 def _unique_and_as_long_as(source: DataFrame) -> Callable[[DataFrame], None]:

@@ -1,55 +1,25 @@
-"""Findings that depend on the order of an advert's updates, kept right when updates come late.
-
-A late update can land anywhere in its advert's history, so all of that history is needed. It is
-kept in a Parquet log and not in per-key stream state, where one busy advert would become a single
-huge value. Each batch looks at its own adverts only and stores only the findings it changes.
-"""
+"""Findings that depend on the order of an advert's updates, kept right when updates come late."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.functions.checks import is_missing
 from homesift.operators.changes import is_applicable, plausible_upserts, with_previous_update, with_return
-from homesift.operators.skew import HotKeys, join_lookup
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
-from homesift.streaming.job import StreamJob
-
-
-class HistoryJob(StreamJob):
-    """A job that logs its updates under ``output/history`` and revises findings from that log."""
-
-    source_table = "listing_updates"
-    source_schema = schemas.UPDATES
-
-    def __init__(self, spark: SparkSession, output: str | None, rules: Rules):
-        super().__init__(spark, output, rules)
-        self.history = self.log_table("history")
-
-    @abstractmethod
-    def revise(self, updates: DataFrame, hot: HotKeys, tag: str) -> None:
-        """Store what changes, given every update of the batch's adverts once, marked ``is_new``."""
-
-    def write(self, batch: DataFrame, tag: str) -> None:
-        earlier = self.history.read() if self.history.folders else None
-        arrived = self.history.append(batch, tag)
-        updates = arrived.withColumn("is_new", F.lit(True))
-        if earlier is not None:
-            related = join_lookup(earlier, arrived.select(C.ID).distinct(), [C.ID], "left_semi", at_most=arrived)
-            updates = updates.unionByName(related.withColumn("is_new", F.lit(False)))
-        distinct = updates.groupBy(*arrived.columns).agg(F.every("is_new").alias("is_new"))
-        self.revise(distinct, HotKeys.find(self.history.read(), [C.ID]), tag)
+from homesift.streaming.job import HistoryJob
 
 
 class PriceDrops(HistoryJob):
     """Alerts under ``output/alerts`` for plausible upserts whose price is at least ``percent`` below
     the one just before of the same advert and offer type."""
 
+    source_table = "listing_updates"
+    source_schema = schemas.UPDATES
+
     def __init__(
         self, spark: SparkSession, output: str | None = None, rules: Rules = DEFAULT_RULES, percent: int = 5
     ):
@@ -62,10 +32,10 @@ class PriceDrops(HistoryJob):
         price = "bigint(price) AS price" if self.rules.number_scale == 0 else "price"
         return taken.selectExpr("update_id", C.ID, "offer_type", "changed_at", price)
 
-    def revise(self, updates: DataFrame, hot: HotKeys, tag: str) -> None:
+    def revise(self, events: DataFrame, tag: str) -> None:
         # A new update may raise an alert; an old one that a new one now precedes may also lose its own.
         changes = (
-            with_previous_update(updates, hot)
+            with_previous_update(events, self.hot_adverts())
             .selectExpr("*", "previous.price AS old_price", "price AS new_price")
             .withColumn("dropped", F.col("new_price") * 100 <= F.col("old_price") * (100 - self.percent))
             .where("if(is_new, dropped, previous.is_new)")
@@ -80,6 +50,9 @@ class PriceDrops(HistoryJob):
 class Relistings(HistoryJob):
     """Every deletion under ``output/matches``, with its advert's first return within ``within_days``."""
 
+    source_table = "listing_updates"
+    source_schema = schemas.UPDATES
+
     def __init__(
         self, spark: SparkSession, output: str | None = None, rules: Rules = DEFAULT_RULES, within_days: int = 14
     ):
@@ -91,8 +64,8 @@ class Relistings(HistoryJob):
         taken = feed.where(is_applicable() & ~is_missing(C.ID, self.rules))
         return taken.select("update_id", C.ID, "change_type", "changed_at")
 
-    def revise(self, updates: DataFrame, hot: HotKeys, tag: str) -> None:
-        changed = with_return(updates, self.within_days, hot).where("is_new OR comeback.is_new")
+    def revise(self, events: DataFrame, tag: str) -> None:
+        changed = with_return(events, self.within_days, self.hot_adverts()).where("is_new OR comeback.is_new")
         matches = changed.selectExpr(
             "update_id AS delete_update_id",
             C.ID,

@@ -6,8 +6,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from homesift import columns as C
+from homesift.operators.skew import HotKeys, join_lookup
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.session import configured
 from homesift.sources.dataset import Dataset
@@ -24,6 +27,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -93,3 +97,32 @@ class StreamJob(ABC):
         for table in self._tables:
             table.undo(tag)
         self.write(batch, tag)
+
+
+class HistoryJob(StreamJob):
+    """A job that logs its events under ``output/history`` and revises its findings from that log.
+
+    A late event can land anywhere in its advert's history, so all of that history is needed. It is
+    kept in Parquet and not in per-key stream state, where one busy advert would become a single
+    huge value. Each batch shuffles the history of its own adverts only.
+    """
+
+    def __init__(self, spark: SparkSession, output: str | None = None, rules: Rules = DEFAULT_RULES):
+        super().__init__(spark, output, rules)
+        self.history = self.log_table("history")
+
+    @abstractmethod
+    def revise(self, events: DataFrame, tag: str) -> None:
+        """Store what changes, given every event of the batch's adverts once, marked ``is_new``."""
+
+    def write(self, batch: DataFrame, tag: str) -> None:
+        earlier = self.history.read() if self.history.folders else None
+        arrived = self.history.append(batch, tag)
+        events = arrived.withColumn("is_new", F.lit(True))
+        if earlier is not None:
+            related = join_lookup(earlier, arrived.select(C.ID).distinct(), [C.ID], "left_semi", arrived)
+            events = events.unionByName(related.withColumn("is_new", F.lit(False)))
+        self.revise(events.groupBy(*arrived.columns).agg(F.every("is_new").alias("is_new")), tag)
+
+    def hot_adverts(self) -> HotKeys:
+        return HotKeys.find(self.history.read(), [C.ID])

@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift import columns as C
-from homesift.operators.changes import merge_spells
 from homesift.operators.cleaning import is_clean, keep_residential
-from homesift.operators.history import sightings
-from homesift.operators.skew import join_lookup
+from homesift.operators.history import sightings, spells_of
 from homesift.operators.typed import with_measures
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
-from homesift.sources.scratch import cached
-from homesift.streaming.feeds import drop_repeats
-from homesift.streaming.job import StreamJob
+from homesift.streaming.job import HistoryJob, StreamJob
 
 
 class CleanListings(StreamJob):
@@ -46,12 +42,13 @@ class CleanListings(StreamJob):
         return self.cleaned.read()
 
 
-class ListingSpells(StreamJob):
+class ListingSpells(HistoryJob):
     """Each advert's spells on the market under ``output/spells``.
 
     A spell ends when the advert goes unseen for more than ``gap_days``. Spark's session windows
-    need a watermark, which would drop late sightings. Each batch instead merges its new sightings
-    into the stored spells of their adverts, so a late one can extend a spell or unite two.
+    need a watermark, which would drop late sightings. Sightings are logged under ``output/history``
+    instead, and each batch redoes the spells of its own adverts, so a late sighting can extend a
+    spell or unite two.
     """
 
     source_table = "listings_raw"
@@ -65,20 +62,19 @@ class ListingSpells(StreamJob):
         self.spells = self.keyed_table("spells", [C.ID, "first_seen"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        new = drop_repeats(sightings(feed, self.rules).select(C.ID, "seen_at"), [C.ID, "seen_at"])
-        return new.selectExpr(C.ID, "seen_at AS first_seen", "seen_at AS last_seen", "1L AS n_sightings")
-
-    def write(self, batch: DataFrame, tag: str) -> None:
-        if not self.spells.folders:
-            self.spells.apply(merge_spells(batch, self.gap_days), tag=tag)
-            return
-        with cached(batch) as new:
-            ids = new.select(C.ID).distinct()
-            stored = self.spells.read(lambda rows: join_lookup(rows, ids, [C.ID], "left_semi", new.count()))
-            merged = merge_spells(new.unionByName(stored), self.gap_days)
-            # A stored spell whose start no merged spell has was swallowed by an earlier one.
-            changes = merged.join(stored.select(C.ID, "first_seen"), [C.ID, "first_seen"], "full")
-            self.spells.apply(changes, F.isnull("last_seen"), tag)
+        return sightings(feed, self.rules).select(C.ID, "seen_at")
+
+    def revise(self, events: DataFrame, tag: str) -> None:
+        spells = spells_of(events, self.gap_days, known=~F.col("is_new"))
+        # A spell that now starts earlier replaces the stored ones that it swallowed.
+        changes = spells.selectExpr(
+            C.ID,
+            "explode(array_union(array(first_seen), known_starts)) AS first_seen",
+            "last_seen",
+            "n_sightings",
+            "first_seen AS current_start",
+        )
+        self.spells.apply(changes, F.expr("first_seen <> current_start"), tag, changes.columns[:-1])
 
     def result(self) -> DataFrame:
         return self.spells.read()
