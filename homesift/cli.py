@@ -1,4 +1,4 @@
-"""The command line: list the jobs, show one's SQL definition, or run one."""
+"""The command line: list the jobs, show one's SQL definition, run one, or load a CSV export."""
 
 from __future__ import annotations
 
@@ -6,81 +6,115 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from homesift.catalog import Job, jobs, sql_definition
 from homesift.errors import DataError
+from homesift.plans.loading import load_csv_export
 from homesift.rules import Rules
 from homesift.session import build_session
-from homesift.sources.tables import save_table
+from homesift.sources.tables import is_path, save_table
+
+
+class _UsageError(Exception):
+    """The arguments ask for something that cannot be done."""
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    available = jobs()
-    if args.command == "list":
-        for name, job in sorted(available.items()):
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    if args.job not in available:
-        parser.error(f"there is no job {args.job!r}; 'list' shows them all")
-    job = available[args.job]
-    if args.command == "sql":
-        print(sql_definition(job) or f"-- {args.job} has no SQL definition")
-        return
-
     try:
-        options = _options(job, args)
-    except (OSError, ValueError) as error:
+        args.action(args)
+    except _UsageError as error:
         parser.error(str(error))
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("homesift").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"homesift {args.job}")
-    try:
-        result = job(spark, args.data, **options)
-        (save_table(result, args.save) if args.save else result).show(args.rows, truncate=40)
     except DataError as error:
-        parser.exit(1, f"{args.job} stopped: {error}\n")
+        parser.exit(1, f"stopped: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="homesift", description="Clean and analyse scraped property adverts.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    commands.add_parser("sql", help="print a job's SQL definition").add_argument("job")
-    run = commands.add_parser("run", help="run a job and show the first rows of its result")
+
+    def command(name: str, action: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(action=action)
+        return added
+
+    command("list", _list_jobs, "list the jobs")
+    command("sql", _print_definition, "print a job's SQL definition").add_argument("job")
+
+    run = command("run", _run_job, "run a job and show the first rows of its result")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="the folder of the input tables")
-    run.add_argument("--output", help="where a job that stores tables or models keeps them")
-    run.add_argument("--save", help="a folder or table name to store the returned rows under")
+    run.add_argument("--output", type=_folder, help="the folder in which a job keeps its tables or models")
+    run.add_argument("--save", help="a folder (with a '/') or table name to store the returned rows under")
     run.add_argument("--rules", type=Path, help="a JSON file of rules that replace the defaults")
     run.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="a further argument of the job")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    load = command("load-csv", _load_csv, "load a CSV export as the table listings_raw of a data folder")
+    load.add_argument("export", help="the folder of the CSV files")
+    load.add_argument("--output", type=_folder, required=True, help="the data folder to load into")
+    load.add_argument("--expected-rows", type=int, help="the number of records that the sender states")
+    load.add_argument("--crlf", action="store_true", help="records end in CR LF instead of LF")
     return parser
 
 
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in sorted(jobs().items()):
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _print_definition(args: argparse.Namespace) -> None:
+    print(sql_definition(_job(args.job)) or f"-- {args.job} has no SQL definition")
+
+
+def _run_job(args: argparse.Namespace) -> None:
+    job = _job(args.job)
+    options = _options(job, args)
+    result = job(_session(), args.data, **options)
+    (save_table(result, args.save) if args.save else result).show(args.rows, truncate=40)
+
+
+def _load_csv(args: argparse.Namespace) -> None:
+    loaded = load_csv_export(_session(), args.export, args.output, args.expected_rows, "\r\n" if args.crlf else "\n")
+    print(f"loaded {loaded.count()} rows")
+
+
+def _session() -> SparkSession:
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("homesift").setLevel(logging.INFO)
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _folder(path: str) -> str:
+    return path if is_path(path) else f"./{path}"
+
+
+def _job(name: str) -> Job:
+    try:
+        return jobs()[name]
+    except KeyError:
+        raise _UsageError(f"there is no job {name!r}; 'list' shows them all") from None
+
+
 def _options(job: Job, args: argparse.Namespace) -> dict[str, object]:
-    options = {}
+    options = {"output": args.output} if args.output else {}
     for setting in args.set:
         name, _, value = setting.partition("=")
         try:
             options[name] = json.loads(value)
         except ValueError:
-            raise ValueError(f"--set takes NAME=JSON, such as months=6, not {setting!r}") from None
-    if args.output:
-        options["output"] = args.output
+            raise _UsageError(f"--set takes NAME=JSON, such as months=6, not {setting!r}") from None
     if args.rules:
-        options["rules"] = Rules.from_dict(json.loads(args.rules.read_text("utf-8")))
+        try:
+            options["rules"] = Rules.from_dict(json.loads(args.rules.read_text("utf-8")))
+        except (OSError, ValueError, TypeError, KeyError) as error:
+            raise _UsageError(f"cannot use {args.rules}: {error}") from None
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(options) - set(accepted)):
-        raise ValueError(f"{args.job} takes no {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
+        raise _UsageError(f"{args.job} takes no {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
     return options
-
-
-if __name__ == "__main__":
-    main()

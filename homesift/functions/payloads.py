@@ -69,4 +69,5 @@ def data_field_kinds(payload: Column) -> Column:
 
 def _kind(value: Column) -> Column:
     name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return F.when(name == "void", "null").when(name.isin("string", "boolean", "object", "array"), name).otherwise("number")
+    named_alike = name.isin("string", "boolean", "object", "array")
+    return F.when(named_alike, name).when(name == "void", "null").otherwise("number")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
@@ -16,6 +16,8 @@ from homesift.functions.names import normalize_key
 from homesift.operators.skew import join_lookup
 from homesift.sources.scratch import materialize
 
+SIGNALS = ("price", "size", "text_area", "place", "offer")
+
 # Every signal is a deviation in units of what is usual. Up to this many count for nothing, and
 # more than the cap count no further, so that several doubts outweigh one extreme one.
 _TOLERATED, _CAP = 2.0, 8.0
@@ -70,24 +72,26 @@ def score_adverts(market: DataFrame, municipalities: DataFrame, threshold: float
     compared = _against_peers(compared, adverts, "area", [["property_type"], ["layout"]], "size_signal")
     compared = _against_district(compared, municipalities)
 
-    signals = ["price", "size", "text_area", "place", "offer"]
-    doubts = {
-        name: F.expr(f"least(greatest(abs({name}_signal) - {_TOLERATED}D, 0), {_CAP - _TOLERATED}D)") for name in signals
-    }
-    strongest = F.greatest(*[F.struct(doubt.alias("doubt"), F.lit(name).alias("reason")) for name, doubt in doubts.items()])
+    doubts = {name: _doubt(F.col(f"{name}_signal")) for name in SIGNALS}
+    strongest = F.greatest(*[F.struct(doubts[name].alias("doubt"), F.lit(name).alias("reason")) for name in SIGNALS])
     return compared.withColumn("score", reduce(add, doubts.values())).select(
         C.ID,
         "offer_type",
         "okres",
         "ppm",
         "expected_ppm",
-        *[f"{name}_signal" for name in signals],
+        *[f"{name}_signal" for name in SIGNALS],
         "score",
         F.when(F.col("score") > 0, strongest.reason).alias("main_reason"),
         (F.col("score") >= threshold).alias("needs_review"),
     )
 
 
+def _doubt(signal: Column) -> Column:
+    """What a signal adds to the score; nothing if it is null."""
+    return F.least(F.greatest(F.abs(signal), F.lit(_TOLERATED)), F.lit(_CAP)) - _TOLERATED
+
+
 def _against_peers(
     rows: DataFrame, population: DataFrame, measure: str, nesting: Sequence[Sequence[str]], signal: str
 ) -> DataFrame:
@@ -97,19 +101,20 @@ def _against_peers(
     parent's, so that an odd advert cannot vouch for itself by being alone.
     """
     keys = [name for names in nesting for name in names]
-    widest = Window.partitionBy(*nesting[0])
-    groups = (
-        population.groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.sum(F.log(measure)).alias("total"), F.var_pop(F.log(measure)).alias("spread"))
-        .withColumn("level", F.sum("total").over(widest) / F.sum("n").over(widest))
-        .withColumn("variance", F.try_divide(F.expr("sum(n * spread)").over(widest), F.expr("sum(n - 1)").over(widest)))
+    logged = F.log(measure)
+    groups = population.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.sum(logged).alias("total"), F.var_pop(logged).alias("spread")
     )
+
+    def summed(term: str, depth: int) -> Column:
+        return F.sum(F.expr(term)).over(Window.partitionBy(*[name for names in nesting[:depth] for name in names]))
+
+    level = summed("total", 1) / summed("n", 1)
     for depth in range(2, len(nesting) + 1):
-        peers = Window.partitionBy(*[name for names in nesting[:depth] for name in names])
-        pulled = (F.sum("total").over(peers) + F.col("level") * _PRIOR_ADVERTS) / (F.sum("n").over(peers) + _PRIOR_ADVERTS)
-        groups = groups.withColumn("level", pulled)
-    usual = F.greatest(F.sqrt("variance"), F.lit(_MIN_LOG_SPREAD)).alias("usual")
-    norms = materialize(groups.select(F.struct(*keys).alias("peers"), "level", usual), "peer-norms")
+        level = (summed("total", depth) + level * _PRIOR_ADVERTS) / (summed("n", depth) + _PRIOR_ADVERTS)
+    within_groups = F.sqrt(F.try_divide(summed("n * spread", 1), summed("n - 1", 1)))
+    usual = F.greatest(within_groups, F.lit(_MIN_LOG_SPREAD)).alias("usual")
+    norms = materialize(groups.select(F.struct(*keys).alias("peers"), level.alias("level"), usual), "peer-norms")
 
     joined = join_lookup(rows.withColumn("peers", F.struct(*keys)), norms, ["peers"])
     deviation = (F.log(measure) - F.col("level")) / F.col("usual")
@@ -117,6 +122,7 @@ def _against_peers(
 
 
 def _against_district(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Add ``place_signal``: the distance from the district's middle, in that of its typical town."""
     spread = f"{METRES_PER_DEGREE}D * sqrt(var_pop(lat) + var_pop(lon) * pow(cos(radians(avg(lat))), 2))"
     districts = (
         municipalities.dropna(subset=["okres_text", "lat", "lon"])
@@ -127,6 +133,7 @@ def _against_district(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
             F.expr(f"greatest({spread}, {_MIN_DISTRICT_RADIUS_M}) AS radius"),
         )
     )
-    joined = join_lookup(rows.withColumn("key", normalize_key(F.col("okres"))), districts, ["key"], at_most=municipalities)
+    keyed = rows.withColumn("key", normalize_key(F.col("okres")))
     metres = distance_m(F.col("lat"), F.col("lon"), F.col("middle_lat"), F.col("middle_lon"))
-    return joined.select(*rows.columns, F.when(F.col("lat").isNotNull(), metres / F.col("radius")).alias("place_signal"))
+    signal = F.when(F.isnotnull("lat"), metres / F.col("radius")).alias("place_signal")
+    return join_lookup(keyed, districts, ["key"], at_most=municipalities).select(*rows.columns, signal)

@@ -14,6 +14,8 @@ from homesift.operators.typed import having
 _USUAL_LISTING_VARIANCE = 0.1
 # How many months of a series' own scatter weigh as much as the scatter expected from its size.
 _PRIOR_MONTHS = 3
+# Weights stop falling here, so that a long-dormant series keeps a weight above zero.
+_MAX_HALVINGS = 40
 
 
 def forecast_prices(
@@ -36,64 +38,69 @@ def forecast_prices(
     All series start after the last month with at least a tenth of the usual number of adverts, so
     that a few misdated ones do not move the start.
     """
+    lines = _trend_lines(_weighted_months(market, half_life))
+    centre = F.expr("mean_y + slope * (months_ahead - mean_x)")
+    line_error = "1 / months + pow(months_ahead - mean_x, 2) * weight / (months * (weight * xx + pull))"
+    deviation = F.expr(f"sqrt(scatter * (1 + {line_error}) + pow({growth_drift}D * months_ahead, 2))")
+    ranges = [
+        F.exp(centre + deviation * (sign * NormalDist().inv_cdf(0.5 + level / 200))).alias(f"{end}_{level}")
+        for level in levels
+        for end, sign in (("low", -1), ("high", 1))
+    ]
+    return lines.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+        "kraj",
+        "offer_type",
+        F.add_months("origin", "months_ahead").alias("forecast_month"),
+        "months_ahead",
+        F.exp(centre).alias("forecast_ppm"),
+        *ranges,
+        F.expr("100 * expm1(12 * slope) AS yearly_growth_pct"),
+        "n_listings",
+    )
+
+
+def _weighted_months(market: DataFrame, half_life: float) -> DataFrame:
+    """Per series and month: ``x`` months after the ``origin``, the mean log price ``y`` and a weight ``w``."""
     offer = Window.partitionBy("offer_type")
-    monthly = (
+    squares, freedom = (F.sum(F.expr(term)).over(offer) for term in ("n * spread", "n - 1"))
+    return (
         having(market, "kraj", "created_at")
         .groupBy("offer_type", "kraj", month_of(F.col("created_at")).alias("month"))
         .agg(F.count("*").alias("n"), F.avg(F.log("ppm")).alias("y"), F.var_pop(F.log("ppm")).alias("spread"))
         .repartition("offer_type")
         .withColumn("volume", F.sum("n").over(Window.partitionBy("offer_type", "month")))
-        .withColumn("usual", F.expr("percentile(volume, 0.5, n)").over(offer))
-        .withColumns(
-            {
-                "origin": F.expr("max(if(volume * 10 >= usual, month, NULL))").over(offer),
-                "listing_variance": F.try_divide(F.expr("sum(n * spread)").over(offer), F.expr("sum(n - 1)").over(offer)),
-            }
-        )
+        .withColumn("usual_volume", F.expr("percentile(volume, 0.5, n)").over(offer))
+        .withColumn("origin", F.expr("max(if(volume * 10 >= usual_volume, month, NULL))").over(offer))
+        .withColumn("listing_variance", F.try_divide(squares, freedom))
         .withColumn("x", F.months_between("month", "origin"))
-        .withColumn("w", F.expr(f"n * pow(0.5D, least(abs(x) / {half_life}D, 40))"))
+        .withColumn("w", F.expr(f"n * pow(0.5D, least(abs(x) / {half_life}D, {_MAX_HALVINGS}))"))
     )
 
+
+def _trend_lines(months: DataFrame) -> DataFrame:
+    """Per series: the line through ``mean_x`` and ``mean_y`` with its ``slope``, the ``scatter`` of
+    months around it, and the number of equally weighted ``months`` that its data is worth."""
+
     def mean(term: str) -> str:
         return f"(sum(w * {term}) / sum(w))"
 
-    series = monthly.groupBy("offer_type", "kraj", "origin", "listing_variance").agg(
+    moments = months.groupBy("offer_type", "kraj", "origin", "listing_variance").agg(
         F.expr("sum(n) AS n_listings"),
         F.expr("sum(w) AS weight"),
         F.expr("pow(sum(w), 2) / sum(w * w) AS months"),
-        F.expr(f"{mean('n')} AS monthly_n"),
-        F.expr(f"{mean('x')} AS mean_x"),
-        F.expr(f"{mean('y')} AS mean_y"),
+        *[F.expr(f"{mean(name)} AS mean_{name}") for name in ("n", "x", "y")],
         *[F.expr(f"{mean(f'{a} * {b}')} - {mean(a)} * {mean(b)} AS {a}{b}") for a, b in ("xx", "xy", "yy")],
     )
     # The added 1 keeps a slope from being read into a single month.
-    national = F.expr("sum(weight * xy)").over(offer) / (F.expr("sum(weight * xx)").over(offer) + 1)
-    expected_scatter = f"coalesce(listing_variance, {_USUAL_LISTING_VARIANCE}D) / monthly_n"
-    lines = (
-        series.withColumns({"national": national, "pull": F.expr("avg(weight * xx)").over(offer) + 1})
-        .withColumn("slope", F.expr("(weight * xy + pull * national) / (weight * xx + pull)"))
-        .withColumn("misfit", F.expr("greatest(yy - 2 * slope * xy + slope * slope * xx, 0)"))
-        .withColumn(
-            "scatter",
-            F.expr(f"(months * misfit + {_PRIOR_MONTHS} * {expected_scatter}) / (greatest(months - 2, 0) + {_PRIOR_MONTHS})"),
-        )
-    )
-
-    slope_error = "pow(months_ahead - mean_x, 2) * weight / (months * (weight * xx + pull))"
-    deviation = F.expr(f"sqrt(scatter * (1 + 1 / months + {slope_error}) + pow({growth_drift}D * months_ahead, 2))")
-    centre = F.expr("mean_y + slope * (months_ahead - mean_x)")
-    ranges = [
-        F.exp(centre + deviation * (sign * NormalDist().inv_cdf(0.5 + level / 200))).alias(f"{end}_{level}")
-        for level in levels
-        for end, sign in (("low", -1), ("high", 1))
-    ]
-    return lines.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
-        "kraj",
-        "offer_type",
-        F.add_months("origin", "months_ahead").alias("forecast_month"),
-        "months_ahead",
-        F.exp(centre).alias("forecast_ppm"),
-        *ranges,
-        F.expr("100 * expm1(12 * slope) AS yearly_growth_pct"),
-        "n_listings",
+    offer = Window.partitionBy("offer_type")
+    country = {
+        "national_slope": F.expr("sum(weight * xy)").over(offer) / (F.expr("sum(weight * xx)").over(offer) + 1),
+        "pull": F.expr("avg(weight * xx)").over(offer) + 1,
+    }
+    observed = "months * greatest(yy - 2 * slope * xy + slope * slope * xx, 0)"
+    expected = f"{_PRIOR_MONTHS} * coalesce(listing_variance, {_USUAL_LISTING_VARIANCE}D) / mean_n"
+    return (
+        moments.withColumns(country)
+        .withColumn("slope", F.expr("(weight * xy + pull * national_slope) / (weight * xx + pull)"))
+        .withColumn("scatter", F.expr(f"({observed} + {expected}) / (greatest(months - 2, 0) + {_PRIOR_MONTHS})"))
     )

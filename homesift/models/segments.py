@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from homesift import columns as C
 from homesift.operators.skew import join_lookup
 from homesift.rules import DEFAULT_RULES, Rules
-from homesift.sources.scratch import cached, materialize
+from homesift.sources.scratch import materialize
 
 Centres = Sequence[Sequence[float]]
 
@@ -26,7 +26,8 @@ def segment_market(
     Returns each home's ``segment``, numbered from 1 by rising mean price per m², and each segment's
     size, mean area and mean price. There are fewer segments only if there are fewer distinct homes.
     """
-    homes = materialize(cleaned.selectExpr(C.ID, "offer_type", "double(area) AS area", "double(ppm) AS ppm"), "segmented-homes")
+    measured = cleaned.selectExpr(C.ID, "offer_type", "double(area) AS area", "double(ppm) AS ppm")
+    homes = materialize(measured, "segmented-homes")
     offers = [homes.where(F.col("offer_type") == offer) for offer in rules.offer_types]
     clustered = reduce(DataFrame.union, [_with_cluster(offered, k, seed) for offered in offers])
 
@@ -49,15 +50,18 @@ def _with_cluster(homes: DataFrame, k: int, seed: int) -> DataFrame:
     scales = homes.selectExpr(
         *[f"array(avg(ln({axis})), if(min({axis}) < max({axis}), stddev_pop(ln({axis})), 0))" for axis in axes]
     ).first()
-    standardised = [(F.log(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales)]
-    placed = homes.withColumn("position", F.array(*standardised))
     if not any(spread for _, spread in scales):
         return homes.withColumn("cluster", F.lit(0))
+    standardised = [
+        (F.log(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales)
+    ]
+    placed = homes.withColumn("position", F.array(*standardised))
 
-    with cached(placed.groupBy("position").count()) as positions:
-        learner = KMeans(k=k, seed=seed, weightCol="count", maxIter=200, tol=0.005)
-        model = learner.fit(positions.withColumn("features", array_to_vector("position")))
-        centres = _with_no_empty_cluster(positions, [centre.tolist() for centre in model.clusterCenters()], k)
+    # Prices and areas repeat a lot, so the passes of k-means go over weighted distinct positions.
+    positions = materialize(placed.groupBy("position").count(), "positions")
+    learner = KMeans(k=k, seed=seed, weightCol="count", maxIter=200, tol=0.005)
+    model = learner.fit(positions.withColumn("features", array_to_vector("position")))
+    centres = _with_no_empty_cluster(positions, [centre.tolist() for centre in model.clusterCenters()], k)
     return placed.select(*homes.columns, _nearest(centres).cluster.alias("cluster"))
 
 

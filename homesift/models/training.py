@@ -62,13 +62,9 @@ class Learner(ABC):
         Returns ``id``, ``row_kind``, ``actual`` and ``predicted`` for the kinds of rows named.
         Predictions are null if there is nothing to train on.
         """
-        actual = F.col("actual")
-        kind = F.when(actual.isNull(), UNLABELLED).when(F.dayofmonth("created_at") % _HELD_OUT_EVERY == 0, HELD_OUT)
-        features = [column.alias(name) for name, column in self.features().items()]
-        examples = materialize(
-            listings.withColumn("actual", label).select(C.ID, kind.otherwise(TRAIN).alias("row_kind"), actual, *features),
-            "examples",
-        )
+        held_out = F.dayofmonth("created_at") % _HELD_OUT_EVERY == 0
+        kind = F.when(label.isNull(), UNLABELLED).when(held_out, HELD_OUT).otherwise(TRAIN)
+        examples = materialize(self._examples(listings, kind.alias("row_kind"), label.alias("actual")), "examples")
         training = examples.where(F.col("row_kind") == TRAIN)
         asked = examples.where(F.col("row_kind").isin(list(predict_for)))
         if training.isEmpty():
@@ -85,13 +81,15 @@ class Learner(ABC):
         path = self.report().first().model_path
         if path is None:
             raise FileNotFoundError(f"{self.output} holds no trained model")
-        features = [column.alias(name) for name, column in self.features().items()]
-        return self.apply(listings.select(C.ID, *features), path).select(C.ID, "predicted")
+        return self.apply(self._examples(listings), path).select(C.ID, "predicted")
 
     def report(self) -> DataFrame:
         """The held-out quality of the model that was last learned."""
         return read_table(self.spark, f"{self.output}/quality")
 
+    def _examples(self, listings: DataFrame, *extra: Column) -> DataFrame:
+        return listings.select(C.ID, *extra, *[column.alias(name) for name, column in self.features().items()])
+
     def _report(self, held_out: DataFrame, path: str | None) -> None:
         figures = held_out.agg(F.count("*").alias("n_held_out"), *self.quality())
         stored = save_table(figures.withColumn("model_path", F.lit(path).cast("string")), f"{self.output}/quality")

@@ -32,6 +32,9 @@ _SPOT = ["market", "spot_y", "spot_x"]
 _SIDE_M = "shiftleft(1L, 2 * level)"
 _LEVEL = "if(radius = 0, 0, length(conv(radius, 10, 4)))"
 
+# How far beyond a whole number of metres a distance can be and still round to it.
+_ROUNDING_M = 0.501
+
 # A spot is a cell so small that all distances inside it round to 0 m.
 _SPOT_M = 0.35
 # A spot with this many candidates gets a shortlist instead of being joined with itself.
@@ -49,7 +52,7 @@ class _Plane:
         return (F.col("lat") - self.box.lat.low) * METRES_PER_DEGREE
 
     def east(self) -> Column:
-        return (F.col("lon") - self.box.lon.low) * (0.999 * metres_per_lon_degree(self.box)[0])
+        return (F.col("lon") - self.box.lon.low) * self._metres_east_per_degree()
 
     def at_most(self, other: str) -> str:
         """SQL for a cheap bound that the metres to the point in the struct ``other`` never exceed."""
@@ -58,13 +61,17 @@ class _Plane:
         return f"sqrt({north} * {north} + {east} * {east}) + 1e-6"
 
     def spot_side(self) -> float:
-        shortest, longest = metres_per_lon_degree(self.box)
-        return _SPOT_M * 0.999 * shortest / longest
+        """A length in the plane that is at most ``_SPOT_M`` on the ground, anywhere in the box."""
+        return _SPOT_M * self._metres_east_per_degree() / metres_per_lon_degree(self.box)[1]
 
     def spot(self) -> dict[str, Column]:
         side = self.spot_side()
         return {"spot_y": F.floor(self.north() / side), "spot_x": F.floor(self.east() / side)}
 
+    def _metres_east_per_degree(self) -> float:
+        # A great circle is a little shorter than the parallel between the same two points.
+        return 0.999 * metres_per_lon_degree(self.box)[0]
+
 
 def value_by_comparables(
     cleaned: DataFrame, rules: Rules = DEFAULT_RULES, k: int = 5, radius_m: int = 10_000
@@ -148,7 +155,7 @@ def _with_search_radius(candidates: DataFrame, plane: _Plane, k: int, radius_m:
 def _probes(candidates: DataFrame, plane: _Plane) -> DataFrame:
     """Each site once per cell that its radius reaches, on its own level."""
     probes = candidates.where("radius IS NOT NULL").withColumn("level", F.expr(_LEVEL))
-    side, reach = F.expr(_SIDE_M), F.col("radius") + 0.501
+    side, reach = F.expr(_SIDE_M), F.col("radius") + _ROUNDING_M
     for axis, metres in (("y", plane.north()), ("x", plane.east())):
         cells = F.sequence(F.floor((metres - reach) / side), F.floor((metres + reach) / side))
         probes = probes.withColumn(axis, F.explode(cells))
@@ -175,16 +182,20 @@ def _shortlist_crowded_spots(
     Such a site has enough neighbours at 0 m, so only ids decide, and no candidate with an id after
     the spot's ``last_needed`` can be among them.
     """
-    limits = candidates.where("last_needed IS NOT NULL").withColumns(plane.spot())
-    crowded = limits.groupBy(*_SPOT).agg(F.min("last_needed").alias("cutoff"))
-    lists = materialize(crowded.selectExpr("*", f"{_SHORTLIST_LEVEL} AS level", "spot_y AS y", "spot_x AS x"), "crowded-spots")
-
-    steps = F.lit(math.ceil(0.501 / plane.spot_side()))
-    surroundings = lists
-    for axis in ("spot_y", "spot_x"):
-        surroundings = surroundings.withColumn(axis, F.explode(F.sequence(F.col(axis) - steps, F.col(axis) + steps)))
     spotted = candidates.withColumns(plane.spot())
-    listed = join_lookup(spotted, surroundings, _SPOT, "inner").where("id <= cutoff")
-    redirected = join_lookup(spotted.where("radius IS NOT NULL"), lists, _SPOT, "inner")
-    others = join_lookup(probes.withColumns(plane.spot()), lists, _SPOT, "left_anti")
-    return others.select(probes.columns).union(redirected.select(probes.columns)), entries.union(_as_entries(listed))
+    crowded = materialize(
+        spotted.where("last_needed IS NOT NULL")
+        .groupBy(*_SPOT)
+        .agg(F.min("last_needed").alias("cutoff"))
+        .selectExpr("*", f"{_SHORTLIST_LEVEL} AS level", "spot_y AS y", "spot_x AS x"),
+        "crowded-spots",
+    )
+    steps = math.ceil(_ROUNDING_M / plane.spot_side())
+    surroundings = crowded
+    for axis in ("spot_y", "spot_x"):
+        surroundings = surroundings.withColumn(axis, F.expr(f"explode(sequence({axis} - {steps}, {axis} + {steps}))"))
+    shortlisted = join_lookup(spotted, surroundings, _SPOT, "inner").where("id <= cutoff")
+
+    inside = join_lookup(spotted.where("radius IS NOT NULL"), crowded, _SPOT, "inner").select(probes.columns)
+    outside = join_lookup(probes.withColumns(plane.spot()), crowded, _SPOT, "left_anti").select(probes.columns)
+    return inside.union(outside), entries.union(_as_entries(shortlisted))

@@ -14,6 +14,7 @@ from homesift.operators.polygons import with_enclosing_district
 from homesift.operators.skew import join_lookup
 from homesift.operators.typed import having
 from homesift.rules import DEFAULT_RULES, Rules
+from homesift.sources.scratch import materialize
 
 
 def suggest_aliases(
@@ -106,7 +107,7 @@ def closest_municipality(homes: DataFrame, municipalities: DataFrame, rules: Rul
 def region_by_vote(placed: DataFrame, rules: Rules = DEFAULT_RULES, cells_per_degree: int = 8) -> DataFrame:
     """For each home with a point but no ``kraj``: the region that most homes of its grid cell name."""
     cell = grid_cell(cells_per_degree)
-    homes = having(placed.select(C.ID, "kraj", "lat", "lon"), "lat", "lon").withColumns(cell)
+    homes = materialize(having(placed, "lat", "lon").withColumns(cell).select(C.ID, "kraj", *cell), "voters")
     winners = (
         homes.groupBy(*cell, "kraj")
         .agg(F.count("kraj").alias("votes"))

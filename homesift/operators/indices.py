@@ -82,9 +82,8 @@ def _fit_repeats(changes: pd.DataFrame) -> pd.DataFrame:
     later, earlier = (changes[[name]].to_numpy() == years for name in ("rok", "earlier_rok"))
     pairs = changes.n.to_numpy()
     index = _year_index(later.astype(float) - earlier, changes.change.to_numpy(), pairs, len(years))
-    return pd.DataFrame(
-        {"offer_type": changes.offer_type.iloc[0], "rok": years, "n_pairs": pairs @ (later | earlier), "price_index": index}
-    )
+    paired_years = pd.DataFrame({"offer_type": changes.offer_type.iloc[0], "rok": years})
+    return paired_years.assign(n_pairs=pairs @ (later | earlier), price_index=index)
 
 
 def _year_index(design: np.ndarray, target: np.ndarray, weight: np.ndarray, n_years: int) -> np.ndarray:

@@ -16,12 +16,20 @@ LOADED, NO_ID, MALFORMED = OUTCOMES = ("loaded", "no_id", "malformed")
 
 
 def flatten_items(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add each item's ``outcome`` and the advert columns in its payload, all null if it is malformed."""
+    """Add each item's ``outcome`` and the advert columns in its payload, all null if it is malformed.
+
+    The payload itself is kept only for the items that are not loaded.
+    """
     payload = F.col("payload")
     parsed = items.withColumn("record", F.when(is_json_object(payload), parse_payload(payload)))
-    flat = evaluate_once(parsed, "record").selectExpr("*", *[f"record.{path} AS {name}" for name, path in PAYLOAD_PATHS.items()])
+    fields = [f"record.{path} AS {name}" for name, path in PAYLOAD_PATHS.items()]
     outcome = F.when(F.isnull("record"), MALFORMED).when(is_missing(C.ID, rules), NO_ID).otherwise(LOADED)
-    return flat.withColumn("outcome", outcome).drop("record")
+    return (
+        evaluate_once(parsed, "record")
+        .selectExpr("*", *fields)
+        .withColumns({"outcome": outcome, "payload": F.when(outcome != LOADED, payload)})
+        .drop("record")
+    )
 
 
 def split_quarantine(flat: DataFrame) -> tuple[DataFrame, DataFrame]:

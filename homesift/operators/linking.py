@@ -108,7 +108,7 @@ def cluster_same_homes(
         "lat",
         "lon",
         epoch_micros(F.col("created_at")).alias("micros"),
-        F.col("price").cast(f"decimal(18,{rules.number_scale})"),
+        (F.col("price") * 10**rules.number_scale).cast("long").alias("price"),
     )
     adverts = materialize(taken, "linkable-adverts").withColumn("cell", grid.cell())
 
@@ -117,11 +117,7 @@ def cluster_same_homes(
     shown = first_rows(adverts, ["cell"], [C.ID], _SHOWN).groupBy("cell").agg(F.min(C.ID).alias("node"), _members())
     cells = materialize(shown.join(sizes, "cell"), "advert-cells")
 
-    verdicts = _judge(_neighbouring(cells, grid), likeness)
-    found = [verdicts.where("linked"), *_settle(verdicts.where("NOT linked"), adverts, grid)]
-    edges = reduce(DataFrame.union, [links.select("a", "b") for links in found])
-
-    labelled = cells.select("cell", "node", "n").join(connected_components(edges), "node", "left")
+    labelled = cells.select("cell", "node", "n").join(_components(cells, adverts, grid), "node", "left")
     shared = labelled.where("n > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "node"))
     shared = materialize(shared, "clustered-cells")
     clusters = shared.groupBy("component").agg(F.min("node").alias("cluster_id"), F.sum("n").alias("cluster_size"))
@@ -130,25 +126,41 @@ def cluster_same_homes(
     )
 
 
+def _components(cells: DataFrame, adverts: DataFrame, grid: _Grid) -> DataFrame:
+    """The ``component`` of each ``node`` whose cell is linked to another."""
+    verdicts = _judge(_neighbouring(cells, grid), grid.likeness)
+    labels, undecided = connected_components(verdicts.where("linked")), verdicts.where("NOT linked")
+    if undecided.isEmpty():
+        return labels
+
+    # In a crowd, most undecided cells are connected some other way already and need no closer look.
+    labels = materialize(labels, "certain-components")
+    for end in ("a", "b"):
+        undecided = undecided.join(labels.toDF(end, f"component_{end}"), end, "left")
+    apart = materialize(undecided.where("(component_a = component_b) IS NOT TRUE"), "undecided-pairs")
+    found = list(_settle(apart, adverts, grid))
+    return connected_components(reduce(DataFrame.union, found, labels.toDF("a", "b"))) if found else labels
+
+
 def _members() -> Column:
     return F.collect_list(F.struct(*_TRAITS)).alias("members")
 
 
 def _neighbouring(cells: DataFrame, grid: _Grid) -> DataFrame:
     """Each two cells within reach of each other, once, as the structs ``left`` and ``right``."""
-    hosts = cells.select(F.struct("*").alias("right"), *[F.expr(f"floor(cell.{axis} / {size}) AS {axis}") for axis, size in _BLOCK.items()])
-    guests, near = cells.select(F.struct("*").alias("left")), ["left.cell < right.cell"]
+    blocks = [f"floor(cell.{axis} / {size}) AS {axis}" for axis, size in _BLOCK.items()]
+    hosts = cells.selectExpr("struct(*) AS right", "cell.kind", *blocks)
+    guests, near = cells.selectExpr("struct(*) AS left", "cell.kind"), []
     for axis, reach in grid.reach().items():
+        own, size = f"left.cell.{axis}", _BLOCK[axis]
         # Cells are ordered by time first, so the left one never has to look back in time.
         back = 0 if axis == "t" else reach
-        own = f"left.cell.{axis}"
-        blocks = f"sequence(floor(({own} - {back}) / {_BLOCK[axis]}), floor(({own} + {reach}) / {_BLOCK[axis]}))"
-        guests = guests.withColumn(axis, F.expr(f"explode({blocks})"))
-        near.insert(0, f"abs({own} - right.cell.{axis}) <= {reach}")
+        visited = f"sequence(floor(({own} - {back}) / {size}), floor(({own} + {reach}) / {size}))"
+        guests = guests.withColumn(axis, F.expr(f"explode({visited})"))
+        near.append(f"abs({own} - right.cell.{axis}) <= {reach}")
     return (
-        guests.withColumn("kind", F.col("left.cell.kind"))
-        .join(hosts.withColumn("kind", F.col("right.cell.kind")), ["kind", *_BLOCK])
-        .where(" AND ".join(near))
+        guests.join(hosts, ["kind", *_BLOCK])
+        .where(" AND ".join([*near, "left.cell < right.cell"]))
         .selectExpr("left.node AS a", "right.node AS b", "left", "right")
     )
 
@@ -157,7 +169,8 @@ def _judge(pairs: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of cells or parts that their shown members link, and those that hidden ones still may."""
     linked = F.exists("left.members", lambda a: F.exists("right.members", lambda b: likeness.links(a, b)))
     verdicts = pairs.withColumn("linked", linked).where(f"linked OR greatest(left.n, right.n) > {_SHOWN}")
-    return materialize(verdicts.selectExpr("a", "b", "left.cell AS in_left", "right.cell AS in_right", "linked"), "cell-pairs")
+    brief = verdicts.selectExpr("a", "b", "left.cell AS in_left", "right.cell AS in_right", "linked")
+    return materialize(brief, "cell-pairs")
 
 
 def _settle(undecided: DataFrame, adverts: DataFrame, grid: _Grid) -> Iterator[DataFrame]:

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
-from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
-from homesift.functions.checks import has_point, is_missing
+from homesift.functions.checks import has_point, in_band, is_missing
 from homesift.functions.names import portal_of
 from homesift.functions.parsing import to_amount, to_time
 from homesift.functions.times import month_of
 from homesift.operators.typed import having
-from homesift.rules import DEFAULT_RULES, Rules
+from homesift.rules import DEFAULT_RULES, Range, Rules
 
 
 def portal_quality(
@@ -89,24 +89,25 @@ def threshold_scenarios(
     the tightest limits they pass; every scenario then adds up the few sums that are no looser.
     """
     area, ppm = F.col("area"), F.col("ppm")
-    in_bands = [
-        F.when((F.col("offer_type") == offer) & (ppm <= high * widening) & (F.try_multiply(ppm, F.lit(widening)) >= low), widening)
-        for widening, (offer, (low, high)) in product(sorted(widenings), rules.price_bands.items())
-    ]
-    classes = homes.groupBy(
+
+    def in_widened_band(factor: int) -> Column:
+        bands = {offer: Range(low / factor, high * factor) for offer, (low, high) in rules.price_bands.items()}
+        return in_band(ppm, replace(rules, price_bands=bands))
+
+    sums = homes.groupBy(
         F.col("offer_type").alias("offer"),
-        F.coalesce(*[F.when(area >= low, low) for low in sorted(min_areas, reverse=True)]).alias("floor"),
-        F.coalesce(*[F.when(area <= high, high) for high in sorted(max_areas)]).alias("ceiling"),
-        F.coalesce(*in_bands).alias("needed"),
+        F.coalesce(*[F.when(area >= low, low) for low in sorted(min_areas, reverse=True)]).alias("tightest_min"),
+        F.coalesce(*[F.when(area <= high, high) for high in sorted(max_areas)]).alias("tightest_max"),
+        F.coalesce(*[F.when(in_widened_band(factor), factor) for factor in sorted(widenings)]).alias("needed"),
     ).agg(F.count("*").alias("n"), F.sum(ppm.cast("double")).alias("total"))
 
-    scenarios = homes.sparkSession.range(1, numPartitions=1).drop("id")
     settings = {"offer_type": rules.offer_types, "min_area": min_areas, "max_area": max_areas, "widening": widenings}
+    scenarios = homes.sparkSession.range(1, numPartitions=1).drop("id")
     for name, values in settings.items():
         scenarios = scenarios.withColumn(name, F.explode(F.lit(list(values))))
-    passes = F.expr("offer = offer_type AND floor >= min_area AND ceiling <= max_area AND needed <= widening")
+    passes = "offer = offer_type AND tightest_min >= min_area AND tightest_max <= max_area AND needed <= widening"
     return (
-        scenarios.join(classes, passes, "left")
+        scenarios.join(sums, F.expr(passes), "left")
         .groupBy(*settings)
         .agg(F.expr("coalesce(sum(n), 0) AS n_kept"), F.expr("sum(total) / sum(n) AS mean_ppm"))
     )

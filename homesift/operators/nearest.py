@@ -26,11 +26,10 @@ def with_nearest(points: DataFrame, centres: DataFrame, name: str, box: Box) ->
     labels = [column for column in centres.columns if column not in ("lat", "lon")]
     cell = grid_cell(_GRIDS[-1])
     candidates = _candidates_by_cell(centres.dropna(subset=["lat", "lon"]), box)
-    index = materialize(
-        candidates.groupBy("square", *cell).agg(F.collect_list(F.struct(*centres.columns)).alias("_centres")).drop("square"),
-        "centre-index",
-    )
-    near = join_lookup(points.withColumns(cell), index, list(cell), at_most=index.selectExpr("explode(_centres)"))
+    listed = F.collect_list(F.struct(*centres.columns)).alias("_centres")
+    index = materialize(candidates.groupBy("square", *cell).agg(listed).drop("square"), "centre-index")
+    entries = index.select(F.explode("_centres"))
+    near = join_lookup(points.withColumns(cell), index, list(cell), at_most=entries)
     measured = F.transform(
         "_centres",
         lambda centre: F.struct(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
@@ -35,10 +35,9 @@ def described_areas(scrapes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     Scrapes with an area are still needed to displace older ones, but their long texts are not, and
     are dropped before the shuffle.
     """
-    flagged = scrapes.select(*C.FULL_SCRAPE, to_amount(F.col(C.AREA), rules.number_scale).isNull().alias("lacks_area"))
-    light = flagged.withColumns(
-        {name: F.expr(f"if(lacks_area, {name}, NULL)") for name in (C.URL, C.IMAGES, C.DESCRIPTION)}
-    )
+    lacks_area = to_amount(F.col(C.AREA), rules.number_scale).isNull().alias("lacks_area")
+    long_texts = {name: F.expr(f"if(lacks_area, {name}, NULL)") for name in (C.URL, C.IMAGES, C.DESCRIPTION)}
+    light = scrapes.select(*C.FULL_SCRAPE, lacks_area).withColumns(long_texts)
     mentions = F.col("mentions")
     return (
         deduplicate(light)
@@ -64,17 +63,22 @@ def impute_area(placed: DataFrame, rules: Rules = DEFAULT_RULES, min_donors: int
 
     # There are only a few hundred plausible areas, so the table of them by place is short.
     sizes = homes.groupBy("place", "stated").count().select("*", "place.*").repartition("property_type")
-    options = []
-    for level, names, needed in (("okres", ["kraj", "okres"], min_donors), ("kraj", ["kraj"], min_donors), ("country", [], 1)):
-        peers = Window.partitionBy("property_type", *names)
-        enough = F.expr("sum(if(stated IS NULL, 0, count))").over(peers) >= needed
-        known = F.col(level).isNotNull() if names else F.lit(True)
-        median = F.expr("percentile(stated, 0.5, count)").over(peers)
-        options.append(F.when(known & enough, F.struct(median.alias("area"), F.lit(level).alias("source"))))
-    fills = materialize(sizes.select("place", F.coalesce(*options).alias("fill")).distinct(), "area-fills")
-
+    fill = F.coalesce(
+        F.when(F.isnotnull("okres"), _median_area("okres", ["okres"], min_donors)),
+        F.when(F.isnotnull("kraj"), _median_area("kraj", ["kraj"], min_donors)),
+        _median_area("country", [], 1),
+    )
+    fills = materialize(sizes.select("place", fill.alias("fill")).distinct(), "area-fills")
     return join_lookup(homes, fills, ["place"]).selectExpr(
         C.ID,
         "coalesce(stated, fill.area) AS filled_area",
         "if(stated IS NULL, coalesce(fill.source, 'none'), 'stated') AS area_source",
     )
+
+
+def _median_area(level: str, within: Sequence[str], min_donors: int) -> Column:
+    """Over counted areas: the median of a property type at one level, if enough homes state theirs."""
+    peers = Window.partitionBy("property_type", *within)
+    donors = F.expr("sum(if(stated IS NULL, 0, count))").over(peers)
+    median = F.expr("percentile(stated, 0.5, count)").over(peers)
+    return F.when(donors >= min_donors, F.struct(median.alias("area"), F.lit(level).alias("source")))

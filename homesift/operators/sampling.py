@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.operators.dedup import first_rows
+from homesift.sources.scratch import materialize
 
 
 def lot(key: str, seed: Column) -> Column:
@@ -47,7 +48,7 @@ def stratified_sample(
     df: DataFrame, strata: Sequence[str], size: int, seed: int = 0, key: str = C.ID
 ) -> DataFrame:
     """``size`` rows of each stratum, or all of a smaller one, with the exact ``stratum_size``."""
-    keyed = df.withColumn("_stratum", F.struct(*strata))
+    keyed = materialize(df, "strata").withColumn("_stratum", F.struct(*strata))
     drawn = first_rows(keyed.withColumn("_lot", lot(key, F.lit(seed))), ["_stratum"], ["_lot", key], size)
     sizes = keyed.groupBy("_stratum").agg(F.count("*").alias("stratum_size"))
     return drawn.join(sizes, "_stratum").drop("_stratum", "_lot")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homesift.session import BROADCAST_ROWS, HOT_KEY_ROWS
+from homesift.session import HOT_KEY_ROWS, fits_broadcast
 
 MAX_HOT_KEYS = 1_000
 MAX_PIECES = 16_384
@@ -75,11 +75,6 @@ def join_salted(
     return rows.withColumn("_salt", hot.salt()).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table of short rows is small enough to send to every executor."""
-    return df.count() <= BROADCAST_ROWS.of(df.sparkSession)
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -92,11 +87,7 @@ def join_lookup(
     ``at_most`` is a number or a table of rows that the lookup cannot exceed. It spares computing
     the lookup just to count it.
     """
-    if isinstance(at_most, int):
-        small = at_most <= BROADCAST_ROWS.of(rows.sparkSession)
-    else:
-        small = fits_broadcast(lookup if at_most is None else at_most)
-    if small:
+    if fits_broadcast(lookup, at_most):
         return rows.join(F.broadcast(lookup), list(on), how)
     if rows.isStreaming:
         return rows.join(lookup, list(on), how)

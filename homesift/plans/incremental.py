@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.functions.times import month_of
 from homesift.operators.changes import DELETE, PRECEDENCE, is_applicable, is_upsert
-from homesift.operators.dedup import deduplicate, first_rows, latest_first
+from homesift.operators.dedup import deduplicate, latest_first
 from homesift.operators.quantiles import ppm_summary
 from homesift.operators.regional import REPORT_KEYS, reported_homes
 from homesift.operators.skew import join_lookup
@@ -90,24 +90,27 @@ class RegionalPrices:
 
     def refresh(self, scrapes: DataFrame) -> None:
         """Take in new scrapes, rewriting only the years that gain or lose an advert."""
-        # Wrapped in a struct, the null id joins with itself like any other.
-        key = F.struct(C.ID).alias("key")
-        arrived = materialize(_latest_with_year(scrapes).select("*", key), "new-scrapes")
-        stored = join_lookup(self.listings.read().select("*", key), arrived.select("key"), ["key"], "left_semi")
-
-        # A stored scrape wins a tie, so scrapes that come again displace nothing.
-        rivals = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-        winners = first_rows(rivals, ["key"], [*latest_first(arrived.select(*C.SCRAPE)), "is_new"])
-        old_years = stored.selectExpr("key", "array(rok) AS old_years")
-        changes = materialize(winners.where("is_new").join(old_years, "key", "left"), "displacing-scrapes")
-
-        touched = changes.selectExpr("explode(array_append(coalesce(old_years, array()), rok))").distinct()
-        if years := {year for (year,) in touched.collect()}:
+        changes = materialize(self._displacing(scrapes), "displacing-scrapes")
+        years = {year for (year,) in changes.select(F.explode("touched.rok")).distinct().collect()}
+        if years:
             before = self.listings.read_years(years)
-            staying = join_lookup(before.select("*", key), changes.select("key"), ["key"], "left_anti")
+            staying = join_lookup(_with_key(before), changes.select("key"), ["key"], "left_anti")
             self.listings.replace_years(staying.select(before.columns).union(changes.select(before.columns)), years)
         self._update_report()
 
+    def _displacing(self, scrapes: DataFrame) -> DataFrame:
+        """The scrapes that outrank what is stored for their id, with the years of both as ``touched``."""
+        arrived = materialize(_with_key(_latest_with_year(scrapes)), "new-scrapes")
+        stored = join_lookup(_with_key(self.listings.read()), arrived.select("key"), ["key"], "left_semi")
+        rivals = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+        # The stored scrape wins a tie, so scrapes that come again displace nothing.
+        pair = Window.partitionBy("key").orderBy(*latest_first(arrived.select(*C.SCRAPE)), "is_new")
+        outcome = {
+            "place": F.row_number().over(pair),
+            "touched": F.collect_list(F.struct("rok")).over(pair.rowsBetween(0, 1)),
+        }
+        return rivals.withColumns(outcome).where("is_new AND place = 1")
+
     def _update_report(self) -> None:
         """Redo the years whose listings changed since the version that the report was made from.
 
@@ -137,5 +140,10 @@ def refresh_regional_prices(
     return prices.report.read()
 
 
+def _with_key(scrapes: DataFrame) -> DataFrame:
+    """Wrapped in a struct, the null id joins with itself like any other."""
+    return scrapes.withColumn("key", F.struct(C.ID))
+
+
 def _latest_with_year(scrapes: DataFrame) -> DataFrame:
     return with_time(deduplicate(scrapes.select(*C.SCRAPE))).drop("created_at")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homesift.errors import DataError
@@ -13,6 +13,7 @@ from homesift.sources import schemas
 from homesift.sources.csv_export import BAD_RECORD, read_export
 from homesift.sources.dataset import Dataset
 from homesift.sources.scratch import cached, scratch_path
+from homesift.sources.tables import save_table
 from homesift.sources.versioned import VersionedTable
 
 
@@ -30,18 +31,19 @@ def load_csv_export(
     if the sender states a number.
     """
     output = output or scratch_path(spark, "csv-load")
-    with cached(read_export(spark, export_dir, line_end=line_end)) as records:
-        bad = F.col(BAD_RECORD).isNotNull()
-        set_aside = VersionedTable(spark, f"{output}/bad_records").replace(records.where(bad).select(BAD_RECORD))
+    records, bad = read_export(spark, export_dir, line_end=line_end), F.col(BAD_RECORD).isNotNull()
+    seen = Observation()
+    counted = records.observe(seen, F.count("*").alias("records"), F.count_if(bad).alias("bad"))
 
-        def is_complete(loaded: DataFrame) -> None:
-            found = loaded.count() + set_aside.count()
-            for wanted in (records.count(), expected_rows):
-                if wanted not in (None, found):
-                    raise DataError(f"{export_dir} should hold {wanted} records, but {found} were stored")
+    def accounts_for_export(loaded: DataFrame) -> None:
+        # The export is parsed a second time only if the first pass met a bad record.
+        bad_records = records.where(bad) if seen.get["bad"] else records.limit(0)
+        stored = loaded.count() + save_table(bad_records, f"{output}/bad_records").count()
+        for wanted in (seen.get["records"], expected_rows):
+            if wanted not in (None, stored):
+                raise DataError(f"{export_dir} should hold {wanted} records, but {stored} were stored")
 
-        table = VersionedTable(spark, f"{output}/listings_raw")
-        return table.replace(records.where(~bad).drop(BAD_RECORD), check=is_complete)
+    return save_table(counted.where(~bad).drop(BAD_RECORD), f"{output}/listings_raw", check=accounts_for_export)
 
 
 def load_scrape_items(

@@ -1,5 +1,6 @@
 -- The areas mentioned in the descriptions of the homes that state none.
-SELECT id, len(mentions)::INTEGER AS n_mentions, [m FOR m IN mentions IF m BETWEEN 16 AND 500][1]::INTEGER AS recovered_area
+SELECT id, len(mentions)::INTEGER AS n_mentions,
+    [m FOR m IN mentions IF m BETWEEN 16 AND 500][1]::INTEGER AS recovered_area
 FROM (
     SELECT id,
         [

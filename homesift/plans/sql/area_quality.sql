@@ -1,5 +1,2 @@
 -- Unique homes by the quality of their living area.
-SELECT if(no_area, 'missing', if(area <= 16, 'suspiciously_small', if(area > 500, 'suspiciously_large', 'ok'))) AS category,
-    count(*) AS n
-FROM homes
-GROUP BY ALL
+SELECT area AS category, count(*) AS n FROM verdicts GROUP BY ALL

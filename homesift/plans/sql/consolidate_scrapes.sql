@@ -7,10 +7,9 @@ SELECT id, count(*) AS n_rows,
     arg_min(data_gpscoord_lat, age) FILTER (has_point) AS data_gpscoord_lat,
     arg_min(data_gpscoord_lon, age) FILTER (has_point) AS data_gpscoord_lon,
     (
-        arg_min(no_price::INTEGER + no_area::INTEGER + no_city::INTEGER + no_district::INTEGER - has_point::INTEGER, age)
-        - min(no_price::INTEGER) - min(no_area::INTEGER) - min(no_city::INTEGER) - min(no_district::INTEGER)
-        + max(has_point::INTEGER)
-    ) AS n_filled
+        list_sum(arg_min([no_price, no_area, no_city, no_district, NOT has_point], age))
+        - list_sum([min(no_price), min(no_area), min(no_city), min(no_district), min(NOT has_point)])
+    )::INTEGER AS n_filled
 FROM scrapes
 WHERE is_home AND NOT no_id
 GROUP BY id

@@ -1,2 +1,2 @@
 -- Unique homes by whether they name a district.
-SELECT if(no_district, 'missing', 'ok') AS category, count(*) AS n FROM homes GROUP BY ALL
+SELECT district AS category, count(*) AS n FROM verdicts GROUP BY ALL

@@ -1,5 +1,2 @@
 -- Unique homes by the quality of their coordinates.
-SELECT if(has_point, 'valid_cz_range', if(data_gpscoord_lat || data_gpscoord_lon IS NULL, 'missing', 'out_of_range')) AS category,
-    count(*) AS n
-FROM homes
-GROUP BY ALL
+SELECT gps AS category, count(*) AS n FROM verdicts GROUP BY ALL

@@ -1,6 +1,8 @@
 -- The connected components of dense grid cells.
 WITH RECURSIVE gridded AS (
-    SELECT {y: floor(lat * 32)::INTEGER, x: floor(lon * 32)::INTEGER} AS cell, offer_type, ratio FROM cleaned WHERE has_point
+    SELECT {y: floor(lat * 32)::INTEGER, x: floor(lon * 32)::INTEGER} AS cell, offer_type, ratio
+    FROM cleaned
+    WHERE has_point
 ),
 dense AS (SELECT cell FROM gridded GROUP BY cell QUALIFY count(*) * count(*) OVER () >= 2 * sum(count(*)) OVER ()),
 reached (cell, member) AS (

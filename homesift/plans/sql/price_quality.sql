@@ -1,4 +1,2 @@
 -- Unique homes by the quality of their price.
-SELECT if(no_price, 'missing', if(price <= 0, 'invalid_zero_or_neg', 'ok')) AS category, count(*) AS n
-FROM homes
-GROUP BY ALL
+SELECT price AS category, count(*) AS n FROM verdicts GROUP BY ALL

@@ -5,14 +5,6 @@ WITH gaps AS (
         count(*) FILTER (no_lat) AS data_gpscoord_lat, count(*) FILTER (no_lon) AS data_gpscoord_lon
     FROM homes
 ),
-verdicts AS (
-    SELECT
-        if(no_area, 'missing', if(area <= 16, 'suspiciously_small', if(area > 500, 'suspiciously_large', 'ok'))) AS area,
-        if(no_price, 'missing', if(price <= 0, 'invalid_zero_or_neg', 'ok')) AS price,
-        if(no_district, 'missing', 'ok') AS district,
-        if(has_point, 'valid_cz_range', if(data_gpscoord_lat || data_gpscoord_lon IS NULL, 'missing', 'out_of_range')) AS gps
-    FROM homes
-),
 findings AS (
     SELECT 'missing' AS check_name, category, n FROM (UNPIVOT gaps ON * INTO NAME category VALUE n)
     UNION ALL

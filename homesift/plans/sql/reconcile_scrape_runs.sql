@@ -1,5 +1,6 @@
 -- Each run's claimed item count against the items that arrived.
-SELECT run_id, portal, item_count AS claimed, count(DISTINCT item_id) AS received, count(item_id) - received AS redelivered,
+SELECT run_id, portal, item_count AS claimed,
+    count(DISTINCT item_id) AS received, count(item_id) - received AS redelivered,
     CASE
         WHEN portal IS NULL THEN 'unlogged'
         WHEN claimed IS NULL THEN 'open'

@@ -1,7 +1,9 @@
 -- Each region's median over the twelve months up to each month.
-SELECT calendar.*, count(*) FILTER (month_start = end_month) AS n_month, count(ratio) AS n_trailing, median(ratio) AS median_ppm
+SELECT calendar.*, count(*) FILTER (month_start = end_month) AS n_month,
+    count(ratio) AS n_trailing, median(ratio) AS median_ppm
 FROM (
-    SELECT kraj, offer_type, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS end_month
+    SELECT kraj, offer_type,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS end_month
     FROM cleaned
     GROUP BY kraj, offer_type
 ) AS calendar

@@ -14,7 +14,8 @@ compared AS (
         FROM unmatched, (SELECT DISTINCT okres_key FROM register)
     )
 )
-SELECT district_key, n_listings, first(okres_key ORDER BY edits, okres_key) AS suggestion, min(edits)::INTEGER AS n_edits
+SELECT district_key, n_listings,
+    first(okres_key ORDER BY edits, okres_key) AS suggestion, min(edits)::INTEGER AS n_edits
 FROM unmatched
 LEFT JOIN (FROM compared WHERE 3 * edits <= length(okres_key)) USING (district_key)
 GROUP BY ALL

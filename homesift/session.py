@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Limit(NamedTuple):
@@ -36,6 +36,15 @@ SESSION_DEFAULTS = {
 }
 
 
+def fits_broadcast(df: DataFrame, at_most: DataFrame | int | None = None) -> bool:
+    """Whether a table of short rows is small enough to send to every executor.
+
+    It is counted, unless ``at_most`` gives a number or a cheaper table of rows that it cannot exceed.
+    """
+    bound = df if at_most is None else at_most
+    return (bound if isinstance(bound, int) else bound.count()) <= BROADCAST_ROWS.of(df.sparkSession)
+
+
 def build_session(
     name: str = "homesift", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from homesift.session import fits_broadcast
 from homesift.sources.versioned import VersionedTable
 
 _WRITTEN_IN = "_written_in"
@@ -44,17 +45,28 @@ class KeyedTable(VersionedTable):
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``only`` narrows them to some keys before anything is shuffled."""
-        rows = super().read()
-        if only:
-            rows = only(rows)
-        if any(self.folders.values()):
-            rows = self._merge(rows)
-        return rows.where(f"NOT {_REMOVED}").drop(_WRITTEN_IN, _REMOVED)
+        deciding = self._merge(only(super().read())) if only else self._deciding_rows()
+        return deciding.where(f"NOT {_REMOVED}").drop(_WRITTEN_IN, _REMOVED)
 
     def compact(self) -> None:
         """Rewrite the table with the deciding rows alone, after which reading needs no shuffle."""
         if any(self.folders.values()):
-            self.replace(self._merge(super().read()), tag=self.tag)
+            self.replace(self._deciding_rows(), tag=self.tag)
+
+    def _deciding_rows(self) -> DataFrame:
+        """Each key's deciding row. While changes are few, the rows they do not touch stay unshuffled."""
+        appended = [name for name, appends in self.folders.items() if appends]
+        loaded = [name for name in self.folders if name not in appended]
+        if not appended:
+            return super().read()
+        changes = self._scan(appended, self._schema())
+        if not loaded or not fits_broadcast(changes):
+            return self._merge(super().read())
+        base = self._scan(loaded, self._schema())
+        key = F.struct(*self.layout["keys"])
+        changed_keys = F.broadcast(changes.select(key.alias("_changed")))
+        touched, untouched = (base.join(changed_keys, key == F.col("_changed"), how) for how in ("semi", "anti"))
+        return self._merge(touched.union(changes)).union(untouched)
 
     def _stamped(self, rows: DataFrame, removed: Column | None, columns: Sequence[str] | None) -> DataFrame:
         marker = F.lit(False) if removed is None else removed.eqNullSafe(True)

@@ -11,7 +11,6 @@ from homesift import columns as C
 Schema = Mapping[str, str]
 
 SCRAPES: Schema = dict.fromkeys(C.SCRAPE, "string")
-FULL_SCRAPES: Schema = dict.fromkeys(C.FULL_SCRAPE, "string")
 
 UPDATES: Schema = {
     "update_id": "bigint",

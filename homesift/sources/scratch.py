@@ -13,7 +13,8 @@ from homesift.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+# The subfolder that each application has made for itself in the shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage, whose content lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        shared = Folder(spark, shared_folder(spark))
-        _application_folders[application] = shared.temporary_subfolder("homesift")
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, shared).temporary_subfolder("homesift")
+    return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from homesift.columns import quoted
 from homesift.errors import DataError
-from homesift.sources.files import Folder
 from homesift.sources.keyed import KeyedTable
 from homesift.sources.schemas import Schema
 from homesift.sources.scratch import materialize
-from homesift.sources.versioned import Check, VersionedTable
+from homesift.sources.versioned import Check, VersionedTable, is_versioned
 
 
 def is_path(location: str) -> bool:
@@ -35,7 +34,7 @@ def read_table(spark: SparkSession, source: str, required: Schema | None = None)
     """Read a catalog table, a view, plain Parquet or a table that a job wrote to a folder."""
     if not is_path(source):
         df = spark.table(source)
-    elif Folder(spark, source).has("data"):
+    elif is_versioned(spark, source):
         df = open_table(spark, source).read()
     else:
         df = spark.read.parquet(source)

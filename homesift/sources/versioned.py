@@ -175,6 +175,11 @@ class YearlyTable(VersionedTable):
         return {_year(name) for name in self.folders.keys() ^ self.version(number).folders.keys()}
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a versioned table, finished or not, rather than plain Parquet."""
+    return Folder(spark, path).has("data")
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ class Replay(NamedTuple):
     state_partitions: int
 
 
-def follow_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def follow_folder(
+    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, as a stream with a declared schema."""
     return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -35,24 +38,21 @@ def follow_folder(spark: SparkSession, folder: str, schema: Schema, files_per_ba
 def replay_table(spark: SparkSession, source: str, schema: Schema, staging: str, batches: int = 3) -> Replay:
     """Read a stored table as a stream of about ``batches`` batches, or more if it is very large.
 
-    Batches are made of whole files. A plain folder with enough of them is followed where it lies.
-    Any other table is cut into files under ``staging`` once, where a restarted job finds them again.
+    Batches are made of whole files. A plain folder with enough of them is followed where it lies, so
+    a later run also picks up new files. Any other table is cut into files under ``staging`` once, and
+    every later run replays that same copy.
     """
     stored = read_table(spark, source)
     table = conform(stored, schema, source)
-    staged = VersionedTable(spark, staging)
-    files = table.inputFiles()
-    flat = is_path(source) and len({file.rpartition("/")[0] for file in files}) == 1
-    if staged.head is None and table is stored and flat and len(files) >= batches and not Folder(spark, source).has("data"):
-        folder = source
-    else:
-        if staged.head is None:
-            with configured(spark, {"spark.sql.files.maxRecordsPerFile": math.ceil(table.count() / batches)}):
-                staged.replace(table.select(*schema))
-        (folder,), files = staged.paths, staged.read().inputFiles()
-
-    stream = follow_folder(spark, folder, schema, min(max(len(files) // batches, 1), MAX_FILES_PER_BATCH))
+    copy = VersionedTable(spark, staging)
+    if not copy.head and not (table is stored and _is_folder_of_files(spark, source, table.inputFiles(), batches)):
+        with configured(spark, {"spark.sql.files.maxRecordsPerFile": math.ceil(table.count() / batches)}):
+            copy.replace(table.select(*schema))
+    folder, files = (copy.paths[0], copy.read().inputFiles()) if copy.head else (source, table.inputFiles())
+
+    files_per_batch = min(max(round(len(files) / batches), 1), MAX_FILES_PER_BATCH)
     partitions = Folder(spark, folder).size_in_bytes() // _BYTES_PER_STATE_PARTITION
+    stream = follow_folder(spark, folder, schema, files_per_batch)
     return Replay(stream, max(partitions, spark.sparkContext.defaultParallelism))
 
 
@@ -64,3 +64,9 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     salted = stream.withColumn("_salt", F.spark_partition_id() % _TASKS_PER_KEY)
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
+def _is_folder_of_files(spark: SparkSession, source: str, files: Sequence[str], at_least: int) -> bool:
+    if not is_path(source) or len(files) < at_least:
+        return False
+    return Folder(spark, source).has(unquote(files[0].rpartition("/")[2]))

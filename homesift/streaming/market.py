@@ -85,16 +85,16 @@ class RegionPrices(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         taken = with_region(plausible_upserts(feed, self.rules), self.territory, self.rules)
         late_row = F.when(is_late(self.late_days), F.struct(*self.source_schema)).alias("late_row")
-        return drop_repeats(taken.select("update_id", "changed_at", "kraj", "offer_type", "ppm", late_row), ["update_id"])
+        needed = taken.select("update_id", "changed_at", "kraj", "offer_type", "ppm", late_row)
+        return drop_repeats(needed, ["update_id"])
 
     def write(self, batch: DataFrame, tag: str) -> None:
         # Windows count from 1 January 1970, four days before a Monday.
         period = F.window("changed_at", "28 days", "7 days", "4 days")
         with cached(batch) as updates:
             self.late.append(updates.where("late_row IS NOT NULL").select("late_row.*"), tag)
-            timely = updates.where("late_row IS NULL").withColumn("period", period)
-            terms = timely.selectExpr("date(period.start) AS period_start", "kraj", "offer_type", "1L AS n", "ppm AS total")
-            _add_to_totals(self.periods, terms, tag)
+            timely = updates.where("late_row IS NULL").withColumn("period_start", period.start.cast("date"))
+            _add_to_totals(self.periods, _contributions(timely, 1, "period_start"), tag)
 
     def result(self) -> DataFrame:
         return _means(self.periods, "n_updates")
@@ -120,9 +120,9 @@ class LiveMarket(StreamJob):
         self.summary = self.log_table("summary")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        typed = with_measures(feed.where(is_applicable()), self.rules)
+        typed = with_region(with_measures(feed.where(is_applicable()), self.rules), self.territory, self.rules)
         live_price = F.when(is_upsert() & is_plausibly_priced(self.rules), F.col("ppm")).alias("ppm")
-        return with_region(typed, self.territory, self.rules).select(C.ID, *PRECEDENCE, "kraj", "offer_type", live_price)
+        return typed.select(C.ID, *PRECEDENCE, "kraj", "offer_type", live_price)
 
     def write(self, batch: DataFrame, tag: str) -> None:
         deciding_first = [F.desc(name) for name in PRECEDENCE]
@@ -162,8 +162,10 @@ def stream_live_market(
     return LiveMarket(spark, Dataset(spark, data_dir).territory, output, rules).replay(data_dir)
 
 
-def _contributions(adverts: DataFrame, sign: int) -> DataFrame:
-    return adverts.where("ppm IS NOT NULL").selectExpr("kraj", "offer_type", f"{sign}L AS n", f"{sign} * ppm AS total")
+def _contributions(adverts: DataFrame, sign: int, *keys: str) -> DataFrame:
+    """What each priced advert adds to the totals of its group, or takes from them if ``sign`` is -1."""
+    priced = adverts.where("ppm IS NOT NULL")
+    return priced.selectExpr(*keys, "kraj", "offer_type", f"{sign}L AS n", f"{sign} * ppm AS total")
 
 
 def _add_to_totals(table: VersionedTable, terms: DataFrame, tag: str) -> None:

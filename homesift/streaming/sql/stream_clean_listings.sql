@@ -1,3 +1,4 @@
 -- The cleaned homes of the whole input.
-SELECT id, data_offertype, data_type, data_pricetotal, data_livingarea, data_city, data_district, createdat, ppm AS price_per_m2
+SELECT id, data_offertype, data_type, data_pricetotal, data_livingarea, data_city, data_district,
+    createdat, ppm AS price_per_m2
 FROM cleaned

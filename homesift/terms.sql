@@ -3,8 +3,10 @@
 -- The register, with the keys of its district and municipality names.
 register AS (
     SELECT *,
-        lower(regexp_replace(regexp_replace(trim(okres_text, ' '), '[[:space:]]+', ' ', 'g'), ' ?- ?', '-', 'g')) AS okres_key,
-        lower(regexp_replace(regexp_replace(trim(obec_text, ' '), '[[:space:]]+', ' ', 'g'), ' ?- ?', '-', 'g')) AS obec_key
+        trim(okres_text, ' ').regexp_replace('[[:space:]]+', ' ', 'g')
+            .regexp_replace(' ?- ?', '-', 'g').lower() AS okres_key,
+        trim(obec_text, ' ').regexp_replace('[[:space:]]+', ' ', 'g')
+            .regexp_replace(' ?- ?', '-', 'g').lower() AS obec_key
     FROM territory
 ),
 
@@ -51,9 +53,11 @@ parsed AS (
         ) IS TRUE AS has_point,
         if(has_point, TRY_CAST(lat_text AS DOUBLE), NULL) AS lat,
         if(has_point, TRY_CAST(lon_text AS DOUBLE), NULL) AS lon,
-        lower(regexp_replace(regexp_replace(trim(aliased_district, ' '), '[[:space:]]+', ' ', 'g'), ' ?- ?', '-', 'g')) AS okres_norm,
+        trim(aliased_district, ' ').regexp_replace('[[:space:]]+', ' ', 'g')
+            .regexp_replace(' ?- ?', '-', 'g').lower() AS okres_norm,
         trim(okres_norm, ' ') AS district_key,
-        lower(regexp_replace(regexp_replace(trim(data_city, ' '), '[[:space:]]+', ' ', 'g'), ' ?- ?', '-', 'g')) AS city_key,
+        trim(data_city, ' ').regexp_replace('[[:space:]]+', ' ', 'g')
+            .regexp_replace(' ?- ?', '-', 'g').lower() AS city_key,
         if(contains(url, '://'), lower(split_part(url[strpos(url, '://') + 3:], '/', 1)), NULL) AS portal,
         coalesce(id, '') IN ('', '.') AS no_id,
         coalesce(data_pricetotal, '') IN ('', '.') AS no_price,
@@ -74,7 +78,10 @@ judged AS (
         (area BETWEEN 16 AND 500) IS TRUE AS is_sized,
         (price > 0) IS TRUE AS is_priced,
         regexp_full_match(data_district, '[0-9]+') IS TRUE AS has_numeric_district,
-        (CASE offer_type WHEN 'rent' THEN ppm BETWEEN 50 AND 1500 WHEN 'sale' THEN ppm BETWEEN 5000 AND 300000 END) IS TRUE AS in_band,
+        CASE offer_type
+            WHEN 'rent' THEN ppm BETWEEN 50 AND 1500
+            WHEN 'sale' THEN ppm BETWEEN 5000 AND 300000
+        END IS TRUE AS in_band,
         is_located AND is_sized AND is_priced AND NOT has_numeric_district AS is_logical,
         is_home AND is_sized AND in_band AS is_plausible,
         is_home AND is_offered AND is_sized AND price IS NOT NULL AND has_point AS is_reported,
@@ -97,6 +104,18 @@ homes AS (FROM scrapes WHERE age IN (SELECT min(age) FROM scrapes WHERE is_home
 logical AS (FROM homes WHERE is_logical),
 cleaned AS (FROM logical WHERE in_band),
 
+-- The category of each unique home in the four quality checks.
+verdicts AS (
+    SELECT
+        if(no_area, 'missing',
+            if(area <= 16, 'suspiciously_small', if(area > 500, 'suspiciously_large', 'ok'))) AS area,
+        if(no_price, 'missing', if(price <= 0, 'invalid_zero_or_neg', 'ok')) AS price,
+        if(no_district, 'missing', 'ok') AS district,
+        if(has_point, 'valid_cz_range',
+            if(data_gpscoord_lat || data_gpscoord_lon IS NULL, 'missing', 'out_of_range')) AS gps
+    FROM homes
+),
+
 -- The update that decides about each id of the change feed.
 deciding AS (
     SELECT DISTINCT ON (id) *
@@ -108,7 +127,7 @@ deciding AS (
 -- Each scraper item once, with its record if it is well-formed.
 items AS (
     SELECT *,
-        CASE WHEN json_valid(payload) AND json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' THEN payload::JSON END AS record,
+        CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' THEN payload::JSON END AS record,
         CASE
             WHEN record IS NULL THEN 'malformed'
             WHEN coalesce(record ->> '$.id', '') IN ('', '.') THEN 'no_id'

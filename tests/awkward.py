@@ -9,6 +9,7 @@ from random import Random
 
 from tests.builders import START, TERRITORY, advert, outline, update, write_dataset
 
+_DISTRICTS = ["Brno-město", "Praha", "Znojmo", "Hodonín", "Frýdek-Místek", "České Budějovice"]
 _BLANKS = [None, "", ".", " "]
 _ODD_VALUES = {
     "created": [
@@ -29,7 +30,7 @@ _ODD_VALUES = {
     "offer": [None, "", "SALE", "auction"],
     "kind": [None, "", "land", "House", "house "],
     "price": [*_BLANKS, "0", "0.4", "0.5", "-50", "45E5", "\t3000000\n", "4 500 000 Kč", "9500,-", "NaN", "9" * 20],
-    "area": [*_BLANKS, "0", "15.4", "15.5", "16", "500", "500.4", "500.5", "10", "1000", "54,5", "54 m²", "5e1", "50d"],
+    "area": [*_BLANKS, *"0 15.4 15.5 16 500 500.4 500.5 10 1000 54,5".split(), "54 m²", "5e1", "50d"],
     "city": [*_BLANKS, " LHOTA ", "Praha 4", "Frýdek - Místek", "Samota"],
     "district": [
         *_BLANKS,
@@ -117,7 +118,7 @@ def _fields(random: Random) -> dict:
         "price": random.choice(per_m2[offer]) * area + random.choice([0, 0, 0, 1]),
         "area": area,
         "city": random.choice(["Brno", "Lhota", "Praha"]),
-        "district": random.choice(["Brno-město", "Praha", "Znojmo", "Hodonín", "Frýdek-Místek", "České Budějovice"]),
+        "district": random.choice(_DISTRICTS),
         "lat": round(49 + random.randrange(5) / 8 + random.choice([0, 0, 0.0003, 0.03125]), 6),
         "lon": round(16 + random.randrange(5) / 4 + random.choice([0, 0, 0.0006, -0.03125]), 6),
         "text": f"Prodej bytu {area // 25}+kk, {area} m².",

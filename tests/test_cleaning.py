@@ -109,7 +109,11 @@ def test_senseless_rules_are_refused(settings):
 
 def test_the_survivor_is_one_whole_row_whatever_the_order(spark):
     winner = advert("a", price="1", city="\N{FULLWIDTH TILDE}", text="z")
-    rivals = [advert("a", created=None, price="0"), advert("a", price=None), advert("a", price="1", city="😀", text="a")]
+    rivals = [
+        advert("a", created=None, price="0"),
+        advert("a", price=None),
+        advert("a", price="1", city="😀", text="a"),
+    ]
     for rows in ([winner, *rivals], [*rivals, winner, winner]):
         once = deduplicate(frame(spark, rows).repartition(3))
         assert [row.asDict() for row in deduplicate(once).collect()] == [winner]
@@ -142,7 +146,10 @@ def test_regional_report_at_its_limits_and_in_order(edge, territory):
 
 
 def test_a_district_spelled_twice_counts_twice_and_a_region_label_can_repeat(spark):
-    extra = [(20, "Líšeň", 20, "Brno - město", "Jihomoravský kraj"), (21, "Hodonín", 70, "Hodonín", "JIHOMORAVSKÝ KRAJ")]
+    extra = [
+        (20, "Líšeň", 20, "Brno - město", "Jihomoravský kraj"),
+        (21, "Hodonín", 70, "Hodonín", "JIHOMORAVSKÝ KRAJ"),
+    ]
     register = frame(spark, TERRITORY + extra, "territory")
     adverts = [advert("a"), advert("b", district="Znojmo", price=2_000_000), advert("c", district="Hodonín")]
     for exact in (True, False):

@@ -25,7 +25,9 @@ def is_near_rank(estimate, values, fraction, error):
 
 
 def test_regional_quartiles_are_near_their_ranks(spark, data):
-    query = "SELECT rok, kraj, offer_type, property_type, list(ppm ORDER BY ppm) FROM latest WHERE is_reported GROUP BY ALL"
+    query = """
+        SELECT rok, kraj, offer_type, property_type, list(ppm ORDER BY ppm) FROM latest WHERE is_reported GROUP BY ALL
+    """
     exact = {row[:4]: row[4] for row in select(query, data)}
     for row in estimates.approx_regional_medians(spark, data).collect():
         values = exact.pop(row[:4])
@@ -84,7 +86,9 @@ def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):
 
 def test_samples_are_repeatable_subsets_of_the_expected_size(spark, sample_dir):
     population = set(select(f"SELECT {', '.join(C.CORE)} FROM logical", sample_dir))
-    first, again, other = (set(inspection.sample_listings(spark, sample_dir, seed=seed).collect()) for seed in (1, 1, 2))
+    first, again, other = (
+        set(inspection.sample_listings(spark, sample_dir, seed=seed).collect()) for seed in (1, 1, 2)
+    )
     assert first == again != other and {row[1:] for row in first} <= population
     for percent in (0.001, 5):
         expected = len(population) * percent / 100

@@ -54,7 +54,8 @@ def test_links_end_at_their_limits_and_chain_without_one(spark, tmp_path):
     }
     adverts = [at(f"chain{n}", 40 * n, day=25 * n) for n in range(60)]
     for area, (inside, outside) in limits.items():
-        adverts += [at(f"{area}", area=area), at(f"{area} in", area=area, **inside), at(f"{area} out", area=area, **outside)]
+        places = {"": {}, " in": inside, " out": outside}
+        adverts += [at(f"{area}{suffix}", area=area, **place) for suffix, place in places.items()]
     sizes = {row.cluster_id: row.cluster_size for row in run(same_property_clusters, spark, tmp_path, adverts)}
     assert sizes == {"chain0": 60, **{f"{area}": 2 for area in limits}, **{f"{area} out": 1 for area in limits}}
 
@@ -124,7 +125,8 @@ def test_the_smoothed_map_solves_its_equations(spark, request, data):
     def beside(y, x):
         return [(y - 1, x), (y + 1, x), (y, x - 1), (y, x + 1)]
 
-    cells = {cell: row for row, cell in enumerate({*observed, *(other for cell in observed for other in beside(*cell))})}
+    on_map = {*observed, *(other for cell in observed for other in beside(*cell))}
+    cells = {cell: row for row, cell in enumerate(on_map)}
     counts, logs = np.array([observed.get(cell, (0, 0.0)) for cell in cells]).T
     equations = np.diag(counts)
     for cell, row in cells.items():

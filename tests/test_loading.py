@@ -1,5 +1,7 @@
 """CSV exports and scraper records. The broken files and payloads are made up for these tests."""
 
+import json
+
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -16,7 +18,7 @@ from tests.builders import START, advert, frame, write_dataset
 from tests.compare import assert_same_rows
 
 HEADER = ",".join(C.FULL_SCRAPE)
-HARD_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', "a\r", "\r\n", "\n\n", "#x", "\\N", "null", "007", "\t,😀", "x" * 50_000]
+HARD_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', "a\r", "\r\n", "\n\n", "#x", "\\N", "null", "007", "\t,😀"]
 
 
 def export(tmp_path, *files):
@@ -32,7 +34,7 @@ def items(spark, payloads):
 
 
 @settings(max_examples=2)
-@example(HARD_TEXTS)
+@example([*HARD_TEXTS, "x" * 50_000])
 @given(st.lists(st.none() | st.text('",\\\r\n \t#\x00\N{BOM}aé', max_size=6), min_size=200, max_size=300))
 def test_every_text_survives_the_round_trip(spark, tmp_path_factory, texts):
     rows = [dict.fromkeys(C.FULL_SCRAPE, text) for text in texts] + [advert("a", city=text) for text in texts]
@@ -80,7 +82,8 @@ def test_only_one_complete_object_is_well_formed(spark):
 
 def test_numbers_keep_their_written_form_and_strings_are_unescaped(spark):
     values = {number: number for number in ("1.50", "1E+2", "-0", "12345678.0", "0.00001", "1e999", "9" * 60)}
-    values |= {'" 5 \\"6\\", \\\\"': ' 5 "6", \\', '"\\ud83d\\ude00"': "😀", "null": None, f'"{"\\n1" * 30_000}"': "\n1" * 30_000}
+    values |= {'" 5 \\"6\\", \\\\"': ' 5 "6", \\', '"\\ud83d\\ude00"': "😀", "null": None}
+    values[json.dumps("\n1" * 30_000)] = "\n1" * 30_000
     payloads = [f'{{"id": {text} ,"x":[-1,true],"data":{{"gpsCoord":{{"lat":{text}}}}}}}' for text in values]
     flat = flatten_items(items(spark, payloads)).orderBy("item_id").collect()
     assert [(row.id, row.data_gpscoord_lat) for row in flat] == [(value, value) for value in values.values()]
@@ -90,7 +93,7 @@ def test_a_part_that_is_no_object_leaves_the_rest_intact(spark):
     parts = ['"49;16"', '""', "7", "true", '[{"lat":1}]', "[[]]", "null"]
     payloads = [f'{{"data":{{"type":"t","gpsCoord":{part},"city":"c"}},"id":"a","ID":"b"}}' for part in parts]
     for row in flatten_items(items(spark, payloads)).collect():
-        assert (row.id, row.data_type, row.data_gpscoord_lat, row.data_city) == ("a", "t", None, "c"), row.payload
+        assert (row.id, row.data_type, row.data_gpscoord_lat, row.data_city) == ("a", "t", None, "c")
 
 
 def test_value_kinds(spark):

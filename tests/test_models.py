@@ -106,7 +106,7 @@ def test_predictions_are_null_only_if_nothing_trains(spark, tmp_path, training):
 
 
 def test_segments_are_compact_and_numbered_by_price(spark, sample_dir, tmp_path):
-    segments = {row.id: row.segment for row in learning.market_segments(spark, sample_dir, output=str(tmp_path)).collect()}
+    segments = dict(learning.market_segments(spark, sample_dir, output=str(tmp_path)).select("id", "segment").collect())
     rows = select("SELECT id, offer_type, area::DOUBLE, ratio FROM cleaned", sample_dir)
     homes = pd.DataFrame([(segments[row[0]], *row[1:]) for row in rows], columns=["segment", "offer", "area", "ppm"])
     assert len(segments) == len(homes)

@@ -28,8 +28,8 @@ def final_plan(df, capsys):
         "rolling_median_prices",
         "rental_yield",
         "price_map_grid",
-        "stratified_review_sample",
-        "region_from_nearby_listings",
+        "year_on_year_prices",
+        "threshold_sensitivity",
     ],
 )
 def test_adverts_are_scanned_and_shuffled_once_without_their_long_texts(spark, sample_dir, capsys, name):

@@ -25,7 +25,8 @@ def test_the_mix_adjusted_index_is_the_fit_over_all_listings(spark, sample_dir):
     rows = select(f"SELECT {', '.join(names)} FROM cleaned WHERE okres IS NOT NULL AND rok IS NOT NULL", sample_dir)
     expected = []
     for offer, homes in pd.DataFrame(rows, columns=names).groupby("offer_type"):
-        design = np.column_stack([*(pd.get_dummies(homes[name]) for name in names[1:4]), np.log(homes.area.astype(float))])
+        dummies = [pd.get_dummies(homes[name]) for name in ("rok", "okres", "property_type")]
+        design = np.column_stack([*dummies, np.log(homes.area.astype(float))])
         effects = np.linalg.lstsq(design, np.log(homes.ratio), rcond=None)[0]
         years = homes.groupby("rok").size().items()
         expected += [(offer, year, n, 100 * math.exp(effect - effects[0])) for (year, n), effect in zip(years, effects)]
@@ -89,7 +90,8 @@ def test_a_price_exactly_on_a_fence_is_usual(spark, tmp_path):
     prices["Znojmo"] = [2_999_994, *prices["Praha"][1:4], 3_000_012]
     prices["Ostrava"] = prices["Znojmo"][:4]
     adverts = [advert(f"{name} {price}", district=name, price=price) for name in prices for price in prices[name]]
-    verdicts = [row.verdict for row in local_price_outliers(spark, write_dataset(tmp_path, adverts)).sort("id").collect()]
+    judged = local_price_outliers(spark, write_dataset(tmp_path, adverts))
+    verdicts = [row.verdict for row in judged.sort("id").collect()]
     assert verdicts == ["unjudged"] * 4 + ["usual"] * 5 + ["low", "usual", "usual", "usual", "high"]
 
 

@@ -60,7 +60,8 @@ def test_a_newer_failing_scrape_removes_and_an_older_one_does_not_revive(spark,
     job, feed = listings.CleanListings(spark, str(tmp_path / "out")), tmp_path / "feed"
     assert len(deliver(job, feed, [advert("a", created="2024-06-01"), advert(None)])) == 2
     assert [row.id for row in deliver(job, feed, [advert("a", created="2024-06-01T00:00:00", price="")])] == [None]
-    assert [row.id for row in deliver(job, feed, [advert("a", created="2024-05-31"), advert("a", created=None)])] == [None]
+    older = [advert("a", created="2024-05-31"), advert("a", created=None)]
+    assert [row.id for row in deliver(job, feed, older)] == [None]
 
 
 def test_a_late_sighting_unites_two_spells(spark, tmp_path):
