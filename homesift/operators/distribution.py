@@ -105,27 +105,43 @@ def clipped_bands(listings: DataFrame, keys: Sequence[str], sigmas: float = 3.0)
     counted = listings.where("ppm > 0").groupBy(F.struct(*keys).alias("grp"), "ppm").count()
     prices = materialize(counted.withColumn("x", F.log("ppm")), "distinct-prices")
 
-    def summarise(remaining: DataFrame, trimmings: int) -> DataFrame:
-        moments = remaining.groupBy("grp", "centre").agg(
-            F.expr("sum(count) AS n"),
-            F.expr("sum(count * (x - centre)) / sum(count) AS shift"),
-            F.expr("sum(count * pow(x - centre, 2)) / sum(count) AS square"),
-            F.expr("sum(count * double(ppm)) / sum(count) AS mean_ppm"),
-            F.expr("min(ppm) AS low_ppm"),
-            F.expr("max(ppm) AS high_ppm"),
+    start = {"centre": F.lit(0.0), "n_rounds": F.lit(0)}
+    passes = [_next_interval(prices.withColumns(start), sigmas)]
+    while n_open := passes[-1].where("is_open").count():
+        intervals = passes[-1].where("is_open")
+        inside = join_lookup(prices, intervals, ["grp"], "inner", n_open).where(
+            "ppm BETWEEN low_ppm AND high_ppm AND abs(x - centre) <= reach"
         )
-        # The slack keeps a value that lies exactly on a limit from being lost to rounding.
-        limit = F.expr("sqrt(greatest(square - shift * shift, 0))") * (sigmas * (1 + 1e-9)) + 1e-13
-        shrinks = F.expr("ln(high_ppm) - centre > reach OR centre - ln(low_ppm) > reach")
-        state = moments.withColumns({"centre": F.expr("centre + shift"), "reach": limit})
-        return materialize(state.withColumns({"shrinks": shrinks, "n_rounds": F.lit(trimmings)}), "clipping")
-
-    passes = [summarise(prices.withColumn("centre", F.lit(0.0)), 0)]
-    while shrinking := (intervals := passes[-1].where("shrinks").select("grp", "centre", "reach")).count():
-        inside = join_lookup(prices, intervals, ["grp"], "inner", at_most=shrinking)
-        passes.append(summarise(inside.where("abs(x - centre) <= reach"), len(passes)))
-
-    settled = reduce(DataFrame.unionByName, passes).where("NOT shrinks")
+        passes.append(_next_interval(inside, sigmas))
+
+    settled = reduce(DataFrame.unionByName, passes).where("NOT is_open")
     return settled.join(passes[0].selectExpr("grp", "n AS n_start"), "grp").selectExpr(
         "grp.*", "n_start", "n AS n_kept", "n_rounds", "low_ppm", "high_ppm", "mean_ppm"
     )
+
+
+def _next_interval(remaining: DataFrame, sigmas: float) -> DataFrame:
+    """Sum up each group's remaining prices, and give the ``centre`` and ``reach`` of the log prices
+    that stay. A group ``is_open`` if it needs another pass."""
+    moments = remaining.groupBy("grp", "centre", "n_rounds").agg(
+        F.expr("sum(count) AS n"),
+        F.expr("sum(count * (x - centre)) / sum(count) AS shift"),
+        F.expr("sum(count * pow(x - centre, 2)) / sum(count) AS square"),
+        F.expr("sum(count * double(ppm)) / sum(count) AS mean_ppm"),
+        F.expr("min(ppm) AS low_ppm"),
+        F.expr("max(ppm) AS high_ppm"),
+    )
+    centre, variance = F.expr("centre + shift"), F.expr("square - shift * shift")
+    # A variance that is tiny next to the shift has lost its digits, and is first taken again about the new centre.
+    imprecise = variance < F.col("square") * 1e-5
+    # The slack keeps a price that lies exactly on a limit from being lost to rounding.
+    reach = F.when(imprecise, math.inf).otherwise(F.sqrt(variance) * (sigmas * (1 + 1e-9)) + 1e-13)
+    varied = F.col("low_ppm") < F.col("high_ppm")
+    trims = varied & (F.greatest(F.log("high_ppm") - centre, centre - F.log("low_ppm")) > reach)
+    outcome = {
+        "centre": centre,
+        "reach": reach,
+        "is_open": trims | (varied & imprecise),
+        "n_rounds": F.col("n_rounds") + trims.cast("int"),
+    }
+    return materialize(moments.withColumns(outcome), "clipping")

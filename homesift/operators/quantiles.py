@@ -44,6 +44,30 @@ def exact_quantiles(
         .agg(F.count("*").alias("copies"))
         .withColumn("bucket", value_bucket(F.col("value")))
     )
+    # Where each quantile lies among a group's `size` sorted values, counted from 0.
+    positions = {name: f"({q!r}D * (size - 1))" for name, q in quantiles.items()}
+    wanted = " OR ".join(f"start <= ceil({at}) AND floor({at}) < stop" for at in positions.values())
+    targets = _bucket_ranks(counts, groups).where(f"size = 0 OR {wanted}")
+
+    in_bucket = Window.partitionBy("grp", "bucket").orderBy(F.asc_nulls_last("value"))
+    passed = F.sum("copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        counts.join(targets, ["part", "bucket"])
+        .repartition("grp")
+        .withColumn("stop", F.col("start") + passed)
+        .groupBy("grp", "size")
+        .agg(
+            F.expr("max(n) AS n"),
+            F.expr("try_divide(max(total), size) AS mean"),
+            *[_value_at(position).alias(name) for name, position in positions.items()],
+        )
+        .select("grp.*", "n", "mean", *quantiles)
+    )
+
+
+def _bucket_ranks(counts: DataFrame, groups: Sequence[Column] | None) -> DataFrame:
+    """For each bucket of each group: the ranks it covers, from ``start`` up to but without ``stop``,
+    and the group's number of rows ``n``, number of values ``size`` and sum of values ``total``."""
     histogram = counts.groupBy("part", "bucket").agg(
         F.expr("sum(copies) AS n"),
         F.expr("sum(if(value IS NULL, 0, copies)) AS n_values"),
@@ -54,43 +78,26 @@ def exact_quantiles(
         histogram = unpacked.select("_row.*", F.explode(F.array(*groups)).alias("grp"))
     else:
         histogram = histogram.withColumn("grp", F.col("part"))
-
-    # Ranks count from 0. A bucket or value covers the ranks from `start` up to, but without, `stop`.
-    positions = {name: f"({q!r}D * (size - 1))" for name, q in quantiles.items()}
-    wanted = " OR ".join(f"start <= ceil({at}) AND floor({at}) < stop" for at in positions.values())
-    by_bucket = "PARTITION BY grp ORDER BY bucket RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    targets = histogram.selectExpr(
+    up_to = "PARTITION BY grp ORDER BY bucket RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    return histogram.selectExpr(
         "grp",
         "part",
         "bucket",
-        f"coalesce(sum(n_values) OVER ({by_bucket} 1 PRECEDING), 0) AS start",
-        f"sum(n_values) OVER ({by_bucket} CURRENT ROW) AS stop",
-        f"sum(n_values) OVER ({by_bucket} UNBOUNDED FOLLOWING) AS size",
-        f"sum(n) OVER ({by_bucket} UNBOUNDED FOLLOWING) AS n",
-        f"sum(total) OVER ({by_bucket} UNBOUNDED FOLLOWING) AS total",
-    ).where(f"size = 0 OR {wanted}")
-
-    in_bucket = Window.partitionBy("grp", "bucket").orderBy(F.asc_nulls_last("value"))
-    passed = F.sum("copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (
-        counts.join(targets, ["part", "bucket"])
-        .repartition("grp")
-        .withColumn("stop", F.col("start") + passed)
+        f"coalesce(sum(n_values) OVER ({up_to} 1 PRECEDING), 0) AS start",
+        f"sum(n_values) OVER ({up_to} CURRENT ROW) AS stop",
+        f"sum(n_values) OVER ({up_to} UNBOUNDED FOLLOWING) AS size",
+        f"sum(n) OVER ({up_to} UNBOUNDED FOLLOWING) AS n",
+        f"sum(total) OVER ({up_to} UNBOUNDED FOLLOWING) AS total",
     )
 
-    def value_at(rank: str) -> str:
-        return f"max(if({rank} BETWEEN stop - copies AND stop - 1, value, NULL))"
-
-    def interpolated(at: str) -> Column:
-        low, high = value_at(f"floor({at})"), value_at(f"ceil({at})")
-        return F.expr(f"{low} + ({at} - floor({at})) * ({high} - {low})")
 
-    summary = ranked.groupBy("grp", "size").agg(
-        F.expr("max(n) AS n"),
-        F.expr("try_divide(max(total), size) AS mean"),
-        *[interpolated(at).alias(name) for name, at in positions.items()],
+def _value_at(position: str) -> Column:
+    """Over values whose ``copies`` end before rank ``stop``: the one at a possibly fractional position."""
+    low, high = (
+        f"max(if({rounded}({position}) BETWEEN stop - copies AND stop - 1, value, NULL))"
+        for rounded in ("floor", "ceil")
     )
-    return summary.select("grp.*", "n", "mean", *quantiles)
+    return F.expr(f"{low} + ({position} - floor({position})) * ({high} - {low})")
 
 
 def ppm_summary(

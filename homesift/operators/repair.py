@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.functions.checks import is_missing
-from homesift.functions.descriptions import area_mentions, first_plausible_area
+from homesift.functions.descriptions import area_mentions, first_plausible_area, states_own_area
 from homesift.functions.parsing import from_local_style, is_number, to_amount
+from homesift.operators.cleaning import is_clean
 from homesift.operators.dedup import deduplicate
 from homesift.operators.skew import join_lookup
+from homesift.operators.typed import evaluate_once
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources.scratch import materialize
 
@@ -51,6 +53,33 @@ def described_areas(scrapes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
+def rescue(homes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The typed homes that the cleaning drops for an unreadable price or area, but keeps once those
+    are read in local style or the area is taken from the description.
+
+    Only what the advert itself states is used, and a readable value is never overruled.
+    ``price_source`` and ``area_source`` are 'stated', 'local_style' or 'description'.
+    """
+    description = F.col(C.DESCRIPTION)
+    described = F.when(states_own_area(description), first_plausible_area(area_mentions(description), rules.area))
+    fallbacks = {
+        "price": {"local_style": from_local_style(F.col(C.PRICE))},
+        "area": {"local_style": from_local_style(F.col(C.AREA)), "description": described},
+    }
+    repairs = {}
+    for name, readings in fallbacks.items():
+        kind = homes.schema[name].dataType
+        options = {"stated": F.col(name), **{source: value.try_cast(kind) for source, value in readings.items()}}
+        repairs[name] = F.coalesce(*options.values())
+        repairs[f"{name}_source"] = F.coalesce(*[F.when(F.isnotnull(options[source]), source) for source in options])
+    repaired = homes.where("price IS NULL OR area IS NULL").withColumns(repairs)
+    return (
+        evaluate_once(repaired.withColumn("ppm", F.try_divide("price", "area")), "price", "area", "ppm")
+        .where(is_clean(rules))
+        .select(C.ID, "offer_type", "property_type", "price", "area", "ppm", "price_source", "area_source")
+    )
+
+
 def impute_area(placed: DataFrame, rules: Rules = DEFAULT_RULES, min_donors: int = 5) -> DataFrame:
     """Give each home without a plausible area the median of its property type nearby.
 

@@ -49,17 +49,20 @@ class HotKeys:
         return min(sum(self.pieces_by_hash.values()), MAX_PIECES)
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.pieces_by_hash))
+        return F.expr(f"{self._hash()} IN ({', '.join(f'{key}L' for key in self.pieces_by_hash)})")
 
     def pieces(self) -> Column:
         entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces_by_hash.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
+        return F.when(self.is_hot(), F.expr(f"map({entries})[{self._hash()}]")).otherwise(1)
 
     def salt(self) -> Column:
         """The piece of a row. It follows the row's partition, so it also separates identical rows
         and is the same when a lost task is run again."""
         return F.spark_partition_id() % self.pieces()
 
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})"
+
 
 def join_salted(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None

@@ -25,6 +25,11 @@ def area_from_description(spark: SparkSession, data_dir: str, rules: Rules = DEF
     return repair.described_areas(Views(spark, data_dir, rules).residential(C.DESCRIPTION), rules)
 
 
+def rescued_listings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The dropped homes that pass every rule once their price and area are repaired from their own texts."""
+    return repair.rescue(Views(spark, data_dir, rules).homes(C.DESCRIPTION), rules)
+
+
 def impute_living_area(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Absent and implausible living areas, filled with the median of similar homes nearby."""
     return repair.impute_area(Views(spark, data_dir, rules).placed(), rules)

@@ -46,7 +46,7 @@ def reduced_homes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 def logical_homes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reduced homes that have a positive price and no bare number for a district."""
-    return cleaning.filter_logical(reduced_homes(spark, data_dir, rules), rules)
+    return Views(spark, data_dir, rules).logical()
 
 
 def unit_prices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift import columns as C
-from homesift.operators.cleaning import is_clean, is_logical, keep_residential
+from homesift.operators.cleaning import core_columns, filter_geo_area, filter_logical, is_clean, keep_residential
 from homesift.operators.dedup import deduplicate
 from homesift.operators.regions import with_region
 from homesift.operators.typed import with_measures, with_types
@@ -34,7 +34,7 @@ class Views(Dataset):
 
     def logical(self) -> DataFrame:
         """The core texts of the homes that pass every rule except the price bands."""
-        return with_measures(self.unique(), self.rules).where(is_logical(self.rules)).select(*C.CORE)
+        return filter_logical(core_columns(filter_geo_area(self.unique(), self.rules)), self.rules)
 
     def cleaned(self, through: str = C.LON) -> DataFrame:
         """The typed homes that pass every rule."""

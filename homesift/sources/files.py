@@ -25,8 +25,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._root, name))
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._root).getLength()
+    def size(self) -> tuple[int, int]:
+        """The number of files below the folder, and their bytes."""
+        summary = self._files.getContentSummary(self._root)
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._root, name))

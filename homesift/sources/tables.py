@@ -5,10 +5,9 @@ A location with a '/' in it, or ending in '.parquet', is a path. Anything else i
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,14 +86,9 @@ def stage_temp(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
 
 
 def files_fingerprint(df: DataFrame) -> int | None:
-    """A hash of the names, sizes and ages of the files behind ``df``; None if there are none."""
-    files = df.inputFiles()
-    if not files:
+    """A hash of the names, sizes and ages of a table's files; None if it is not simply read from files."""
+    try:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    except AnalysisException:
         return None
-    listing = df.sparkSession.read.format("binaryFile").load([_as_pattern(uri) for uri in files])
-    return listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-
-
-def _as_pattern(uri: str) -> str:
-    """Turn a file's URI into a path pattern that matches that file alone."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+    return files.distinct().select(F.bit_xor(F.xxhash64(*files.columns))).first()[0]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from homesift.session import configured
 from homesift.sources.files import Folder
 from homesift.sources.schemas import Schema, ddl
 from homesift.sources.tables import conform, is_path, read_table
-from homesift.sources.versioned import VersionedTable
+from homesift.sources.versioned import VersionedTable, is_versioned
 
 MAX_FILES_PER_BATCH = 10_000
 _BYTES_PER_STATE_PARTITION = 1 << 30
@@ -32,7 +31,8 @@ def follow_folder(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, as a stream with a declared schema."""
-    return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*schema)
 
 
 def replay_table(spark: SparkSession, source: str, schema: Schema, staging: str, batches: int = 3) -> Replay:
@@ -45,15 +45,15 @@ def replay_table(spark: SparkSession, source: str, schema: Schema, staging: str,
     stored = read_table(spark, source)
     table = conform(stored, schema, source)
     copy = VersionedTable(spark, staging)
-    if not copy.head and not (table is stored and _is_folder_of_files(spark, source, table.inputFiles(), batches)):
+    is_plain = table is stored and is_path(source) and not is_versioned(spark, source)
+    if not copy.head and not (is_plain and Folder(spark, source).size()[0] > batches):
         with configured(spark, {"spark.sql.files.maxRecordsPerFile": math.ceil(table.count() / batches)}):
             copy.replace(table.select(*schema))
-    folder, files = (copy.paths[0], copy.read().inputFiles()) if copy.head else (source, table.inputFiles())
 
-    files_per_batch = min(max(round(len(files) / batches), 1), MAX_FILES_PER_BATCH)
-    partitions = Folder(spark, folder).size_in_bytes() // _BYTES_PER_STATE_PARTITION
-    stream = follow_folder(spark, folder, schema, files_per_batch)
-    return Replay(stream, max(partitions, spark.sparkContext.defaultParallelism))
+    folder = copy.paths[0] if copy.head else source
+    n_files, n_bytes = Folder(spark, folder).size()
+    stream = follow_folder(spark, folder, schema, min(max(n_files // batches, 1), MAX_FILES_PER_BATCH))
+    return Replay(stream, max(n_bytes // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism))
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,9 +64,3 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     salted = stream.withColumn("_salt", F.spark_partition_id() % _TASKS_PER_KEY)
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
-
-
-def _is_folder_of_files(spark: SparkSession, source: str, files: Sequence[str], at_least: int) -> bool:
-    if not is_path(source) or len(files) < at_least:
-        return False
-    return Folder(spark, source).has(unquote(files[0].rpartition("/")[2]))

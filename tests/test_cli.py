@@ -3,8 +3,9 @@
 import pytest
 
 from homesift.cli import main
+from homesift.sources.csv_export import write_export
 from homesift.sources.tables import read_table
-from tests.builders import advert, write_dataset
+from tests.builders import advert, frame, write_dataset
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -34,3 +35,14 @@ def test_mistakes_are_explained(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         main(arguments)
     assert complaint in capsys.readouterr().err
+
+
+def test_a_loaded_export_is_input_to_the_jobs(spark, tmp_path, capsys):
+    export, data = str(tmp_path / "export"), str(tmp_path / "data")
+    write_export(frame(spark, [advert("a"), advert("b", kind="windmill")]), export)
+    with pytest.raises(SystemExit):
+        main(["load-csv", export, "--output", data, "--expected-rows", "3"])
+    assert "should hold 3 records" in capsys.readouterr().err
+    main(["load-csv", export, "--output", data, "--expected-rows", "2"])
+    main(["run", "property_types", "--data", data])
+    assert "windmill" in capsys.readouterr().out

@@ -75,6 +75,7 @@ def test_trimming_goes_on_until_nothing_is_beyond_three_deviations(spark, tmp_pa
         "Praha": [3_333_333] * 30,
         "Znojmo": [3_333_333] * 9 + [9_000_000],
         "Ostrava": [3_333_333] * 30 + [3_333_334, 9_000_000, 10**19],
+        "České Budějovice": [333_333_333] * 20 + [333_333_334] * 20 + [333_333_350],
     }
     adverts = [
         advert(f"{district}{n}", district=district, price=price)
@@ -82,7 +83,7 @@ def test_trimming_goes_on_until_nothing_is_beyond_three_deviations(spark, tmp_pa
         for n, price in enumerate(prices[district])
     ]
     bands = clipped_price_bands(spark, write_dataset(tmp_path, adverts)).select("n_start", "n_kept", "n_rounds")
-    assert_same_rows(bands.collect(), [(30, 30, 0), (10, 10, 0), (33, 30, 3)])
+    assert_same_rows(bands.collect(), [(30, 30, 0), (10, 10, 0), (33, 30, 3), (41, 40, 1)])
 
 
 def test_a_price_exactly_on_a_fence_is_usual(spark, tmp_path):
