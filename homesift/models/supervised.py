@@ -15,6 +15,7 @@ from homesift.functions.geo import grid_cell
 from homesift.models.training import Learner, LinearLearner, mean_log_error, traits
 from homesift.operators.nearest import with_nearest
 from homesift.rules import RENT, Range
+from homesift.sources.scratch import materialize
 
 
 class PriceModel(LinearLearner):
@@ -38,8 +39,8 @@ class PriceModel(LinearLearner):
     def estimator(self) -> Estimator:
         return LinearRegression(solver="normal", regParam=0.005)
 
-    def target(self) -> Column:
-        return F.log("actual")
+    def lessons(self, training: DataFrame) -> DataFrame:
+        return training.withColumn("label", F.log("actual"))
 
     def answer(self) -> Column:
         lows, highs = zip(*self.rules.price_bands.values())
@@ -76,8 +77,8 @@ class AreaModel(LinearLearner):
     def estimator(self) -> Estimator:
         return LinearRegression(solver="normal", regParam=0.0002)
 
-    def target(self) -> Column:
-        return F.log("actual")
+    def lessons(self, training: DataFrame) -> DataFrame:
+        return training.withColumn("label", F.log("actual"))
 
     def answer(self) -> Column:
         return _within(F.exp("prediction"), self.rules.area)
@@ -95,10 +96,12 @@ class OfferTypeModel(LinearLearner):
         }
 
     def estimator(self) -> Estimator:
-        return LogisticRegression(family="binomial", regParam=0.005, maxIter=25, tol=1e-4)
+        return LogisticRegression(family="binomial", weightCol="count", regParam=0.005, maxIter=25, tol=1e-4)
 
-    def target(self) -> Column:
-        return (F.col("actual") == RENT).cast("double")
+    def lessons(self, training: DataFrame) -> DataFrame:
+        # Adverts fall into few combinations of categories, so the solver's many passes go over their counts.
+        is_rent = (F.col("actual") == RENT).cast("double")
+        return materialize(training.groupBy("traits", is_rent.alias("label")).count(), "offer-counts")
 
     def answer(self) -> Column:
         return vector_to_array(F.col("probability"))[1]

@@ -29,6 +29,9 @@ TRAIN, HELD_OUT, UNLABELLED = "train", "held_out", "unlabelled"
 # Adverts from every fifth day of the month are held out, which no reordering or resampling changes.
 _HELD_OUT_EVERY = 5
 
+# The columns of an example that are no features.
+_BOOKKEEPING = (C.ID, "row_kind", "actual")
+
 
 class Learner(ABC):
     """A supervised model of typed listings."""
@@ -74,7 +77,7 @@ class Learner(ABC):
             self.fit(training, path)
             answers = self.apply(asked, path)
         self._report(answers.where(F.col("row_kind") == HELD_OUT), path)
-        return answers.select(C.ID, "row_kind", "actual", "predicted")
+        return answers.select(*_BOOKKEEPING, "predicted")
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """``id`` and ``predicted`` for further listings, from the model that was last learned."""
@@ -110,21 +113,21 @@ class LinearLearner(Learner):
         """The learning algorithm."""
 
     @abstractmethod
-    def target(self) -> Column:
-        """The number that the estimator learns, made from ``actual``."""
+    def lessons(self, training: DataFrame) -> DataFrame:
+        """The rows that the estimator learns from: the features, and a ``label`` made from ``actual``."""
 
     @abstractmethod
     def answer(self) -> Column:
         """``predicted``, made from the estimator's output."""
 
     def fit(self, training: DataFrame, path: str) -> None:
-        numbers = [name for name in training.columns if name not in (C.ID, "row_kind", "actual", "traits")]
+        numbers = [name for name in training.columns if name not in (*_BOOKKEEPING, "traits")]
         stages = [
             CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=self.max_traits, binary=True),
             VectorAssembler(inputCols=["trait_flags", *numbers], outputCol="features"),
             self.estimator(),
         ]
-        Pipeline(stages=stages).fit(training.withColumn("label", self.target())).save(path)
+        Pipeline(stages=stages).fit(self.lessons(training)).save(path)
 
     def apply(self, examples: DataFrame, path: str) -> DataFrame:
         return PipelineModel.load(path).transform(examples).select(*examples.columns, self.answer().alias("predicted"))

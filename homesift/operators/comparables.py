@@ -103,8 +103,9 @@ def value_by_comparables(
         probes, entries = _shortlist_crowded_spots(candidates, probes, entries, plane)
 
     distance = distance_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
+    # Spark estimates an exploded table at the size of its source, and must not broadcast it on that ground.
     pairs = (
-        join_salted(entries, probes, _CELL)
+        join_salted(entries, probes.hint("merge"), _CELL)
         .where(F.expr(f"abs(lat - other_lat) * {METRES_PER_DEGREE} <= radius + 1") & (distance <= F.col("radius")))
         .select(*_SITE, distance.alias("metres"), C.ID, "ppm")
     )

@@ -44,7 +44,12 @@ class Likeness:
     days: int = 30
     price_percent: int = 5
 
+    def __post_init__(self) -> None:
+        if min(self.metres, self.days, self.price_percent) < 1:
+            raise ValueError(f"every limit of {self} must be at least 1")
+
     def links(self, a: Column, b: Column) -> Column:
+        """Whether two adverts, given as structs of their traits, are within all limits."""
         return (
             (F.abs(a.micros - b.micros) <= self.days * MICROS_PER_DAY)
             & (F.greatest(a.price, b.price) * 100 <= F.least(a.price, b.price) * (100 + self.price_percent))
@@ -72,6 +77,7 @@ class _Grid:
     box: Box
 
     def cell(self, halvings: int = 0) -> Column:
+        """An advert's cell, or its part of it, by time ``t``, place ``y`` and ``x``, and price ``p``."""
         side_m = self._side_m() / 2**halvings
         period = self.likeness.days * MICROS_PER_DAY
         log_step = 0.999 * math.log1p(self.likeness.price_percent / 100) / 2**halvings
@@ -93,6 +99,7 @@ class _Grid:
         return {"t": 1, "y": math.ceil(across), "x": math.ceil(across * longest / shortest), "p": 2}
 
     def _side_m(self) -> float:
+        """The side of a square whose diagonal just rounds to the greatest linking distance."""
         return (self.likeness.metres + 0.49) / math.sqrt(2)
 
 
@@ -158,8 +165,9 @@ def _neighbouring(cells: DataFrame, grid: _Grid) -> DataFrame:
         visited = f"sequence(floor(({own} - {back}) / {size}), floor(({own} + {reach}) / {size}))"
         guests = guests.withColumn(axis, F.expr(f"explode({visited})"))
         near.append(f"abs({own} - right.cell.{axis}) <= {reach}")
+    # Spark estimates an exploded table at the size of its source, and must not broadcast it on that ground.
     return (
-        guests.join(hosts, ["kind", *_BLOCK])
+        guests.join(hosts.hint("merge"), ["kind", *_BLOCK])
         .where(" AND ".join([*near, "left.cell < right.cell"]))
         .selectExpr("left.node AS a", "right.node AS b", "left", "right")
     )

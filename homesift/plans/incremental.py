@@ -61,12 +61,13 @@ def merge_listing_updates(spark: SparkSession, data_dir: str, output: str | None
     if current.table.head is None:
         current.start(data.raw)
 
-    received = F.col("received_at")
-    months = sorted(month for (month,) in data.updates.select(month_of(received)).distinct().collect())
-    resume_at = date.fromisoformat(current.table.tag) if current.table.tag else date.min
-    for month in (month for month in months if month >= resume_at):
-        start, stop = (F.add_months(F.lit(month), step).cast("timestamp_ntz") for step in (0, 1))
-        current.merge(data.updates.where((received >= start) & (received < stop)), month.isoformat())
+    pending = data.updates.withColumn("delivery", month_of(F.col("received_at")))
+    if current.table.tag:
+        pending = pending.where(F.col("delivery") >= date.fromisoformat(current.table.tag))
+    # The feed is sorted into folders once, so that no delivery has to read the others.
+    deliveries = materialize(pending, "deliveries", partition_by="delivery")
+    for (month,) in sorted(deliveries.select("delivery").distinct().collect()):
+        current.merge(deliveries.where(F.col("delivery") == month).drop("delivery"), month.isoformat())
     return current.read()
 
 

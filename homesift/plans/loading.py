@@ -12,7 +12,7 @@ from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
 from homesift.sources.csv_export import BAD_RECORD, read_export
 from homesift.sources.dataset import Dataset
-from homesift.sources.scratch import cached, scratch_path
+from homesift.sources.scratch import materialize, scratch_path
 from homesift.sources.tables import save_table
 from homesift.sources.versioned import VersionedTable
 
@@ -60,9 +60,9 @@ def load_scrape_items(
     for table in tables:
         if table.head:
             items = items.join(table.read(), "item_id", "left_anti")
-    with cached(flatten_items(items, rules)) as flat:
-        for table, rows in zip(tables, split_quarantine(flat)):
-            table.append(rows)
+    flat = materialize(flatten_items(items, rules), "new-items")
+    for table, rows in zip(tables, split_quarantine(flat)):
+        table.append(rows)
     loaded, quarantine = (table.read().select("item_id", "outcome", *PAYLOAD_PATHS) for table in tables)
     return loaded.union(quarantine)
 

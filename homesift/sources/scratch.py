@@ -36,10 +36,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute a DataFrame once into scratch Parquet files and return it without its lineage."""
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -108,19 +108,28 @@ class VersionedTable:
 
     def undo(self, tag: str) -> None:
         """Return to the state before the newest versions that carry ``tag``, if there are any."""
-        earlier = self.head
-        while earlier and earlier.tag == tag:
-            earlier = self.version(earlier.number - 1) if earlier.number > 1 else None
+        earlier = self._before(tag)
         if earlier is not self.head:
             self._commit(self._schema(), earlier.folders if earlier else {}, earlier and earlier.tag)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded and stopped writes, for a retention policy to clear."""
+        """Folders of superseded and stopped writes, for a retention policy to clear while no job runs.
+
+        Those that ``undo`` would still return to are not among them.
+        """
         data = Folder(self.spark, f"{self.path}/data")
-        used = {name.split("/")[0] for name in self.folders}
+        needed = [self.head, self._before(self.tag) if self.tag else None]
+        used = {name.split("/")[0] for version in needed if version for name in version.folders}
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
+    def _before(self, tag: str) -> Version | None:
+        version = self.head
+        while version and version.tag == tag:
+            version = self.version(version.number - 1) if version.number > 1 else None
+        return version
+
     def _merge(self, rows: DataFrame) -> DataFrame:
+        """The rows to keep when several appended folders become one."""
         return rows
 
     def _find_head(self) -> Version | None:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No job drops a row for being late, so none uses a watermark: row order, batch cuts and restarts
-never change a result. Each job is a class that can follow a live feed, and a function that replays
-a stored table through it.
+No job drops a row for being late, so none uses a watermark: row order, repeated rows, batch cuts
+and restarts never change a result. Each job is a class that can follow a live feed, and a function
+that replays a stored table through it.
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from homesift.session import configured
 from homesift.sources.files import Folder
 from homesift.sources.schemas import Schema, ddl
-from homesift.sources.tables import conform, is_path, read_table
+from homesift.sources.tables import conform, files_fingerprint, is_path, read_table
 from homesift.sources.versioned import VersionedTable, is_versioned
 
 MAX_FILES_PER_BATCH = 10_000
@@ -38,20 +39,25 @@ def follow_folder(
 def replay_table(spark: SparkSession, source: str, schema: Schema, staging: str, batches: int = 3) -> Replay:
     """Read a stored table as a stream of about ``batches`` batches, or more if it is very large.
 
-    Batches are made of whole files. A plain folder with enough of them is followed where it lies, so
-    a later run also picks up new files. Any other table is cut into files under ``staging`` once, and
-    every later run replays that same copy.
+    Batches are made of whole files. A plain folder with enough of them is followed where it lies. Any
+    other table is cut into files under ``staging``, where a restarted job finds them again. If such a
+    table has changed since, all of it is delivered once more, so jobs must not mind repeated rows.
     """
     stored = read_table(spark, source)
     table = conform(stored, schema, source)
     copy = VersionedTable(spark, staging)
     is_plain = table is stored and is_path(source) and not is_versioned(spark, source)
-    if not copy.head and not (is_plain and Folder(spark, source).size()[0] > batches):
-        with configured(spark, {"spark.sql.files.maxRecordsPerFile": math.ceil(table.count() / batches)}):
-            copy.replace(table.select(*schema))
-
-    folder = copy.paths[0] if copy.head else source
-    n_files, n_bytes = Folder(spark, folder).size()
+    if is_plain and not copy.head and Folder(spark, source).size()[0] > batches:
+        folder = newest = source
+    else:
+        content = str(files_fingerprint(stored) or uuid4())
+        if copy.tag != content:
+            with configured(spark, {"spark.sql.files.maxRecordsPerFile": math.ceil(table.count() / batches)}):
+                copy.replace(table.select(*schema), tag=content)
+        (newest,) = copy.paths
+        folder = f"{newest.rpartition('/')[0]}/*"
+
+    n_files, n_bytes = Folder(spark, newest).size()
     stream = follow_folder(spark, folder, schema, min(max(n_files // batches, 1), MAX_FILES_PER_BATCH))
     return Replay(stream, max(n_bytes // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism))
 

@@ -12,7 +12,7 @@ from homesift.sources.dataset import Dataset
 from homesift.sources.tables import read_table
 from homesift.streaming import alerts, items, listings, market
 from homesift.streaming.feeds import follow_folder, replay_table
-from tests.builders import TERRITORY, advert, arrow_table, frame, update
+from tests.builders import TERRITORY, advert, arrow_table, frame, update, write_dataset
 from tests.compare import assert_matches_definition, assert_same_rows
 
 # Each job's function with its class and the static table that the class takes, if any.
@@ -101,6 +101,15 @@ def test_very_late_updates_are_set_aside_once(spark, tmp_path):
     assert [row.update_id for row in read_table(spark, f"{job.output}/late").collect()] == [2]
 
 
+def test_a_later_run_takes_in_what_was_added_to_the_table(spark, tmp_path):
+    def counted(*updates):
+        data = write_dataset(tmp_path, listing_updates=updates)
+        return market.FeedQuality(spark, str(tmp_path / "out")).replay(data, batches=1).first().n_updates
+
+    assert counted(update(1, "a", day=0)) == 1
+    assert counted(update(1, "a", day=0), update(2, "b", day=0)) == 2
+
+
 def test_a_folder_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
     source, staging = str(tmp_path / "raw"), tmp_path / "staging"
     frame(spark, [advert(f"a{n}") for n in range(60)]).repartition(6).write.parquet(source)

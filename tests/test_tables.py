@@ -59,6 +59,8 @@ def test_appends_are_merged_as_they_pile_up_and_can_be_undone(spark, tmp_path, m
     for number in range(4):
         table.append(spark.range(number, number + 1), f"batch {number}")
     assert list(table.folders.values()) == [4] and numbers(table.read()) == [0, 1, 2, 3]
+    unused = {Path(path).name for path in table.unused_folders()}
+    assert unused and unused.isdisjoint(table.version(table.head.number - 1).folders)
     table.undo("batch 2")
     table.undo("batch 3")
     assert numbers(read_table(spark, str(tmp_path))) == [0, 1, 2]
