@@ -98,7 +98,8 @@ def _against_peers(
     """Add ``expected_<measure>`` and the signed log deviation from it, in usual deviations.
 
     Each entry of ``nesting`` splits the groups further. A small group's mean is pulled towards its
-    parent's, so that an odd advert cannot vouch for itself by being alone.
+    parent's, so that an odd advert cannot vouch for itself by being alone. Parents are summed from
+    the table of finest groups, whose size does not depend on the number of adverts.
     """
     keys = [name for names in nesting for name in names]
     logged = F.log(measure)

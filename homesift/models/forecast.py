@@ -60,7 +60,10 @@ def forecast_prices(
 
 
 def _weighted_months(market: DataFrame, half_life: float) -> DataFrame:
-    """Per series and month: ``x`` months after the ``origin``, the mean log price ``y`` and a weight ``w``."""
+    """Per series and month: ``x`` months after the ``origin``, the mean log price ``y`` and a weight ``w``.
+
+    After the first aggregation there is one row per region and month, whatever the number of adverts.
+    """
     offer = Window.partitionBy("offer_type")
     squares, freedom = (F.sum(F.expr(term)).over(offer) for term in ("n * spread", "n - 1"))
     return (

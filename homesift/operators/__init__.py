@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored.
+
+Most are lazy. Those that check a size, look for hot keys or reuse an intermediate result start Spark
+jobs when they are called.
+"""

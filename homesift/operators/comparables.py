@@ -164,7 +164,7 @@ def _probes(candidates: DataFrame, plane: _Plane) -> DataFrame:
 
 
 def _entries(candidates: DataFrame, plane: _Plane, radius_m: int) -> DataFrame:
-    """Each candidate once per grid, in its cell."""
+    """Each candidate once per level, in its cell."""
     levels = list(range((radius_m.bit_length() + 1) // 2 + 1))
     side = F.expr(_SIDE_M)
     placed = candidates.withColumn("level", F.explode(F.lit(levels)))

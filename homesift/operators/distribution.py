@@ -6,13 +6,13 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.operators.quantiles import exact_quantiles, value_ranks
 from homesift.operators.skew import HotKeys, join_lookup, join_salted
-from homesift.rules import DEFAULT_RULES, RENT, SALE, Rules
+from homesift.rules import DEFAULT_RULES, RENT, SALE, Range, Rules
 from homesift.sources.scratch import materialize
 
 BUCKET_WIDTHS = {RENT: 50, SALE: 5_000}
@@ -24,28 +24,23 @@ def band_histogram(
 ) -> DataFrame:
     """Counts and cumulative shares in equal buckets across each price band, empty ones included.
 
-    The last bucket also holds the band's upper end.
+    The last bucket also holds the band's upper end. An offer type without a width gets about fifty.
     """
-    layouts = [
-        F.when(
-            F.col("offer_type") == offer,
-            F.struct(
-                F.lit(band.low).alias("low"),
-                F.lit(widths[offer]).alias("width"),
-                F.lit(max(math.ceil((band.high - band.low) / widths[offer]) - 1, 0)).alias("last"),
-            ),
-        )
-        for offer, band in rules.price_bands.items()
-    ]
+    layout = F.coalesce(
+        *[
+            F.when(F.col("offer_type") == offer, _bucket_layout(band, widths.get(offer)))
+            for offer, band in rules.price_bands.items()
+        ]
+    )
     pair = ["offer_type", "property_type"]
     bucket = F.expr("int(least((ppm - layout.low) div layout.width, layout.last))")
     counts = (
-        cleaned.withColumn("layout", F.coalesce(*layouts))
+        cleaned.withColumn("layout", layout)
         .groupBy(*pair, bucket.alias("bucket"))
         .count()
         .groupBy(*pair)
         .agg(F.expr("map_from_entries(collect_list(struct(bucket, count))) AS counts"), F.sum("count").alias("size"))
-        .withColumn("layout", F.coalesce(*layouts))
+        .withColumn("layout", layout)
     )
     buckets = counts.selectExpr("*", "explode(sequence(0, layout.last)) AS bucket").selectExpr(
         *pair,
@@ -57,6 +52,14 @@ def band_histogram(
     return buckets.withColumn("cumulative_share", so_far / F.col("size")).drop("size")
 
 
+def _bucket_layout(band: Range, width: int | None) -> Column:
+    """Where a band's buckets start, how wide they are, and the number of the last."""
+    span = band.high - band.low
+    width = width or max(math.ceil(span / 50), 1)
+    last = max(math.ceil(span / width) - 1, 0)
+    return F.expr(f"struct(cast({band.low} AS decimal(18,6)) AS low, {width:d} AS width, {last} AS last)")
+
+
 def price_ranks(market: DataFrame) -> DataFrame:
     """Each home's standing: the share of its offer type that costs no more per m², and its rank
     from the top among the homes of its district, year and type."""

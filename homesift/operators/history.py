@@ -100,7 +100,7 @@ def monthly_stock(homes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per offer type and month: the adverts that are active, new and gone, and how long those lasted.
 
     An advert is active from the month of its first scrape to that of its last. It is counted only
-    in those two months; the months between follow from a running total.
+    in those two months; the months between follow from a running total over the monthly counts.
     """
     day = F.col("seen_at").cast("date")
     adverts = (

@@ -1,5 +1,5 @@
 """Runnable jobs. Each takes a session and the folder of the input tables and returns a DataFrame.
 
-Jobs that store something take an ``output`` location. Without one they write to scratch space on
-shared storage, which lasts until the application ends.
+Jobs that store something take the path of an ``output`` folder. Without one they write to scratch
+space on shared storage, which lasts until the application ends.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift import columns as C
@@ -32,9 +34,14 @@ def rolling_median_prices(
     return trends.rolling_median(Views(spark, data_dir, rules).market(), months)
 
 
-def price_histogram(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def price_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    widths: Mapping[str, int] = distribution.BUCKET_WIDTHS,
+) -> DataFrame:
     """The distribution of prices per m² across each band, for charts and for judging its limits."""
-    return distribution.band_histogram(Views(spark, data_dir, rules).cleaned(), rules)
+    return distribution.band_histogram(Views(spark, data_dir, rules).cleaned(), rules, widths)
 
 
 def listing_price_ranks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

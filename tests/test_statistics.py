@@ -6,7 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from homesift.plans.market import mix_adjusted_price_index, price_indicator_correlation, repeat_listing_index
+from homesift import Range, Rules
+from homesift.plans.market import (
+    mix_adjusted_price_index,
+    price_histogram,
+    price_indicator_correlation,
+    repeat_listing_index,
+)
 from homesift.plans.quality import clipped_price_bands, local_price_outliers
 from tests.builders import START, advert, write_dataset
 from tests.compare import assert_same_rows, select
@@ -102,3 +108,10 @@ def test_equal_prices_in_regions_of_different_size_have_no_correlation(spark, tm
     wages = [(region, 2024, "wage", 1000.0 * len(region), START.date()) for region in regions.values()]
     result = price_indicator_correlation(spark, write_dataset(tmp_path, adverts, region_indicators=wages))
     assert [(row.n_regions, row.correlation) for row in result.collect()] == [(3, None)]
+
+
+def test_a_histogram_over_a_band_of_ones_own(spark, tmp_path):
+    data = write_dataset(tmp_path, [advert(f"a{price}", offer="auction", price=price) for price in (50, 149, 5050)])
+    buckets = price_histogram(spark, data, Rules(price_bands={"auction": Range(1.0, 101)})).collect()
+    assert len(buckets) == 50
+    assert {row.bucket_from: row.n_listings for row in buckets if row.n_listings} == {1: 2, 99: 1}
