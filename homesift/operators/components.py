@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homesift.operators.shipping import runs_in_tasks
 from homesift.operators.skew import HotKeys, join_salted
 from homesift.session import TASK_EDGES
-from homesift.sources.scratch import materialize
+from homesift.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,16 +29,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edges.count() > limit:
         renaming = materialize(_lowest_neighbours(edges, seed=len(renamings)), "contraction")
         renamings.append(renaming)
-        edges = materialize(_renamed(edges, renaming), "contracted-edges")
+        contracted = materialize(_renamed(edges, renaming), "contracted-edges")
+        release(edges)
+        edges = contracted
 
     kind = edges.schema["a"].dataType.simpleString()
     labels = edges.repartition(1).mapInPandas(_label_small_graph, f"node {kind}, component {kind}")
     for renaming in reversed(renamings):
         known = join_salted(renaming, labels.withColumnRenamed("node", "renamed"), ["renamed"], "left")
         labels = known.selectExpr("node", "coalesce(component, renamed) AS component")
+    if renamings:
+        labels = materialize(labels, "components")
+        release(edges, *renamings)
     return labels
 
 
+@runs_in_tasks
+def least_roots(count: int, ends: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the least node that the edges in the rows of ``ends`` lead to."""
+    root = np.arange(count)
+    while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
+        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lowest = f"least(struct(xxhash64({seed}, a) AS lot, a AS node), struct(xxhash64({seed}, b) AS lot, b AS node))"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lowest} AS offer")
@@ -60,10 +76,4 @@ def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     if not frames:
         return
     numbers, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-    ends = numbers.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    yield pd.DataFrame({"node": nodes, "component": nodes[least_roots(len(nodes), numbers.reshape(-1, 2))]})

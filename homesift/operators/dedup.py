@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.errors import DataError
-from homesift.operators.skew import HotKeys
+from homesift.operators.skew import SALT, HotKeys
 
 
 def latest_first(df: DataFrame, keys: Sequence[str] = (C.ID,)) -> list[Column]:
@@ -57,14 +57,14 @@ def flag_latest(df: DataFrame, flag: str) -> DataFrame:
     hot = HotKeys.find(df, [C.ID])
     if not hot:
         return df.withColumn(flag, wins())
+    ordinary, crowded = hot.split(df)
     in_pieces = (
-        df.where(hot.is_hot())
-        .withColumn("_piece", hot.salt())
-        .withColumn(flag, wins("_piece"))
-        .withColumn(flag, F.col(flag) & wins(F.when(~F.col(flag), F.col("_piece"))))
-        .drop("_piece")
+        hot.salted(crowded)
+        .withColumn(flag, wins(SALT))
+        .withColumn(flag, F.col(flag) & wins(F.when(~F.col(flag), F.col(SALT))))
+        .drop(SALT)
     )
-    return df.where(~hot.is_hot()).withColumn(flag, wins()).unionByName(in_pieces)
+    return ordinary.withColumn(flag, wins()).unionByName(in_pieces)
 
 
 def duplicate_keys(df: DataFrame, key: str = C.ID) -> DataFrame:

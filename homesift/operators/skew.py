@@ -2,66 +2,94 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homesift.session import HOT_KEY_ROWS, fits_broadcast
+from homesift import columns as C
+from homesift.session import BROADCAST_ROWS, HOT_KEY_ROWS, fits_broadcast
+from homesift.sources.scratch import materialize
+
+SALT = "_salt"
+MAX_PIECES = 1 << 20
 
-MAX_HOT_KEYS = 1_000
-MAX_PIECES = 16_384
 _SAMPLED_ROWS_PER_PIECE = 200
+_MAX_LANES = 1_024
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that have more rows than one task should get, with the pieces to cut each into.
+    """Every key that has more rows than one task should get, with the pieces to cut it into.
 
-    They are estimated from a sample and only steer how rows are spread; no result depends on
-    them. A key beyond the heaviest ``MAX_HOT_KEYS`` holds under a thousandth of the table.
+    ``table`` holds a hash of each such key as ``_key`` beside ``_pieces``. It only steers how rows
+    are spread; no result depends on it.
     """
 
     keys: Sequence[str]
-    pieces_by_hash: dict[int, int]
+    table: DataFrame | None
+    total_pieces: int
+    is_small: bool = True
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Estimate the hot keys of a table from a sample of its rows."""
         limit = HOT_KEY_ROWS.of(df.sparkSession)
-        per_piece = min(limit, _SAMPLED_ROWS_PER_PIECE)
-        heaviest = (
-            df.sample(per_piece / limit, seed=0)
-            .groupBy(F.xxhash64(*keys))
-            .count()
-            .where(F.col("count") > per_piece)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
-        )
-        return cls(keys, {key: min(math.ceil(n / per_piece), MAX_PIECES) for key, n in heaviest})
-
-    def __bool__(self) -> bool:
-        return bool(self.pieces_by_hash)
-
-    @property
-    def total_pieces(self) -> int:
-        return min(sum(self.pieces_by_hash.values()), MAX_PIECES)
+        share = min(limit, _SAMPLED_ROWS_PER_PIECE) / limit
+        return cls.from_counts(df.sample(share, seed=0).groupBy(*keys).count(), keys, F.col("count") / share)
 
-    def is_hot(self) -> Column:
-        return F.expr(f"{self._hash()} IN ({', '.join(f'{key}L' for key in self.pieces_by_hash)})")
-
-    def pieces(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces_by_hash.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})[{self._hash()}]")).otherwise(1)
-
-    def salt(self) -> Column:
-        """The piece of a row. It follows the row's partition, so it also separates identical rows
-        and is the same when a lost task is run again."""
-        return F.spark_partition_id() % self.pieces()
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], rows: Column) -> HotKeys:
+        """Pick the hot keys from a table that has each key once, with its number of ``rows``."""
+        spark = counts.sparkSession
+        pieces = F.least(F.ceil(rows / HOT_KEY_ROWS.of(spark)), F.lit(MAX_PIECES))
+        hot = counts.select(F.xxhash64(*keys).alias("_key"), pieces.alias("_pieces")).where("_pieces > 1")
+        found = hot.take(BROADCAST_ROWS.of(spark) + 1)
+        if not found:
+            return cls(keys, None, 0)
+        if fits_broadcast(hot, len(found)):
+            hashes, cuts = zip(*dict(found).items())
+            return cls(keys, spark.createDataFrame(pa.table({"_key": hashes, "_pieces": cuts})), sum(cuts))
+        table = materialize(hot.groupBy("_key").agg(F.max("_pieces").alias("_pieces")), "hot-keys")
+        return cls(keys, table, table.agg(F.sum("_pieces")).first()[0], is_small=False)
 
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(self.keys)})"
+    def __bool__(self) -> bool:
+        return self.table is not None
+
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        marked = self._with_pieces(df)
+        return marked.where("_pieces = 1").drop("_pieces"), marked.where("_pieces > 1").drop("_pieces")
+
+    def salted(self, df: DataFrame) -> DataFrame:
+        """Add each row's piece as ``SALT``.
+
+        It follows the row's id, or else all its values, and its partition. So it spreads a key that
+        arrives in one partition as well as identical rows, and is the same when a lost task is run again.
+        """
+        hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+        telling = [C.ID] if C.ID in df.columns and C.ID not in self.keys else hashable
+        lot = F.xxhash64(F.spark_partition_id(), *map(C.quoted, telling))
+        drawn = self._with_pieces(df.withColumn(SALT, lot))
+        return drawn.withColumn(SALT, F.pmod(SALT, "_pieces")).drop("_pieces")
+
+    def copied(self, df: DataFrame) -> DataFrame:
+        """Each row once for every ``SALT`` of its key."""
+        return self._with_pieces(df).withColumn(SALT, F.expr("explode(sequence(0L, _pieces - 1))")).drop("_pieces")
+
+    def _with_pieces(self, df: DataFrame) -> DataFrame:
+        keyed = df.withColumn("_key", F.xxhash64(*self.keys))
+        if self.is_small:
+            joined = keyed.join(F.broadcast(self.table), "_key", "left")
+        else:
+            # Copies of the table keep this join from gathering a hot key itself.
+            lanes = min(_MAX_LANES, HOT_KEY_ROWS.of(df.sparkSession) // 10 + 1)
+            copies = self.table.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))")).hint("merge")
+            spread = keyed.withColumn("_lane", F.spark_partition_id() % lanes)
+            joined = spread.join(copies, ["_key", "_lane"], "left").drop("_lane")
+        return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key")
 
 
 def join_salted(
@@ -74,8 +102,7 @@ def join_salted(
     hot = HotKeys.find(rows, on) if hot is None else hot
     if not hot:
         return rows.join(other, list(on), how)
-    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return rows.withColumn("_salt", hot.salt()).join(copies, [*on, "_salt"], how).drop("_salt")
+    return hot.salted(rows).join(hot.copied(other), [*on, SALT], how).drop(SALT)
 
 
 def join_lookup(

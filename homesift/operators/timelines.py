@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homesift.operators.skew import HotKeys
+from homesift.operators.skew import MAX_PIECES, HotKeys
 
 BLOCK = "_block"
 
@@ -95,10 +95,10 @@ def along_timelines(
     Unless ``hot`` is given, ``df`` is read once more to find the hot keys.
     """
     hot = HotKeys.find(df, keys) if hot is None else hot
-    ordinary = df.where(~hot.is_hot()) if hot else df
+    ordinary, crowded = hot.split(df) if hot else (df, None)
     result = logic(ordinary.withColumn(BLOCK, F.lit(0)), Timeline(keys, order, in_blocks=False))
     if not hot:
         return result
-    blocks = df.where(hot.is_hot()).repartitionByRange(hot.total_pieces, *keys, *order)
+    blocks = crowded.repartitionByRange(min(hot.total_pieces, MAX_PIECES), *keys, *order)
     numbered = blocks.withColumn(BLOCK, F.spark_partition_id())
     return result.unionByName(logic(numbered, Timeline(keys, order, in_blocks=True)))

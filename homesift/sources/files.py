@@ -48,10 +48,22 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._new_path(self._root, name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        made = self._new_path(self._root, name)
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._entries: dict[str, str] = {}
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def new_entry(self, label: str) -> str:
+        """An unused path in the folder."""
+        name = f"{label}-{uuid4().hex}"
+        self._entries[f"{self.path}/{name}"] = name
         return f"{self.path}/{name}"
+
+    def discard(self, path: str) -> None:
+        """Remove an entry early. Only paths that ``new_entry`` gave out are accepted."""
+        self._files.delete(self._new_path(self._root, self._entries.pop(path)), True)

@@ -5,16 +5,18 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homesift.sources.files import Folder
+from homesift.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # The subfolder that each application has made for itself in the shared folder.
-_own_folders: dict[tuple[str, str], str] = {}
+_own_folders: dict[tuple[str, str], TemporaryFolder] = {}
+# Where each result of ``materialize`` lies, until it is released.
+_stored: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,18 +31,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage, whose content lasts until the application ends."""
-    shared = shared_folder(spark)
-    owner = spark.sparkContext.applicationId, shared
-    if owner not in _own_folders:
-        _own_folders[owner] = Folder(spark, shared).temporary_subfolder("homesift")
-    return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
+    return _own_folder(spark).new_entry(label)
 
 
 def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute a DataFrame once into scratch Parquet files and return it without its lineage."""
-    path = scratch_path(df.sparkSession, label)
+    folder = _own_folder(df.sparkSession)
+    path = folder.new_entry(label)
     df.write.parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored[stored] = folder, path
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
+    for result in results:
+        if result in _stored:
+            folder, path = _stored.pop(result)
+            folder.discard(path)
 
 
 @contextmanager
@@ -51,3 +60,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _own_folders:
+        _own_folders[owner] = TemporaryFolder(spark, shared, "homesift")
+    return _own_folders[owner]

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from homesift.operators.components import connected_components
 from homesift.operators.quantiles import exact_quantiles, value_ranks
-from homesift.operators.skew import HotKeys, join_lookup
+from homesift.operators.skew import SALT, HotKeys, join_lookup
 from homesift.operators.timelines import along_timelines, nearest, total
-from homesift.session import TASK_EDGES, configured
+from homesift.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES, configured
 from tests.compare import assert_same_rows
 
 _VALUES = st.none() | st.sampled_from([0.0, 100.0, 100.000001, 100.01]) | st.integers(-(10**9), 10**9).map(float)
@@ -48,11 +48,25 @@ def test_ranks_count_ties_and_values_of_one_bucket(spark):
 
 def test_hot_keys_are_found_and_cut_into_pieces(lopsided, tiny_limits):
     hot = HotKeys.find(lopsided, ["key"])
-    pieces = lopsided.select("key", hot.salt().alias("salt")).groupBy("key", "salt").count().collect()
-    assert sorted(hot.pieces_by_hash.values()) == [3, 5]
+    pieces = hot.salted(lopsided).groupBy("key", SALT).count().collect()
+    assert sorted(row["_pieces"] for row in hot.table.collect()) == [3, 5]
     assert max(row["count"] for row in pieces) <= 80
 
 
+@pytest.mark.parametrize("broadcast_rows", [2, 10_000])
+def test_every_one_of_many_hot_keys_is_split(spark, broadcast_rows):
+    rows = spark.range(1_500 * 100, numPartitions=4).selectExpr("id", "id % 1500 AS key")
+    with configured(spark, {HOT_KEY_ROWS.key: 40, BROADCAST_ROWS.key: broadcast_rows}):
+        pieces = HotKeys.find(rows, ["key"]).salted(rows).groupBy("key").agg(F.count_distinct(SALT).alias("n"))
+        assert pieces.groupBy("n").count().collect() == [(3, 1_500)]
+
+
+@pytest.mark.parametrize("other_column", ["id", "id AS price"])
+def test_a_hot_key_in_a_single_partition_uses_all_its_pieces(spark, tiny_limits, other_column):
+    rows = spark.range(4_000, numPartitions=1).selectExpr(other_column, "7 AS key")
+    assert HotKeys.find(rows, ["key"]).salted(rows).select(SALT).distinct().count() == 100
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, lopsided, tiny_limits, how):
     lookup = spark.createDataFrame([(-1, "x"), (-1, "y"), (4, "z"), (None, "n")], "key bigint, label string")
