@@ -1,6 +1,6 @@
 """Bounded samples of labelled texts, on which classifiers are fitted.
 
-Samples follow a hash of the text, so they do not depend on how the rows are partitioned.
+Samples follow a hash of each example, so they do not depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -16,16 +16,17 @@ MAX_LABELS = 1_000
 
 
 class Sample(NamedTuple):
-    """Sampled ``rows`` of ``text``, ``label`` and ``lot``, and the rows that each label had before."""
+    """Sampled ``rows`` with the ``lot`` each drew, at most ``quota`` per label, and each label's rows before."""
 
     rows: DataFrame
+    quota: int
     totals: dict
 
 
-def balanced_examples(labelled: DataFrame, max_examples: int) -> Sample:
-    """At most ``max_examples`` distinct rows of ``text`` and ``label``, in equal quotas per label.
+def balanced_examples(labelled: DataFrame, max_examples: int, by: str = "text") -> Sample:
+    """At most ``max_examples`` rows that are distinct in the column ``by``, in equal quotas per ``label``.
 
-    A label with fewer texts than its quota keeps them all, and every label keeps one. Rows with a null
+    A label with fewer rows than its quota keeps them all, and every label keeps one. Rows with a null
     label are left out. Copies of a text count once, so a text that fills the corpus cannot fill the sample.
     """
     labelled = labelled.where(F.col("label").isNotNull())
@@ -38,9 +39,9 @@ def balanced_examples(labelled: DataFrame, max_examples: int) -> Sample:
     if crowded := {label: (2 * quota + 50) / rows for label, rows in totals.items() if rows > 2 * quota + 50}:
         shares = F.create_map(*[F.lit(value) for pair in crowded.items() for value in pair])
         share = F.coalesce(F.try_element_at(shares, F.col("label")), share)
-    thinned = labelled.withColumn("lot", F.xxhash64("text")).where(F.col("lot") / 2.0**64 + 0.5 <= share)
+    thinned = labelled.withColumn("lot", F.xxhash64(by)).where(F.col("lot") / 2.0**64 + 0.5 <= share)
     distinct = thinned.dropDuplicates(["label", "lot"])
-    return Sample(first_of_each_label(distinct, quota), totals)
+    return Sample(first_of_each_label(distinct, quota), quota, totals)
 
 
 def first_of_each_label(examples: DataFrame, count: int) -> DataFrame:

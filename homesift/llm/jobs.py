@@ -8,13 +8,24 @@ documents out and mark it, so that their results show how well they generalise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from homesift.llm.chat import format_conversations
 from homesift.llm.columns import in_fold
+from homesift.llm.decontamination import find_contamination
 from homesift.llm.exact_dedup import find_exact_copies
 from homesift.llm.language import LanguageModel, fit_language_model, identify_languages
+from homesift.llm.lm_scoring import fit_scorer, score_texts
+from homesift.llm.packing import SEQUENCE_TOKENS, best_fit
+from homesift.llm.quality import fit_quality_model, score_quality
 from homesift.llm.simhash import find_near_copies
+from homesift.llm.substring_dedup import remove_repeats
+from homesift.llm.tokens import Encoder, token_pieces
+from homesift.llm.toxicity import fit_toxicity_model, score_toxicity
 from homesift.sources.dataset import Dataset
 
+TOKENIZER = "word_bpe_49k.json"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, spread over all cores even if they are stored in a few small files."""
@@ -38,10 +49,58 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_fold(identify_languages(docs, learn_languages(docs)), 5, 0)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be well-formed prose rather than junk."""
+    docs = read_documents(spark, data_dir)
+    return _with_fold(score_quality(docs, fit_quality_model(docs, _training_labels(spark, data_dir))), 3, 1)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be abusive."""
+    docs = read_documents(spark, data_dir)
+    return _with_fold(score_toxicity(docs, fit_toxicity_model(docs, _training_labels(spark, data_dir))), 3, 1)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models of four fifths of the corpus predict each document."""
+    docs = read_documents(spark, data_dir)
+    return _with_fold(score_texts(docs, fit_scorer(docs.where(~in_fold(5, 1)))), 5, 1)
+
+
+def lay_out_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of each document in the training sequences, with a checksum of its ids."""
+    pieces = token_pieces(docs, Encoder.in_folder(TOKENIZER, tokenizer_dir, by_word=True), SEQUENCE_TOKENS)
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes, so that the training sequences are few and full."""
+    return lay_out_sequences(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away a benchmark item, and where."""
+    return find_contamination(read_documents(spark, data_dir), Dataset(spark, data_dir).read("benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines and passages that occur earlier in the corpus."""
+    return remove_repeats(read_documents(spark, data_dir))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near copies."""
     return find_near_copies(read_documents(spark, data_dir))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with a loss mask over what the assistant says."""
+    return format_conversations(Dataset(spark, data_dir).read("conversations"))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).read("labels").where(~in_fold(3, 1))
+
+
 def _with_fold(scores: DataFrame, folds: int, fold: int) -> DataFrame:
     return scores.select("doc_id", in_fold(folds, fold).alias("held_out"), *scores.columns[1:])

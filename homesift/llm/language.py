@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from homesift.llm.columns import boxed, named, unboxed
 from homesift.llm.examples import balanced_examples, first_of_each_label
-from homesift.llm.tasks import Arrays, per_batch, per_text, small_batches, valid_text
+from homesift.llm.tasks import Arrays, per_batch, per_text, share, small_batches, valid_text
 from homesift.llm.words import LETTERS, SPACE, Words, blocks, plain
 from homesift.sources.scratch import materialize, release
 
@@ -174,7 +174,7 @@ def _regress(
 
 def _guess(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     # The weights have a fixed size: buckets times languages.
-    weights = docs.sparkSession.sparkContext.broadcast(model.bucket_weights())
+    weights = share(docs, model.bucket_weights())
     spectrum, names = model.spectrum, np.array([*model.languages, UNDETERMINED])
 
     def guess(texts: pa.Array) -> Arrays:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +26,21 @@ Arrays = Mapping[str, np.ndarray | pa.Array | list]
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+class _ByValue:
+    """Pickles as its content, with the classes of this package included."""
+
+    def __init__(self, content: object):
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._content),)
+
+
+def share(df: DataFrame, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to the workers of a DataFrame's session."""
+    return df.sparkSession.sparkContext.broadcast(_ByValue(value))
+
+
 def valid_text(name: str) -> Column:
     """A text column as tasks receive it: null is empty, and broken UTF-8 is U+FFFD."""
     return F.make_valid_utf8(text_of(name))
@@ -47,7 +63,7 @@ def per_text(
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
 
     # The flag only stops the optimiser from evaluating the routine a second time for a filter.
-    return F.arrow_udf(apply, StructType.fromDDL(schema), F.ArrowUDFType.SCALAR).asNondeterministic()
+    return F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()
 
 
 def per_batch(

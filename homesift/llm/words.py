@@ -51,7 +51,8 @@ class Words:
         surplus[1:] &= blank[:-1]
         self.data = mapped[~surplus]
         self.starts = np.append(0, np.flatnonzero(self.data == SPACE) + 1)
-        self.first = np.searchsorted(self.starts, offsets - np.searchsorted(np.flatnonzero(surplus), offsets))
+        self._raw, self._offsets, self._dropped = np.frombuffer(raw, np.uint8), offsets, np.flatnonzero(surplus)
+        self.first = self._words_from(offsets)
         self.counts = np.diff(self.first)
 
     def __len__(self) -> int:
@@ -88,6 +89,24 @@ class Words:
             result[block] = RollingHash(self.data[edges[0] : edges[-1]]).of(edges[:-1] - edges[0], edges[1:] - edges[0])
         return scrambled(result)
 
+    def line_starts(self) -> np.ndarray:
+        """The words that begin a line or a text, and then the number of words."""
+        return np.union1d(self.first, self._words_from(np.flatnonzero(self._raw == ord("\n")) + 1))
+
+    def code_points(self, places: np.ndarray) -> np.ndarray:
+        """How many code points the batch, as it was given, has before each of some places of ``data``."""
+        shifted = self._dropped - np.arange(len(self._dropped))
+        return self._decoded(places + np.searchsorted(shifted, places, "right"))
+
+    def code_points_before_texts(self) -> np.ndarray:
+        return self._decoded(self._offsets)
+
+    def _decoded(self, raw_places: np.ndarray) -> np.ndarray:
+        return raw_places - np.searchsorted(np.flatnonzero(self._raw >> 6 == 2), raw_places)
+
+    def _words_from(self, raw_places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, raw_places - np.searchsorted(self._dropped, raw_places))
+
 
 class RollingHash:
     """Karp-Rabin hashes, modulo 2**64, of any stretches of a sequence, each in constant time."""
