@@ -193,11 +193,11 @@ def _train_mixer(windows: DataFrame, tallies: np.ndarray) -> Mixer:
         yield pa.record_batch({"cell": np.arange(size), "value": mixer.parameters, "rows": np.full(size, rows)})
 
     # A frequent window comes several times with a part of its weight, so that no update hinges on one row.
-    usual = total / distinct
+    usual, learners = total / distinct, math.ceil(distinct / _WINDOWS_PER_LEARNER)
     stream = (
         windows.selectExpr("*", f"ceil(n / {usual}D) AS parts", f"explode(sequence(1, ceil(n / {usual}D))) AS part")
         .selectExpr("window", f"float(n / parts / {usual}D) AS importance", "xxhash64(window, part) AS lot")
-        .repartition(math.ceil(distinct / _WINDOWS_PER_LEARNER), "lot")
+        .repartitionById(learners, F.expr(f"int(pmod(lot, {learners}))"))
         .sortWithinPartitions("lot")
     )
     learned = stream.mapInArrow(learn, "cell long, value float, rows long")

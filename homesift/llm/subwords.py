@@ -30,6 +30,7 @@ MAX_EXAMPLES = 8_000
 _BYTES_PER_BLOCK = 1 << 16
 # An example with fewer distinct features than this says less about any one of them.
 _FULL_BAG = 1_000
+# A correlation counts beyond this many standard errors, and if it rests on about this many examples.
 _CHANCE_DEVIATIONS = 3
 _WITNESSES = 2.5
 
@@ -93,19 +94,12 @@ class Subwords:
 
 @dataclass(frozen=True)
 class Descent:
-    """Stochastic gradient descent. Each task takes ``steps`` steps in each of its ``phases``, over a shard of
-    about ``shard_examples`` examples.
-
-    A few telling words hardly move the mean of a long text. With one step size for all, descent would
-    memorise the examples' many rare words long before it had learned the telling ones. So before every
-    phase, the buckets that go with the remaining errors get larger steps.
-    """
+    """Stochastic gradient descent: each task takes ``steps`` over a shard of about ``shard_examples`` examples."""
 
     dimensions: int = 8
-    phases: int = 3
-    steps: int = 2_000
+    steps: int = 6_000
     rate: float = 2.0
-    shard_examples: int = 2_000
+    shard_examples: int = 1_500
     seed: int = 0
 
     def run(self, bags: Sequence[Bag], labels: np.ndarray, buckets: int) -> np.ndarray:
@@ -114,25 +108,20 @@ class Descent:
         embeddings = np.zeros((buckets, self.dimensions), np.float32)
         output = np.linalg.qr(random.normal(size=(self.dimensions, CLASSES)))[0].astype(np.float32)
         bias = np.log(np.bincount(labels, minlength=CLASSES) + 1, dtype=np.float32)
+        pace = _pace(bags, labels, buckets)
         shuffled = chain.from_iterable(map(random.permutation, repeat(len(bags))))
-        evidence = np.full(buckets, 0.01)
-        for _ in range(self.phases):
-            means = np.array([shares @ embeddings.take(rows, axis=0) for rows, shares in bags])
-            evidence += _evidence(bags, softmax(means @ output + bias)[:, 1] - labels, buckets)
-            typical = np.median([evidence[rows] @ shares**2 for rows, shares in bags])
-            pace = (evidence / max(typical, 1e-12)).astype(np.float32)
-            for rate, example in zip(np.linspace(self.rate, 0, self.steps, endpoint=False).tolist(), shuffled):
-                rows, shares = bags[example]
-                vectors = embeddings.take(rows, axis=0)
-                mean = shares @ vectors
-                error = softmax(mean @ output + bias)
-                error[labels[example]] -= 1
-                moves = pace.take(rows) * shares
-                # A very short text would take a huge step, since its few features have large shares.
-                moves /= max(1.0, float(moves @ shares))
-                embeddings[rows] = vectors - moves[:, None] * (rate * output @ error)
-                output -= np.outer(mean, error) * (0.1 * rate / max(1.0, float(mean @ mean)))
-                bias -= 0.1 * rate * error
+        for rate, example in zip(np.linspace(self.rate, 0, self.steps, endpoint=False).tolist(), shuffled):
+            rows, shares = bags[example]
+            vectors = embeddings.take(rows, axis=0)
+            mean = shares @ vectors
+            error = softmax(mean @ output + bias)
+            error[labels[example]] -= 1
+            moves = pace.take(rows) * shares
+            # A very short text would take a huge step, since its few features have large shares.
+            moves /= max(1.0, float(moves @ shares))
+            embeddings[rows] = vectors - moves[:, None] * (rate * output @ error)
+            output -= np.outer(mean, error) * (0.1 * rate / max(1.0, float(mean @ mean)))
+            bias -= 0.1 * rate * error
         return np.concatenate([embeddings.ravel(), output.ravel(), bias])
 
 
@@ -171,22 +160,18 @@ def fit_subword_model(
     totals = np.array([sample.totals.get(label, 0) for label in range(CLASSES)])
     drawn = np.minimum(totals, sample.quota)
     texts = docs.select(named(id_col).alias("id"), valid_text(text_col).alias("text"))
-    shards = (
-        texts.join(F.broadcast(sample.rows), "id")
-        .select("text", "label", F.xxhash64("text").alias("lot"))
-        .repartition(max(1, math.ceil(drawn.sum() / descent.shard_examples)), "lot")
-        .dropDuplicates(["lot", "label"])
-        .sortWithinPartitions("lot", "label")
-    )
+    count = max(1, math.ceil(drawn.sum() / descent.shard_examples))
+    examples = texts.join(F.broadcast(sample.rows), "id").select("text", "label", F.xxhash64("text").alias("lot"))
+    shards = examples.repartitionById(count, F.pmod("lot", F.lit(count)).cast("int"))
     buckets, width = 1 << subwords.bits, descent.dimensions
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bags, classes = [], []
+        bags = {}
         for batch in small_batches(batches):
-            bags += subwords.bags(batch["text"])
-            classes += batch["label"].to_pylist()
-        if bags:
-            yield pa.record_batch({"parameters": [descent.run(bags, np.array(classes), buckets).tobytes()]})
+            bags.update(zip(zip(batch["lot"].to_pylist(), batch["label"].to_pylist()), subwords.bags(batch["text"])))
+        if order := sorted(bags):
+            learned = descent.run([bags[key] for key in order], np.array([label for _, label in order]), buckets)
+            yield pa.record_batch({"parameters": [learned.tobytes()]})
 
     trained = shards.mapInArrow(train, "parameters binary").collect()
     mean = np.zeros((buckets + CLASSES) * width + CLASSES, np.float32)
@@ -217,15 +202,24 @@ def classify(docs: DataFrame, model: SubwordModel, threshold: float, id_col: str
     return scored.select(F.col("id").alias(id_col), "own.score", predicted.alias("predicted"))
 
 
-def _evidence(bags: Sequence[Bag], errors: np.ndarray, buckets: int) -> np.ndarray:
-    """For each bucket, how far beyond chance having it goes with the errors of several examples."""
-    weights = np.array([min(len(bag.buckets), _FULL_BAG) for bag in bags]) + 1.0
-    errors = errors - np.average(errors, weights=weights)
+def _pace(bags: Sequence[Bag], labels: np.ndarray, buckets: int) -> np.ndarray:
+    """A step size per bucket, large where having the bucket correlates with the label beyond chance.
+
+    A few telling words hardly move the mean of a long text. With one step size for all, descent would
+    memorise the examples' many rare words long before it had learned the telling ones.
+    """
+    weights = np.array([min(len(bag.buckets), _FULL_BAG) + 1 for bag in bags], float)
+    weights /= weights.sum()
+    centred = labels - weights @ labels
     mean, square, covariance, scatter = np.zeros((4, buckets))
-    for (rows, shares), weight, error in zip(bags, weights / weights.sum(), errors):
+    for (rows, shares), weight, label in zip(bags, weights, centred):
         strength = weight * np.sqrt(shares, dtype=float)
-        for sums, values in zip((mean, square, covariance, scatter), (strength, strength**2 / weight, error * strength, (error * strength) ** 2)):
-            np.add.at(sums, rows, values)
-    chance = np.sqrt(np.maximum(square - mean**2, 1e-12) * np.average(errors**2, weights=weights) / len(bags))
-    witnesses = covariance**2 / (scatter + 1e-60)
-    return np.maximum(np.abs(covariance) / (chance + 1e-30) - _CHANCE_DEVIATIONS, 0) ** 2 * (witnesses >= _WITNESSES)
+        np.add.at(mean, rows, strength)
+        np.add.at(square, rows, strength**2 / weight)
+        np.add.at(covariance, rows, label * strength)
+        np.add.at(scatter, rows, (label * strength) ** 2)
+    chance = np.sqrt(np.maximum((square - mean**2) * (weights @ centred**2) / len(bags), 1e-20))
+    beyond = np.maximum(np.abs(covariance) / chance - _CHANCE_DEVIATIONS, 0)
+    pace = beyond**2 * (covariance**2 >= _WITNESSES * scatter) + 0.01
+    typical = np.median([pace[rows] @ shares**2 for rows, shares in bags])
+    return (pace / max(typical, 1e-12)).astype(np.float32)
