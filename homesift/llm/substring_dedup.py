@@ -139,8 +139,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> Arrays:
 
 
 def _tidy(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Join sorted spans that only white space parts, and let each take along the white space after it,
-    unless that would join the rest of a line to the next line."""
+    """Join sorted spans that only white space parts, and let each take along the white space after it.
+    A span that ends a line takes the white space before it instead, so that no two lines are joined."""
     joined: list[list[int]] = []
     for start, end in spans:
         if joined and start <= _BLANK_RUN.match(text, joined[-1][1]).end():
