@@ -14,6 +14,9 @@ _AREA_MENTION = r"([0-9](?<![^m][0-9][0-9])[0-9]*+(?:[.,][0-9]++)?)[ \xA0]?m[²2
 # Layouts such as '2+kk' (two rooms with a kitchenette) and '3+1' (three rooms and a kitchen).
 _LAYOUT = r"(?<![0-9])([1-9]\+(?:kk|1))(?![0-9])"
 
+# An area directly after the layout, as in '2+kk, 54 m²'. Areas elsewhere may be of a garden or cellar.
+_OWN_AREA = rf"{_LAYOUT}\W{{1,3}}{_AREA_MENTION}"
+
 # The Czech words with which an advert announces its offer type.
 OFFER_WORDS = {RENT: "pronájem", SALE: "prodej"}
 
@@ -50,8 +53,12 @@ def layout(description: Column) -> Column:
 
 
 def states_own_area(description: Column) -> Column:
-    """A number follows the layout, as in '2+kk, 54 m²'. Areas elsewhere may be of a garden or cellar."""
-    return description.rlike(rf"{_LAYOUT}\W{{1,3}}[0-9]")
+    return description.rlike(_OWN_AREA)
+
+
+def own_area(description: Column, limits: Range) -> Column:
+    """The first plausible area that the text gives for the home itself, or null."""
+    return first_plausible_area(F.regexp_extract_all(description, F.lit(_OWN_AREA), 2), limits)
 
 
 def announced_offer(description: Column) -> Column:

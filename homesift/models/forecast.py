@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from homesift.functions.times import month_of
 from homesift.operators.typed import having
+from homesift.sources.scratch import materialize
 
 # The variance of log prices within a region and month, for data too thin to show its own.
 _USUAL_LISTING_VARIANCE = 0.1
@@ -16,6 +18,8 @@ _USUAL_LISTING_VARIANCE = 0.1
 _PRIOR_MONTHS = 3
 # Weights stop falling here, so that a long-dormant series keeps a weight above zero.
 _MAX_HALVINGS = 40
+# Fewer populated months in a row than this are taken for misdated adverts when the start is chosen.
+_RUN_MONTHS = 3
 
 
 def forecast_prices(
@@ -24,6 +28,7 @@ def forecast_prices(
     half_life: float = 9,
     growth_drift: float = 0.003,
     levels: tuple[int, ...] = (80, 95),
+    as_of: date | str | None = None,
 ) -> DataFrame:
     """The typical (geometric mean) price per m² of each region and offer type for the coming months.
 
@@ -35,10 +40,11 @@ def forecast_prices(
     and likewise for other ``levels``. It allows for the scatter of months around the line, for
     errors in the line, and for monthly growth being off by ``growth_drift`` from here on.
 
-    All series start after the last month with at least a tenth of the usual number of adverts, so
-    that a few misdated ones do not move the start.
+    All series start after the month of ``as_of``, and later adverts are then left out. Without it they
+    start after the last run of populated months, whatever their volume, so that neither a few misdated
+    adverts nor a bulk load moves the start.
     """
-    lines = _trend_lines(_weighted_months(market, half_life))
+    lines = _trend_lines(_weighted_months(market, half_life, as_of))
     centre = F.expr("mean_y + slope * (months_ahead - mean_x)")
     line_error = "1 / months + pow(months_ahead - mean_x, 2) * weight / (months * (weight * xx + pull))"
     deviation = F.expr(f"sqrt(scatter * (1 + {line_error}) + pow({growth_drift}D * months_ahead, 2))")
@@ -59,27 +65,36 @@ def forecast_prices(
     )
 
 
-def _weighted_months(market: DataFrame, half_life: float) -> DataFrame:
+def _weighted_months(market: DataFrame, half_life: float, as_of: date | str | None) -> DataFrame:
     """Per series and month: ``x`` months after the ``origin``, the mean log price ``y`` and a weight ``w``.
 
     After the first aggregation there is one row per region and month, whatever the number of adverts.
     """
     offer = Window.partitionBy("offer_type")
     squares, freedom = (F.sum(F.expr(term)).over(offer) for term in ("n * spread", "n - 1"))
-    return (
+    months = materialize(
         having(market, "kraj", "created_at")
         .groupBy("offer_type", "kraj", month_of(F.col("created_at")).alias("month"))
-        .agg(F.count("*").alias("n"), F.avg(F.log("ppm")).alias("y"), F.var_pop(F.log("ppm")).alias("spread"))
-        .repartition("offer_type")
-        .withColumn("volume", F.sum("n").over(Window.partitionBy("offer_type", "month")))
-        .withColumn("usual_volume", F.expr("percentile(volume, 0.5, n)").over(offer))
-        .withColumn("origin", F.expr("max(if(volume * 10 >= usual_volume, month, NULL))").over(offer))
+        .agg(F.count("*").alias("n"), F.avg(F.log("ppm")).alias("y"), F.var_pop(F.log("ppm")).alias("spread")),
+        "regional-months",
+    )
+    origin = month_of(F.lit(as_of or _end_of_last_run(months)).cast("date"))
+    return (
+        (months.where(F.col("month") <= origin) if as_of else months)
+        .withColumn("origin", origin)
         .withColumn("listing_variance", F.try_divide(squares, freedom))
         .withColumn("x", F.months_between("month", "origin"))
         .withColumn("w", F.expr(f"n * pow(0.5D, least(abs(x) / {half_life}D, {_MAX_HALVINGS}))"))
     )
 
 
+def _end_of_last_run(months: DataFrame) -> date | None:
+    """The last month that ends ``_RUN_MONTHS`` populated months in a row, or else the last month."""
+    populated = {12 * month.year + month.month: month for (month,) in months.select("month").distinct().collect()}
+    ends = [populated[last] for last in populated if all(last - back in populated for back in range(_RUN_MONTHS))]
+    return max(ends or populated.values(), default=None)
+
+
 def _trend_lines(months: DataFrame) -> DataFrame:
     """Per series: the line through ``mean_x`` and ``mean_y`` with its ``slope``, the ``scatter`` of
     months around it, and the number of equally weighted ``months`` that its data is worth."""

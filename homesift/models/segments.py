@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
+from homesift.models.training import warn_if_cut_short
 from homesift.operators.skew import join_lookup
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources.scratch import materialize
@@ -61,6 +62,7 @@ def _with_cluster(homes: DataFrame, k: int, seed: int) -> DataFrame:
     positions = materialize(placed.groupBy("position").count(), "positions")
     learner = KMeans(k=k, seed=seed, weightCol="count", maxIter=200, tol=0.005)
     model = learner.fit(positions.withColumn("features", array_to_vector("position")))
+    warn_if_cut_short(learner, model.summary.numIter)
     centres = _with_no_empty_cluster(positions, [centre.tolist() for centre in model.clusterCenters()], k)
     return placed.select(*homes.columns, _nearest(centres).cluster.alias("cluster"))
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
-from homesift.functions.descriptions import area_mentions, first_plausible_area, layout, states_own_area
+from homesift.functions.descriptions import area_mentions, first_plausible_area, layout, own_area
 from homesift.functions.geo import grid_cell
-from homesift.models.training import Learner, LinearLearner, mean_log_error, traits
+from homesift.models.training import Learner, LinearLearner, hashed, mean_log_error, traits
 from homesift.operators.nearest import with_nearest
 from homesift.rules import RENT, Range
 from homesift.sources.scratch import materialize
@@ -37,7 +37,7 @@ class PriceModel(LinearLearner):
         }
 
     def estimator(self) -> Estimator:
-        return LinearRegression(solver="normal", regParam=0.005)
+        return LinearRegression(regParam=0.005)
 
     def lessons(self, training: DataFrame) -> DataFrame:
         return training.withColumn("label", F.log("actual"))
@@ -57,25 +57,29 @@ class AreaModel(LinearLearner):
     with and without one.
     """
 
+    district_buckets = 256
+
     def features(self) -> dict[str, Column]:
         description = F.col(C.DESCRIPTION)
-        mentioned = first_plausible_area(area_mentions(description), self.rules.area)
-        evidence = F.when(mentioned.isNull(), "none").when(states_own_area(description), "own").otherwise("other")
+        own = own_area(description, self.rules.area)
+        mentioned = F.coalesce(own, first_plausible_area(area_mentions(description), self.rules.area))
+        evidence = F.when(own.isNotNull(), "own").when(mentioned.isNull(), "none").otherwise("other")
+        offer = F.when(F.col("offer_type").isin(self.rules.offer_types), F.col("offer_type"))
         log_mentioned = F.coalesce(F.log(mentioned), F.lit(0.0))
         unsure = evidence != "own"
         return {
             "traits": traits(
                 layout=[evidence, "property_type", layout(description)],
-                price=[unsure, "offer_type", _log_step("price", 4)],
+                price=[unsure, offer, _log_step("price", 4)],
                 year=[unsure, "rok"],
-                district=[F.when(unsure, F.lower(F.trim(C.DISTRICT)))],
+                district=[F.when(unsure, hashed(F.lower(F.trim(C.DISTRICT)), self.district_buckets))],
             ),
             "log_own_area": F.when(unsure, 0.0).otherwise(log_mentioned),
             "log_other_area": F.when(unsure, log_mentioned).otherwise(0.0),
         }
 
     def estimator(self) -> Estimator:
-        return LinearRegression(solver="normal", regParam=0.0002)
+        return LinearRegression(regParam=0.0002)
 
     def lessons(self, training: DataFrame) -> DataFrame:
         return training.withColumn("label", F.log("actual"))

@@ -29,6 +29,8 @@ TRAIN, HELD_OUT, UNLABELLED = "train", "held_out", "unlabelled"
 # Adverts from every fifth day of the month are held out, which no reordering or resampling changes.
 _HELD_OUT_EVERY = 5
 
+_NO_LIMIT = 2**31 - 1
+
 # The columns of an example that are no features.
 _BOOKKEEPING = (C.ID, "row_kind", "actual")
 
@@ -103,11 +105,10 @@ class Learner(ABC):
 class LinearLearner(Learner):
     """A linear model over the categories in ``traits`` and any further, numeric features.
 
-    The number of weights is capped, so the memory that training needs does not grow with the data.
+    Every category that occurs gets a weight. Traits must therefore come from finite sets, so that the
+    memory that training needs does not grow with the data; free text goes through ``hashed`` first.
     """
 
-    max_traits = 600
-
     @abstractmethod
     def estimator(self) -> Estimator:
         """The learning algorithm."""
@@ -123,16 +124,24 @@ class LinearLearner(Learner):
     def fit(self, training: DataFrame, path: str) -> None:
         numbers = [name for name in training.columns if name not in (*_BOOKKEEPING, "traits")]
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=self.max_traits, binary=True),
+            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_NO_LIMIT, binary=True),
             VectorAssembler(inputCols=["trait_flags", *numbers], outputCol="features"),
             self.estimator(),
         ]
-        Pipeline(stages=stages).fit(self.lessons(training)).save(path)
+        model = Pipeline(stages=stages).fit(self.lessons(training))
+        warn_if_cut_short(stages[-1], model.stages[-1].summary.totalIterations)
+        model.save(path)
 
     def apply(self, examples: DataFrame, path: str) -> DataFrame:
         return PipelineModel.load(path).transform(examples).select(*examples.columns, self.answer().alias("predicted"))
 
 
+def warn_if_cut_short(estimator: Estimator, iterations: int) -> None:
+    """Say so if a solver stopped at its limit of iterations, and so perhaps before it had converged."""
+    if iterations >= estimator.getMaxIter():
+        logger.warning("%s reached its limit of %d iterations", type(estimator).__name__, iterations)
+
+
 def traits(**parts: Sequence[Column | str]) -> Column:
     """The categories of a listing: one per argument, named by it and the values of its columns, and
     one for each offer type and feature that the description mentions."""
@@ -141,6 +150,11 @@ def traits(**parts: Sequence[Column | str]) -> Column:
     return F.concat(stated, F.split(described, " "))
 
 
+def hashed(text: Column, buckets: int) -> Column:
+    """One of ``buckets`` numbers for any text, and null for null."""
+    return F.when(text.isNotNull(), F.pmod(F.xxhash64(text), F.lit(buckets)))
+
+
 def mean_log_error() -> Column:
     """The mean absolute log of ``predicted`` over ``actual``: roughly, the typical relative error."""
     return F.avg(F.abs(F.log(F.col("predicted") / F.col("actual")))).alias("mean_log_error")

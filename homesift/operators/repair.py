@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.functions.checks import is_missing
-from homesift.functions.descriptions import area_mentions, first_plausible_area, states_own_area
+from homesift.functions.descriptions import area_mentions, first_plausible_area, own_area
 from homesift.functions.parsing import from_local_style, is_number, to_amount
 from homesift.operators.cleaning import is_clean
 from homesift.operators.dedup import deduplicate
@@ -60,8 +60,7 @@ def rescue(homes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Only what the advert itself states is used, and a readable value is never overruled.
     ``price_source`` and ``area_source`` are 'stated', 'local_style' or 'description'.
     """
-    description = F.col(C.DESCRIPTION)
-    described = F.when(states_own_area(description), first_plausible_area(area_mentions(description), rules.area))
+    described = own_area(F.col(C.DESCRIPTION), rules.area)
     fallbacks = {
         "price": {"local_style": from_local_style(F.col(C.PRICE))},
         "area": {"local_style": from_local_style(F.col(C.AREA)), "description": described},

@@ -73,10 +73,10 @@ def market_segments(
 
 
 def regional_price_forecast(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, horizon: int = 12
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, horizon: int = 12, as_of: str | None = None
 ) -> DataFrame:
     """The coming months' price per m² for each region and offer type, with 80% and 95% ranges."""
-    return forecast_prices(Views(spark, data_dir, rules).market(), horizon)
+    return forecast_prices(Views(spark, data_dir, rules).market(), horizon, as_of=as_of)
 
 
 def suspicious_listing_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

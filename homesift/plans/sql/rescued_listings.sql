@@ -8,8 +8,9 @@ WITH bare AS (
         ) AS 'local_\1',
         [
             TRY_CAST(replace(m, ',', '.') AS DECIMAL(38, 0))
-            FOR m IN regexp_extract_all(data_description, '([0-9]+([.,][0-9]+)?)[ \x{A0}]?m[²2]', 1)
-            IF regexp_matches(data_description, '(^|[^0-9])[1-9]\+(kk|1)\W{1,3}[0-9]')
+            FOR m IN regexp_extract_all(
+                data_description, '(?:^|[^0-9])[1-9]\+(?:kk|1)\W{1,3}([0-9]+(?:[.,][0-9]+)?)[ \x{A0}]?m[²2]', 1
+            )
         ] AS mentions
     FROM homes
     WHERE (price IS NULL OR area IS NULL) AND is_located AND NOT has_numeric_district

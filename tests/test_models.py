@@ -10,10 +10,12 @@ from statistics import fmean
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.models.forecast import forecast_prices
-from homesift.models.supervised import PriceModel
+from homesift.models.supervised import AreaModel, PriceModel
 from homesift.plans import learning
 from homesift.plans.views import Views
 from homesift.sources.tables import read_table
@@ -69,6 +71,16 @@ def test_the_area_model_beats_the_median(spark, sample_dir):
     assert all(16 <= row.predicted_area <= 500 for row in rows)
 
 
+def test_every_trait_gets_a_weight_and_free_text_gives_finitely_many(spark, tmp_path):
+    adverts = [
+        advert(n, district=f"Místo {n}", offer=f"offer {n}", created=f"{1500 + n // 2}-01-01") for n in range(1_000)
+    ]
+    data, model = write_dataset(tmp_path, adverts), AreaModel(spark, str(tmp_path / "out"))
+    learning.living_area_model(spark, data, output=model.output)
+    occurring = Views(spark, data).homes(C.DESCRIPTION).select(F.explode(model.features()["traits"])).distinct().count()
+    assert 600 < len(PipelineModel.load(model.report().first().model_path).stages[0].vocabulary) == occurring < 800
+
+
 def test_the_offer_type_model_is_accurate(spark, sample_dir):
     rows = learning.offer_type_model(spark, sample_dir).collect()
     population = "is_offered OR coalesce(offer_type, '') IN ('', '.')"
@@ -156,6 +168,15 @@ def test_the_forecast_continues_a_steady_rise_despite_a_misdated_advert(spark, t
     assert [row.forecast_ppm for row in forecast] == pytest.approx([6e4 * 1.01**m for m in range(36, 48)], rel=0.001)
 
 
+def test_a_bulk_load_does_not_move_the_start_which_offer_types_share_and_callers_may_set(spark, tmp_path):
+    adverts = [advert(f"{month}/{n}", created=f"2024-{month:02}-01") for month in range(1, 13) for n in range(20)]
+    adverts += [advert(f"bulk{n}", created="2022-01-01") for n in range(800)]
+    data = write_dataset(tmp_path, [*adverts, advert("rent", offer="rent", price=9_000, created="2024-02-01")])
+    for as_of, start in ((None, date(2025, 1, 1)), ("2024-03-15", date(2024, 4, 1))):
+        first = learning.regional_price_forecast(spark, data, as_of=as_of).where("months_ahead = 1")
+        assert_same_rows(first.select("offer_type", "forecast_month").collect(), [("rent", start), ("sale", start)])
+
+
 def test_planted_misfits_score_highest_and_for_the_right_reason(spark, tmp_path):
     random = Random(3)
 

@@ -11,11 +11,14 @@ def test_only_what_the_advert_states_rescues_it(spark, tmp_path):
         advert("styled", price="5 000 000 Kč", area="49,5 m²"),
         advert("described", area="", text="Byt 2+kk, 40 m². Sklep 20 m²."),
         advert("garden only", area="", text="Dům 4+1. Zahrada 300 m²."),
+        advert("garden first", area="", text="Zahrada 300 m². Byt 2+kk, 40 m²."),
+        advert("third floor", area="", text="Byt 2+kk, 3. patro. Zahrada 300 m²."),
         advert("readable but tiny", area="5", text="Byt 2+kk, 50 m²."),
         advert("still too cheap", price="5 000 Kč"),
     ]
     rescued = recovery.rescued_listings(spark, write_dataset(tmp_path, adverts))
     expected = [("styled", 100_000, "local_style", "local_style"), ("described", 125_000, "stated", "description")]
+    expected.append(("garden first", 125_000, "stated", "description"))
     assert_same_rows(rescued.select("id", "ppm", "price_source", "area_source").collect(), expected)
 
 
