@@ -6,6 +6,7 @@ A join at the full search radius would pair every home of a city with every othe
 2. Along a Z-order curve, the next few homes give each site a radius that surely holds enough.
 3. Each site searches the grid whose cells are about as wide as its own radius. Dense areas thus
    search fine cells and sparse areas coarse ones, and a site meets a few dozen homes on average.
+4. Sites in a crowd within one metre, where distances no longer differ, are left to ``crowds``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.functions.geo import METRES_PER_DEGREE, distance_m, metres_per_lon_degree
+from homesift.operators.crowds import least_ids_at_zero_metres
 from homesift.operators.dedup import first_rows
 from homesift.operators.skew import join_lookup, join_salted
 from homesift.operators.typed import having
@@ -32,14 +34,16 @@ _SPOT = ["market", "spot_y", "spot_x"]
 _SIDE_M = "shiftleft(1L, 2 * level)"
 _LEVEL = "if(radius = 0, 0, length(conv(radius, 10, 4)))"
 
+# Candidates are offered on the levels that are searched within squares of this side.
+_REGION_M = 4**7
+
 # How far beyond a whole number of metres a distance can be and still round to it.
 _ROUNDING_M = 0.501
 
 # A spot is a cell so small that all distances inside it round to 0 m.
 _SPOT_M = 0.35
-# A spot with this many candidates gets a shortlist instead of being joined with itself.
-_CROWD = 64
-_SHORTLIST_LEVEL = -1
+# A spot with this many candidates is a crowd, and is not joined with itself.
+_CROWD = 16
 
 
 @dataclass(frozen=True)
@@ -98,9 +102,12 @@ def value_by_comparables(
     eligible = first_rows(homes.drop("area"), _SITE, [C.ID], k + 1)
     candidates = materialize(_with_search_radius(eligible, plane, k, radius_m), "comparable-candidates")
 
-    probes, entries = _probes(candidates, plane), _entries(candidates, plane, radius_m)
-    if not candidates.where("last_needed IS NOT NULL").isEmpty():
-        probes, entries = _shortlist_crowded_spots(candidates, probes, entries, plane)
+    sites, in_crowds = candidates.where("radius IS NOT NULL"), None
+    levels, is_crowded = candidates.selectExpr(f"collect_set({_LEVEL})", "any(is_crowded)").first()
+    if is_crowded:
+        sites, in_crowds = _split_off_crowds(sites, candidates, plane, k)
+    probes = _probes(sites, plane)
+    entries = _entries(candidates, probes, plane, max(levels, default=0))
 
     distance = distance_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
     # Spark estimates an exploded table at the size of its source, and must not broadcast it on that ground.
@@ -110,7 +117,7 @@ def value_by_comparables(
         .select(*_SITE, distance.alias("metres"), C.ID, "ppm")
     )
     neighbours = (
-        first_rows(pairs, _SITE, ["metres", C.ID], k + 1)
+        first_rows(pairs.unionByName(in_crowds) if is_crowded else pairs, _SITE, ["metres", C.ID], k + 1)
         .groupBy(*_SITE)
         .agg(F.expr("sort_array(collect_list(struct(metres, id, ppm))) AS near"))
     )
@@ -130,7 +137,7 @@ def value_by_comparables(
 
 def _with_search_radius(candidates: DataFrame, plane: _Plane, k: int, radius_m: int) -> DataFrame:
     """Add a ``radius`` that holds ``k`` other candidates, for the first candidate of each site, and
-    in crowded spots ``last_needed``, an id that ``k`` others of the spot precede."""
+    ``is_crowded``, which holds for some candidate of each crowded spot."""
     is_first = F.row_number().over(Window.partitionBy(*_SITE).orderBy(C.ID)) == 1
     # Reading a number's binary digits in base 4 puts a zero bit between each two of them.
     z = F.expr("bigint(conv(bin(spot_y), 4, 10)) * 2 + bigint(conv(bin(spot_x), 4, 10))")
@@ -148,8 +155,8 @@ def _with_search_radius(candidates: DataFrame, plane: _Plane, k: int, radius_m:
     radius = f"if(is_first, sort_array(array({bounds}))[{k - 1}], NULL) AS radius"
     return (
         curve.withColumn("point", F.struct("lat", "lon"))
-        .withColumns({**around, "last_needed": F.when(crowded, F.lead(C.ID, k).over(along))})
-        .selectExpr(*candidates.columns, radius, "last_needed")
+        .withColumns({**around, "is_crowded": crowded})
+        .selectExpr(*candidates.columns, radius, "is_crowded")
     )
 
 
@@ -163,40 +170,24 @@ def _probes(candidates: DataFrame, plane: _Plane) -> DataFrame:
     return probes.select(*_CELL, "lat", "lon", "radius")
 
 
-def _entries(candidates: DataFrame, plane: _Plane, radius_m: int) -> DataFrame:
-    """Each candidate once per level, in its cell."""
-    levels = list(range((radius_m.bit_length() + 1) // 2 + 1))
-    side = F.expr(_SIDE_M)
-    placed = candidates.withColumn("level", F.explode(F.lit(levels)))
-    return _as_entries(placed.withColumns({"y": F.floor(plane.north() / side), "x": F.floor(plane.east() / side)}))
-
-
-def _as_entries(candidates: DataFrame) -> DataFrame:
-    return candidates.selectExpr(*_CELL, "lat AS other_lat", "lon AS other_lon", C.ID, "ppm")
-
-
-def _shortlist_crowded_spots(
-    candidates: DataFrame, probes: DataFrame, entries: DataFrame, plane: _Plane
-) -> tuple[DataFrame, DataFrame]:
-    """Send the sites of each crowded spot to one short list of entries instead of to the grid.
-
-    Such a site has enough neighbours at 0 m, so only ids decide, and no candidate with an id after
-    the spot's ``last_needed`` can be among them.
-    """
-    spotted = candidates.withColumns(plane.spot())
-    crowded = materialize(
-        spotted.where("last_needed IS NOT NULL")
-        .groupBy(*_SPOT)
-        .agg(F.min("last_needed").alias("cutoff"))
-        .selectExpr("*", f"{_SHORTLIST_LEVEL} AS level", "spot_y AS y", "spot_x AS x"),
-        "crowded-spots",
+def _entries(candidates: DataFrame, probes: DataFrame, plane: _Plane, top_level: int) -> DataFrame:
+    """Each candidate in its cell, on every level that some probe searches in the candidate's region."""
+    side, region_m = F.expr(_SIDE_M), max(4**top_level, _REGION_M)
+    searched = probes.groupBy("market", *[F.floor(F.col(axis) * side / region_m).alias(axis) for axis in "yx"])
+    regions = candidates.withColumns({"y": F.floor(plane.north() / region_m), "x": F.floor(plane.east() / region_m)})
+    listed = join_lookup(regions, searched.agg(F.collect_set("level").alias("levels")), ["market", "y", "x"], "inner")
+    cell = {"y": F.floor(plane.north() / side), "x": F.floor(plane.east() / side)}
+    placed = listed.withColumn("level", F.explode("levels")).withColumns(cell)
+    return placed.selectExpr(*_CELL, "lat AS other_lat", "lon AS other_lon", C.ID, "ppm")
+
+
+def _split_off_crowds(sites: DataFrame, candidates: DataFrame, plane: _Plane, k: int) -> tuple[DataFrame, DataFrame]:
+    """The sites outside crowded spots, and the finished pairs of those inside."""
+    crowded = candidates.where("is_crowded").withColumns(plane.spot()).select(*_SPOT).distinct()
+    crowded, spotted, side = materialize(crowded, "crowded-spots"), sites.withColumns(plane.spot()), plane.spot_side()
+    outside, inside = (join_lookup(spotted, crowded, _SPOT, how) for how in ("left_anti", "left_semi"))
+    position = {"north": plane.north() / side, "east": plane.east() / side}
+    pairs = least_ids_at_zero_metres(
+        inside.withColumns(position), candidates.withColumns(position), _SITE, math.ceil(_ROUNDING_M / side), k + 1
     )
-    steps = math.ceil(_ROUNDING_M / plane.spot_side())
-    surroundings = crowded
-    for axis in ("spot_y", "spot_x"):
-        surroundings = surroundings.withColumn(axis, F.expr(f"explode(sequence({axis} - {steps}, {axis} + {steps}))"))
-    shortlisted = join_lookup(spotted, surroundings, _SPOT, "inner").where("id <= cutoff")
-
-    inside = join_lookup(spotted.where("radius IS NOT NULL"), crowded, _SPOT, "inner").select(probes.columns)
-    outside = join_lookup(probes.withColumns(plane.spot()), crowded, _SPOT, "left_anti").select(probes.columns)
-    return inside.union(outside), entries.union(_as_entries(shortlisted))
+    return outside, pairs.withColumn("metres", F.lit(0))

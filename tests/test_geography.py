@@ -1,5 +1,6 @@
 """Spatial jobs on crowds, chains and borders, against their all-pairs definitions."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
 
@@ -8,8 +9,10 @@ import pytest
 
 from homesift import DEFAULT_RULES
 from homesift.functions.geo import METRES_PER_DEGREE
+from homesift.operators import comparables, crowds
 from homesift.operators.nearest import with_nearest
 from homesift.operators.polygons import with_enclosing_district
+from homesift.operators.skew import join_salted
 from homesift.plans.geography import comparable_listings, listing_hotspots, same_property_clusters, smoothed_price_map
 from tests.builders import advert, frame, outline, write_dataset
 from tests.compare import assert_matches_definition, assert_same_rows, select
@@ -39,6 +42,23 @@ def test_comparables_at_densities_from_centimetres_to_kilometres(spark, tmp_path
     run(comparable_listings, spark, tmp_path, adverts)
 
 
+def test_a_crowd_with_ids_in_order_of_place_stays_exact_at_about_linear_cost(spark, tmp_path, monkeypatch):
+    pairs = Counter()
+
+    def counting_join(rows, other, on):
+        joined = join_salted(rows, other, on)
+        pairs[size] += joined.count()
+        return joined
+
+    for module in (comparables, crowds):
+        monkeypatch.setattr(module, "join_salted", counting_join)
+    for size in (1_000, 2_000):
+        random = Random(size)
+        adverts = [at(f"{n:05}", n / size, random.random(), price=3_000_000 + n) for n in range(size)]
+        run(comparable_listings, spark, tmp_path / str(size), adverts)
+    assert pairs[2_000] < min(2.7 * pairs[1_000], 100 * 2_000)
+
+
 def test_comparables_end_at_ten_kilometres_and_at_their_own_market(spark, tmp_path):
     adverts = [at("a"), at("b", 10_000.4), at("c", -10_000.6), at("house", kind="house"), at("last year", day=-1)]
     nearest = {row.id: row.nearest_id for row in run(comparable_listings, spark, tmp_path, adverts)}
