@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.functions.times import days
 from homesift.operators.cleaning import is_plausibly_priced
-from homesift.operators.skew import HotKeys
-from homesift.operators.timelines import Timeline, along_timelines, nearest
 from homesift.operators.typed import with_measures
 from homesift.rules import DEFAULT_RULES, Rules
 
@@ -19,6 +17,8 @@ DELETE = "delete"
 # Of the updates of one advert, the one that is greatest in these columns decides.
 PRECEDENCE = ("changed_at", "update_id")
 
+_KINDS = ("upserts", "deletions")
+
 
 def is_upsert() -> Column:
     return F.col("change_type") == UPSERT
@@ -39,27 +39,31 @@ def plausible_upserts(updates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return with_measures(updates.where(is_upsert()), rules).where(is_plausibly_priced(rules))
 
 
-def with_previous_update(updates: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Add ``previous``, the other columns of the update just before of the same id and offer type."""
-    keys = [C.ID, "offer_type"]
-    content = F.struct(*[name for name in updates.columns if name not in keys])
-
-    def look_back(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.before(rows, "previous", nearest(content)).select(*updates.columns, "previous")
-
-    return along_timelines(updates, keys, PRECEDENCE, look_back, hot)
-
-
-def with_return(updates: DataFrame, within_days: int, hot: HotKeys | None = None) -> DataFrame:
-    """The deletions, each with ``comeback``: the other columns of the first upsert of its id that
-    is strictly later by at most ``within_days``, or null."""
-    content = F.struct(*[name for name in updates.columns if name != C.ID])
-
-    def look_ahead(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        deletions = timeline.after(rows, "next", nearest(F.when(is_upsert(), content))).where("is_deletion")
-        in_time = F.col("next.changed_at") - F.col("changed_at") <= days(within_days)
-        return deletions.select(*updates.columns, F.when(in_time, F.col("next")).alias("comeback"))
-
+def returns_within_slots(slots: DataFrame) -> DataFrame:
+    """From the ``upserts`` and ``deletions`` of each id and ``slot``: its ``first_upsert``, and ``matches``
+    of each deletion with the first strictly later upsert of the slot, or null."""
     # At equal times upserts come first, so that every upsert after a deletion is strictly later.
-    marked = updates.withColumn("is_deletion", F.col("change_type") == DELETE)
-    return along_timelines(marked, [C.ID], ["changed_at", "is_deletion", "update_id"], look_ahead, hot)
+    marked = [f"transform({name}, event -> struct(event, {name == 'deletions'} AS is_deletion))" for name in _KINDS]
+    events = slots.selectExpr(C.ID, "slot", f"inline(concat({', '.join(marked)}))")
+    backwards = Window.partitionBy(C.ID, "slot").orderBy(F.desc("event.changed_at"), F.desc("is_deletion"))
+    upsert = F.min(F.expr("if(is_deletion, NULL, event)"))
+    followed = events.withColumn("comeback", upsert.over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+    return followed.groupBy(C.ID, "slot").agg(
+        upsert.alias("first_upsert"), F.expr("collect_list(if(is_deletion, struct(event, comeback), NULL)) AS matches")
+    )
+
+
+def returns_across_slots(slots: DataFrame, within_days: int) -> DataFrame:
+    """Each deletion of ``returns_within_slots``, with the first upsert of its id that is strictly later
+    by at most ``within_days``. An id has one row per slot here, however busy it is."""
+    later = Window.partitionBy(C.ID).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    deletions = slots.withColumn("next", F.min("first_upsert").over(later)).select(C.ID, "next", F.inline("matches"))
+    first = F.coalesce("comeback", "next")
+    in_time = F.when(first.changed_at - F.col("event.changed_at") <= days(within_days), first)
+    return deletions.select(
+        F.col("event.update_id").alias("delete_update_id"),
+        C.ID,
+        F.col("event.changed_at").alias("deleted_at"),
+        in_time.update_id.alias("return_update_id"),
+        in_time.changed_at.alias("returned_at"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from homesift import columns as C
 from homesift.functions import checks
 from homesift.functions.parsing import price_per_m2, to_amount
-from homesift.operators.dedup import deduplicate, flag_latest
+from homesift.operators.dedup import deduplicate, flag_latest, ranked_scrape
 from homesift.operators.typed import evaluate_once
 from homesift.rules import DEFAULT_RULES, Rules
 
@@ -120,17 +120,19 @@ def stage_counts(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     stages = ["raw", "residential", "unique", *REASONS_BY_STAGE]
     named = F.col(C.ID).isNotNull()
+    residential = checks.is_residential(rules)
     per_id = raw.groupBy(C.ID).agg(
-        F.count("*").alias("raw"), F.count_if(checks.is_residential(rules)).alias("residential")
+        F.count("*").alias("raw"),
+        F.count_if(residential).alias("residential"),
+        F.min(F.when(residential, ranked_scrape())).alias("latest"),
     )
-    unique = deduplicate(keep_residential(raw.select(*C.SCRAPE), rules))
-    reaches, dropped = [F.lit(1).alias("unique")], []
-    for stage, reasons in REASONS_BY_STAGE.items():
+    reaches, dropped = [], []
+    for stage, reasons in {"unique": (), **REASONS_BY_STAGE}.items():
         dropped += reasons
-        reaches.append(F.when(F.col("reason").isin(dropped), 0).otherwise(1).alias(stage))
-    survivors = unique.select(C.ID, first_failed_rule(rules).alias("reason")).select(C.ID, *reaches)
+        reaches.append(F.when((F.col("residential") == 0) | F.col("reason").isin(dropped), 0).otherwise(1).alias(stage))
+    judged = per_id.select(C.ID, *stages[:2], "latest.*").withColumn("reason", first_failed_rule(rules))
 
-    totals = per_id.unionByName(survivors, allowMissingColumns=True).agg(
+    totals = judged.select(C.ID, *stages[:2], *reaches).agg(
         F.array(*[F.coalesce(F.sum(stage), F.lit(0)) for stage in stages]).alias("rows"),
         F.array(*[F.count_if(named & (F.col(stage) > 0)) for stage in stages]).alias("ids"),
     )

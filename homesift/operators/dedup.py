@@ -14,9 +14,11 @@ from homesift.operators.skew import SALT, HotKeys
 
 def latest_first(df: DataFrame, keys: Sequence[str] = (C.ID,)) -> list[Column]:
     """The ranking of an advert's scrapes: greatest ``createdat`` text, then the least value in each
-    further column, nulls last. Only identical rows tie, so the winner never depends on row order."""
+    further column, nulls last. Known columns come in their declared order and then others by name. Only
+    identical rows tie, so the winner depends on the order of neither rows nor columns."""
     order = [F.desc_nulls_last(C.CREATED)] if C.CREATED in df.columns else []
-    for name, kind in df.dtypes:
+    places = {name: place for place, name in enumerate(C.FULL_SCRAPE)}
+    for name, kind in sorted(df.dtypes, key=lambda own: (places.get(own[0].lower(), len(places)), own)):
         if name not in (*keys, C.CREATED):
             column = F.col(C.quoted(name))
             unordered = "map<" in kind or "variant" in kind
@@ -24,6 +26,17 @@ def latest_first(df: DataFrame, keys: Sequence[str] = (C.ID,)) -> list[Column]:
     return order
 
 
+def ranked_scrape() -> Column:
+    """A scrape without its id, as a struct that is least for the one that ``deduplicate`` keeps.
+
+    With it an aggregate can pick the latest scrape. Structs compare upwards with nulls first, so
+    ``createdat`` is turned around by mirroring its hexadecimal digits, and each text follows a flag for null.
+    """
+    mirrored = f"translate(hex({C.CREATED}), '0123456789ABCDEF', 'FEDCBA9876543210')"
+    further = [f"{name} IS NULL AS no_{name}, {name}" for name in C.SCRAPE[2:]]
+    return F.expr(f"struct(coalesce({mirrored} || 'G', 'H') AS age, {', '.join(further)}, {C.CREATED})")
+
+
 def first_rows(
     df: DataFrame, keys: Sequence[str | Column], order_by: Sequence[str | Column], count: int = 1
 ) -> DataFrame:

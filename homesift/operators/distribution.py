@@ -13,7 +13,7 @@ from homesift import columns as C
 from homesift.operators.quantiles import exact_quantiles, value_ranks
 from homesift.operators.skew import HotKeys, join_lookup, join_salted
 from homesift.rules import DEFAULT_RULES, RENT, SALE, Range, Rules
-from homesift.sources.scratch import materialize
+from homesift.sources.scratch import materialize, release
 
 BUCKET_WIDTHS = {RENT: 50, SALE: 5_000}
 LOCAL_PEERS = ("okres", "rok", "offer_type", "property_type")
@@ -118,9 +118,12 @@ def clipped_bands(listings: DataFrame, keys: Sequence[str], sigmas: float = 3.0)
         passes.append(_next_interval(inside, sigmas))
 
     settled = reduce(DataFrame.unionByName, passes).where("NOT is_open")
-    return settled.join(passes[0].selectExpr("grp", "n AS n_start"), "grp").selectExpr(
+    bands = settled.join(passes[0].selectExpr("grp", "n AS n_start"), "grp").selectExpr(
         "grp.*", "n_start", "n AS n_kept", "n_rounds", "low_ppm", "high_ppm", "mean_ppm"
     )
+    bands = materialize(bands, "clipped-bands")
+    release(prices, *passes)
+    return bands
 
 
 def _next_interval(remaining: DataFrame, sigmas: float) -> DataFrame:

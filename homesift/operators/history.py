@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
@@ -15,6 +15,8 @@ from homesift.operators.trends import fill_months
 from homesift.operators.typed import having
 from homesift.rules import DEFAULT_RULES, Rules
 
+_STRETCH = (("min", "first_seen"), ("max", "last_seen"), ("sum", "n_sightings"))
+
 
 def sightings(scrapes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The scrapes that have an id and a time, with the time as ``seen_at``."""
@@ -52,48 +54,25 @@ def _price_versions(observations: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def spells_of(seen: DataFrame, gap_days: int, known: Column) -> DataFrame:
-    """The runs of each id's distinct ``seen_at`` times without a gap of over ``gap_days``, if they
-    hold a sighting that was not ``known`` before.
-
-    ``known_starts`` lists where the spells began that the known sightings of a run formed by
-    themselves. Sightings in one calendar slot of ``gap_days`` always share a spell and are summed
-    up first, which leaves an id one row per slot however often it was seen.
-    """
-    seen_before = F.when(known, F.col("seen_at"))
+def stretches_of(seen: DataFrame, gap_days: int) -> DataFrame:
+    """Sum up distinct sightings by id and calendar slot of ``gap_days``, within which no spell can end."""
     slot = F.expr(f"floor(unix_date(date(seen_at)) / {gap_days:d}) AS slot")
-    slots = seen.groupBy(C.ID, slot).agg(
-        F.min("seen_at").alias("first_seen"),
-        F.max("seen_at").alias("last_seen"),
-        F.count("*").alias("n_sightings"),
-        F.min(seen_before).alias("first_known"),
-        F.max(seen_before).alias("last_known"),
-        F.every(known).alias("all_known"),
+    return seen.groupBy(C.ID, slot).agg(
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"), F.count("*").alias("n_sightings")
     )
-    in_order = Window.partitionBy(C.ID).orderBy("slot")
 
-    def follows_gap(first: str, last: str) -> Column:
-        previous = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(F.col(first) - previous > days(gap_days), F.lit(True))
-
-    starts = {
-        "starts_spell": follows_gap("first_seen", "last_seen"),
-        "known_start": F.when(follows_gap("first_known", "last_known"), F.col("first_known")),
-    }
-    return (
-        slots.withColumns(starts)
-        .withColumn("spell", F.count_if("starts_spell").over(in_order))
-        .groupBy(C.ID, "spell")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n_sightings").alias("n_sightings"),
-            F.collect_list("known_start").alias("known_starts"),
-            F.every("all_known").alias("unchanged"),
-        )
-        .where("NOT unchanged")
-        .drop("spell", "unchanged")
-    )
+
+def spells_of(stretches: DataFrame, gap_days: int) -> DataFrame:
+    """Join stretches into each id's runs of sightings without a gap of over ``gap_days``.
+
+    Stretches of one slot are joined first, which leaves an id one row per slot however often it was seen.
+    """
+    joined = [F.expr(f"{how}({name}) AS {name}") for how, name in _STRETCH]
+    in_order = Window.partitionBy(C.ID).orderBy("slot")
+    follows_gap = F.col("first_seen") - F.lag("last_seen").over(in_order) > days(gap_days)
+    slots = stretches.groupBy(C.ID, "slot").agg(*joined).withColumn("follows_gap", follows_gap)
+    numbered = slots.withColumn("spell", F.count_if("follows_gap").over(in_order))
+    return numbered.groupBy(C.ID, "spell").agg(*joined).drop("spell")
 
 
 def monthly_stock(homes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -25,7 +25,7 @@ from homesift.operators.dedup import first_rows
 from homesift.operators.skew import join_lookup, join_salted
 from homesift.operators.typed import having
 from homesift.rules import DEFAULT_RULES, Box, Rules
-from homesift.sources.scratch import materialize
+from homesift.sources.scratch import materialize, release
 
 _TRAITS = ("lat", "lon", "micros", "price")
 # How many members a cell, or a part of one, shows to its neighbours.
@@ -185,8 +185,9 @@ def _settle(undecided: DataFrame, adverts: DataFrame, grid: _Grid) -> Iterator[D
     """Yield the links among undecided pairs of cells, looking at ever smaller parts of them."""
     members = adverts.select("kind", *_TRAITS).distinct()
     for halvings in range(1, _MAX_HALVINGS + 1):
+        earlier = members, undecided
         if undecided.isEmpty():
-            return
+            break
         wanted = undecided.selectExpr("explode(array(in_left, in_right)) AS parent").distinct()
         inside = join_lookup(members.withColumn("parent", grid.cell(halvings - 1)), wanted, ["parent"], "left_semi")
         members = materialize(inside.withColumn("cell", grid.cell(halvings)), "crowded-members")
@@ -203,6 +204,8 @@ def _settle(undecided: DataFrame, adverts: DataFrame, grid: _Grid) -> Iterator[D
             pairs = pairs.join(parts.selectExpr(f"parent AS in_{side}", f"struct(*) AS {side}"), f"in_{side}")
 
         verdicts = _judge(pairs.where(grid.likeness.may_link(F.col("left"), F.col("right"))), grid.likeness)
-        links = verdicts.where("linked").select("a", "b").distinct()
+        links = materialize(verdicts.where("linked").select("a", "b").distinct(), "hidden-links")
         yield links
         undecided = materialize(join_lookup(verdicts, links, ["a", "b"], "left_anti"), "undecided-pairs")
+        release(verdicts, *earlier)
+    release(members, undecided)

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.functions.checks import has_point, is_missing, is_residential
 from homesift.operators.cleaning import is_clean, is_plausibly_priced
-from homesift.operators.dedup import deduplicate, first_rows, latest_first
+from homesift.operators.dedup import deduplicate, first_rows, latest_first, ranked_scrape
 from homesift.operators.regional import is_reported
 from homesift.operators.typed import with_measures, with_types
 from homesift.rules import DEFAULT_RULES, Rules
@@ -75,29 +72,17 @@ def consolidate(scrapes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     scrape lacks and an earlier one supplies.
     """
     named = scrapes.select(*C.SCRAPE).where(~is_missing(C.ID, rules))
-    order = latest_first(named)
     fields = {name: ~is_missing(name, rules) for name in (C.PRICE, C.AREA, C.CITY, C.DISTRICT)}
     fields[C.LAT] = has_point(rules)
-    flagged = named.withColumn("has", F.struct(*[test.alias(name) for name, test in fields.items()]))
-
-    # Only the latest scrape of each pattern of gaps can supply anything: 32 rows per id at most.
-    donors = first_rows(flagged, [C.ID, "has"], order)
-    by_recency = (
-        Window.partitionBy(C.ID)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    donors = named.withColumn("scrape", ranked_scrape()).groupBy(C.ID).agg(
+        F.count("*").alias("n_rows"),
+        F.min("scrape").alias("latest"),
+        *[F.min(F.when(present, F.col("scrape"))).alias(f"for_{name}") for name, present in fields.items()],
     )
     decided_by = {**{name: name for name in fields}, C.LON: C.LAT}
-    found = [
-        F.expr(f"first(if(has.{field}, {name}, NULL), true)").over(by_recency).alias(name)
-        for name, field in decided_by.items()
-    ]
-    recency = F.row_number().over(Window.partitionBy(C.ID).orderBy(*order)).alias("recency")
-    records = donors.select(C.ID, "has", recency, *found).where("recency = 1")
-
-    filled = reduce(add, [F.expr(f"int({name} IS NOT NULL AND NOT has.{name})") for name in fields])
-    sizes = named.groupBy(C.ID).agg(F.count("*").alias("n_rows"))
-    return records.join(sizes, C.ID).select(C.ID, "n_rows", *decided_by, filled.alias("n_filled"))
+    filled = " + ".join(f"int((for_{name} <> latest) IS TRUE)" for name in fields)
+    found = [f"for_{field}.{name} AS {name}" for name, field in decided_by.items()]
+    return donors.selectExpr(C.ID, "n_rows", *found, f"{filled} AS n_filled")
 
 
 def rule_set_disagreement(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

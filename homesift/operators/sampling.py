@@ -21,16 +21,17 @@ def lot(key: str, seed: Column) -> Column:
 
 def sample_rows(
     df: DataFrame,
-    percent: float,
+    percent: float | Column,
     cols: Sequence[str] | None = None,
-    seed: int | None = None,
+    seed: int | Column | None = None,
     key: str | None = None,
 ) -> DataFrame:
-    """Take each row with a chance of ``percent`` in a hundred; by its ``key``, if one is given."""
-    if key:
-        taken = df.where(lot(key, F.lit(seed or 0)) < percent / 100)
-    else:
-        taken = df.sample(fraction=percent / 100, seed=seed)
+    """Take each row with a chance of ``percent`` in a hundred; by its ``key``, if one is given.
+
+    The percentage may differ from row to row, and with a key so may the seed.
+    """
+    drawn = lot(key, F.lit(0 if seed is None else seed)) if key else F.rand(seed)
+    taken = df.where(drawn * 100 < percent)
     return taken.select(*cols) if cols else taken
 
 
@@ -41,7 +42,7 @@ def independent_samples(
     sizes = F.array(*[F.lit(str(percent)).cast("decimal(6,3)") for percent in percents])
     percent = F.col("sample_percent")
     offered = df.select(F.explode(sizes).alias("sample_percent"), "*")
-    return offered.where(lot(key, F.xxhash64(F.lit(seed), percent)) * 100 < percent)
+    return sample_rows(offered, percent, seed=F.xxhash64(F.lit(seed), percent), key=key)
 
 
 def stratified_sample(

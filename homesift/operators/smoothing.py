@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from homesift.functions.geo import grid_cell
 from homesift.operators.shipping import runs_in_tasks
 from homesift.operators.typed import having
-from homesift.sources.scratch import materialize
+from homesift.sources.scratch import materialize, release
 
 _TILE = 48
 _MARGIN = 24
@@ -45,10 +45,12 @@ def smooth_prices(listings: DataFrame, cells_per_degree: int = 16, tolerance: fl
         )
     )
     while True:
+        earlier = cells
         for axis in ("y", "x"):
             tiles = f"sequence(floor((cell_{axis} - {_MARGIN}) / {_TILE}), floor((cell_{axis} + {_MARGIN}) / {_TILE}))"
             cells = cells.withColumn(f"tile_{axis}", F.expr(f"explode({tiles})"))
         cells = materialize(cells.groupBy("tile_y", "tile_x").applyInPandas(_solve_tile, _TILE_SCHEMA), "price-map")
+        release(earlier)
         if cells.where(F.col("imbalance") * _ERROR_PER_IMBALANCE > tolerance).isEmpty():
             return cells.selectExpr("cell_y", "cell_x", "n_listings", "exp(level) AS smoothed_ppm")
 

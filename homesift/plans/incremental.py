@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from homesift.operators.typed import with_time
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
 from homesift.sources.dataset import Dataset
+from homesift.sources.deliveries import Deliveries
 from homesift.sources.keyed import KeyedTable
-from homesift.sources.scratch import materialize, scratch_path
+from homesift.sources.scratch import materialize, release, scratch_path
+from homesift.sources.tables import conform
 from homesift.sources.versioned import YearlyTable
 
 
@@ -40,12 +42,23 @@ class CurrentListings:
         latest = deduplicate(raw.select(*C.SCRAPE).where(F.col(C.ID).isNotNull()))
         self.table.load(latest.withColumns({name: F.lit(None).cast(schemas.UPDATES[name]) for name in PRECEDENCE}))
 
-    def merge(self, delivery: DataFrame, tag: str | None = None) -> None:
+    @property
+    def merged(self) -> dict[str, str]:
+        """The fingerprint that each named delivery had when it was last merged."""
+        return json.loads(self.table.tag or "{}")
+
+    def merge(self, delivery: DataFrame, name: str | None = None, fingerprint: str = "") -> None:
         """Merge one delivery of updates, at a cost that depends on the delivery's size alone."""
-        self.set_aside.apply(delivery.where(~is_applicable()), tag=tag)
+        tag = json.dumps({**self.merged, name: fingerprint} if name else self.merged)
+        self.set_aside.apply(delivery.where(~is_applicable()))
         changes = delivery.where(is_applicable())
         self.table.apply(changes, F.col("change_type") == DELETE, tag, columns=[*C.SCRAPE, *PRECEDENCE])
 
+    def compact(self) -> None:
+        """Fold the merged deliveries into the id buckets they touch, so that reading needs no shuffle."""
+        self.table.compact()
+        self.set_aside.compact()
+
     def read(self) -> DataFrame:
         return self.table.read().select(*C.SCRAPE, "update_id")
 
@@ -53,21 +66,24 @@ class CurrentListings:
 def merge_listing_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of current adverts by merging the change feed into the bulk load, month by month.
 
-    A run on an existing ``output`` goes on from the month that was merged last, which it merges
-    again in case more of it has arrived since.
+    A run on an existing ``output`` merges every month that is new or whose content has changed since,
+    however long ago it was.
     """
     data = Dataset(spark, data_dir)
     current = CurrentListings(spark, output or scratch_path(spark, "current-listings"))
     if current.table.head is None:
         current.start(data.raw)
 
-    pending = data.updates.withColumn("delivery", month_of(F.col("received_at")))
-    if current.table.tag:
-        pending = pending.where(F.col("delivery") >= date.fromisoformat(current.table.tag))
-    # The feed is sorted into folders once, so that no delivery has to read the others.
-    deliveries = materialize(pending, "deliveries", partition_by="delivery")
-    for (month,) in sorted(deliveries.select("delivery").distinct().collect()):
-        current.merge(deliveries.where(F.col("delivery") == month).drop("delivery"), month.isoformat())
+    feed = data.updates.select(*schemas.UPDATES, month_of(F.col("received_at")).cast("string").alias("delivery"))
+    content = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*schemas.UPDATES).cast("decimal(28,0)")))
+    fingerprints = dict(feed.groupBy("delivery").agg(content).collect())
+    if pending := dict(sorted(fingerprints.items() - current.merged.items())):
+        # The feed is sorted into folders once, so that no delivery has to read the others.
+        deliveries = materialize(feed.where(F.col("delivery").isin(*pending)), "deliveries", partition_by="delivery")
+        for month, fingerprint in pending.items():
+            current.merge(deliveries.where(F.col("delivery") == month).drop("delivery"), month, fingerprint)
+        release(deliveries)
+    current.compact()
     return current.read()
 
 
@@ -91,18 +107,25 @@ class RegionalPrices:
 
     def refresh(self, scrapes: DataFrame) -> None:
         """Take in new scrapes, rewriting only the years that gain or lose an advert."""
-        changes = materialize(self._displacing(scrapes), "displacing-scrapes")
+        arrived = materialize(_with_key(_latest_with_year(scrapes)), "new-scrapes")
+        changes = materialize(self._displacing(arrived), "displacing-scrapes")
         years = {year for (year,) in changes.select(F.explode("touched.rok")).distinct().collect()}
         if years:
             before = self.listings.read_years(years)
             staying = join_lookup(_with_key(before), changes.select("key"), ["key"], "left_anti")
             self.listings.replace_years(staying.select(before.columns).union(changes.select(before.columns)), years)
+        release(arrived, changes)
         self._update_report()
 
-    def _displacing(self, scrapes: DataFrame) -> DataFrame:
+    def _displacing(self, arrived: DataFrame) -> DataFrame:
         """The scrapes that outrank what is stored for their id, with the years of both as ``touched``."""
-        arrived = materialize(_with_key(_latest_with_year(scrapes)), "new-scrapes")
-        stored = join_lookup(_with_key(self.listings.read()), arrived.select("key"), ["key"], "left_semi")
+
+        def of_arrived_ids(stored: DataFrame) -> DataFrame:
+            return join_lookup(_with_key(stored), arrived.select("key"), ["key"], "left_semi")
+
+        # Two narrow columns tell which years hold a rival. Only those years are read in full.
+        years = of_arrived_ids(self.listings.read().select(C.ID, "rok")).select("rok").distinct()
+        stored = of_arrived_ids(self.listings.read_years({year for (year,) in years.collect()}))
         rivals = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         # The stored scrape wins a tie, so scrapes that come again displace nothing.
         pair = Window.partitionBy("key").orderBy(*latest_first(arrived.select(*C.SCRAPE)), "is_new")
@@ -131,13 +154,18 @@ def refresh_regional_prices(
 ) -> DataFrame:
     """Bring stored regional prices up to date with the feed's upserts, without redoing untouched years.
 
-    The first run on an ``output`` stores the report of the bulk load before it refreshes it.
+    The first run on an ``output`` stores the report of the bulk load before it refreshes it. Later
+    runs read only the files of the feed that are new or have changed.
     """
     data = Dataset(spark, data_dir)
-    prices = RegionalPrices(spark, output or scratch_path(spark, "regional-prices"), data.territory, rules)
+    output = output or scratch_path(spark, "regional-prices")
+    prices = RegionalPrices(spark, output, data.territory, rules)
     if prices.listings.head is None:
         prices.start(data.raw)
-    prices.refresh(data.updates.where(is_upsert()))
+    deliveries = Deliveries(data.read("listing_updates"), f"{output}/delivered")
+    if (pending := deliveries.pending()) is not None:
+        prices.refresh(conform(pending, schemas.UPDATES, "listing_updates").where(is_upsert()))
+        deliveries.record()
     return prices.report.read()
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,15 @@ from homesift.operators.summaries import offer_summary
 from homesift.plans.views import Views
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
-from homesift.sources.scratch import scratch_path
-from homesift.sources.tables import files_fingerprint, read_table, save_table, stage_temp
+from homesift.sources.names import namespace_folder, offer_by_name
+from homesift.sources.scratch import materialize, scratch_path
+from homesift.sources.tables import files_fingerprint, is_path, publish_table, read_table, save_table, stage_temp
 from homesift.sources.versioned import Check, VersionedTable
 
 RESIDENTIAL_VIEW = "listings_residential"
 GEO_AREA_VIEW = "listings_geo_area"
-STORED_STAGES = ("unique", "geo_area", "reduced", "logical", "priced")
+SUMMARY = "offer_summary"
+STORED_STAGES = ("unique_listings", "geo_area", "reduced", "logical", "priced")
 
 
 def run_stages(
@@ -31,14 +35,16 @@ def run_stages(
     """Clean the adverts in ``source``, a table name or folder, through stored stages.
 
     Each of ``STORED_STAGES`` becomes a table under ``output`` once it is verified to hold no id
-    twice, and the last is returned. The residential and geo_area stages are also offered as the
-    session views ``RESIDENTIAL_VIEW`` and ``GEO_AREA_VIEW``.
+    twice, and the last is returned. ``output`` is a folder, or a catalog namespace in which every
+    stage then gets its name. The residential and geo_area stages are also offered as the session
+    views ``RESIDENTIAL_VIEW`` and ``GEO_AREA_VIEW``.
 
     A run replaces the tables of an earlier one. If that one was stopped and had the same input
     files and rules, its finished stages are kept instead, unless ``resume`` is off.
     """
     raw = read_table(spark, source, schemas.SCRAPES)
-    tables = {stage: VersionedTable(spark, f"{output}/{stage}") for stage in STORED_STAGES}
+    folder = output if is_path(output) else namespace_folder(spark, output)
+    tables = {stage: VersionedTable(spark, f"{folder}/{stage}") for stage in STORED_STAGES}
     first, last = tables[STORED_STAGES[0]], tables[STORED_STAGES[-1]]
 
     files = files_fingerprint(raw)
@@ -48,10 +54,11 @@ def run_stages(
 
     def store(stage: str, rows: DataFrame, check: Check = require_unique) -> DataFrame:
         table = tables[stage]
-        return table.read() if table.tag == run else table.replace(rows, check=check, tag=run)
+        stored = table.read() if table.tag == run else table.replace(rows, check=check, tag=run)
+        return stored if is_path(output) else offer_by_name(table, f"{output}.{stage}")
 
     residential = stage_temp(cleaning.keep_residential(raw, rules), RESIDENTIAL_VIEW)
-    unique = store("unique", deduplicate(residential))
+    unique = store("unique_listings", deduplicate(residential))
     geo_area = stage_temp(store("geo_area", cleaning.filter_geo_area(unique, rules)), GEO_AREA_VIEW)
     reduced = store("reduced", cleaning.core_columns(geo_area), _unique_and_as_long_as(geo_area))
     logical = store("logical", cleaning.filter_logical(reduced, rules))
@@ -66,6 +73,44 @@ def staged_cleaning(
     return run_stages(spark, source, output or scratch_path(spark, "stages"), rules)
 
 
+def publish_stages(spark: SparkSession, source: str, namespace: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish the stages of ``source`` and their summary in a catalog namespace, and verify them by name.
+
+    Returns what a colleague's plain query finds under each name: columns, rows and distinct ids.
+    """
+    summary = VersionedTable(spark, f"{namespace_folder(spark, namespace)}/{SUMMARY}")
+    summary.replace(offer_summary(run_stages(spark, source, namespace, rules)))
+    offer_by_name(summary, f"{namespace}.{SUMMARY}")
+
+    def describe(name: str) -> DataFrame:
+        table = spark.table(f"{namespace}.{name}")
+        ids = ["bigint(NULL)"] * 2 if name == SUMMARY else ["count(DISTINCT id)", "count_if(id IS NULL)"]
+        figures = table.agg(F.lit(name), F.lit(",".join(table.columns)), F.count("*"), *map(F.expr, ids))
+        return figures.toDF("table_name", "column_names", "total_rows", "unique_ids", "null_ids")
+
+    report = materialize(reduce(DataFrame.union, map(describe, (*STORED_STAGES, SUMMARY))), "stage-report")
+    found = {row.table_name: row for row in report.collect()}
+    for stage in STORED_STAGES:
+        if found[stage].total_rows != found[stage].unique_ids + min(found[stage].null_ids, 1):
+            raise DataError(f"{namespace}.{stage} holds an id twice")
+    if found["reduced"].total_rows != found["geo_area"].total_rows:
+        raise DataError(f"{namespace}.reduced and {namespace}.geo_area differ in their number of rows")
+    return report.drop("null_ids")
+
+
+def shared_stage_tables(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, namespace: str | None = None
+) -> DataFrame:
+    """Publish the cleaning stages and their summary under catalog names that colleagues query with plain SQL.
+
+    Without a ``namespace`` it is a trial, in a new namespace whose data lasts as long as the application.
+    """
+    if namespace is None:
+        namespace = f"trial_stages_{uuid4().hex}"
+        namespace_folder(spark, namespace, scratch_path(spark, "stages"))
+    return publish_stages(spark, Views(spark, data_dir).location("listings_raw"), namespace, rules)
+
+
 def stage_verification(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count rows, distinct ids and losses at every stage of the cleaning."""
     return cleaning.stage_counts(Views(spark, data_dir).raw, rules)
@@ -111,7 +156,10 @@ def rejected_listings(
 def publish_market_table(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> DataFrame:
-    """Publish the cleaned homes as a typed table with district and region, in folders by year and offer."""
+    """Publish the cleaned homes as a typed table with district and region, in folders by year and offer.
+
+    If ``output`` is a catalog name instead of a folder, anyone can query the current version by that name.
+    """
     whole = rules.number_scale == 0
     market = Views(spark, data_dir, rules).market().selectExpr(
         C.ID,
@@ -128,7 +176,7 @@ def publish_market_table(
         "lon",
     )
     target = output or scratch_path(spark, "market")
-    return save_table(market, target, ["rok", "offer_type"], require_unique)
+    return publish_table(market, target, ["rok", "offer_type"], require_unique)
 
 
 def _unique_and_as_long_as(source: DataFrame) -> Callable[[DataFrame], None]:

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# What this application has made, and so may remove again.
+_own_entries: set[str] = set()
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
@@ -48,22 +51,26 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._new_path(self._root, name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder that is removed when the application ends."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
-        self._entries: dict[str, str] = {}
-        self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
-
-    def new_entry(self, label: str) -> str:
-        """An unused path in the folder."""
-        name = f"{label}-{uuid4().hex}"
-        self._entries[f"{self.path}/{name}"] = name
+    def new_entry(self, prefix: str) -> str:
+        """An unused name in the folder, which this application may later ``discard``."""
+        name = f"{prefix}-{uuid4().hex}"
+        _own_entries.add(self._full_path(name))
+        return name
+
+    def discard(self, name: str) -> bool:
+        """Remove an entry if ``new_entry`` gave it out in this application. Any other is left alone."""
+        if self._full_path(name) not in _own_entries:
+            return False
+        _own_entries.remove(self._full_path(name))
+        return self._files.delete(self._new_path(self._root, name), True)
+
+    def temporary_subfolder(self, prefix: str) -> str:
+        """Make a uniquely named subfolder that is removed when the application ends."""
+        name = self.new_entry(prefix)
+        made = self._new_path(self._root, name)
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
         return f"{self.path}/{name}"
 
-    def discard(self, path: str) -> None:
-        """Remove an entry early. Only paths that ``new_entry`` gave out are accepted."""
-        self._files.delete(self._new_path(self._root, self._entries.pop(path)), True)
+    def _full_path(self, name: str) -> str:
+        return f"{self._files.makeQualified(self._root).toString()}/{name}"

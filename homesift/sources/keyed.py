@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from homesift.sources.versioned import VersionedTable
 
 _WRITTEN_IN = "_written_in"
 _REMOVED = "_removed"
+_BUCKET = "key_bucket"
 
 
 class KeyedTable(VersionedTable):
@@ -20,15 +21,27 @@ class KeyedTable(VersionedTable):
     Every change is appended, and reading picks each key's deciding row: the greatest in the
     ``precedence`` columns, then the last written. Removals stay as markers, so that a change that
     arrives late but ranks lower cannot bring a key back.
+
+    Settled rows lie in ``buckets`` folders by a hash of their key, by default as many as the session that
+    first wrote the table had shuffle partitions. ``compact`` folds the changes into the buckets they touch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], precedence: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+        buckets: int | None = None,
+    ):
         super().__init__(spark, path)
-        self.layout = {"keys": list(keys), "precedence": list(precedence)}
+        stored = self.head and self.head.layout.get("buckets")
+        buckets = stored or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.layout = {"keys": list(keys), "precedence": list(precedence), "buckets": buckets}
 
     def load(self, rows: DataFrame, tag: str | None = None) -> None:
         """Start afresh from rows with distinct keys."""
-        self.replace(self._stamped(rows, None, None), tag=tag)
+        self._settle(self._stamped(rows, None, None), [], tag)
 
     def apply(
         self,
@@ -43,15 +56,27 @@ class KeyedTable(VersionedTable):
         """
         self.append(self._stamped(changes, removed, columns), tag)
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``only`` narrows them to some keys before anything is shuffled."""
-        deciding = self._merge(only(super().read())) if only else self._deciding_rows()
-        return deciding.where(f"NOT {_REMOVED}").drop(_WRITTEN_IN, _REMOVED)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._deciding_rows().where(f"NOT {_REMOVED}").drop(_WRITTEN_IN, _REMOVED)
 
     def compact(self) -> None:
-        """Rewrite the table with the deciding rows alone, after which reading needs no shuffle."""
-        if any(self.folders.values()):
-            self.replace(self._deciding_rows(), tag=self.tag)
+        """Rewrite the buckets that have changes, after which reading needs no shuffle."""
+        appended = [name for name, appends in self.folders.items() if appends]
+        if not appended:
+            return
+        if kept := [name for name in self.folders if _BUCKET in name]:
+            changed = self._scan(appended, self._schema()).select(self._bucket()).distinct()
+            touched = {f"{_BUCKET}={bucket}" for (bucket,) in changed.collect()}
+            kept = [name for name in kept if name.rpartition("/")[2] not in touched]
+        self._settle(self._merge(self._scan(self.folders.keys() - kept, self._schema())), kept, self.tag)
+
+    def _settle(self, rows: DataFrame, kept: list[str], tag: str | None) -> None:
+        self._commit(rows.schema, dict.fromkeys(kept + self._write_parts(rows, _BUCKET, self._bucket()), 0), tag)
+
+    def _bucket(self) -> Column:
+        """Spark's own shuffle hash, so that rows which were just grouped by key leave in one file per bucket."""
+        return F.pmod(F.hash(*self.layout["keys"]), F.lit(self.layout["buckets"]))
 
     def _deciding_rows(self) -> DataFrame:
         """Each key's deciding row. While changes are few, the rows they do not touch stay unshuffled."""

@@ -9,14 +9,14 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homesift.sources.files import TemporaryFolder
+from homesift.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # The subfolder that each application has made for itself in the shared folder.
-_own_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_own_folders: dict[tuple[str, str], Folder] = {}
 # Where each result of ``materialize`` lies, until it is released.
-_stored: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
+_stored: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,16 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage, whose content lasts until the application ends."""
-    return _own_folder(spark).new_entry(label)
+    folder = _own_folder(spark)
+    return f"{folder.path}/{folder.new_entry(label)}"
 
 
 def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute a DataFrame once into scratch Parquet files and return it without its lineage."""
     folder = _own_folder(df.sparkSession)
-    path = folder.new_entry(label)
-    df.write.parquet(path, partitionBy=partition_by)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    _stored[stored] = folder, path
+    name = folder.new_entry(label)
+    df.write.parquet(f"{folder.path}/{name}", partitionBy=partition_by)
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/{name}")
+    _stored[stored] = folder, name
     return stored
 
 
@@ -48,8 +49,8 @@ def release(*results: DataFrame) -> None:
     """Free the files of results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
     for result in results:
         if result in _stored:
-            folder, path = _stored.pop(result)
-            folder.discard(path)
+            folder, name = _stored.pop(result)
+            folder.discard(name)
 
 
 @contextmanager
@@ -62,9 +63,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _own_folder(spark: SparkSession) -> TemporaryFolder:
+def _own_folder(spark: SparkSession) -> Folder:
     shared = shared_folder(spark)
     owner = spark.sparkContext.applicationId, shared
     if owner not in _own_folders:
-        _own_folders[owner] = TemporaryFolder(spark, shared, "homesift")
+        _own_folders[owner] = Folder(spark, Folder(spark, shared).temporary_subfolder("homesift"))
     return _own_folders[owner]

@@ -5,7 +5,9 @@ A location with a '/' in it, or ending in '.parquet', is a path. Anything else i
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 
 from homesift.columns import quoted
 from homesift.errors import DataError
+from homesift.sources.files import Folder
 from homesift.sources.keyed import KeyedTable
+from homesift.sources.names import namespace_folder, offer_by_name
 from homesift.sources.schemas import Schema
 from homesift.sources.scratch import materialize
 from homesift.sources.versioned import Check, VersionedTable, is_versioned
@@ -77,6 +81,18 @@ def save_table(
     return spark.table(target).select(*map(quoted, df.columns))
 
 
+def publish_table(
+    df: DataFrame, target: str, partition_by: Sequence[str] = (), check: Check | None = None
+) -> DataFrame:
+    """Like ``save_table``, but a catalog name too goes on showing the earlier rows until the new ones are whole."""
+    if is_path(target):
+        return save_table(df, target, partition_by, check)
+    spark, (namespace, _, name) = df.sparkSession, target.rpartition(".")
+    table = VersionedTable(spark, f"{namespace_folder(spark, namespace or spark.catalog.currentDatabase())}/{name}")
+    table.replace(df, partition_by, check)
+    return offer_by_name(table, target)
+
+
 def stage_temp(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
     """Offer a DataFrame under a name that lasts for the session, replacing an earlier one."""
     if persist:
@@ -85,10 +101,31 @@ def stage_temp(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def files_fingerprint(df: DataFrame) -> int | None:
-    """A hash of the names, sizes and ages of a table's files; None if it is not simply read from files."""
+def file_statuses(df: DataFrame) -> DataFrame | None:
+    """The ``path``, ``length`` and time ``modified`` of a table's files, none of which is opened for it.
+    None if the table is not simply read from files."""
     try:
-        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        df.select("_metadata.file_path")
     except AnalysisException:
         return None
-    return files.distinct().select(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    literal_paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri)) for uri in df.inputFiles()]
+    files = df.sparkSession.read.format("binaryFile").load(literal_paths)
+    return files.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def files_fingerprint(df: DataFrame) -> int | None:
+    """A hash of the names, sizes and ages of a table's files; None if it is not simply read from files."""
+    files = file_statuses(df)
+    return None if files is None else files.select(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+
+
+def release_superseded(spark: SparkSession, output: str) -> list[str]:
+    """Free the superseded data of the table in a folder, or of all tables in a folder or namespace.
+
+    Only folders that this application wrote are removed. Those of earlier applications are returned,
+    for your own retention policy. Call it while no job writes there and no query still reads an old version.
+    """
+    root = output if is_path(output) else namespace_folder(spark, output)
+    paths = [root, *(f"{root}/{name}" for name in Folder(spark, root).names())]
+    tables = [VersionedTable(spark, path) for path in paths if Folder(spark, path).has("_versions")]
+    return [left for table in tables for left in table.release_unused()]

@@ -2,8 +2,7 @@
 
 Overwriting a Parquet folder first empties it, so a stopped job leaves nothing to read. Here each
 write goes to a new folder under ``data/``, and a small numbered file under ``_versions/`` then
-says which folders make up the table. Nothing is overwritten or deleted. A table has one writer
-at a time.
+says which folders make up the table. Nothing is overwritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,9 +10,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +45,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._data = Folder(spark, f"{self.path}/data")
         self.head = self._find_head()
         self.layout: dict | None = None
 
@@ -117,10 +116,13 @@ class VersionedTable:
 
         Those that ``undo`` would still return to are not among them.
         """
-        data = Folder(self.spark, f"{self.path}/data")
         needed = [self.head, self._before(self.tag) if self.tag else None]
         used = {name.split("/")[0] for version in needed if version for name in version.folders}
-        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
+
+    def release_unused(self) -> list[str]:
+        """Remove the unused folders that this application wrote, and return the others."""
+        return [path for path in self.unused_folders() if not self._data.discard(path.rpartition("/")[2])]
 
     def _before(self, tag: str) -> Version | None:
         version = self.head
@@ -153,10 +155,16 @@ class VersionedTable:
         return df if df.columns == schema.names else df.select(*map(quoted, schema.names))
 
     def _write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self.next_number}-{uuid4().hex[:12]}"
+        folder = self._data.new_entry(str(self.next_number))
         df.write.parquet(f"{self.path}/data/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
+    def _write_parts(self, df: DataFrame, name: str, label: Column) -> list[str]:
+        """Write one folder ``name=label`` per label, each of which a later version can keep or leave out."""
+        folder = self._write(df.withColumn(name, label), [name])
+        entries = Folder(self.spark, f"{self._data.path}/{folder}").names()
+        return [f"{folder}/{entry}" for entry in entries if entry.startswith(f"{name}=")]
+
     def _commit(self, schema: StructType, folders: dict[str, int], tag: str | None) -> None:
         version = Version(self.next_number, schema.jsonValue(), folders, tag, self.layout)
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
@@ -173,10 +181,7 @@ class YearlyTable(VersionedTable):
         self, df: DataFrame, years: Collection[int | None] | None = None, tag: str | None = None
     ) -> None:
         """Make ``df`` the content of the given years, or of all. A year without rows disappears."""
-        label = F.coalesce(F.col("rok").cast("string"), F.lit("unknown"))
-        folder = self._write(df.withColumn("year", label), ["year"])
-        names = Folder(self.spark, f"{self.path}/data/{folder}").names()
-        written = [f"{folder}/{name}" for name in names if name.startswith("year=")]
+        written = self._write_parts(df, "year", F.coalesce(F.col("rok").cast("string"), F.lit("unknown")))
         kept = [name for name in self.folders if years is not None and _year(name) not in years]
         self._commit(df.schema, dict.fromkeys(kept + written, 0), tag)
 

@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.functions.checks import is_missing
-from homesift.operators.changes import is_applicable, plausible_upserts, with_previous_update, with_return
+from homesift.operators.changes import (
+    PRECEDENCE,
+    is_applicable,
+    is_upsert,
+    plausible_upserts,
+    returns_across_slots,
+    returns_within_slots,
+)
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
-from homesift.streaming.job import HistoryJob
+from homesift.sources.tables import save_table
+from homesift.streaming.job import StreamJob
+from homesift.streaming.state import successions, track_order, with_slot
 
+_SERIES = (C.ID, "offer_type")
 
-class PriceDrops(HistoryJob):
+
+class PriceDrops(StreamJob):
     """Alerts under ``output/alerts`` for plausible upserts whose price is at least ``percent`` below
     the one just before of the same advert and offer type."""
 
@@ -30,64 +41,63 @@ class PriceDrops(HistoryJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         taken = plausible_upserts(feed.where(~is_missing(C.ID, self.rules)), self.rules)
         price = "bigint(price) AS price" if self.rules.number_scale == 0 else "price"
-        return taken.selectExpr("update_id", C.ID, "offer_type", "changed_at", price)
+        return track_order(taken.selectExpr(*_SERIES, *PRECEDENCE, price), _SERIES, [*PRECEDENCE, "price"])
 
-    def revise(self, events: DataFrame, tag: str) -> None:
+    def write(self, batch: DataFrame, tag: str) -> None:
         # A new update may raise an alert; an old one that a new one now precedes may also lose its own.
-        changes = (
-            with_previous_update(events, self.hot_adverts())
-            .selectExpr("*", "previous.price AS old_price", "price AS new_price")
-            .withColumn("dropped", F.col("new_price") * 100 <= F.col("old_price") * (100 - self.percent))
-            .where("if(is_new, dropped, previous.is_new)")
+        changes = successions(batch, _SERIES).selectExpr(
+            "update_id", C.ID, "changed_at", "previous.price AS old_price", "price AS new_price"
         )
-        columns = ["update_id", C.ID, "changed_at", "old_price", "new_price"]
-        self.alerts.apply(changes, ~F.col("dropped"), tag, columns)
+        self.alerts.apply(changes, F.col("new_price") * 100 > F.col("old_price") * (100 - self.percent), tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-class Relistings(HistoryJob):
-    """Every deletion under ``output/matches``, with its advert's first return within ``within_days``."""
+class Relistings(StreamJob):
+    """Every deletion, with its advert's first return within ``within_days``.
+
+    State is kept per advert and short time slot. Each batch matches the deletions within the slots that it
+    touches, under ``output/slots``. A deletion without a return in its own slot takes the first upsert of
+    a later one when the result is read, and ``settle`` stores that result under ``output/matches``.
+    """
 
     source_table = "listing_updates"
-    source_schema = schemas.UPDATES
+    source_schema = {name: schemas.UPDATES[name] for name in ("update_id", "changed_at", "change_type", C.ID)}
 
     def __init__(
         self, spark: SparkSession, output: str | None = None, rules: Rules = DEFAULT_RULES, within_days: int = 14
     ):
         super().__init__(spark, output, rules)
         self.within_days = within_days
-        self.matches = self.keyed_table("matches", ["delete_update_id"])
+        self.slots = self.keyed_table("slots", [C.ID, "slot"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        taken = feed.where(is_applicable() & ~is_missing(C.ID, self.rules))
-        return taken.select("update_id", C.ID, "change_type", "changed_at")
-
-    def revise(self, events: DataFrame, tag: str) -> None:
-        changed = with_return(events, self.within_days, self.hot_adverts()).where("is_new OR comeback.is_new")
-        matches = changed.selectExpr(
-            "update_id AS delete_update_id",
-            C.ID,
-            "changed_at AS deleted_at",
-            "comeback.update_id AS return_update_id",
-            "comeback.changed_at AS returned_at",
+        taken = with_slot(feed.where(is_applicable() & ~is_missing(C.ID, self.rules)), "changed_at")
+        return taken.groupBy(C.ID, "slot").agg(
+            F.collect_set(F.when(is_upsert(), F.struct(*PRECEDENCE))).alias("upserts"),
+            F.collect_set(F.when(~is_upsert(), F.struct(*PRECEDENCE))).alias("deletions"),
         )
-        self.matches.apply(matches, tag=tag)
+
+    def write(self, batch: DataFrame, tag: str) -> None:
+        self.slots.apply(returns_within_slots(batch), tag=tag)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        return returns_across_slots(self.slots.read(), self.within_days)
+
+    def settle(self) -> DataFrame:
+        return save_table(super().settle(), f"{self.output}/matches")
 
 
 def stream_price_drops(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Raise an alert when an advert's asking price falls by five percent or more."""
-    return PriceDrops(spark, output, rules).replay(data_dir)
+    return PriceDrops(spark, output, rules).replay(data_dir, in_place=in_place)
 
 
 def stream_relistings(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Match withdrawn adverts with their return within two weeks, to tell departures from refreshes."""
-    return Relistings(spark, output, rules).replay(data_dir)
+    return Relistings(spark, output, rules).replay(data_dir, in_place=in_place)

@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from homesift.errors import DataError
 from homesift.session import configured
+from homesift.sources.deliveries import Deliveries
 from homesift.sources.files import Folder
 from homesift.sources.schemas import Schema, ddl
-from homesift.sources.tables import conform, files_fingerprint, is_path, read_table
+from homesift.sources.tables import conform, is_path, read_table
 from homesift.sources.versioned import VersionedTable, is_versioned
 
 MAX_FILES_PER_BATCH = 10_000
 _BYTES_PER_STATE_PARTITION = 1 << 30
-_TASKS_PER_KEY = 256
 
 
 class Replay(NamedTuple):
@@ -36,37 +34,35 @@ def follow_folder(
     return reader.parquet(folder).select(*schema)
 
 
-def replay_table(spark: SparkSession, source: str, schema: Schema, staging: str, batches: int = 3) -> Replay:
+def replay_table(
+    spark: SparkSession, source: str, schema: Schema, staging: str, batches: int = 3, in_place: bool = False
+) -> Replay:
     """Read a stored table as a stream of about ``batches`` batches, or more if it is very large.
 
-    Batches are made of whole files. A plain folder with enough of them is followed where it lies. Any
-    other table is cut into files under ``staging``, where a restarted job finds them again. If such a
-    table has changed since, all of it is delivered once more, so jobs must not mind repeated rows.
+    Batches are made of whole files. By default the declared columns of every file that is new or has
+    changed since the last call are cut into files under ``staging``, so jobs must not mind repeated
+    rows. ``in_place`` follows a plain Parquet folder where it lies instead, which spares the copy but
+    stops if a delivered file has changed. Either rule holds for tables of any size.
     """
     stored = read_table(spark, source)
-    table = conform(stored, schema, source)
-    copy = VersionedTable(spark, staging)
-    is_plain = table is stored and is_path(source) and not is_versioned(spark, source)
-    if is_plain and not copy.head and Folder(spark, source).size()[0] > batches:
+    conform(stored, schema, source)
+    deliveries, copy = Deliveries(stored, f"{staging}/delivered"), VersionedTable(spark, f"{staging}/copy")
+    if in_place:
+        if not is_path(source) or is_versioned(spark, source):
+            raise ValueError(f"{source} is no plain Parquet folder, and cannot be followed in place")
+        if deliveries.rewritten:
+            raise DataError(f"{deliveries.rewritten[0]} has changed since it was delivered")
         folder = newest = source
     else:
-        content = str(files_fingerprint(stored) or uuid4())
-        if copy.tag != content:
-            with configured(spark, {"spark.sql.files.maxRecordsPerFile": math.ceil(table.count() / batches)}):
-                copy.replace(table.select(*schema), tag=content)
-        (newest,) = copy.paths
+        if (pending := deliveries.pending()) is not None:
+            with configured(spark, {"spark.sql.files.maxRecordsPerFile": math.ceil(pending.count() / batches)}):
+                copy.replace(conform(pending, schema).select(*schema))
+        stored, (newest,) = copy.read(), copy.paths
         folder = f"{newest.rpartition('/')[0]}/*"
+    deliveries.record()
 
     n_files, n_bytes = Folder(spark, newest).size()
-    stream = follow_folder(spark, folder, schema, min(max(n_files // batches, 1), MAX_FILES_PER_BATCH))
-    return Replay(stream, max(n_bytes // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism))
-
-
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each key through once, however late it comes again.
-
-    Streaming deduplication does not combine rows before its shuffle, so a record that is delivered
-    millions of times would flood one task. Copies are therefore first thinned out in salted groups.
-    """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _TASKS_PER_KEY)
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+    as_stored = dict(stored.select(*schema).dtypes)
+    stream = follow_folder(spark, folder, as_stored, min(max(n_files // batches, 1), MAX_FILES_PER_BATCH))
+    partitions = max(n_bytes // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return Replay(conform(stream, schema), partitions)

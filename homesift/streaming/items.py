@@ -9,7 +9,6 @@ from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
 from homesift.sources.dataset import Dataset
 from homesift.sources.scratch import cached
-from homesift.streaming.feeds import drop_repeats
 from homesift.streaming.job import StreamJob
 
 
@@ -19,6 +18,7 @@ class ItemLoader(StreamJob):
 
     source_table = "scrape_items"
     source_schema = schemas.SCRAPE_ITEMS
+    once_by = ("item_id",)
 
     def __init__(
         self, spark: SparkSession, runs: DataFrame, output: str | None = None, rules: Rules = DEFAULT_RULES
@@ -29,10 +29,10 @@ class ItemLoader(StreamJob):
         self.quarantine = self.log_table("quarantine")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return flatten_items(drop_repeats(feed, ["item_id"]), self.rules)
+        return feed
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch) as flat:
+        with cached(flatten_items(batch, self.rules)) as flat:
             loaded, rejected = split_quarantine(flat)
             self.loaded.append(loaded, tag)
             self.quarantine.append(rejected, tag)
@@ -44,7 +44,7 @@ class ItemLoader(StreamJob):
 
 
 def stream_load_items(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Load scraper records continuously, each exactly once, and count them per portal and day."""
-    return ItemLoader(spark, Dataset(spark, data_dir).runs, output, rules).replay(data_dir)
+    return ItemLoader(spark, Dataset(spark, data_dir).runs, output, rules).replay(data_dir, in_place=in_place)

@@ -6,11 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homesift import columns as C
-from homesift.operators.skew import HotKeys, join_lookup
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.session import configured
 from homesift.sources.dataset import Dataset
@@ -19,6 +16,7 @@ from homesift.sources.schemas import Schema
 from homesift.sources.scratch import scratch_path
 from homesift.sources.versioned import VersionedTable
 from homesift.streaming.feeds import replay_table
+from homesift.streaming.state import first_arrivals, track_arrivals
 
 # State grows with the number of adverts, so it belongs on disk and not on the executors' heaps.
 # Settings that the session has made itself take precedence.
@@ -35,12 +33,13 @@ class StreamJob(ABC):
     """A stream that keeps tables under ``output`` current, with its checkpoint beside them.
 
     After a stop, Spark runs the last batch again. Whatever that batch had already written is undone
-    first, so ``write`` always starts from the state that the batch before it left.
+    first, so ``write`` always starts from the state that the batch before it left. If the job names
+    columns in ``once_by``, ``write`` gets each combination of them only once, however late it comes again.
     """
 
     source_table: str
     source_schema: Schema
-    output_mode = "append"
+    once_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, output: str | None = None, rules: Rules = DEFAULT_RULES):
         self.spark = spark
@@ -65,9 +64,10 @@ class StreamJob(ABC):
         settings = {key: self.spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = state_partitions
+        prepared = self.prepare(feed)
         writer = (
-            self.prepare(feed)
-            .writeStream.outputMode(self.output_mode)
+            (track_arrivals(prepared, self.once_by) if self.once_by else prepared)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._write_once)
@@ -75,11 +75,18 @@ class StreamJob(ABC):
         with configured(self.spark, settings):
             return writer.start()
 
-    def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
-        """Run the job over its stored source table, from where it stopped, and return the result."""
+    def replay(self, data_dir: str, batches: int = 3, in_place: bool = False) -> DataFrame:
+        """Run the job over its stored source table, from where it stopped, and return the settled result."""
         source = Dataset(self.spark, data_dir).location(self.source_table)
-        feed = replay_table(self.spark, source, self.source_schema, f"{self.output}/feed", batches)
+        feed = replay_table(self.spark, source, self.source_schema, f"{self.output}/feed", batches, in_place)
         self.start(*feed).awaitTermination()
+        return self.settle()
+
+    def settle(self) -> DataFrame:
+        """While the job is stopped, bring its tables into the form that is cheapest to read. Returns the result."""
+        for table in self._tables:
+            if isinstance(table, KeyedTable):
+                table.compact()
         return self.result()
 
     def log_table(self, name: str) -> VersionedTable:
@@ -96,33 +103,4 @@ class StreamJob(ABC):
         tag = f"batch-{batch_id}"
         for table in self._tables:
             table.undo(tag)
-        self.write(batch, tag)
-
-
-class HistoryJob(StreamJob):
-    """A job that logs its events under ``output/history`` and revises its findings from that log.
-
-    A late event can land anywhere in its advert's history, so all of that history is needed. It is
-    kept in Parquet and not in per-key stream state, where one busy advert would become a single
-    huge value. Each batch shuffles the history of its own adverts only.
-    """
-
-    def __init__(self, spark: SparkSession, output: str | None = None, rules: Rules = DEFAULT_RULES):
-        super().__init__(spark, output, rules)
-        self.history = self.log_table("history")
-
-    @abstractmethod
-    def revise(self, events: DataFrame, tag: str) -> None:
-        """Store what changes, given every event of the batch's adverts once, marked ``is_new``."""
-
-    def write(self, batch: DataFrame, tag: str) -> None:
-        earlier = self.history.read() if self.history.folders else None
-        arrived = self.history.append(batch, tag)
-        events = arrived.withColumn("is_new", F.lit(True))
-        if earlier is not None:
-            related = join_lookup(earlier, arrived.select(C.ID).distinct(), [C.ID], "left_semi", arrived)
-            events = events.unionByName(related.withColumn("is_new", F.lit(False)))
-        self.revise(events.groupBy(*arrived.columns).agg(F.every("is_new").alias("is_new")), tag)
-
-    def hot_adverts(self) -> HotKeys:
-        return HotKeys.find(self.history.read(), [C.ID])
+        self.write(first_arrivals(batch, self.once_by) if self.once_by else batch, tag)

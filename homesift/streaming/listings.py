@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift import columns as C
 from homesift.operators.cleaning import is_clean, keep_residential
-from homesift.operators.history import sightings, spells_of
+from homesift.operators.dedup import ranked_scrape
+from homesift.operators.history import sightings, spells_of, stretches_of
 from homesift.operators.typed import with_measures
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
-from homesift.streaming.job import HistoryJob, StreamJob
+from homesift.sources.tables import save_table
+from homesift.streaming.job import StreamJob
 
 
 class CleanListings(StreamJob):
@@ -23,14 +25,13 @@ class CleanListings(StreamJob):
 
     source_table = "listings_raw"
     source_schema = schemas.SCRAPES
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str | None = None, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, output, rules)
         self.cleaned = self.keyed_table("cleaned", [C.ID])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        latest = keep_residential(feed, self.rules).groupBy(C.ID).agg(F.min(_ranked_scrape()).alias("latest"))
+        latest = keep_residential(feed, self.rules).groupBy(C.ID).agg(F.min(ranked_scrape()).alias("latest"))
         return latest.select(C.ID, *[f"latest.{name}" for name in C.SCRAPE[1:]])
 
     def write(self, batch: DataFrame, tag: str) -> None:
@@ -42,64 +43,47 @@ class CleanListings(StreamJob):
         return self.cleaned.read()
 
 
-class ListingSpells(HistoryJob):
-    """Each advert's spells on the market under ``output/spells``.
+class ListingSpells(StreamJob):
+    """Each advert's spells on the market. A spell ends when the advert goes unseen for more than ``gap_days``.
 
-    A spell ends when the advert goes unseen for more than ``gap_days``. Spark's session windows
-    need a watermark, which would drop late sightings. Sightings are logged under ``output/history``
-    instead, and each batch redoes the spells of its own adverts, so a late sighting can extend a
-    spell or unite two.
+    Spark's session windows need a watermark, which would drop late sightings. Instead each batch sums its
+    new sightings up into unbroken stretches under ``output/stretches``. The result joins those, so a late
+    sighting can extend a spell or unite two, and ``settle`` stores it under ``output/spells``.
     """
 
     source_table = "listings_raw"
     source_schema = {name: schemas.SCRAPES[name] for name in (C.ID, C.CREATED)}
+    once_by = (C.ID, "seen_at")
 
     def __init__(
         self, spark: SparkSession, output: str | None = None, rules: Rules = DEFAULT_RULES, gap_days: int = 30
     ):
         super().__init__(spark, output, rules)
         self.gap_days = gap_days
-        self.spells = self.keyed_table("spells", [C.ID, "first_seen"])
+        self.stretches = self.log_table("stretches")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return sightings(feed, self.rules).select(C.ID, "seen_at")
-
-    def revise(self, events: DataFrame, tag: str) -> None:
-        spells = spells_of(events, self.gap_days, known=~F.col("is_new"))
-        # A spell that now starts earlier replaces the stored ones that it swallowed.
-        changes = spells.selectExpr(
-            C.ID,
-            "explode(array_union(array(first_seen), known_starts)) AS first_seen",
-            "last_seen",
-            "n_sightings",
-            "first_seen AS current_start",
-        )
-        self.spells.apply(changes, F.expr("first_seen <> current_start"), tag, changes.columns[:-1])
+        return sightings(feed, self.rules).select(*self.once_by)
+
+    def write(self, batch: DataFrame, tag: str) -> None:
+        self.stretches.append(stretches_of(batch, self.gap_days), tag)
 
     def result(self) -> DataFrame:
-        return self.spells.read()
+        return spells_of(self.stretches.read(), self.gap_days)
+
+    def settle(self) -> DataFrame:
+        return save_table(super().settle(), f"{self.output}/spells")
 
 
 def stream_clean_listings(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Keep the table of cleaned homes current while raw scrapes stream in."""
-    return CleanListings(spark, output, rules).replay(data_dir)
+    return CleanListings(spark, output, rules).replay(data_dir, in_place=in_place)
 
 
 def stream_listing_spells(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Track each advert's spells on the market from its stream of scrapes."""
-    return ListingSpells(spark, output, rules).replay(data_dir)
-
-
-def _ranked_scrape() -> Column:
-    """A scrape as a struct that is least for the one that ``deduplicate`` keeps.
-
-    Streams have no ranking windows, and structs compare upwards with nulls first. So ``createdat``
-    is turned around by mirroring its hexadecimal digits, and each text follows a flag for null.
-    """
-    mirrored = f"translate(hex({C.CREATED}), '0123456789ABCDEF', 'FEDCBA9876543210')"
-    further = [f"{name} IS NULL AS no_{name}, {name}" for name in C.SCRAPE[2:]]
-    return F.expr(f"struct(coalesce({mirrored} || 'G', 'H') AS age, {', '.join(further)}, {C.CREATED})")
+    return ListingSpells(spark, output, rules).replay(data_dir, in_place=in_place)

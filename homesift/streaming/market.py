@@ -2,36 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from homesift import columns as C
 from homesift.functions.checks import has_point, is_missing
-from homesift.operators.changes import PRECEDENCE, is_applicable, is_late, is_upsert, plausible_upserts
+from homesift.functions.times import epoch_micros
+from homesift.operators.changes import is_applicable, is_late, is_upsert, plausible_upserts
 from homesift.operators.cleaning import is_plausibly_priced
-from homesift.operators.dedup import deduplicate
 from homesift.operators.regions import with_region
-from homesift.operators.skew import join_lookup
+from homesift.operators.shipping import runs_in_tasks
 from homesift.operators.typed import with_measures
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
 from homesift.sources.dataset import Dataset
 from homesift.sources.scratch import cached
 from homesift.sources.versioned import VersionedTable
-from homesift.streaming.feeds import drop_repeats
 from homesift.streaming.job import StreamJob
 
+_GROUP = ("kraj", "offer_type")
+
 
 class FeedQuality(StreamJob):
     """Late arrivals and missing values per day of change, under ``output/daily``."""
 
     source_table = "listing_updates"
     source_schema = schemas.UPDATES
-    output_mode = "update"
+    once_by = ("update_id",)
 
     def __init__(self, spark: SparkSession, output: str | None = None, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, output, rules)
-        self.daily = self.keyed_table("daily", ["change_day"])
+        self.daily = self.log_table("daily")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         upsert = is_upsert()
@@ -43,15 +48,11 @@ class FeedQuality(StreamJob):
             "missing_district": upsert & is_missing(C.DISTRICT, self.rules),
             "no_point": upsert & ~has_point(self.rules),
         }
-        flagged = feed.withColumns(signs).selectExpr("update_id", "date(changed_at) AS change_day", *signs)
-        return (
-            drop_repeats(flagged, ["update_id"])
-            .groupBy("change_day")
-            .agg(F.count("*").alias("n_updates"), *[F.count_if(name).alias(name) for name in signs])
-        )
+        counted = [sign.eqNullSafe(True).cast("long").alias(name) for name, sign in signs.items()]
+        return feed.select("update_id", F.expr("date(changed_at) AS change_day"), F.expr("1L AS n_updates"), *counted)
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        self.daily.apply(batch, tag=tag)
+        _add_to_totals(self.daily, batch.drop("update_id"), ["change_day"], tag)
 
     def result(self) -> DataFrame:
         return self.daily.read()
@@ -67,6 +68,7 @@ class RegionPrices(StreamJob):
 
     source_table = "listing_updates"
     source_schema = schemas.UPDATES
+    once_by = ("update_id",)
 
     def __init__(
         self,
@@ -85,8 +87,7 @@ class RegionPrices(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         taken = with_region(plausible_upserts(feed, self.rules), self.territory, self.rules)
         late_row = F.when(is_late(self.late_days), F.struct(*self.source_schema)).alias("late_row")
-        needed = taken.select("update_id", "changed_at", "kraj", "offer_type", "ppm", late_row)
-        return drop_repeats(needed, ["update_id"])
+        return taken.select("update_id", "changed_at", *_GROUP, "ppm", late_row)
 
     def write(self, batch: DataFrame, tag: str) -> None:
         # Windows count from 1 January 1970, four days before a Monday.
@@ -94,7 +95,8 @@ class RegionPrices(StreamJob):
         with cached(batch) as updates:
             self.late.append(updates.where("late_row IS NOT NULL").select("late_row.*"), tag)
             timely = updates.where("late_row IS NULL").withColumn("period_start", period.start.cast("date"))
-            _add_to_totals(self.periods, _contributions(timely, 1, "period_start"), tag)
+            keys = ["period_start", *_GROUP]
+            _add_to_totals(self.periods, timely.selectExpr(*keys, "1L AS n", "ppm AS total"), keys, tag)
 
     def result(self) -> DataFrame:
         return _means(self.periods, "n_updates")
@@ -104,8 +106,8 @@ class LiveMarket(StreamJob):
     """Count and mean price of the homes on offer per region, under ``output/summary``.
 
     Streaming aggregates cannot take a row back, but a replaced or deleted advert must leave its
-    group. So each advert's deciding update is kept under ``output/adverts``, and a batch subtracts
-    what its adverts contributed before and adds what they contribute now.
+    group. So each advert's deciding update is kept as its state, and a batch subtracts what its
+    adverts contributed before and adds what they contribute now.
     """
 
     source_table = "listing_updates"
@@ -116,67 +118,79 @@ class LiveMarket(StreamJob):
     ):
         super().__init__(spark, output, rules)
         self.territory = territory
-        self.adverts = self.keyed_table("adverts", [C.ID], PRECEDENCE)
         self.summary = self.log_table("summary")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         typed = with_region(with_measures(feed.where(is_applicable()), self.rules), self.territory, self.rules)
-        live_price = F.when(is_upsert() & is_plausibly_priced(self.rules), F.col("ppm")).alias("ppm")
-        return typed.select(C.ID, *PRECEDENCE, "kraj", "offer_type", live_price)
+        is_live = is_upsert() & is_plausibly_priced(self.rules)
+        updates = typed.select(
+            C.ID,
+            epoch_micros(F.col("changed_at")).alias("micros"),
+            "update_id",
+            F.when(is_live, F.to_json(F.struct(*_GROUP, "ppm"))).otherwise("").alias("share"),
+        )
+        contenders = updates.mapInPandas(_deciding_per_chunk, updates.schema).groupBy(C.ID)
+        state = "micros long, update_id long, share string"
+        return contenders.applyInPandasWithState(_replace_share, "share string, n long", state, "update", "NoTimeout")
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        deciding_first = [F.desc(name) for name in PRECEDENCE]
-        with cached(deduplicate(batch, order_by=deciding_first)) as arrived:
-            if self.adverts.folders:
-                ids = arrived.select(C.ID)
-                before = self.adverts.read(lambda rows: join_lookup(rows, ids, [C.ID], "left_semi", ids.count()))
-                after = deduplicate(arrived.unionByName(before), order_by=deciding_first)
-                terms = _contributions(after, 1).union(_contributions(before, -1))
-            else:
-                terms = _contributions(arrived, 1)
-            _add_to_totals(self.summary, terms, tag)
-            self.adverts.apply(arrived, tag=tag)
+        share = F.from_json("share", "kraj string, offer_type string, ppm decimal(38,6)")
+        shares = batch.where("share <> ''").select(share.alias("share"), "n").select("share.*", "n")
+        _add_to_totals(self.summary, shares.selectExpr(*_GROUP, "n", "if(n > 0, ppm, -ppm) AS total"), _GROUP, tag)
 
     def result(self) -> DataFrame:
         return _means(self.summary, "n_live")
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Watch missing values and late arrivals in the change feed, day by day."""
-    return FeedQuality(spark, output, rules).replay(data_dir)
+    return FeedQuality(spark, output, rules).replay(data_dir, in_place=in_place)
 
 
 def stream_region_prices(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Follow regional asking prices over sliding four-week periods, setting very late updates aside."""
-    return RegionPrices(spark, Dataset(spark, data_dir).territory, output, rules).replay(data_dir)
+    return RegionPrices(spark, Dataset(spark, data_dir).territory, output, rules).replay(data_dir, in_place=in_place)
 
 
 def stream_live_market(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Keep regional counts and mean prices of the homes on offer as they are changed and withdrawn."""
-    return LiveMarket(spark, Dataset(spark, data_dir).territory, output, rules).replay(data_dir)
+    return LiveMarket(spark, Dataset(spark, data_dir).territory, output, rules).replay(data_dir, in_place=in_place)
+
+
+@runs_in_tasks
+def _deciding_per_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out a busy advert's updates before they are shuffled to its state."""
+    for chunk in chunks:
+        yield chunk.sort_values(["micros", "update_id"]).drop_duplicates("id", keep="last")
 
 
-def _contributions(adverts: DataFrame, sign: int, *keys: str) -> DataFrame:
-    """What each priced advert adds to the totals of its group, or takes from them if ``sign`` is -1."""
-    priced = adverts.where("ppm IS NOT NULL")
-    return priced.selectExpr(*keys, "kraj", "offer_type", f"{sign}L AS n", f"{sign} * ppm AS total")
+@runs_in_tasks
+def _replace_share(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """If an update outranks the advert's state, take back the old share and give the new. '' is no share."""
+    latest = max(row for chunk in chunks for row in zip(chunk["micros"], chunk["update_id"], chunk["share"]))
+    if not state.exists or latest > state.get:
+        before = state.get[-1] if state.exists else ""
+        state.update(latest)
+        if before != latest[-1]:
+            yield pd.DataFrame({"share": [before, latest[-1]], "n": [-1, 1]})
 
 
-def _add_to_totals(table: VersionedTable, terms: DataFrame, tag: str) -> None:
-    """Add counts ``n`` and sums ``total`` to a small stored table, and drop the groups that empty.
+def _add_to_totals(table: VersionedTable, terms: DataFrame, keys: Sequence[str], tag: str) -> None:
+    """Add the columns beside ``keys`` to a small stored table. The first is a count, and groups go when it is 0.
 
-    Sums are decimals, so what is added and later subtracted leaves no trace.
+    Sums are whole or decimal, so what is added and later subtracted leaves no trace.
     """
     if table.folders:
         terms = terms.unionByName(table.read())
-    totals = terms.groupBy(*terms.columns[:-2]).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    table.replace(totals.where("n <> 0"), tag=tag)
+    summed = [name for name in terms.columns if name not in keys]
+    totals = terms.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in summed])
+    table.replace(totals.where(F.col(summed[0]) != 0), tag=tag)
 
 
 def _means(table: VersionedTable, count_name: str) -> DataFrame:

@@ -11,26 +11,15 @@ from pyspark.sql import DataFrame
 
 from homesift.catalog import Job, sql_definition, with_terms
 
-TABLES = (
-    "listings_raw",
-    "listing_updates",
-    "scrape_items",
-    "scrape_runs",
-    "territory",
-    "district_borders",
-    "region_indicators",
-)
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows of a DuckDB query."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         kinds = [str(kind).lower() for kind in result.types]
         return list(zip(result.columns, [_SPARK_TYPES.get(kind, kind) for kind in kinds])), result.fetchall()

@@ -1,5 +1,7 @@
 """Tables that are kept current: repeated, reordered and interrupted deliveries."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from homesift.plans.incremental import CurrentListings, RegionalPrices, merge_listing_updates
@@ -33,11 +35,11 @@ def test_a_stopped_merge_stays_readable_and_resumes(spark, tmp_path, monkeypatch
     data, output = write_dataset(tmp_path, RAW, listing_updates=UPDATES), str(tmp_path / "out")
     merge, merged = CurrentListings.merge, []
 
-    def stop_in_march_once(current, delivery, tag):
-        merged.append(tag[:7])
+    def stop_in_march_once(current, delivery, month, fingerprint):
+        merged.append(month[:7])
         if len(merged) == 3:
             raise InterruptedError
-        merge(current, delivery, tag)
+        merge(current, delivery, month, fingerprint)
 
     monkeypatch.setattr(CurrentListings, "merge", stop_in_march_once)
     with pytest.raises(InterruptedError):
@@ -47,6 +49,33 @@ def test_a_stopped_merge_stays_readable_and_resumes(spark, tmp_path, monkeypatch
     assert merged.count("2025-01") == 1
 
 
+def test_a_month_that_is_delivered_after_later_ones_is_merged_and_leaves_nothing_to_shuffle(spark, tmp_path, capsys):
+    output = str(tmp_path / "out")
+    merge_listing_updates(spark, write_dataset(tmp_path, RAW, listing_updates=UPDATES[5:]), output)
+    data = write_dataset(tmp_path, RAW, listing_updates=UPDATES)
+    merged = merge_listing_updates(spark, data, output)
+    assert_matches_definition(merged, merge_listing_updates, data)
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    head = CurrentListings(spark, output).table.head
+    merge_listing_updates(spark, data, output)
+    assert CurrentListings(spark, output).table.head == head
+
+
+def test_a_refresh_needs_only_the_ids_and_years_of_unaffected_years(spark, tmp_path):
+    prices = RegionalPrices(spark, str(tmp_path), frame(spark, TERRITORY, "territory"))
+    prices.start(frame(spark, [advert("far", created="2020-05-05"), advert("near", created="2024-01-01")]))
+    (file,) = tmp_path.glob("listings/data/*/year=2020/*.parquet")
+    # A file beside it whose prices have the wrong type, made up so that reading them would fail.
+    pq.write_table(
+        pa.table({"id": ["trap"], "rok": pa.array([2020], pa.int32()), "data_pricetotal": [1.5]}),
+        file.with_name("x.parquet"),
+    )
+    prices.refresh(frame(spark, [advert("near", price=4_000_000)]))
+    assert_same_rows(prices.report.read().select("rok", "mean_ppm").collect(), [(2020, 100_000), (2024, 80_000)])
+
+
 def test_a_refresh_rewrites_only_affected_years_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def opened():
         return RegionalPrices(spark, str(tmp_path), frame(spark, TERRITORY, "territory"))

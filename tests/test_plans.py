@@ -40,6 +40,12 @@ def test_adverts_are_scanned_and_shuffled_once_without_their_long_texts(spark, s
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|percentile", plan)
 
 
+@pytest.mark.parametrize("name", ["stage_verification", "consolidate_scrapes"])
+def test_one_aggregation_per_id_is_the_only_scan_and_shuffle_of_adverts(spark, sample_dir, capsys, name):
+    plan = final_plan(jobs()[name](spark, sample_dir), capsys)
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
+
+
 def test_the_residential_filter_reaches_the_scan(spark, sample_dir, capsys):
     plan = final_plan(jobs()["duplicate_ids"](spark, sample_dir), capsys)
     assert "PushedFilters: [In(data_type, [apartment,house])]" in plan

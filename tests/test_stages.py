@@ -10,8 +10,9 @@ from homesift import DataError, Range, Rules
 from homesift.operators import cleaning
 from homesift.plans import staged
 from homesift.plans.views import Views
-from homesift.sources.tables import open_table, read_table
+from homesift.sources.tables import open_table, read_table, release_superseded
 from tests.builders import advert, frame, write_dataset
+from tests.compare import assert_same_rows
 
 ADVERTS = [advert("a"), advert("a"), advert("small", area=20), advert("unpriced", price=""), advert("x", kind="land")]
 
@@ -45,6 +46,42 @@ def test_unknown_columns_travel_to_geo_area_and_a_second_run_replaces_the_first(
     assert ids(read_table(spark, f"{output}/priced")) == ["a"]
 
 
+def test_the_order_of_columns_does_not_choose_the_survivor(spark, tmp_path):
+    tied = frame(spark, [advert("a", price=5_000_000, area=50), advert("a", price=4_000_000, area=60)])
+    tied.select(tied.columns[::-1]).write.parquet(source := str(tmp_path / "in"))
+    results = staged.run_stages(
+        spark, source, str(tmp_path / "out")
+    ), cleaning.clean_listings(read_table(spark, source))
+    assert [result.first().data_pricetotal for result in results] == ["4000000", "4000000"]
+
+
+def test_another_session_finds_the_latest_whole_stages_by_name(spark, tmp_path):
+    colleague, data = spark.newSession(), write_dataset(tmp_path, ADVERTS)
+    staged.shared_stage_tables(spark, data, namespace="team")
+    assert ids(colleague.sql("SELECT * FROM team.priced")) == ["a", "small"]
+
+    stop_at_logical_stage(spark, write_dataset(tmp_path / "next", [advert("b")]), "team")
+    assert ids(colleague.table("team.reduced")) == ["b"] and ids(colleague.table("team.logical")) == ["a", "small"]
+
+    report = staged.shared_stage_tables(spark, data, Rules(area=Range(25, 500)), "team")
+    sizes = {"unique_listings": 3, "geo_area": 2, "reduced": 2, "logical": 1, "priced": 1}
+    assert_same_rows(
+        report.drop("column_names").collect(),
+        [*((name, n, n) for name, n in sizes.items()), ("offer_summary", 1, None)],
+    )
+    assert release_superseded(spark, "team") == []
+    assert colleague.table("team.offer_summary").collect() == [("sale", 100_000, 1)]
+
+
+def test_the_market_table_keeps_its_name_and_types_through_further_runs(spark, tmp_path):
+    colleague, kinds = spark.newSession(), set()
+    for adverts in ([advert("a"), advert("b")], [advert("undated", created="")], []):
+        staged.publish_market_table(spark, write_dataset(tmp_path, adverts), output="published.market")
+        assert ids(colleague.table("published.market")) == [row["id"] for row in adverts]
+        kinds.add(tuple(colleague.table("published.market").dtypes))
+    assert len(kinds) == 1
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
     data, output = write_dataset(tmp_path / "in put", ADVERTS), str(tmp_path / "out")
     stop_at_logical_stage(spark, data, output)

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from homesift.sources import schemas
+from homesift import DataError
 from homesift.sources.dataset import Dataset
 from homesift.sources.tables import read_table
 from homesift.streaming import alerts, items, listings, market
 from homesift.streaming.feeds import follow_folder, replay_table
-from tests.builders import TERRITORY, advert, arrow_table, frame, update, write_dataset
+from tests.builders import TERRITORY, advert, arrow_table, frame, update
 from tests.compare import assert_matches_definition, assert_same_rows
 
 # Each job's function with its class and the static table that the class takes, if any.
@@ -28,11 +28,17 @@ STREAMS = {
 }
 
 
-def deliver(job, folder, rows):
-    """Drop one more file into a feed's folder, let the job catch up, and return its result."""
+def run_batch(job, folder, rows):
+    """Drop one more file into a feed's folder, and let the job catch up."""
     folder.mkdir(exist_ok=True)
     pq.write_table(arrow_table(job.source_table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-    job.start(follow_folder(job.spark, str(folder), job.source_schema), state_partitions=2).awaitTermination()
+    query = job.start(follow_folder(job.spark, str(folder), job.source_schema), state_partitions=2)
+    query.awaitTermination()
+    return query
+
+
+def deliver(job, folder, rows):
+    run_batch(job, folder, rows)
     return job.result().collect()
 
 
@@ -101,20 +107,66 @@ def test_very_late_updates_are_set_aside_once(spark, tmp_path):
     assert [row.update_id for row in read_table(spark, f"{job.output}/late").collect()] == [2]
 
 
-def test_a_later_run_takes_in_what_was_added_to_the_table(spark, tmp_path):
-    def counted(*updates):
-        data = write_dataset(tmp_path, listing_updates=updates)
-        return market.FeedQuality(spark, str(tmp_path / "out")).replay(data, batches=1).first().n_updates
+def write_feed(folder, *files):
+    """One file per list of update ids, of which only those that are new or different are written."""
+    (folder / "listing_updates").mkdir(exist_ok=True)
+    for number, update_ids in enumerate(files):
+        rows = arrow_table("listing_updates", [update(update_id, "a", day=0) for update_id in update_ids])
+        path = folder / "listing_updates" / f"{number}.parquet"
+        if not path.exists() or pq.read_table(path) != rows:
+            pq.write_table(rows, path)
+    return str(folder)
+
+
+@pytest.mark.parametrize("n_files", [3, 4])
+def test_a_later_run_takes_in_new_and_rewritten_files_and_no_others(spark, tmp_path, n_files):
+    def counted(*files):
+        return market.stream_quality_monitor(
+            spark, write_feed(tmp_path, *files), output=f"{tmp_path}/out"
+        ).first().n_updates
 
-    assert counted(update(1, "a", day=0)) == 1
-    assert counted(update(1, "a", day=0), update(2, "b", day=0)) == 2
+    files = [[number] for number in range(n_files)]
+    assert counted(*files) == n_files
+    assert counted([0, 10], *files[1:], [11]) == n_files + 2
+    assert sorted(row.update_id for row in read_table(spark, f"{tmp_path}/out/feed/copy").collect()) == [0, 10, 11]
 
 
-def test_a_folder_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
-    source, staging = str(tmp_path / "raw"), tmp_path / "staging"
-    frame(spark, [advert(f"a{n}") for n in range(60)]).repartition(6).write.parquet(source)
-    sizes = []
-    stream = replay_table(spark, source, schemas.SCRAPES, str(staging)).stream
-    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+def test_a_folder_followed_in_place_is_cast_on_the_stream_and_must_not_be_rewritten(spark, tmp_path):
+    def follow(*files):
+        source = f"{write_feed(tmp_path, *files)}/listing_updates"
+        return replay_table(spark, source, {"update_id": "string"}, str(tmp_path / "staging"), in_place=True).stream
+
+    batches = []
+    writer = follow(*[[n] for n in range(6)]).writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == 60 and not staging.exists()
+    assert len(batches) == 3 and sorted(row.update_id for batch in batches for row in batch) == list("012345")
+    assert not (tmp_path / "staging" / "copy").exists()
+    with pytest.raises(DataError, match="0.parquet has changed"):
+        follow([0, 10])
+
+
+def test_a_small_batch_reads_and_changes_no_more_after_ten_times_the_history(spark, tmp_path):
+    def cost(function, history):
+        """What one batch of a known and a new advert reads from files, and how many rows of state it writes."""
+        session, folder = spark.newSession(), tmp_path / f"{function.__name__}-{history}"
+        kind, static = STREAMS[function]
+        job = kind(session, *[frame(session, TERRITORY, "territory")] * bool(static), f"{folder}-out")
+        for names, day in ((range(history), 1), ([0, -1], 2)):
+            rows = [
+                update(day * 10**6 + n, str(n), day, created=f"2024-01-0{day}", price=5_000_000 // day) for n in names
+            ]
+            query = run_batch(job, folder, rows)
+        tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {
+            stage for job_id in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job_id).stageIds
+        }
+        (state,) = query.lastProgress.stateOperators
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages), state.numRowsUpdated
+
+    functions = [
+        listings.stream_listing_spells, market.stream_live_market, alerts.stream_price_drops, alerts.stream_relistings
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        short, long = (list(pool.map(cost, functions, [history] * 4)) for history in (100, 1_000))
+    assert short == long and all(0 < rows_read < 10 for rows_read, _ in long)

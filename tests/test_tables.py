@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homesift.sources import scratch, versioned
 from homesift.sources.keyed import KeyedTable
-from homesift.sources.tables import read_table, save_table, stage_temp
+from homesift.sources.tables import files_fingerprint, read_table, release_superseded, save_table, stage_temp
 from homesift.sources.versioned import VersionedTable, YearlyTable
 from tests.compare import assert_same_rows
 
@@ -82,6 +83,43 @@ def test_a_removal_outlives_merging_and_compaction(spark, tmp_path, monkeypatch)
     assert_same_rows(table.read().collect(), [(None, 2), ("b", 1)])
 
 
+def test_compaction_rewrites_only_the_buckets_that_changed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], buckets=4)
+    table.load(spark.range(40).withColumn("value", F.lit(0)))
+    before = set(table.folders)
+    table.apply(spark.range(7, 8).withColumn("value", F.lit(1)))
+    table.compact()
+    assert len(table.folders) == 4 and len(before & set(table.folders)) == 3
+    assert_same_rows(read_table(spark, str(tmp_path)).collect(), [(n, int(n == 7)) for n in range(40)])
+
+
+def test_releasing_removes_what_this_application_superseded_and_names_the_rest(spark, tmp_path):
+    for rows in (1, 2, 3):
+        save_table(spark.range(rows), str(tmp_path / "numbers"))
+    foreign = tmp_path / "numbers" / "data" / "1-of-an-earlier-application"
+    foreign.mkdir()
+    assert release_superseded(spark, str(tmp_path)) == [str(foreign)]
+    assert foreign.exists() and len(list(foreign.parent.iterdir())) == 2
+    assert numbers(read_table(spark, str(tmp_path / "numbers"))) == [0, 1, 2]
+
+
+def test_only_scratch_results_can_be_released(spark, tmp_path):
+    own, other = scratch.materialize(spark.range(1), "probe"), save_table(spark.range(1), str(tmp_path))
+    files = [Path(urlparse(df.inputFiles()[0]).path) for df in (own, other)]
+    scratch.release(own, other, own)
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_fingerprint_opens_no_file_and_takes_names_literally(spark, tmp_path):
+    # Deliberately no Parquet, and named like a pattern.
+    file = tmp_path / "a [1] {b}%20.parquet"
+    fingerprints = set()
+    for content in ("x", "xy"):
+        file.write_text(content)
+        fingerprints.add(files_fingerprint(spark.read.schema("id string").parquet(str(tmp_path))))
+    assert len(fingerprints - {None}) == 2 and files_fingerprint(spark.range(1)) is None
+
+
 def test_only_the_named_years_are_replaced(spark, tmp_path):
     table = YearlyTable(spark, str(tmp_path))
     table.replace_years(spark.createDataFrame([(1, 2022), (2, 2023), (3, None)], "n int, rok int"))
