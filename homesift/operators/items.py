@@ -68,6 +68,16 @@ def reconcile_runs(runs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def judge_runs(runs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each run in either table with the ``reason`` to hold it back, or null if it succeeded and is complete."""
+    reason = """
+        CASE WHEN verdict <> 'unlogged' AND run_status IS DISTINCT FROM 'succeeded' THEN 'not_succeeded'
+             ELSE nullif(verdict, 'complete') END AS reason
+    """
+    reconciled = reconcile_runs(runs, items).join(runs.select("run_id", "run_status"), "run_id", "left")
+    return reconciled.selectExpr("run_id", "portal", "run_status", "claimed", "received", reason)
+
+
 def field_drift(items: DataFrame, runs: DataFrame) -> DataFrame:
     """Per portal and month: how many records have each field under ``data`` with each kind of value.
 

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from homesift import columns as C
 from homesift.errors import DataError
 from homesift.functions.payloads import PAYLOAD_PATHS
-from homesift.operators.items import field_drift, flatten_items, reconcile_runs, split_quarantine
+from homesift.operators.cleaning import is_clean, keep_residential
+from homesift.operators.dedup import deduplicate, latest_first, require_unique
+from homesift.operators.items import field_drift, flatten_items, judge_runs, reconcile_runs, split_quarantine
+from homesift.operators.skew import join_lookup
+from homesift.operators.typed import with_measures
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources import schemas
 from homesift.sources.csv_export import BAD_RECORD, read_export
 from homesift.sources.dataset import Dataset
-from homesift.sources.scratch import materialize, scratch_path
-from homesift.sources.tables import save_table
+from homesift.sources.scratch import materialize, release, scratch_path
+from homesift.sources.tables import conform, save_table
 from homesift.sources.versioned import VersionedTable
 
 
@@ -67,6 +72,34 @@ def load_scrape_items(
     return loaded.union(quarantine)
 
 
+def scrape_run_intake(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
+    """Carry complete scraper runs from JSON into the cleaned table, and trace each new home to its record.
+
+    The homes replace ``output/cleaned``. Runs that failed or are incomplete are listed under
+    ``output/held_runs``, and a later call takes them in once they are complete. Records of admitted
+    runs that give no scrape go to ``output/quarantine``.
+    """
+    data, output = Dataset(spark, data_dir), output or scratch_path(spark, "intake")
+    runs = materialize(judge_runs(conform(data.runs, {"run_status": "string"}, "scrape_runs"), data.items), "runs")
+    save_table(runs.where("reason IS NOT NULL"), f"{output}/held_runs")
+    items = data.items.select(*schemas.SCRAPE_ITEMS)
+    admitted = join_lookup(items, runs.where("reason IS NULL"), ["run_id"], "left_semi").dropDuplicates(["item_id"])
+    flat = materialize(flatten_items(admitted, rules), "admitted-items")
+    loaded, rejected = split_quarantine(flat)
+    save_table(rejected.select(*items.columns, "outcome"), f"{output}/quarantine")
+
+    origin = ("run_id", "item_id")
+    scrapes = data.scrapes(C.DESCRIPTION).unionByName(loaded.select(*PAYLOAD_PATHS, *origin), allowMissingColumns=True)
+    order = [*latest_first(scrapes.drop(*origin)), F.asc_nulls_first("item_id")]
+    homes = with_measures(deduplicate(keep_residential(scrapes, rules), order_by=order), rules).where(is_clean(rules))
+    cleaned = homes.selectExpr(*C.CORE, "ppm AS price_per_m2", *origin)
+    cleaned = save_table(cleaned, f"{output}/cleaned", check=require_unique)
+    release(runs, flat)
+    return cleaned
+
+
 def reconcile_scrape_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scraper run's claimed item count against the items that arrived."""
     data = Dataset(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homesift import columns as C
 from homesift.operators import distribution, history, indicators, indices, trends
+from homesift.operators.survival import lifetimes, survival_curve
 from homesift.plans.views import Views
 from homesift.rules import DEFAULT_RULES, Rules
 from homesift.sources.scratch import scratch_path
@@ -87,3 +88,9 @@ def listing_price_history(
     """Store each advert's asking prices with the periods in which they were valid."""
     versions = history.price_history(Views(spark, data_dir).scrapes(C.PRICE), rules)
     return save_table(versions, output or scratch_path(spark, "price-history"))
+
+
+def time_to_withdrawal(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The share of new adverts still on offer after each number of days, counting also those not yet withdrawn."""
+    data = Views(spark, data_dir, rules)
+    return survival_curve(lifetimes(data.updates, data.raw, rules), ["offer_type", "property_type"])

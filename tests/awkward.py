@@ -87,7 +87,10 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
         _with_repeats(random, listings),
         listing_updates=_with_repeats(random, updates),
         scrape_items=_with_repeats(random, items),
-        scrape_runs=[(run, f"portal{run % 2}.example", random.choice([None, 0, 24, 25])) for run in range(1, 10)],
+        scrape_runs=[
+            (run, f"portal{run % 2}.example", random.choice([None, 0, 24, 25]), "succeeded" if run % 4 else "failed")
+            for run in range(1, 10)
+        ],
         territory=_TERRITORY,
         district_borders=_BORDERS,
         region_indicators=[_some_figure(random) for _ in range(120)],

@@ -28,7 +28,7 @@ _COLUMNS = {
         **dict.fromkeys(C.SCRAPE, _TEXT),
     },
     "scrape_items": {"item_id": _LONG, "run_id": _LONG, "fetched_at": _TIME, "payload": _TEXT},
-    "scrape_runs": {"run_id": _LONG, "portal": _TEXT, "item_count": _LONG},
+    "scrape_runs": {"run_id": _LONG, "portal": _TEXT, "item_count": _LONG, "run_status": _TEXT},
     "territory": {
         "obec_kod": _LONG,
         "obec_text": _TEXT,

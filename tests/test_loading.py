@@ -11,7 +11,7 @@ from homesift import DataError
 from homesift import columns as C
 from homesift.functions.payloads import data_field_kinds
 from homesift.operators.items import flatten_items
-from homesift.plans.loading import load_csv_export, load_scrape_items
+from homesift.plans.loading import load_csv_export, load_scrape_items, scrape_run_intake
 from homesift.sources.csv_export import write_export
 from homesift.sources.tables import read_table
 from tests.builders import START, advert, frame, write_dataset
@@ -111,3 +111,23 @@ def test_a_second_load_adds_only_new_items(spark, tmp_path):
     result = load_scrape_items(spark, again, output=output).select("item_id", "outcome")
     assert_same_rows(result.collect(), [(1, "loaded"), (2, "malformed"), (3, "no_id"), (4, "loaded")])
     assert_same_rows(read_table(spark, f"{output}/quarantine").select("payload").collect(), [("<html>",), ("{}",)])
+
+
+def test_a_held_run_is_taken_in_once_it_is_complete(spark, tmp_path):
+    def item(item_id, run_id, advert_id):
+        data = {"offerType": "sale", "type": "house", "priceTotal": 3_000_000, "livingArea": 100, "district": "Znojmo"}
+        return item_id, run_id, START, json.dumps({"id": advert_id, "createdAt": "2025-01-01", "data": data})
+
+    def intake(*items):
+        runs = [(1, "p", 3, "succeeded"), (2, "p", 2, "succeeded"), (3, "p", 1, "failed")]
+        data = write_dataset(tmp_path, [advert("a"), advert("old")], scrape_items=items, scrape_runs=runs)
+        homes = scrape_run_intake(spark, data, output=f"{tmp_path}/out").select("id", "run_id", "item_id").collect()
+        return sorted(homes), sorted(
+            read_table(spark, f"{tmp_path}/out/held_runs").select("run_id", "reason").collect()
+        )
+
+    items = [item(2, 1, "a"), item(1, 1, "a"), item(3, 1, ""), *[item(4, 2, "b")] * 2, item(6, 3, "x"), item(7, 9, "y")]
+    held = [(3, "not_succeeded"), (9, "unlogged")]
+    assert intake(*items) == ([("a", 1, 1), ("old", None, None)], [(2, "short"), *held])
+    assert intake(*items, item(5, 2, "c")) == ([("a", 1, 1), ("b", 2, 4), ("c", 2, 5), ("old", None, None)], held)
+    assert read_table(spark, f"{tmp_path}/out/quarantine").collect() == [(*item(3, 1, ""), "no_id")]
