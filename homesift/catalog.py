@@ -4,28 +4,29 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-_JOB_PACKAGES = ("homesift.plans", "homesift.streaming")
+JOB_PACKAGES = ("homesift.plans", "homesift.streaming")
 
 
-def jobs() -> dict[str, Job]:
-    """Every function that takes a session and a data folder, by name."""
+def jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
+    """Every public function in the packages that takes a session and a data folder, by name."""
     modules = [
         import_module(found.name)
-        for package in _JOB_PACKAGES
+        for package in packages
         for found in pkgutil.iter_modules(import_module(package).__path__, f"{package}.")
     ]
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.isfunction(function) and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from homesift.catalog import Job, jobs, sql_definition
+from homesift.catalog import JOB_PACKAGES, Job, jobs, sql_definition
 from homesift.errors import DataError
 from homesift.plans.loading import load_csv_export
 from homesift.rules import Rules
@@ -23,8 +23,9 @@ class _UsageError(Exception):
     """The arguments ask for something that cannot be done."""
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
     parser = _parser()
+    parser.set_defaults(jobs=jobs(packages))
     args = parser.parse_args(argv)
     try:
         args.action(args)
@@ -63,17 +64,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in sorted(jobs().items()):
+def _list_jobs(args: argparse.Namespace) -> None:
+    for name, job in sorted(args.jobs.items()):
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _print_definition(args: argparse.Namespace) -> None:
-    print(sql_definition(_job(args.job)) or f"-- {args.job} has no SQL definition")
+    print(sql_definition(_job(args)) or f"-- {args.job} has no SQL definition")
 
 
 def _run_job(args: argparse.Namespace) -> None:
-    job = _job(args.job)
+    job = _job(args)
     options = _options(job, args)
     result = job(_session(), args.data, **options)
     (save_table(result, args.save) if args.save else result).show(args.rows, truncate=40)
@@ -94,11 +95,11 @@ def _folder(path: str) -> str:
     return path if is_path(path) else f"./{path}"
 
 
-def _job(name: str) -> Job:
+def _job(args: argparse.Namespace) -> Job:
     try:
-        return jobs()[name]
+        return args.jobs[args.job]
     except KeyError:
-        raise _UsageError(f"there is no job {name!r}; 'list' shows them all") from None
+        raise _UsageError(f"there is no job {args.job!r}; 'list' shows them all") from None
 
 
 def _options(job: Job, args: argparse.Namespace) -> dict[str, object]:
