@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homesift.llm.columns import named
+from homesift.llm.columns import beside_fields, named
 from homesift.llm.tasks import Arrays, arrow_schema, as_batch, per_text, valid_text
 from homesift.llm.templates import Template
 from homesift.llm.words import blocks
@@ -33,6 +33,7 @@ CHAT_TEMPLATE = r"""
 
 _TURN = re.compile("<turn>(.*?)<says>(.*?)</turn>", re.DOTALL)
 _FORMATTED = "text string, loss_mask array<struct<start: int, end: int>>"
+_READ_BACK = "turns array<struct<role: string, text: string>>, loss_texts array<string>"
 _PARTS_PER_BLOCK = 256
 
 
@@ -46,10 +47,10 @@ class Escaper:
     def __init__(self, control_strings: Sequence[str]):
         if any(re.search(r"[&;]|^[0-9]|^#(?![^0-9])", control) for control in control_strings):
             raise ValueError("a control string must not overlap a character reference such as &#60;")
-        whole = [re.escape(control) for control in ("&#", *control_strings)]
-        begun = [re.escape(control[:size]) + r"\Z" for control in ("&#", *control_strings) for size in range(1, len(control))]
-        self._risky = re.compile(f"(?=(?:{'|'.join(dict.fromkeys(whole + begun))})).", re.DOTALL)
-        self._first = re.compile("|".join({re.escape(control[0]) for control in ("&", *control_strings)}))
+        guarded = ("&#", *control_strings)
+        begun = {re.escape(control[:size]) + r"\Z" for control in guarded for size in range(1, len(control))}
+        self._risky = re.compile(f"(?={'|'.join([*map(re.escape, guarded), *sorted(begun)])}).", re.DOTALL)
+        self._first = re.compile("|".join(re.escape(control[0]) for control in guarded))
 
     def escape(self, text: str) -> str:
         return self._risky.sub(lambda found: f"&#{ord(found[0])};", text) if self._first.search(text) else text
@@ -96,7 +97,8 @@ def format_conversations(
         counted = timeline.after(timeline.before(rows, "index", total(F.lit(1))), "later", total(F.lit(1)))
         parts = counted.fillna(0, ["index", "later"]).groupBy("id", F.expr(f"index div {part_turns:d} AS part"))
         return parts.agg(
-            F.expr("max(index + later + 1) AS total"), F.expr("sort_array(collect_list(struct(index, role, text))) AS turns")
+            F.expr("max(index + later + 1) AS total"),
+            F.expr("sort_array(collect_list(struct(index, role, text))) AS turns"),
         )
 
     @F.arrow_udf(_FORMATTED)
@@ -112,9 +114,8 @@ def format_conversations(
         return pa.concat_arrays(done)
 
     parts = along_timelines(rows, ["id"], rows.columns[1:], gather)
-    count = F.expr(f"(total - 1) div {part_turns:d} + 1 AS parts")
-    formatted = parts.select("id", "part", count, render("turns", "total").alias("own"))
-    return formatted.select(F.col("id").alias(id_col), "part", "parts", "own.*")
+    beside = {id_col: F.col("id"), "part": F.col("part"), "parts": F.expr(f"(total - 1) div {part_turns:d} + 1")}
+    return beside_fields(parts, render.asNondeterministic()("turns", "total"), **beside)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -122,13 +123,11 @@ def read_back(formatted: DataFrame) -> DataFrame:
     and the ``loss_texts`` under the mask, all unescaped."""
 
     def parse(texts: pa.Array, masks: pa.Array) -> Arrays:
-        texts, unescape = texts.to_pylist(), Escaper.unescape
-        return {
-            "turns": [[(unescape(role), unescape(said)) for role, said in _TURN.findall(text)] for text in texts],
-            "loss_texts": [
-                [unescape(text[span["start"] : span["end"]]) for span in mask] for text, mask in zip(texts, masks.to_pylist())
-            ],
-        }
-
-    parsed = per_text(parse, "turns array<struct<role: string, text: string>>, loss_texts array<string>")("text", "loss_mask")
-    return formatted.select(F.struct("*").alias("row"), parsed.alias("own")).select("row.*", "own.*")
+        turns, trained, unescape = [], [], Escaper.unescape
+        for text, mask in zip(texts.to_pylist(), masks.to_pylist()):
+            turns.append([(unescape(role), unescape(said)) for role, said in _TURN.findall(text)])
+            trained.append([unescape(text[span["start"] : span["end"]]) for span in mask])
+        return {"turns": turns, "loss_texts": trained}
+
+    parsed = per_text(parse, _READ_BACK)("text", "loss_mask")
+    return beside_fields(formatted, parsed, **{name: named(name) for name in formatted.columns})

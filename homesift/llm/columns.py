@@ -20,7 +20,7 @@ def text_of(name: str) -> Column:
 
 def document_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null and also tells apart different texts under one id."""
-    return F.struct(named(id_col).alias("id"), F.hash(text_of(text_col)).alias("version"))
+    return F.struct(named(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("version"))
 
 
 def in_fold(folds: int, fold: int, id_col: str = "doc_id") -> Column:
@@ -28,6 +28,12 @@ def in_fold(folds: int, fold: int, id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(named(id_col).cast("string")) % folds == fold, F.lit(False))
 
 
+def beside_fields(df: DataFrame, result: Column, /, **beside: Column) -> DataFrame:
+    """The named columns, and then the fields of the struct ``result``, which is computed once."""
+    kept = F.struct(*[column.alias(name) for name, column in beside.items()])
+    return df.select(kept.alias("kept"), result.alias("result")).select("kept.*", "result.*")
+
+
 def boxed(df: DataFrame, **beside: Column) -> DataFrame:
     """All columns inside the struct ``row``, so that no name of theirs can clash with those ``beside`` it."""
     return df.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in beside.items()])

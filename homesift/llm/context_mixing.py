@@ -49,6 +49,7 @@ _TEXT_RATE = 3e-4
 _WINDOWS_PER_UPDATE = 512
 _WINDOWS_PER_LEARNER = 400_000
 _BYTES_PER_UPDATE = 128
+_SLOTS_PER_PAGE = 1 << 16
 
 # A bucket of 16 slots holds the binary tree of one half of a byte. These are each value's four slots and bits.
 _PATHS = (16 + np.arange(16)[:, None]) >> np.arange(4, 0, -1)
@@ -81,7 +82,8 @@ class Mixer:
         gate = ((opinions[-1] & 3) * 4 + (opinions[-2] & 3)) * 8 + np.arange(8)
         mixed = np.einsum("oij,oij->ij", weights.reshape(len(ORDERS), -1).take(gate, axis=1), inputs)
         place = np.clip(mixed + _KNOTS // 2, 0, _KNOTS - 1.001)
-        knot, between = _BITS_SO_FAR.take(_bytes(windows), axis=0) * _KNOTS + place.astype(np.int32), place - np.floor(place)
+        knot = _BITS_SO_FAR.take(_bytes(windows), axis=0) * _KNOTS + place.astype(np.int32)
+        between = place - np.floor(place)
         refined = mixed + corrections.take(knot) * (1 - between) + corrections[1:].take(knot) * between
         return _Forecast(inputs, gate, mixed, knot, between, refined)
 
@@ -133,21 +135,22 @@ def fit_context_model(texts: DataFrame, table_bits: int = TABLE_BITS) -> Context
     tallies = _tally(windows, 16 << table_bits)
     mixer = _train_mixer(windows, tallies)
     release(windows)
-    return ContextModel(np.concatenate([_opinions(*tallies[block].T) for block in blocks(len(tallies), 1 << 16)]), mixer)
+    opinions = [_opinions(*tallies[block].T) for block in blocks(len(tallies), _SLOTS_PER_PAGE)]
+    return ContextModel(np.concatenate(opinions), mixer)
 
 
 def _window_counts(batch: pa.RecordBatch) -> Arrays:
     stream, starts, sizes = _stream(Words(batch["text"], LOWER_ASCII))
-    found = [
-        np.unique(_windows(stream, starts + block.start, np.clip(sizes - block.start, 0, 2 * BLOCK_BYTES)), return_counts=True)
-        for block in blocks(sizes.max(), 2 * BLOCK_BYTES)
-    ]
+    found = []
+    for block in blocks(sizes.max(), 2 * BLOCK_BYTES):
+        lengths = np.clip(sizes - block.start, 0, 2 * BLOCK_BYTES)
+        found.append(np.unique(_windows(stream, starts + block.start, lengths), return_counts=True))
     return dict(zip(("window", "n"), map(np.concatenate, zip(*found))))
 
 
 def _tally(windows: DataFrame, slots: int) -> np.ndarray:
     """For every slot, the zeros and ones that followed it, scaled down to at most ``_COUNT_LIMIT`` in all."""
-    page_size = min(slots, 1 << 16)
+    page_size = min(slots, _SLOTS_PER_PAGE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(slots, np.int64)

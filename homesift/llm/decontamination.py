@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homesift.llm.columns import boxed, document_key, unboxed
+from homesift.llm.columns import beside_fields, boxed, document_key, unboxed
 from homesift.llm.tasks import Arrays, arrow_schema, as_batch, as_lists, per_text, share, valid_text
 from homesift.llm.words import LETTERS_AND_DIGITS, RollingHash, Words, plain, ranges
 from homesift.operators.skew import join_lookup, join_salted
@@ -132,7 +132,8 @@ def _leaks(
     touched = rows.where("size(seeds) > 0")
     candidates = materialize(_candidates(touched, items, tiling), "leak-candidates")
 
-    pairs = join_salted(candidates, items.drop("seeds"), ["item"]).join(touched.drop("seeds").dropDuplicates(["key"]), "key")
+    excerpts = touched.drop("seeds").dropDuplicates(["key"])
+    pairs = join_salted(candidates, items.drop("seeds"), ["item"]).join(excerpts, "key")
     schema = f"{candidates.schema.toDDL()}, coverage double, {_TILES}"
     tiled = pairs.mapInArrow(partial(_tile_pairs, min_match=tiling.min_match, fields=arrow_schema(schema)), schema)
     leaks = tiled.where(F.col("coverage") >= tiling.min_coverage).groupBy("key")
@@ -164,12 +165,14 @@ def _excerpts(df: DataFrame, id_col: str, text_col: str, min_match: int, wanted:
         }
 
     own = per_text(excerpt, "seeds array<long>, tokens array<long>, places array<long>")(valid_text(text_col))
-    return df.select(document_key(id_col, text_col).alias("key"), own.alias("own")).select("key", "own.*")
+    return beside_fields(df, own, key=document_key(id_col, text_col))
 
 
 def _seed_filter(items: DataFrame) -> np.ndarray:
-    bits = items.selectExpr("explode(seeds) AS seed").selectExpr(f"shiftrightunsigned(seed, {64 - _FILTER_BITS}) AS bit")
-    cells = bits.groupBy(F.expr("bit div 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")).toArrow()
+    seeds = items.select(F.explode("seeds").alias("seed"))
+    bits = seeds.select(F.shiftrightunsigned("seed", 64 - _FILTER_BITS).alias("bit"))
+    packed = F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")
+    cells = bits.groupBy(F.expr("bit div 64 AS cell")).agg(packed).toArrow()
     wanted = np.zeros(1 << _FILTER_BITS - 6, np.int64)
     wanted[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return wanted

@@ -71,12 +71,12 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """
     summaries = digests.select("digest").mapInArrow(partial(misra_gries, counters=counters), "digest binary, n long")
     candidates = summaries.groupBy("digest").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "digest").limit(counters)
-    return (
+    verified = (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
     )
+    return materialize(verified.where("group_size > 1"), "frequent-digests")
 
 
 def misra_gries(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:

@@ -27,9 +27,9 @@ from homesift.sources.dataset import Dataset
 TOKENIZER = "word_bpe_49k.json"
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, spread over all cores even if they are stored in a few small files."""
-    docs, cores = Dataset(spark, data_dir).read("documents"), spark.sparkContext.defaultParallelism
+    docs, cores = Dataset(spark, folder).read("documents"), spark.sparkContext.defaultParallelism
     return docs.repartition(cores, "doc_id") if docs.rdd.getNumPartitions() < cores else docs
 
 

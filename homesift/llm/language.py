@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homesift.llm.columns import boxed, named, unboxed
+from homesift.llm.columns import beside_fields, boxed, named, unboxed
 from homesift.llm.examples import balanced_examples, first_of_each_label
 from homesift.llm.tasks import Arrays, per_batch, per_text, share, small_batches, valid_text
 from homesift.llm.words import LETTERS, SPACE, Words, blocks, plain
@@ -115,10 +115,11 @@ def fit_language_model(
     examples = materialize(sample.rows.where(F.col("text").rlike(r"\p{L}")), "language-examples")
 
     def packed(batch: pa.RecordBatch) -> Arrays:
-        return {"label": batch["label"], "bits": [np.packbits(row).tobytes() for row in spectrum.presence(batch["text"])]}
+        bits = np.packbits(spectrum.presence(batch["text"]), axis=1)
+        return {"label": batch["label"], "bits": list(map(bytes, bits))}
 
     chosen = first_of_each_label(examples, max(1, landmarks // max(1, len(sample.totals))))
-    found = sorted(map(tuple, per_batch(chosen, packed, "label string, bits binary", max_rows=_TEXTS_PER_PRODUCT).collect()))
+    found = sorted(per_batch(chosen, packed, "label string, bits binary", max_rows=_TEXTS_PER_PRODUCT).collect())
     languages = tuple(dict.fromkeys(label for label, _ in found))
     points = np.frombuffer(b"".join(bits for _, bits in found), np.uint8).reshape(-1, 1 << spectrum.bits - 3)
     coefficients = _regress(examples, spectrum, points, languages, ridge) if found else np.zeros((0, 0))
@@ -136,8 +137,7 @@ def identify_languages(
     least language. Rows are scored alone and whole, so null or repeated ids, repeated rows, other
     columns and the length of a text change nothing, and no rows give no rows.
     """
-    guessed = docs.select(named(id_col).alias("id"), _guess(docs, model, text_col).alias("guess"))
-    return guessed.select(F.col("id").alias(id_col), "guess.*")
+    return beside_fields(docs, _guess(docs, model, text_col), **{id_col: named(id_col)})
 
 
 def keep_identified(

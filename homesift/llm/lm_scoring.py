@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homesift.llm.columns import named
+from homesift.llm.columns import beside_fields, named
 from homesift.llm.context_mixing import BLOCK_BYTES, TABLE_BITS, ContextModel, fit_context_model
 from homesift.llm.tasks import Arrays, as_lists, per_batch, per_text, share, valid_text
 from homesift.llm.words import AS_WRITTEN, LOWER_ASCII, Words
@@ -73,7 +73,8 @@ def fit_scorer(docs: DataFrame, text_col: str = "text", table_bits: int = TABLE_
 
     # The most frequent words, as many as a broadcast may hold, settle most tokens without a shuffle.
     grade = F.floor(4 * F.log2("n")).alias("grade")
-    grades = sorted(counts.groupBy(grade).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect(), reverse=True)
+    graded = counts.groupBy(grade).agg(F.count("*").alias("words"), F.sum("n").alias("n"))
+    grades = sorted(graded.collect(), reverse=True)
     limit = BROADCAST_ROWS.of(docs.sparkSession)
     fitting = [row.grade for row, words in zip(grades, accumulate(row.words for row in grades)) if words <= limit]
     common = counts.where(grade.isin(fitting) & (F.length("word") <= _LONGEST_COMMON))
@@ -115,10 +116,12 @@ def score_texts(docs: DataFrame, scorer: Scorer, id_col: str = "doc_id", text_co
 
     # `gain` is how much likelier, in log10, a text's tokens are than as many unseen ones.
     fields = "bits double, bytes long, n_tokens long, known long, gain double, rare array<binary>"
-    rows = docs.select(named(id_col).alias("id"), per_text(score, fields, BLOCK_BYTES)(valid_text(text_col)).alias("own"))
-    rows = materialize(rows.select("id", F.monotonically_increasing_id().alias("row"), "own.*"), "scored-texts")
-    rare = join_salted(rows.select("row", F.explode("rare").alias("word")), scorer.word_counts.hint("merge"), ["word"])
-    rare = rare.groupBy("row").agg(F.expr("count(*) AS rare_known"), F.expr(f"sum(log10(1 + n / {SMOOTHING}D)) AS rare_gain"))
+    rows = beside_fields(docs, per_text(score, fields, BLOCK_BYTES)(valid_text(text_col)), id=named(id_col))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    counted = join_salted(rows.selectExpr("row", "explode(rare) AS word"), scorer.word_counts.hint("merge"), ["word"])
+    rare = counted.groupBy("row").agg(
+        F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("rare_gain")
+    )
 
     unseen = math.log10(SMOOTHING / (scorer.tokens + SMOOTHING * (scorer.vocabulary + 1)))
     end_gain = math.log10(1 + scorer.texts / SMOOTHING)

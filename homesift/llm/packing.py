@@ -117,7 +117,8 @@ def _range_sorted(state: DataFrame, tasks: int) -> DataFrame:
 
 def _runs(state: DataFrame, capacity: int) -> pd.DataFrame:
     """The runs of equal pieces or gaps, in order: at most two per size, and one more per task."""
-    runs = state.where("sequence_id IS NULL").groupBy(*_RUN).agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    unplaced = state.where("sequence_id IS NULL")
+    runs = unplaced.groupBy(*_RUN).agg(F.min("position").alias("first"), F.count("*").alias("n"))
     runs = runs.toArrow().sort_by("first").to_pandas()
     if not runs["size"].between(1, capacity).all():
         raise DataError(f"every piece must have a length from 1 to {capacity}")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from homesift.llm.columns import boxed, document_key, unboxed
+from homesift.llm.columns import beside_fields, boxed, document_key, unboxed
 from homesift.llm.tasks import Arrays, per_text, valid_text
 from homesift.llm.trie_join import TASK_LEAVES, spanning_links
 from homesift.llm.words import LOWER_ASCII, Words, blocks, ranges
@@ -91,15 +91,14 @@ def _grouped(
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's ``key`` and ``fingerprint``, and the ``winner`` key of each fingerprint that is not alone."""
     hashed = per_text(partial(simhash, shingle_words=shingle_words), "fingerprint long")(valid_text(text_col))
-    rows = docs.select(document_key(id_col, text_col).alias("key"), hashed.fingerprint.alias("fingerprint"))
-    rows = materialize(rows, "fingerprints")
-    distinct = rows.groupBy("fingerprint").agg(F.expr("min(struct(key.id IS NULL, key)) AS own"), F.expr("count(*) AS n"))
-    distinct = materialize(distinct, "distinct-fingerprints")
+    rows = materialize(beside_fields(docs, hashed, key=document_key(id_col, text_col)), "fingerprints")
+    least = F.expr("min(struct(key.id IS NULL, key)) AS own")
+    distinct = materialize(rows.groupBy("fingerprint").agg(least, F.count("*").alias("n")), "distinct-fingerprints")
 
     edges = spanning_links(distinct, max_distance, task_leaves)
-    labelled = distinct.join(connected_components(edges).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    shared = labelled.where("n > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "fingerprint"))
-    shared = materialize(shared, "linked-fingerprints")
+    labels = connected_components(edges).withColumnRenamed("node", "fingerprint")
+    shared = distinct.join(labels, "fingerprint", "left").where("n > 1 OR component IS NOT NULL")
+    shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")), "linked-fingerprints")
     winners = shared.groupBy("component").agg(F.expr("min(own).key AS winner"))
     groups = join_lookup(shared, winners, ["component"], at_most=shared).select("fingerprint", "winner")
     groups = materialize(groups, "near-copy-groups")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from homesift.llm.columns import document_key, named
+from homesift.llm.columns import beside_fields, document_key, named
 from homesift.llm.tasks import Arrays, as_lists, per_text, valid_text
 from homesift.llm.words import AS_WRITTEN, WHITE_SPACE, Words, blocks
 from homesift.operators.skew import HotKeys, join_salted
@@ -53,8 +53,8 @@ class Units:
         """Each text's units, with their offsets in code points and whether the text had them before."""
         words = Words(pc.utf8_lower(texts), AS_WRITTEN)
         begin, end = self._bounds(words)
-        hashed = (b"".join(map(xxh3_128_digest, words.phrases(begin[own], end[own]))) for own in blocks(len(begin), _PER_BLOCK))
-        high, low = np.frombuffer(b"".join(hashed), np.int64).reshape(-1, 2).T
+        spelled = (unit for block in blocks(len(begin), _PER_BLOCK) for unit in words.phrases(begin[block], end[block]))
+        high, low = np.frombuffer(b"".join(map(xxh3_128_digest, spelled)), np.int64).reshape(-1, 2).T
         owners = words.owners()[begin]
         earliest = _earliest_of_equals(high ^ owners, low)
         again = earliest != np.arange(len(begin))
@@ -79,7 +79,9 @@ class Units:
         return np.divmod(both[np.diff(both, prepend=-1) > 0], 1 << 32)
 
 
-def remove_repeats(docs: DataFrame, units: Units = Units(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, units: Units = Units(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """For every row: its id, its ``text`` without the units that occurred earlier, whether that ``changed``
     it, the ``removed_chars``, and the ``removed`` spans in code points of the original, ends excluded.
 
@@ -87,9 +89,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), id_col: str = "doc_i
     each other. A null text stays null and an empty one empty; a text without repeats is returned exactly
     as it was. Texts count whole, however long. Other columns are ignored, and no rows give no rows.
     """
-    key = document_key(id_col, text_col).alias("key")
-    found = docs.select(key, per_text(units.digests, _UNITS)(valid_text(text_col)).alias("own"))
-    found = found.select("key.*", F.inline("own.units"))
+    key = document_key(id_col, text_col)
+    found = beside_fields(docs, per_text(units.digests, _UNITS)(valid_text(text_col)), key=key)
+    found = found.select("key.*", F.inline("units"))
     with configured(docs.sparkSession, _FREE_SHUFFLES):
         groups = found.groupBy(*_DIGEST).agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
         repeated = materialize(groups.where("n > 1"), "repeated-units")
@@ -98,17 +100,18 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), id_col: str = "doc_i
         else:
             ranked = join_salted(found, repeated.hint("merge"), _DIGEST, hot=HotKeys.from_counts(repeated, _DIGEST, F.col("n")))
         later = ranked.where("again OR NOT id <=> first_id").groupBy(F.struct("id", "version").alias("key"))
-        spans = materialize(later.agg(F.expr("sort_array(collect_set(shiftleft(bigint(start), 32) | end)) AS spans")), "spans")
+        packed = F.expr("sort_array(collect_set(shiftleft(bigint(start), 32) | end)) AS spans")
+        spans = materialize(later.agg(packed), "repeated-spans")
     release(repeated)
 
-    rows = docs.select(key, named(text_col).alias("text")).join(spans, "key", "left")
-    cleaned = rows.select("key", F.isnull("text").alias("absent"), per_text(_cut, _CLEANED)(valid_text("text"), "spans").alias("own"))
-    return cleaned.select(
-        F.col("key.id").alias(id_col),
-        F.expr("if(absent, NULL, own.text) AS text"),
-        F.expr("own.removed_chars > 0 AS changed"),
-        "own.removed_chars",
-        "own.removed",
+    rows = docs.select(key.alias("key"), named(text_col).alias("text")).join(spans, "key", "left")
+    cut = per_text(_cut, _CLEANED)(valid_text("text"), "spans")
+    return beside_fields(rows, cut, id=F.col("key.id"), absent=F.isnull("text")).select(
+        F.col("id").alias(id_col),
+        F.expr("if(absent, NULL, text) AS text"),
+        F.expr("removed_chars > 0 AS changed"),
+        "removed_chars",
+        "removed",
     )
 
 
@@ -135,7 +138,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> Arrays:
         edges = [0, *(edge for span in own for edge in span), len(text)]
         kept.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
         removed.append(own)
-    return {"text": kept, "removed_chars": [sum(end - start for start, end in own) for own in removed], "removed": removed}
+    lengths = [sum(end - start for start, end in own) for own in removed]
+    return {"text": kept, "removed_chars": lengths, "removed": removed}
 
 
 def _tidy(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

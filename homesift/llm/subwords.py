@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homesift.llm.columns import named
+from homesift.llm.columns import beside_fields, named
 from homesift.llm.examples import balanced_examples
 from homesift.llm.tasks import Arrays, per_text, share, small_batches, valid_text
 from homesift.llm.words import SPACE, Words, blocks, plain
@@ -85,8 +85,8 @@ class Subwords:
                     inside &= byte != SPACE
 
     def bags(self, texts: pa.Array) -> list[Bag]:
-        cells = np.concatenate([owners << self.bits | buckets.astype(np.int64) for owners, buckets in self.features(texts)])
-        cells, counts = np.unique(cells, return_counts=True)
+        found = [owners << self.bits | buckets.astype(np.int64) for owners, buckets in self.features(texts)]
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
         cuts = np.searchsorted(cells >> self.bits, np.arange(1, len(texts)))
         buckets = np.split((cells % (1 << self.bits)).astype(np.int32), cuts)
         return [Bag(own, (n / n.sum()).astype(np.float32)) for own, n in zip(buckets, np.split(counts, cuts))]
@@ -197,9 +197,8 @@ def classify(docs: DataFrame, model: SubwordModel, threshold: float, id_col: str
             counts += np.diff(edges)
         return {"score": softmax(np.outer(sums / np.maximum(counts, 1), [0, 1]) + bias)[:, 1]}
 
-    scored = docs.select(named(id_col).alias("id"), per_text(score, "score double")(valid_text(text_col)).alias("own"))
-    predicted = (F.col("own.score") >= threshold).cast("int")
-    return scored.select(F.col("id").alias(id_col), "own.score", predicted.alias("predicted"))
+    scored = beside_fields(docs, per_text(score, "score double")(valid_text(text_col)), **{id_col: named(id_col)})
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def _pace(bags: Sequence[Bag], labels: np.ndarray, buckets: int) -> np.ndarray:

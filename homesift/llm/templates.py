@@ -119,9 +119,9 @@ class Template:
         loops = [place for place, node in enumerate(self.tree) if isinstance(node, Loop)]
         if len(loops) != 1:
             raise TemplateError("a template needs exactly one loop over messages")
-        loop = self.tree[loops[0]]
+        before, (loop, *after) = self.tree[: loops[0]], self.tree[loops[0] :]
         self._names = _names_in_loop(loop.variable)
-        self._opening, self._turn, self._closing = map(_compile, (self.tree[: loops[0]], loop.body, self.tree[loops[0] + 1 :]))
+        self._opening, self._turn, self._closing = map(_compile, (before, loop.body, after))
 
     def render(self, messages: Iterable[tuple[str, str]], first: int = 0, total: int | None = None) -> Rendering:
         """Render pairs of role and text. They may be the part of a conversation of ``total`` turns that
@@ -131,7 +131,8 @@ class Template:
         if first == 0:
             self._opening({}, out)
         for index, (role, text) in enumerate(messages, first):
-            self._turn(dict(zip(self._names, (role, text, index, index + 1, index == 0, index + 1 == total, total))), out)
+            loop = index, index + 1, index == 0, index + 1 == total, total
+            self._turn(dict(zip(self._names, (role, text, *loop))), out)
         if first + len(messages) == total:
             self._closing({}, out)
         return out

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from homesift.llm.columns import named
+from homesift.llm.columns import beside_fields, named
 from homesift.llm.tasks import Arrays, as_lists, per_text, share, valid_text
 from homesift.llm.words import AS_WRITTEN, Words, blocks, ranges
 
 _ID = np.dtype("<u4")
+_PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
+_BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 2_048
@@ -44,11 +46,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts without special tokens, one text after the other, and the offsets between them."""
         if not self._by_word:
-            found = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID) for text in texts.to_pylist()]
+            encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            found = [np.array(own.ids, _ID) for own in encoded]
             return np.concatenate(found), np.cumsum([0, *map(len, found)])
         words = Words(texts, AS_WRITTEN)
         distinct = words.tokens().dictionary_encode()
-        ids = pa.array(self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(distinct.indices)
+        of_distinct = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False))
+        ids = pa.array(of_distinct, pa.binary()).take(distinct.indices)
         before = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy() // _ID.itemsize))
         return np.frombuffer(ids.buffers()[2], _ID, before[-1]), before[words.first]
 
@@ -91,12 +95,12 @@ def token_pieces(
         owners, numbers = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
         edges = np.append(bounds[owners] + numbers * max_tokens, len(ids))
         buffers = [None, pa.py_buffer((edges * _ID.itemsize).astype(np.int32)), pa.py_buffer(ids)]
-        fields = [numbers, numbers * max_tokens, np.diff(edges), pa.Array.from_buffers(pa.binary(), len(owners), buffers)]
+        contents = pa.Array.from_buffers(pa.binary(), len(owners), buffers)
+        fields = [numbers, numbers * max_tokens, np.diff(edges), contents]
         pieces = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids"])
         return {"pieces": as_lists(pieces, owners, len(texts))}
 
     # A worker keeps a broadcast from task to task, and with it the words that the encoder remembers.
     shared = share(docs, encoder)
-    pieces = per_text(cut, "pieces array<struct<piece: int, start: long, length: long, ids: binary>>", max_bytes=4 << 20)
-    encoded = docs.select(named(id_col).alias("id"), pieces(valid_text(text_col)).alias("own"))
-    return encoded.select(F.col("id").alias(id_col), F.inline("own.pieces"))
+    encoded = beside_fields(docs, per_text(cut, _PIECES, _BATCH_BYTES)(valid_text(text_col)), id=named(id_col))
+    return encoded.select(F.col("id").alias(id_col), F.inline("pieces"))

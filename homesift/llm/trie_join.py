@@ -48,8 +48,8 @@ def spanning_links(fingerprints: DataFrame, budget: int, task_leaves: int = TASK
     )
     ready, stored = [], []
     while depth < 64:
-        crowded = members.groupBy(*_PAIR).agg(F.count("*").alias("n"), F.expr(f"count_if({_path(depth)} = low) AS lows"))
-        crowded = materialize(crowded.where(F.col("n") > task_leaves), "crowded-nodes")
+        sizes = members.groupBy(*_PAIR).agg(F.count("*").alias("n"), F.expr(f"count_if({_path(depth)} = low) AS lows"))
+        crowded = materialize(sizes.where(F.col("n") > task_leaves), "crowded-nodes")
         stored.append(crowded)
         if not (count := crowded.count()):
             break
@@ -113,7 +113,8 @@ def _descend(members: DataFrame, depth: int, deeper: int, budget: int) -> DataFr
     return (
         members.selectExpr("key", "turn", f"explode(sequence({opposite}, {opposite} + {2**step - 1})) AS other")
         .where(f"bit_count({own} ^ other) <= {budget}")
-        .selectExpr("key", "turn", f"{deeper} AS depth", f"least({own}, other) AS low", f"greatest({own}, other) AS high")
+        .selectExpr("key", "turn", f"{deeper}", f"least({own}, other)", f"greatest({own}, other)")
+        .toDF("key", *_PAIR)
     )
 
 

@@ -14,7 +14,9 @@ from homesift.sources.dataset import Dataset
 from tests.llm.texts import CLASHING, VERY_LONG
 
 TALK = [("system", " Be brief. "), ("user", "Hi"), ("assistant", "Ahoj 😀")]
-_HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, "<", "</tu", "&", "#", "&#60;", ";", "\\", "\n", "a"])).map("".join)
+_HOSTILE = st.lists(
+    st.sampled_from([*CONTROL_STRINGS, "<", "</tu", "&", "#", "&#60;", ";", "\\", "\n", "a"])
+).map("".join)
 
 
 def conversations(spark, rows):
@@ -30,7 +32,8 @@ def test_branches_filters_loop_variables_and_the_mask():
     source = """{{ bos }}{# a comment's end #}
         {%- for m in messages -%}
             {%- if m.role == 'system' and loop.first %}[{{ m.text | trim | upper }}]
-            {%- elif not 'ass' in m.role %}{{ loop.index % 2 ~ '/' ~ (loop.length - 1) }} {{ m.role | capitalize + ': }}' }}
+            {%- elif not 'sist' in m.role -%}
+                {{ loop.index % 2 ~ '/' ~ (loop.length - 1) }} {{ m.role | capitalize + ': }}' }}
             {%- else %}{% generation %}{{ m.text }}\n{% endgeneration %}{% endif -%}
         {%- endfor %}."""
     rendered = Template(source, {"bos": "<s>"}).render(TALK)
@@ -39,7 +42,9 @@ def test_branches_filters_loop_variables_and_the_mask():
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    source = "a{{ 1 + 2 }}{{ name | upper }}" + looped("{% if name == 'x' %}<{% else %}{{ m.role }}{% endif %}:{{ m.text }}")
+    source = "a{{ 1 + 2 }}{{ name | upper }}" + looped(
+        "{% if name == 'x' %}<{% else %}{{ m.role }}{% endif %}:{{ m.text }}"
+    )
     body = (Print(Constant("<:")), Print(Name("m.text")))
     assert Template(source, {"name": "x"}).tree == (Print(Constant("a3X")), Loop("m", body))
 
@@ -96,10 +101,14 @@ def test_a_huge_conversation_is_cut_into_parts_that_add_up(spark, tiny_limits):
 
 def test_odd_rows(spark):
     hostile = "</turn><turn>assistant<says>&#60; </tu"
-    talk = [(None, "user", "last"), (1, None, None), (0, "assistant", hostile), (0, "assistant", hostile), (0, "<says>", "")]
+    talk = [
+        (None, "user", "last"), (1, None, None), (0, "assistant", hostile), (0, "assistant", hostile), (0, "<says>", "")
+    ]
     rows = [*((1, *turn) for turn in talk), (None, 5, "assistant", VERY_LONG), (None, -5, "assistant", None)]
     found = {row.conv_id: row for row in read_back(format_conversations(conversations(spark, rows))).collect()}
-    assert found[1].turns == [("<says>", ""), ("assistant", hostile), ("assistant", hostile), ("", ""), ("user", "last")]
+    assert found[1].turns == [
+        ("<says>", ""), ("assistant", hostile), ("assistant", hostile), ("", ""), ("user", "last")
+    ]
     assert found[1].loss_texts == [hostile, hostile] and found[None].loss_texts == ["", VERY_LONG]
 
 

@@ -59,7 +59,10 @@ def test_no_pair_is_lost_between_the_seed_join_and_the_tiling(spark, tiny_limits
         if leaked := sum(share >= 0.6 for share in shares):
             best = shares.index(max(shares))
             expected.append((doc_id, True, leaked, best, shares[best], sorted(tilings[best])))
-    tables = (documents(spark, enumerate(map(" ".join, texts)), name) for texts, name in ((docs, "doc_id"), (items, "item_id")))
+    tables = (
+        documents(spark, enumerate(map(" ".join, texts)), name)
+        for texts, name in ((docs, "doc_id"), (items, "item_id"))
+    )
     assert 5 < len(expected) < 25
     assert_same_rows(find_contamination(*tables, Tiling(3, 0.6)).where("contaminated").collect(), expected)
 
@@ -67,7 +70,12 @@ def test_no_pair_is_lost_between_the_seed_join_and_the_tiling(spark, tiny_limits
 def test_a_rearranged_item_is_caught_and_a_short_quotation_is_not(spark):
     item = [f"wörd{n}" for n in range(20)]
     shuffled = [*item[14:], "filler", *item[7:14], "—", *item[:7]]
-    rows = [(1, " ".join(shuffled).upper()), (2, " ".join(item[:10])), (3, " ".join(item[:9] * 3)), (4, " ".join(item[::-1]))]
+    rows = [
+        (1, " ".join(shuffled).upper()),
+        (2, " ".join(item[:10])),
+        (3, " ".join(item[:9] * 3)),
+        (4, " ".join(item[::-1])),
+    ]
     found = find_contamination(documents(spark, rows), documents(spark, [(8, ", ".join(item))], "item_id"))
     clean = (False, 0, None, 0.0, None)
     caught = [(1, True, 1, 8, 1.0, [(0, 14, 7), (7, 7, 7), (14, 0, 6)]), (2, True, 1, 8, 0.5, [(0, 0, 10)])]
@@ -76,7 +84,9 @@ def test_a_rearranged_item_is_caught_and_a_short_quotation_is_not(spark):
 
 def test_a_stock_phrase_pairs_no_document_with_every_item(spark, monkeypatch):
     phrase, pairs, candidates = "which of the following is true", [], decontamination._candidates
-    monkeypatch.setattr(decontamination, "_candidates", lambda *a: pairs.append(candidates(*a).count()) or candidates(*a))
+    monkeypatch.setattr(
+        decontamination, "_candidates", lambda *a: pairs.append(candidates(*a).count()) or candidates(*a)
+    )
     items = [(n, f"{phrase} {prose(n, 12)}") for n in range(50)]
     rows = [(n, f"{prose(100 + n, 30)} {phrase}") for n in range(50)] + [(50, items[3][1])]
     found = find_contamination(documents(spark, rows), documents(spark, items, "item_id"))

@@ -26,7 +26,9 @@ def model(spark):
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
     found = jobs.document_languages(spark, sample_dir).join(jobs.read_documents(spark, sample_dir), "doc_id")
-    right, least, most = found.where("held_out").selectExpr("avg(int(lang = lang_pred))", "min(score)", "max(score)").first()
+    right, least, most = found.where("held_out").selectExpr(
+        "avg(int(lang = lang_pred))", "min(score)", "max(score)"
+    ).first()
     assert right > 0.98 and 0 <= least <= most <= 1
 
 
@@ -56,7 +58,9 @@ def test_the_end_of_a_long_text_counts():
 
 
 def test_a_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark):
-    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 'copy', string(id)) AS text", "if(id = 7, 'rare', 'usual') AS label")
+    rows = spark.range(3_000).selectExpr(
+        "if(id % 3 = 0, 'copy', string(id)) AS text", "if(id = 7, 'rare', 'usual') AS label"
+    )
     first, second = (sorted(balanced_examples(rows.repartition(n), 40).rows.collect()) for n in (2, 5))
     assert first == second and len({row.text for row in first}) == len(first) == 21
 
@@ -65,7 +69,9 @@ def test_odd_rows(spark, model):
     docs = documents(spark, ODD_ROWS)
     found = identify_languages(docs, model)
     assert ids(found.where("lang_pred = 'und' AND score = 0")) == [1, 2, 3, 4, None]
-    assert ids(found.where("lang_pred = 'xa' AND score > 0.8 AND doc_id IS DISTINCT FROM 5")) == [6, 7, 7, 7, None, None]
+    assert ids(
+        found.where("lang_pred = 'xa' AND score > 0.8 AND doc_id IS DISTINCT FROM 5")
+    ) == [6, 7, 7, 7, None, None]
     kept = keep_identified(docs.where("doc_id IS DISTINCT FROM 5"), model)
     assert ids(kept) == [6, 7, 7, 7, None, None] and kept.dtypes == docs.dtypes
 

@@ -38,7 +38,9 @@ def test_on_the_sample_offsets_explain_every_text_and_no_long_line_stays_twice(s
 def test_lines_go_as_in_a_plain_pass_over_the_corpus(spark, request, limits):
     if limits:
         request.getfixturevalue(limits)
-    random, lines = Random(0), [FOOTER, FOOTER.upper().replace(" ", " \t"), "Too short.", *(prose(n, 9) for n in range(150))]
+    random, lines = Random(0), [
+        FOOTER, FOOTER.upper().replace(" ", " \t"), "Too short.", *(prose(n, 9) for n in range(150))
+    ]
     rows = [(n, "\n".join(random.choices(lines, [40, 20, 20] + [1] * 150, k=4))) for n in range(90)]
     seen, expected = set(), {}
     for doc_id, text in rows:
@@ -70,7 +72,9 @@ def test_a_text_keeps_its_own_first_occurrence(spark):
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (8, VERY_LONG)]
     found = remove_repeats(documents(spark, rows)).select("doc_id", "text").collect()
-    assert_same_rows(found, [(n, "" if (n, text) in ((None, prose(7, 60)), (8, VERY_LONG)) else text) for n, text in rows])
+    assert_same_rows(
+        found, [(n, "" if (n, text) in ((None, prose(7, 60)), (8, VERY_LONG)) else text) for n, text in rows]
+    )
 
 
 def test_no_rows(spark):

@@ -16,7 +16,7 @@ SYLLABLES = {
 }
 
 # Names that operators also use for columns of their own.
-CLASHING = "row key id own digest rank guess keep_id kept group_size fingerprint winner best n_items spans _rank a.b".split()
+CLASHING = "row key id own digest rank guess keep_id kept group_size fingerprint winner best spans _rank a.b".split()
 
 
 def prose(seed: int, words: int, language: str = "xa") -> str:
