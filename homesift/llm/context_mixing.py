@@ -3,8 +3,8 @@
 A text is coded bit by bit. For each order in ``ORDERS``, a hash of that many preceding bytes and of the
 bits so far finds a slot, which knows how often the training texts went on with 0 and with 1. Then:
 
-1. A mixer adds up the slots' log-odds. A gate picks its weights by the bit's place and by how well the
-   two longest contexts are known.
+1. A mixer adds up the slots' log-odds. A gate picks its weights by the bit's place in its byte, the
+   byte's place in its word, and how well the two longest contexts are known.
 2. An adaptive probability map refines the result, given the bits of the byte so far.
 3. A second mixer combines that with the slots' log-odds again. It starts afresh in every scored text and
    goes on learning from what it has already coded, so it adapts to the text but carries nothing over.
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homesift.llm.tasks import Arrays, per_batch, share
-from homesift.llm.words import LOWER_ASCII, Words, blocks
+from homesift.llm.words import LOWER_ASCII, SPACE, Words, blocks
 from homesift.sources.scratch import materialize, release
 
 ORDERS = (0, 1, 2, 3, 4, 5)
@@ -39,11 +39,11 @@ END = 0x0A
 
 _HISTORY = max(ORDERS)
 _COUNT_LIMIT = 2_048
-_PRIOR = 0.2
+_PRIOR = 0.05
 # Log-odds are stored as 16-bit integers in these units.
 _UNIT = 1 / 512
 _KNOTS = 25
-_GATES = 4 * 4 * 8
+_GATES = (_HISTORY + 1) * 8 * 4 * 4
 _MIXER_RATE = 0.05
 _TEXT_RATE = 3e-4
 _WINDOWS_PER_UPDATE = 512
@@ -79,7 +79,8 @@ class Mixer:
     def forecast(self, opinions: np.ndarray, windows: np.ndarray) -> _Forecast:
         weights, corrections = np.split(self.parameters, [len(ORDERS) * _GATES])
         inputs = (opinions & ~3) * np.float32(_UNIT)
-        gate = ((opinions[-1] & 3) * 4 + (opinions[-2] & 3)) * 8 + np.arange(8)
+        where = _place_in_word(windows)[:, None] * 8 + np.arange(8)
+        gate = where * 16 + ((opinions[-1] & 3) * 4 + (opinions[-2] & 3))
         mixed = np.einsum("oij,oij->ij", weights.reshape(len(ORDERS), -1).take(gate, axis=1), inputs)
         place = np.clip(mixed + _KNOTS // 2, 0, _KNOTS - 1.001)
         knot = _BITS_SO_FAR.take(_bytes(windows), axis=0) * _KNOTS + place.astype(np.int32)
@@ -247,13 +248,24 @@ def _bytes(windows: np.ndarray) -> np.ndarray:
     return windows >> 8 * _HISTORY
 
 
+def _place_in_word(windows: np.ndarray) -> np.ndarray:
+    """How many bytes of each window's context belong to the word that is being spelled."""
+    place = np.zeros(len(windows), np.int64)
+    for back in range(_HISTORY):
+        place = (place + 1) * (((windows >> 8 * back) & 255) > SPACE)
+    return place
+
+
 def _buckets(windows: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """The first slot of the bucket for each order, window and half of its byte, and those halves."""
-    orders, byte = np.array(ORDERS)[:, None, None], _bytes(windows)
-    contexts = windows[:, None] % 256**_HISTORY >> 8 * (_HISTORY - orders)
-    keys = contexts << 8 | orders << 5 | np.column_stack([0 * byte, 16 + (byte >> 4)])
-    hashed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 65 - slots.bit_length()
-    return hashed.view(np.int64) & ~15, np.column_stack([byte >> 4, byte & 15])
+    orders, byte = np.array(ORDERS)[:, None], _bytes(windows)
+    recent = (windows & (256**_HISTORY - 1)) >> 8 * (_HISTORY - orders)
+    # A key is the context, three bits for its order, and five for the first half of the byte once that is known.
+    contexts = (recent << 8) | (orders << 5)
+    keys = np.stack([contexts, contexts | (16 + (byte >> 4))], axis=-1).view(np.uint64)
+    keys *= np.uint64(0x9E3779B97F4A7C15)
+    keys >>= 65 - slots.bit_length()
+    return keys.view(np.int64) & ~15, np.column_stack([byte >> 4, byte & 15])
 
 
 def _slots(windows: np.ndarray, slots: int) -> np.ndarray:
