@@ -36,7 +36,7 @@ def sql_definition(job: Job) -> str | None:
     Definitions are written to be plainly right rather than fast, and the tests compare each job
     with its own. Samples, estimates and models have none, since many results are right for them.
     """
-    own = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    own = resources.files(job.__module__.rpartition(".")[0] or __package__) / "sql" / f"{job.__name__}.sql"
     return with_terms(own.read_text("utf-8")) if own.is_file() else None
 
 

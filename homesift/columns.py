@@ -23,3 +23,8 @@ CORE = (ID, OFFER, TYPE, PRICE, AREA, CITY, DISTRICT)
 def quoted(name: str) -> str:
     """Quote a column name that comes from the data, so that dots and spaces in it are literal."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def is_comparable(kind: str) -> bool:
+    """Whether Spark can order and hash values of this type."""
+    return "map<" not in kind and "variant" not in kind

@@ -21,8 +21,7 @@ def latest_first(df: DataFrame, keys: Sequence[str] = (C.ID,)) -> list[Column]:
     for name, kind in sorted(df.dtypes, key=lambda own: (places.get(own[0].lower(), len(places)), own)):
         if name not in (*keys, C.CREATED):
             column = F.col(C.quoted(name))
-            unordered = "map<" in kind or "variant" in kind
-            order.append((F.to_json(column) if unordered else column).asc_nulls_last())
+            order.append((column if C.is_comparable(kind) else F.to_json(column)).asc_nulls_last())
     return order
 
 

@@ -69,7 +69,7 @@ class HotKeys:
         It follows the row's id, or else all its values, and its partition. So it spreads a key that
         arrives in one partition as well as identical rows, and is the same when a lost task is run again.
         """
-        hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+        hashable = [name for name, kind in df.dtypes if C.is_comparable(kind)]
         telling = [C.ID] if C.ID in df.columns and C.ID not in self.keys else hashable
         lot = F.xxhash64(F.spark_partition_id(), *map(C.quoted, telling))
         drawn = self._with_pieces(df.withColumn(SALT, lot))
