@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from homesift.columns import is_comparable
 from homesift.errors import DataError
 from homesift.llm.columns import boxed, named
 from homesift.llm.tokens import Encoder, token_pieces
@@ -63,9 +64,10 @@ def best_fit(
     columns pass through unless the two new ones replace them, and no rows give no rows. A length that
     is null, below 1 or above the capacity raises a ``DataError``.
     """
-    numbered = boxed(pieces, size=named(length_col).cast("long"), key=F.monotonically_increasing_id())
+    tie = F.xxhash64(*[named(name) for name, kind in pieces.dtypes if is_comparable(kind)])
+    numbered = boxed(pieces, size=named(length_col).cast("long"), tie=tie, key=F.monotonically_increasing_id())
     rows = materialize(numbered, "pieces")
-    waiting = rows.selectExpr("size", "true", "xxhash64(row)", "key", "bigint(NULL)", "bigint(NULL)").toDF(*_STATE)
+    waiting = rows.selectExpr("size", "true", "tie", "key", "bigint(NULL)", "bigint(NULL)").toDF(*_STATE)
     steps = [_range_sorted(waiting, _tasks(rows.count(), task_rows))]
     opened = 0
     while (runs := _runs(steps[-1], capacity)).is_piece.any():
