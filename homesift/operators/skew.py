@@ -24,7 +24,7 @@ _MAX_LANES = 1_024
 class HotKeys:
     """Every key that has more rows than one task should get, with the pieces to cut it into.
 
-    ``table`` holds a hash of each such key as ``_key`` beside ``_pieces``. It only steers how rows
+    ``table`` holds a hash of each such key as ``_hot`` beside ``_pieces``. It only steers how rows
     are spread; no result depends on it.
     """
 
@@ -45,14 +45,14 @@ class HotKeys:
         """Pick the hot keys from a table that has each key once, with its number of ``rows``."""
         spark = counts.sparkSession
         pieces = F.least(F.ceil(rows / HOT_KEY_ROWS.of(spark)), F.lit(MAX_PIECES))
-        hot = counts.select(F.xxhash64(*keys).alias("_key"), pieces.alias("_pieces")).where("_pieces > 1")
+        hot = counts.select(F.xxhash64(*keys).alias("_hot"), pieces.alias("_pieces")).where("_pieces > 1")
         found = hot.take(BROADCAST_ROWS.of(spark) + 1)
         if not found:
             return cls(keys, None, 0)
         if fits_broadcast(hot, len(found)):
             hashes, cuts = zip(*dict(found).items())
-            return cls(keys, spark.createDataFrame(pa.table({"_key": hashes, "_pieces": cuts})), sum(cuts))
-        table = materialize(hot.groupBy("_key").agg(F.max("_pieces").alias("_pieces")), "hot-keys")
+            return cls(keys, spark.createDataFrame(pa.table({"_hot": hashes, "_pieces": cuts})), sum(cuts))
+        table = materialize(hot.groupBy("_hot").agg(F.max("_pieces").alias("_pieces")), "hot-keys")
         return cls(keys, table, table.agg(F.sum("_pieces")).first()[0], is_small=False)
 
     def __bool__(self) -> bool:
@@ -80,16 +80,16 @@ class HotKeys:
         return self._with_pieces(df).withColumn(SALT, F.expr("explode(sequence(0L, _pieces - 1))")).drop("_pieces")
 
     def _with_pieces(self, df: DataFrame) -> DataFrame:
-        keyed = df.withColumn("_key", F.xxhash64(*self.keys))
+        keyed = df.withColumn("_hot", F.xxhash64(*self.keys))
         if self.is_small:
-            joined = keyed.join(F.broadcast(self.table), "_key", "left")
+            joined = keyed.join(F.broadcast(self.table), "_hot", "left")
         else:
             # Copies of the table keep this join from gathering a hot key itself.
             lanes = min(_MAX_LANES, HOT_KEY_ROWS.of(df.sparkSession) // 10 + 1)
             copies = self.table.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))")).hint("merge")
             spread = keyed.withColumn("_lane", F.spark_partition_id() % lanes)
-            joined = spread.join(copies, ["_key", "_lane"], "left").drop("_lane")
-        return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key")
+            joined = spread.join(copies, ["_hot", "_lane"], "left").drop("_lane")
+        return joined.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hot")
 
 
 def join_salted(
