@@ -24,29 +24,31 @@ from homesift.llm.words import LETTERS, SPACE, Words, blocks, plain
 from homesift.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+MIN_SCORE = 0.3
 
+# The support that is set aside for a text being in none of the learned languages.
+_NONE_OF_THEM = 0.1
 _TEXTS_PER_PRODUCT = 128
 _BUCKETS_PER_PRODUCT = 2_048
-_BYTES_PER_BLOCK = 1 << 16
+_CHARACTERS_PER_BLOCK = 1 << 16
 
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The n-grams of 1 to ``max_order`` UTF-8 bytes of a text's lower-cased words, in 2**``bits`` buckets."""
+    """The n-grams of 1 to ``max_order`` characters of a text's lower-cased words, in 2**``bits`` buckets."""
 
-    max_order: int = 4
+    max_order: int = 5
     bits: int = 16
 
     def presence(self, texts: pa.Array) -> np.ndarray:
         """A matrix that says for each text which buckets its n-grams fall in."""
-        words = Words(plain(texts), LETTERS)
+        characters, starts = Words(plain(texts), LETTERS).characters()
         present = np.zeros((len(texts), 1 << self.bits), bool)
         # Spaces before each text give all its n-grams a context that no other text is part of.
         lead = self.max_order - 1
-        data = np.insert(words.data, np.repeat(words.text_starts[:-1], lead), SPACE)
-        bounds = words.text_starts + lead * np.arange(len(texts) + 1)
-        for block in blocks(len(data) - lead, _BYTES_PER_BLOCK):
+        data = np.insert(characters, np.repeat(starts[:-1], lead), SPACE)
+        bounds = starts + lead * np.arange(len(texts) + 1)
+        for block in blocks(len(data) - lead, _CHARACTERS_PER_BLOCK):
             buckets = self._buckets(data[block.start : block.stop + lead])
             begin, end = np.maximum(bounds[:-1] - block.start, 0), bounds[1:] - lead - block.start
             for text in np.flatnonzero((begin < end) & (begin < buckets.shape[1])):
@@ -132,10 +134,10 @@ def identify_languages(
 ) -> DataFrame:
     """For every row: its id, the likeliest language ``lang_pred`` and a ``score`` from 0 to 1.
 
-    The score is that language's share of the positive regression values. A text that is null or has
-    no letter is 'und' with score 0, as is every text if the model knows no language. Ties go to the
-    least language. Rows are scored alone and whole, so null or repeated ids, repeated rows, other
-    columns and the length of a text change nothing, and no rows give no rows.
+    The score is that language's share of the positive regression values, and is low if all are small.
+    A text that is null or has no letter is 'und' with score 0, as is every text if the model knows no
+    language. Ties go to the least language. Rows are scored alone and whole, however long, so null or
+    repeated ids, repeated rows and other columns change nothing, and no rows give no rows.
     """
     return beside_fields(docs, _guess(docs, model, text_col), **{id_col: named(id_col)})
 
@@ -185,7 +187,7 @@ def _guess(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         return {
             "lang_pred": names[np.where(has_letter, values.argmax(axis=1), -1)],
-            "score": has_letter * support.max(axis=1) / support.sum(axis=1),
+            "score": has_letter * support.max(axis=1) / (support.sum(axis=1) + _NONE_OF_THEM),
         }
 
     return per_text(guess, "lang_pred string, score double", max_rows=_TEXTS_PER_PRODUCT)(valid_text(text_col))

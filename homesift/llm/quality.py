@@ -28,8 +28,8 @@ def score_quality(
 ) -> DataFrame:
     """For every row: its id, the probability ``score`` that it is good, and ``predicted``, 1 from the threshold on.
 
-    A null or empty text has the zero vector, so the biases alone score it. Rows are scored alone and
-    whole: null or repeated ids, repeated rows, other columns and the length of a text change nothing,
-    and no rows give no rows.
+    A null or empty text has the zero vector, so the biases alone score it.
+    Rows are scored alone and whole, however long, so null or repeated ids, repeated rows and other
+    columns change nothing, and no rows give no rows.
     """
     return classify(docs, model, threshold, id_col, text_col)

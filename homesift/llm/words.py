@@ -89,6 +89,11 @@ class Words:
             result[block] = RollingHash(self.data[edges[0] : edges[-1]]).of(edges[:-1] - edges[0], edges[1:] - edges[0])
         return scrambled(result)
 
+    def characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """``data`` and ``text_starts`` in code points instead of bytes."""
+        decoded = np.frombuffer(self.data.tobytes().decode().encode("utf-32-le"), "<u4")
+        return decoded, _in_code_points(self.data, self.text_starts)
+
     def line_starts(self) -> np.ndarray:
         """The words that begin a line or a text, and then the number of words."""
         return np.union1d(self.first, self._words_from(np.flatnonzero(self._raw == ord("\n")) + 1))
@@ -96,13 +101,10 @@ class Words:
     def code_points(self, places: np.ndarray) -> np.ndarray:
         """How many code points the batch, as it was given, has before each of some places of ``data``."""
         shifted = self._dropped - np.arange(len(self._dropped))
-        return self._decoded(places + np.searchsorted(shifted, places, "right"))
+        return _in_code_points(self._raw, places + np.searchsorted(shifted, places, "right"))
 
     def code_points_before_texts(self) -> np.ndarray:
-        return self._decoded(self._offsets)
-
-    def _decoded(self, raw_places: np.ndarray) -> np.ndarray:
-        return raw_places - np.searchsorted(np.flatnonzero(self._raw >> 6 == 2), raw_places)
+        return _in_code_points(self._raw, self._offsets)
 
     def _words_from(self, raw_places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, raw_places - np.searchsorted(self._dropped, raw_places))
@@ -149,3 +151,8 @@ def blocks(length: int, size: int) -> Iterator[slice]:
 def ranges(begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after the other."""
     return np.repeat(begin - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _in_code_points(utf8: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
+    continuations = np.flatnonzero((utf8 >> 6) == 0b10)
+    return byte_offsets - np.searchsorted(continuations, byte_offsets)

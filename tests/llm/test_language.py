@@ -34,7 +34,7 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 def test_the_kernel_counts_shared_ngrams_of_all_orders():
     def grams(words):
-        padded = f"  {words} ".encode()
+        padded = f"  {words} "
         return {padded[end - order : end] for end in range(3, len(padded) + 1) for order in (1, 2, 3)}
 
     presence = Spectrum(max_order=3, bits=22).presence(pa.array(["Banana, BAND!", "ánd a—ban", "xyz"]))
@@ -57,6 +57,11 @@ def test_the_end_of_a_long_text_counts():
     assert (presence[1] == presence[2]).all() and (presence[1] != presence[0]).any()
 
 
+def test_an_unknown_script_is_rejected_and_a_short_text_is_not(spark, model):
+    docs = documents(spark, [(1, "αβγ δεζ ηθικ λμνξο"), (2, "漢字かな 文字"), (3, "Komiru."), (4, "мидора")])
+    assert ids(keep_identified(docs, model)) == [3, 4]
+
+
 def test_a_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark):
     rows = spark.range(3_000).selectExpr(
         "if(id % 3 = 0, 'copy', string(id)) AS text", "if(id = 7, 'rare', 'usual') AS label"
