@@ -33,7 +33,7 @@ BREAK_EVERY = 10
 
 _DIGEST = ["high", "low"]
 _UNITS = "units array<struct<high: long, low: long, start: int, end: int, again: boolean>>"
-_CLEANED = "text string, removed_chars long, removed array<struct<start: int, end: int>>"
+_CLEANED = "text string, removed_chars long, longest_words long, removed array<struct<start: int, end: int>>"
 _PER_BLOCK = 1 << 14
 _BLANKS = WHITE_SPACE.decode()
 _BLANK_RUN = re.compile(f"[{_BLANKS}]*")
@@ -84,6 +84,7 @@ def remove_repeats(
 ) -> DataFrame:
     """For every row: its id, its ``text`` without the units that occurred earlier, whether that ``changed``
     it, the ``removed_chars``, and the ``removed`` spans in code points of the original, ends excluded.
+    ``longest_words``, the words in the longest span, tells a copied passage from a stock line.
 
     Occurrences rank by id, null last, and then by offset. Rows that share an id tie and take nothing from
     each other. A null text stays null and an empty one empty; a text without repeats is returned exactly
@@ -111,6 +112,7 @@ def remove_repeats(
         F.expr("if(absent, NULL, text) AS text"),
         F.expr("removed_chars > 0 AS changed"),
         "removed_chars",
+        "longest_words",
         "removed",
     )
 
@@ -132,14 +134,15 @@ def _earliest_of_equals(high: np.ndarray, low: np.ndarray) -> np.ndarray:
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Arrays:
-    kept, removed = [], []
+    kept, removed, longest = [], [], []
     for text, packed in zip(texts.to_pylist(), spans.to_pylist()):
         own = _tidy(text, [divmod(span, 1 << 32) for span in packed or ()])
         edges = [0, *(edge for span in own for edge in span), len(text)]
         kept.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
         removed.append(own)
+        longest.append(max((len(text[start:end].split()) for start, end in own), default=0))
     lengths = [sum(end - start for start, end in own) for own in removed]
-    return {"text": kept, "removed_chars": lengths, "removed": removed}
+    return {"text": kept, "removed_chars": lengths, "longest_words": longest, "removed": removed}
 
 
 def _tidy(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -66,7 +66,7 @@ def test_a_passage_of_fifty_words_is_found_inside_a_line_with_or_without_sentenc
 def test_a_text_keeps_its_own_first_occurrence(spark):
     found = cleaned(spark, [(1, f"{FOOTER}\nMiddle.\n{FOOTER}\nEnd."), (2, "la " * 500)])
     assert found[1].text == f"{FOOTER}\nMiddle.\nEnd." and found[1].removed == [(len(FOOTER) + 8, 2 * len(FOOTER) + 9)]
-    assert found[2].text == "la " * 20
+    assert found[2].text == "la " * 20 and [found[n].longest_words for n in (1, 2)] == [7, 480]
 
 
 def test_odd_rows(spark):
