@@ -26,7 +26,7 @@ from homesift.llm.columns import beside_fields, document_key, named
 from homesift.llm.tasks import Arrays, as_lists, per_text, valid_text
 from homesift.llm.words import AS_WRITTEN, WHITE_SPACE, Words, blocks
 from homesift.operators.skew import HotKeys, join_salted
-from homesift.session import configured, fits_broadcast
+from homesift.session import configured
 from homesift.sources.scratch import materialize, release
 
 BREAK_EVERY = 10
@@ -60,6 +60,11 @@ class Units:
         again = earliest != np.arange(len(begin))
         # In a text that stutters, a repeat can overlap the very occurrence that stays.
         begin = np.where(again, np.maximum(begin, end[earliest]), begin)
+        # Overlapping repeats within a text are settled already, and travel on as one.
+        follows = again[1:] & again[:-1] & (begin[:-1] <= begin[1:]) & (begin[1:] < end[:-1])
+        heads = np.flatnonzero(np.append(len(begin) > 0, ~follows))
+        high, low, owners, again, begin = (values[heads] for values in (high, low, owners, again, begin))
+        end = np.maximum.reduceat(end, heads)
         offsets = [words.code_points(place).astype(np.int32) for place in (words.starts[begin], words.starts[end] - 1)]
         origin = words.code_points_before_texts()[owners].astype(np.int32)
         fields = {"high": high, "low": low, "start": offsets[0] - origin, "end": offsets[1] - origin, "again": again}
@@ -96,10 +101,8 @@ def remove_repeats(
     with configured(docs.sparkSession, _FREE_SHUFFLES):
         groups = found.groupBy(*_DIGEST).agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
         repeated = materialize(groups.where("n > 1"), "repeated-units")
-        if fits_broadcast(repeated):
-            ranked = found.join(F.broadcast(repeated), _DIGEST)
-        else:
-            ranked = join_salted(found, repeated.hint("merge"), _DIGEST, hot=HotKeys.from_counts(repeated, _DIGEST, F.col("n")))
+        hot = HotKeys.from_counts(repeated, _DIGEST, F.col("n"))
+        ranked = join_salted(found, repeated.drop("n").hint("merge"), _DIGEST, hot=hot)
         later = ranked.where("again OR NOT id <=> first_id").groupBy(F.struct("id", "version").alias("key"))
         packed = F.expr("sort_array(collect_set(shiftleft(bigint(start), 32) | end)) AS spans")
         spans = materialize(later.agg(packed), "repeated-spans")
