@@ -46,6 +46,8 @@ _KNOTS = 25
 _GATES = (_HISTORY + 1) * 8 * 4 * 4
 _MIXER_RATE = 0.05
 _TEXT_RATE = 3e-4
+# Unfamiliar text has steep slopes. Larger steps than this would make its weights swing.
+_TEXT_STEP = 0.02
 _WINDOWS_PER_UPDATE = 512
 _WINDOWS_PER_LEARNER = 400_000
 _BYTES_PER_UPDATE = 128
@@ -224,7 +226,8 @@ def _code_adaptively(evidence: np.ndarray, codes: np.ndarray, lengths: np.ndarra
             inputs = inputs.reshape(len(inputs), -1, len(ORDERS) + 1)
             against = np.exp(np.clip(inputs @ (own[texts] * -_UNIT), -30, 30))
             nats[texts] += np.log(1 + against).sum(axis=(1, 2))
-            own[texts] += (_TEXT_RATE * _UNIT) * (inputs.transpose(0, 2, 1) @ (against / (1 + against)))
+            slope = inputs.transpose(0, 2, 1) @ (against / (1 + against)) * _UNIT
+            own[texts] += np.clip(_TEXT_RATE * slope, -_TEXT_STEP, _TEXT_STEP)
     weights[longest_first] = own[:, :, 0]
     # Filler has even odds, so it cost exactly eight bits a byte.
     return nats[np.argsort(longest_first)] / np.log(np.float32(2)) - 8 * filler
