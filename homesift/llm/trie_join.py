@@ -24,7 +24,8 @@ from homesift.operators.components import least_roots
 from homesift.operators.skew import join_lookup
 from homesift.sources.scratch import materialize, release
 
-TASK_LEAVES = 8_192
+# Every step that Spark walks down multiplies rows, so tasks take as many leaves as their memory allows.
+TASK_LEAVES = 500_000
 
 # A row says that `key`, a rotated fingerprint, lies under one node of the pair of paths `low` and `high`.
 _PAIR = ["turn", "depth", "low", "high"]
