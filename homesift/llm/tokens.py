@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import cached_property
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from homesift.llm.columns import beside_fields, named
 from homesift.llm.tasks import Arrays, as_lists, per_text, share, valid_text
-from homesift.llm.words import AS_WRITTEN, Words, blocks, ranges
+from homesift.llm.words import AS_WRITTEN, SPACE, Words, blocks, cut_at, ranges
 
 _ID = np.dtype("<u4")
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
@@ -28,8 +29,9 @@ _WORDS_PER_CALL = 2_048
 class Encoder:
     """A tokenizer of the ``tokenizers`` library that travels to the executors.
 
-    ``by_word`` states that the tokenizer drops ASCII white space and never looks across it. Each worker
-    then remembers the ids of the words it has met, which is several times faster and changes no id.
+    ``by_word`` states that the tokenizer drops ASCII white space, and looks neither across it nor from a
+    letter to a following full stop or comma. Each worker then remembers the ids of the words it has met,
+    which is several times faster and changes no id.
     """
 
     def __init__(self, path: str | Path, by_word: bool = False):
@@ -49,12 +51,12 @@ class Encoder:
             encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
             found = [np.array(own.ids, _ID) for own in encoded]
             return np.concatenate(found), np.cumsum([0, *map(len, found)])
-        words = Words(texts, AS_WRITTEN)
-        distinct = words.tokens().dictionary_encode()
+        words, first = _words_and_stops(Words(texts, AS_WRITTEN))
+        distinct = words.dictionary_encode()
         of_distinct = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False))
         ids = pa.array(of_distinct, pa.binary()).take(distinct.indices)
         before = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy() // _ID.itemsize))
-        return np.frombuffer(ids.buffers()[2], _ID, before[-1]), before[words.first]
+        return np.frombuffer(ids.buffers()[2], _ID, before[-1]), before[first]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -67,7 +69,7 @@ class Encoder:
         found = list(map(self._remembered.get, words))
         new = [place for place, ids in enumerate(found) if ids is None]
         for block in blocks(len(new), _WORDS_PER_CALL):
-            spelled = [word[:-1].decode() for word in words[new[block]]]
+            spelled = [word.rstrip().decode() for word in words[new[block]]]
             encoded = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoded.ids, _ID).tobytes()
             cuts = (np.searchsorted(encoded.word_ids, np.arange(len(spelled) + 1)) * _ID.itemsize).tolist()
@@ -94,9 +96,7 @@ def token_pieces(
         counts = -(-np.diff(bounds) // max_tokens)
         owners, numbers = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
         edges = np.append(bounds[owners] + numbers * max_tokens, len(ids))
-        buffers = [None, pa.py_buffer((edges * _ID.itemsize).astype(np.int32)), pa.py_buffer(ids)]
-        contents = pa.Array.from_buffers(pa.binary(), len(owners), buffers)
-        fields = [numbers, numbers * max_tokens, np.diff(edges), contents]
+        fields = [numbers, numbers * max_tokens, np.diff(edges), cut_at(ids, edges * _ID.itemsize)]
         pieces = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids"])
         return {"pieces": as_lists(pieces, owners, len(texts))}
 
@@ -104,3 +104,12 @@ def token_pieces(
     shared = share(docs, encoder)
     encoded = beside_fields(docs, per_text(cut, _PIECES, _BATCH_BYTES)(valid_text(text_col)), id=named(id_col))
     return encoded.select(F.col("id").alias(id_col), F.inline("pieces"))
+
+
+def _words_and_stops(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The words, with a full stop or comma after a letter as a word of its own, and the first of each text."""
+    data, last = words.data.copy(), words.starts[1:] - 2
+    stops = last[np.isin(data[last], list(b".,")) & np.isin(data[last - 1], list(string.ascii_letters.encode()))]
+    data[stops], data[stops + 1] = SPACE, data[stops]
+    starts = np.sort(np.append(words.starts, stops + 1))
+    return cut_at(data, starts), np.searchsorted(starts, words.text_starts)

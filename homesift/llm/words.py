@@ -69,8 +69,7 @@ class Words:
 
     def tokens(self) -> pa.Array:
         """The words as binary values, each still followed by its space."""
-        buffers = [None, pa.py_buffer(self.starts.astype(np.int32)), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+        return cut_at(self.data, self.starts)
 
     def phrases(self, begin: np.ndarray, end: np.ndarray) -> list[bytes]:
         """The words from each ``begin`` up to its ``end``, joined by spaces."""
@@ -137,6 +136,12 @@ def spaced_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[: offsets[-1]].to_pybytes(), offsets
 
 
+def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between each two successive offsets as binary values, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: every bit of the result depends on every bit of the value."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
