@@ -81,9 +81,10 @@ def drop_near_copies(
 ) -> DataFrame:
     """One unchanged row of each component of ``find_near_copies``: that of the least id, null ids last."""
     rows, groups = _grouped(docs, id_col, text_col, shingle_words, max_distance, TASK_LEAVES)
-    beaten = join_lookup(rows, groups, ["fingerprint"], "inner").where("key <> winner")
-    unique = first_rows(boxed(docs, key=document_key(id_col, text_col)), ["key"], ["key"])
-    return unboxed(unique.join(beaten, "key", "left_anti"))
+    beaten = join_lookup(rows, groups, ["fingerprint"], "inner").where("key <> winner").select("key")
+    # A beaten key joins the rows as a marker that outranks them, so one shuffle also removes repeated rows.
+    marked = boxed(docs, key=document_key(id_col, text_col)).unionByName(beaten, allowMissingColumns=True)
+    return unboxed(first_rows(marked, ["key"], [F.isnotnull("row")]).where(F.isnotnull("row")))
 
 
 def _grouped(
