@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homesift.llm.columns import beside_fields, boxed, document_key, unboxed
-from homesift.llm.tasks import Arrays, arrow_schema, as_batch, as_lists, per_text, share, valid_text
+from homesift.llm.tasks import Arrays, arrow_schema, as_batch, as_lists, per_text, share, store, valid_text
 from homesift.llm.words import LETTERS_AND_DIGITS, RollingHash, Words, plain, ranges
 from homesift.operators.skew import join_lookup, join_salted
 from homesift.sources.scratch import materialize, release
@@ -128,7 +128,7 @@ def _leaks(
     """Every row's ``key``, and for each key that leaks, its ``n_items`` and the ``best`` of them."""
     items = _excerpts(benchmark, *item_cols, tiling.min_match).dropDuplicates(["key"])
     items = materialize(items.selectExpr("key AS item", "seeds", "tokens AS item_tokens"), "benchmark-items")
-    rows = materialize(_excerpts(docs, id_col, text_col, tiling.min_match, _seed_filter(items)), "excerpts")
+    rows = store(_excerpts(docs, id_col, text_col, tiling.min_match, _seed_filter(items)), "excerpts")
     touched = rows.where("size(seeds) > 0")
     candidates = materialize(_candidates(touched, items, tiling), "leak-candidates")
 

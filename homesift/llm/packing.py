@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from homesift.columns import is_comparable
 from homesift.errors import DataError
 from homesift.llm.columns import boxed, named
+from homesift.llm.tasks import store
 from homesift.llm.tokens import Encoder, token_pieces
 from homesift.sources.scratch import materialize, release
 
@@ -66,7 +67,7 @@ def best_fit(
     """
     tie = F.xxhash64(*[named(name) for name, kind in pieces.dtypes if is_comparable(kind)])
     numbered = boxed(pieces, size=named(length_col).cast("long"), tie=tie, key=F.monotonically_increasing_id())
-    rows = materialize(numbered, "pieces")
+    rows = store(numbered, "pieces")
     waiting = rows.selectExpr("size", "true", "tie", "key", "bigint(NULL)", "bigint(NULL)").toDF(*_STATE)
     steps = [_range_sorted(waiting, _tasks(rows.count(), task_rows))]
     opened = 0

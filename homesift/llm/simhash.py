@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from homesift.llm.columns import beside_fields, boxed, document_key, unboxed
-from homesift.llm.tasks import Arrays, per_text, valid_text
+from homesift.llm.tasks import Arrays, per_text, store, valid_text
 from homesift.llm.trie_join import TASK_LEAVES, spanning_links
 from homesift.llm.words import LOWER_ASCII, Words, blocks, ranges
 from homesift.operators.components import connected_components
@@ -92,7 +92,7 @@ def _grouped(
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's ``key`` and ``fingerprint``, and the ``winner`` key of each fingerprint that is not alone."""
     hashed = per_text(partial(simhash, shingle_words=shingle_words), "fingerprint long")(valid_text(text_col))
-    rows = materialize(beside_fields(docs, hashed, key=document_key(id_col, text_col)), "fingerprints")
+    rows = store(beside_fields(docs, hashed, key=document_key(id_col, text_col)), "fingerprints")
     least = F.expr("min(struct(key.id IS NULL, key)) AS own")
     distinct = materialize(rows.groupBy("fingerprint").agg(least, F.count("*").alias("n")), "distinct-fingerprints")
 

@@ -16,9 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from homesift.llm.columns import text_of
+from homesift.session import configured
+from homesift.sources.scratch import materialize
 
 BATCH_BYTES = 1 << 20
 BATCH_ROWS = 2_048
+_TRANSFER_BYTES = 3_800_000
 
 Arrays = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -83,6 +86,12 @@ def per_batch(
     return df.mapInArrow(apply, schema)
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """``materialize`` a pass over texts, with Arrow batches so small that they add little to a worker's memory."""
+    with configured(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _TRANSFER_BYTES}):
+        return materialize(df, label)
+
+
 def small_batches(
     batches: Iterator[pa.RecordBatch], max_bytes: int = BATCH_BYTES, max_rows: int = BATCH_ROWS
 ) -> Iterator[pa.RecordBatch]:
