@@ -5,12 +5,14 @@ Samples follow a hash of each example, so they do not depend on how the rows are
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homesift.errors import DataError
+from homesift.sources.scratch import materialize, release
 
 MAX_LABELS = 1_000
 
@@ -35,16 +37,26 @@ def balanced_examples(labelled: DataFrame, max_examples: int, by: str = "text")
         raise DataError(f"a classifier takes at most {MAX_LABELS} distinct labels")
     quota = max(1, max_examples // max(1, len(totals)))
     # Thinning to about twice the quota first keeps most texts out of the shuffle.
-    share = F.lit(1.0)
-    if crowded := {label: (2 * quota + 50) / rows for label, rows in totals.items() if rows > 2 * quota + 50}:
-        shares = F.create_map(*[F.lit(value) for pair in crowded.items() for value in pair])
-        share = F.coalesce(F.try_element_at(shares, F.col("label")), share)
-    thinned = labelled.withColumn("lot", F.xxhash64(by)).where(F.col("lot") / 2.0**64 + 0.5 <= share)
-    distinct = thinned.dropDuplicates(["label", "lot"])
-    return Sample(first_of_each_label(distinct, quota), quota, totals)
+    wanted, drawn = 2 * quota + 50, labelled.withColumn("lot", F.xxhash64(by))
+    shares = {label: wanted / rows for label, rows in totals.items()}
+    while True:
+        thinned = drawn.where(F.col("lot") / 2.0**64 + 0.5 <= _of_label(shares))
+        distinct = materialize(thinned.dropDuplicates(["label", "lot"]), "examples")
+        cut = [label for label, share in shares.items() if share < 1]
+        found = Counter(dict(distinct.groupBy("label").count().collect() if cut else ()))
+        if not (short := [label for label in cut if found[label] < quota]):
+            return Sample(first_of_each_label(distinct, quota), quota, totals)
+        # These labels' rows are mostly copies, so they need a larger share.
+        shares |= {label: shares[label] * wanted / (found[label] + 1) for label in short}
+        release(distinct)
 
 
 def first_of_each_label(examples: DataFrame, count: int) -> DataFrame:
-    """The ``count`` examples of each label that drew the least lots."""
-    place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-    return examples.withColumn("place", place).where(F.col("place") <= count).drop("place")
+    """Of a bounded sample, the ``count`` examples of each label that drew the least lots."""
+    last = F.array_max(F.slice(F.sort_array(F.collect_list("lot")), 1, count))
+    return examples.where(F.col("lot") <= _of_label(dict(examples.groupBy("label").agg(last).collect())))
+
+
+def _of_label(values: dict) -> Column:
+    pairs = [F.lit(part) for pair in values.items() for part in pair]
+    return F.create_map(*pairs)[F.col("label")] if pairs else F.lit(0)

@@ -21,7 +21,6 @@ from homesift.llm.columns import beside_fields, boxed, named, unboxed
 from homesift.llm.examples import balanced_examples, first_of_each_label
 from homesift.llm.tasks import Arrays, per_batch, per_text, share, small_batches, valid_text
 from homesift.llm.words import LETTERS, SPACE, Words, blocks, plain
-from homesift.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.3
@@ -35,7 +34,10 @@ _CHARACTERS_PER_BLOCK = 1 << 16
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The n-grams of 1 to ``max_order`` characters of a text's lower-cased words, in 2**``bits`` buckets."""
+    """The n-grams of 1 to ``max_order`` characters of a text's lower-cased words, in 2**``bits`` buckets.
+
+    Texts of many megabytes can fill most buckets, and are told apart better with more bits.
+    """
 
     max_order: int = 5
     bits: int = 16
@@ -114,7 +116,7 @@ def fit_language_model(
     """
     labelled = docs.select(valid_text(text_col).alias("text"), named(label_col).cast("string").alias("label"))
     sample = balanced_examples(labelled, max_examples)
-    examples = materialize(sample.rows.where(F.col("text").rlike(r"\p{L}")), "language-examples")
+    examples = sample.rows.where(F.col("text").rlike(r"\p{L}"))
 
     def packed(batch: pa.RecordBatch) -> Arrays:
         bits = np.packbits(spectrum.presence(batch["text"]), axis=1)
@@ -125,7 +127,6 @@ def fit_language_model(
     languages = tuple(dict.fromkeys(label for label, _ in found))
     points = np.frombuffer(b"".join(bits for _, bits in found), np.uint8).reshape(-1, 1 << spectrum.bits - 3)
     coefficients = _regress(examples, spectrum, points, languages, ridge) if found else np.zeros((0, 0))
-    release(examples)
     return LanguageModel(spectrum, languages, points, coefficients)
 
 

@@ -28,6 +28,8 @@ CLASSES = 2
 MAX_EXAMPLES = 8_000
 
 _BYTES_PER_BLOCK = 1 << 16
+_PARAMETERS_PER_PAGE = 1 << 15
+_PAGE = "page long, values binary"
 # An example with fewer distinct features than this says less about any one of them.
 _FULL_BAG = 1_000
 # A correlation counts beyond this many standard errors, and if it rests on about this many examples.
@@ -171,12 +173,13 @@ def fit_subword_model(
             bags.update(zip(zip(batch["lot"].to_pylist(), batch["label"].to_pylist()), subwords.bags(batch["text"])))
         if order := sorted(bags):
             learned = descent.run([bags[key] for key in order], np.array([label for _, label in order]), buckets)
-            yield pa.record_batch({"parameters": [learned.tobytes()]})
+            pages = [learned[page].tobytes() for page in blocks(len(learned), _PARAMETERS_PER_PAGE)]
+            yield pa.record_batch({"page": range(len(pages)), "values": pages})
 
-    trained = shards.mapInArrow(train, "parameters binary").collect()
-    mean = np.zeros((buckets + CLASSES) * width + CLASSES, np.float32)
-    for row in trained:
-        mean += np.frombuffer(row.parameters, np.float32) / len(trained)
+    pages = shards.mapInArrow(train, _PAGE).groupBy("page").applyInArrow(_average, _PAGE).collect()
+    mean = np.frombuffer(b"".join(values for _, values in sorted(pages)), np.float32)
+    if not pages:
+        mean = np.zeros((buckets + CLASSES) * width + CLASSES, np.float32)
     embeddings, output, bias = np.split(mean, [buckets * width, -CLASSES])
     prior = np.log((totals + 1) / (drawn + 1))
     return SubwordModel(subwords, embeddings.reshape(-1, width), output.reshape(width, -1), bias + prior)
@@ -201,6 +204,11 @@ def classify(docs: DataFrame, model: SubwordModel, threshold: float, id_col: str
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _average(page: pa.Table) -> pa.Table:
+    mean = np.mean([np.frombuffer(values, np.float32) for values in sorted(page["values"].to_pylist())], axis=0)
+    return pa.table({"page": page["page"][:1], "values": [mean.tobytes()]})
+
+
 def _pace(bags: Sequence[Bag], labels: np.ndarray, buckets: int) -> np.ndarray:
     """A step size per bucket, large where having the bucket correlates with the label beyond chance.
 

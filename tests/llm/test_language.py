@@ -70,6 +70,11 @@ def test_a_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark):
     assert first == second and len({row.text for row in first}) == len(first) == 21
 
 
+def test_a_label_that_is_mostly_copies_still_fills_its_quota(spark):
+    rows = spark.range(5_000).selectExpr("string(least(id, 30)) AS text", "'xa' AS label")
+    assert balanced_examples(rows, 20).rows.count() == 20
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, ODD_ROWS)
     found = identify_languages(docs, model)
