@@ -189,6 +189,20 @@ EXAMPLES = {
         },
         [(SOUTH, "sale", 2, 80_000)],
     ),
+    "reconcile_scrape_runs": Example(
+        {
+            "scrape_runs": [(1, "p", 1), (2, "p", 2), (3, "p", 0), (4, "p", None), (5, "p", 0)],
+            "scrape_items": [(run, run, day(1), None) for run in (1, 1, 2, 2, 3, 6)],
+        },
+        [
+            (1, "p", 1, 1, 1, "complete"),
+            (2, "p", 2, 1, 1, "short"),
+            (3, "p", 0, 1, 0, "surplus"),
+            (4, "p", None, 0, 0, "open"),
+            (5, "p", 0, 0, 0, "complete"),
+            (6, None, None, 1, 0, "unlogged"),
+        ],
+    ),
     "duplicate_conflicts": Example(
         {
             "listings_raw": [
