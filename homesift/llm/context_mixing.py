@@ -53,8 +53,8 @@ _WINDOWS_PER_LEARNER = 400_000
 _BYTES_PER_UPDATE = 128
 _SLOTS_PER_PAGE = 1 << 16
 
-# A bucket of 16 slots holds the binary tree of one half of a byte. These are each value's four slots and bits.
-_PATHS = (16 + np.arange(16)[:, None]) >> np.arange(4, 0, -1)
+# A bucket of 16 slots holds the binary tree of one half of a byte. These are each byte's eight nodes and bits.
+_PATHS = np.hstack([(16 + half[:, None]) >> np.arange(4, 0, -1) for half in np.divmod(np.arange(256), 16)])
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1).astype(np.float32)
 _BITS_SO_FAR = (256 + np.arange(256)[:, None]) >> np.arange(8, 0, -1)
 
@@ -156,24 +156,25 @@ def _tally(windows: DataFrame, slots: int) -> np.ndarray:
     page_size = min(slots, _SLOTS_PER_PAGE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(slots, np.int64)
+        sums = np.zeros(2 * slots, np.int64)
         for batch in batches:
-            buckets, halves = _buckets(batch["window"].to_numpy(), slots)
-            np.add.at(cells, (buckets + halves).ravel(), np.tile(np.repeat(batch["n"].to_numpy(), 2), len(ORDERS)))
-        yield pa.record_batch({"cell": np.flatnonzero(cells), "n": cells[cells > 0]})
-
-    def as_trees(cells: pa.Table) -> pa.Table:
-        leaves, branches = np.zeros(page_size), np.zeros((16, 16, 2))
-        leaves[cells["cell"].to_numpy() % page_size] = cells["n"].to_numpy()
-        branches[np.arange(16)[:, None], _PATHS, _BITS[:16, 4:].astype(int)] = 1
-        tallies = (leaves.reshape(-1, 16) @ branches.reshape(16, -1)).reshape(-1, 2)
-        tallies *= _COUNT_LIMIT / np.maximum(tallies.sum(axis=1, keepdims=True), _COUNT_LIMIT)
-        return pa.table({"page": cells["page"][:1], "tallies": [tallies.astype(np.float16).tobytes()]})
-
-    cells = windows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    pages = cells.withColumn("page", F.expr(f"cell div {page_size}")).groupBy("page")
+            own, n = batch["window"].to_numpy(), np.repeat(batch["n"].to_numpy(), 8)
+            for cells in 2 * _slots(own, slots) + _BITS[_bytes(own)].astype(np.int8):
+                np.add.at(sums, cells.ravel(), n)
+        for page, own in enumerate(sums.reshape(-1, 2 * page_size)):
+            cells = np.flatnonzero(own).astype(np.int32)
+            yield pa.record_batch({"page": [page], "cells": [cells], "n": [own[cells]]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((page_size, 2))
+        for batch in batches:
+            np.add.at(sums.ravel(), batch["cells"].flatten().to_numpy(), batch["n"].flatten().to_numpy().astype(float))
+        sums *= _COUNT_LIMIT / np.maximum(sums.sum(axis=1, keepdims=True), _COUNT_LIMIT)
+        yield pa.record_batch({"page": batch["page"][:1], "tallies": [sums.astype(np.float16).tobytes()]})
+
+    pages = windows.mapInArrow(count, "page long, cells array<int>, n array<long>").groupBy("page")
     tallies = np.zeros((slots // page_size, page_size * 2), np.float16)
-    for page, values in pages.applyInArrow(as_trees, "page long, tallies binary").collect():
+    for page, values in pages.applyInArrow(add_up, "page long, tallies binary").collect():
         tallies[page] = np.frombuffer(values, np.float16)
     return tallies.reshape(slots, 2)
 
@@ -259,8 +260,12 @@ def _place_in_word(windows: np.ndarray) -> np.ndarray:
     return place
 
 
-def _buckets(windows: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first slot of the bucket for each order, window and half of its byte, and those halves."""
+def _slots(windows: np.ndarray, slots: int) -> np.ndarray:
+    """The slot of each order, window and bit of its byte.
+
+    Most contexts use only a few slots of their bucket. Each arranges its tree there by its own hash, so
+    that contexts which share a bucket seldom share a slot.
+    """
     orders, byte = np.array(ORDERS)[:, None], _bytes(windows)
     recent = (windows & (256**_HISTORY - 1)) >> 8 * (_HISTORY - orders)
     # A key is the context, three bits for its order, and five for the first half of the byte once that is known.
@@ -268,12 +273,7 @@ def _buckets(windows: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     keys = np.stack([contexts, contexts | (16 + (byte >> 4))], axis=-1).view(np.uint64)
     keys *= np.uint64(0x9E3779B97F4A7C15)
     keys >>= 65 - slots.bit_length()
-    return keys.view(np.int64) & ~15, np.column_stack([byte >> 4, byte & 15])
-
-
-def _slots(windows: np.ndarray, slots: int) -> np.ndarray:
-    buckets, halves = _buckets(windows, slots)
-    return np.repeat(buckets, 4, axis=2) + _PATHS.take(halves, axis=0).reshape(-1, 8)
+    return np.repeat(keys.view(np.int64), 4, axis=2) ^ _PATHS.take(byte, axis=0)
 
 
 def _opinions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

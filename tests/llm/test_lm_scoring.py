@@ -58,6 +58,23 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(scorer):
     assert (1 / (1 + np.exp(-odds))).prod(axis=1).sum() == pytest.approx(1)
 
 
+def test_tallies_equal_a_count_bit_by_bit(spark):
+    text, slots = f"{prose(3, 200)} é😀".encode(), 1 << 17
+    windows = [int.from_bytes(text[at : at + 6], "little") for at in range(len(text) - 5)]
+    expected = np.zeros((slots, 2))
+    for window, own in zip(windows, context_mixing._slots(np.array(windows), slots).swapaxes(0, 1)):
+        for (_, place), slot in np.ndenumerate(own):
+            expected[slot, window >> 47 - place & 1] += 1
+    table = spark.createDataFrame([(window, 1) for window in windows], "window long, n long").repartition(3)
+    assert np.array_equal(context_mixing._tally(table, slots), expected)
+
+
+def test_contexts_of_one_bucket_seldom_share_a_slot():
+    contexts = np.random.default_rng(0).integers(0, 1 << 40, 4_096)
+    roots = context_mixing._slots(contexts, 16 * 4_096)[-1, :, 0]
+    assert len(set(roots // 16)) < 0.7 * len(contexts) and len(set(roots)) > 0.95 * len(contexts)
+
+
 def test_familiar_text_is_cheaper_than_foreign_text_which_gets_cheaper_as_it_goes(scorer):
     familiar, foreign = prose(500, 200), prose(500, 200, "xb")
     own, other, twice = code_lengths(scorer, familiar, foreign, f"{foreign} {foreign}")
