@@ -16,13 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homesift.llm.columns import beside_fields, named
 from homesift.llm.examples import balanced_examples
 from homesift.llm.tasks import Arrays, per_text, share, small_batches, valid_text
 from homesift.llm.words import SPACE, Words, blocks, plain
+from homesift.sources.scratch import materialize, release
 
 CLASSES = 2
 MAX_EXAMPLES = 8_000
@@ -86,6 +87,10 @@ class Subwords:
                 if order > 1:
                     inside &= byte != SPACE
 
+    def bag_bound(self, text: Column) -> Column:
+        """The most buckets that a text's bag can have: each byte starts one n-gram per order, and a word or pair."""
+        return F.least((F.octet_length(text).cast("long") + 1) * (len(self.orders) + 1), F.lit(1 << self.bits))
+
     def bags(self, texts: pa.Array) -> list[Bag]:
         found = [owners << self.bits | buckets.astype(np.int64) for owners, buckets in self.features(texts)]
         cells, counts = np.unique(np.concatenate(found), return_counts=True)
@@ -96,14 +101,21 @@ class Subwords:
 
 @dataclass(frozen=True)
 class Descent:
-    """Stochastic gradient descent: each task takes ``steps`` over a shard of about ``shard_examples`` examples."""
+    """Stochastic gradient descent: each task takes ``steps`` over a shard of about ``shard_examples`` examples.
+
+    Long texts come in smaller shards, so that a task holds about ``shard_features`` at most, of 8 bytes each.
+    """
 
     dimensions: int = 8
     steps: int = 6_000
     rate: float = 2.0
     shard_examples: int = 1_500
+    shard_features: int = 30_000_000
     seed: int = 0
 
+    def shards(self, examples: int, features: int) -> int:
+        return max(1, math.ceil(examples / self.shard_examples), math.ceil(features / self.shard_features))
+
     def run(self, bags: Sequence[Bag], labels: np.ndarray, buckets: int) -> np.ndarray:
         """Minimise the cross-entropy. Returns the embeddings, output weights and biases, end to end."""
         random = np.random.default_rng(self.seed)
@@ -162,8 +174,11 @@ def fit_subword_model(
     totals = np.array([sample.totals.get(label, 0) for label in range(CLASSES)])
     drawn = np.minimum(totals, sample.quota)
     texts = docs.select(named(id_col).alias("id"), valid_text(text_col).alias("text"))
-    count = max(1, math.ceil(drawn.sum() / descent.shard_examples))
-    examples = texts.join(F.broadcast(sample.rows), "id").select("text", "label", F.xxhash64("text").alias("lot"))
+    examples = texts.join(F.broadcast(sample.rows), "id").select(
+        "text", "label", F.xxhash64("text").alias("lot"), subwords.bag_bound(F.col("text")).alias("features")
+    )
+    examples = materialize(examples, "labelled-texts")
+    count = descent.shards(drawn.sum(), examples.agg(F.sum("features")).first()[0] or 0)
     shards = examples.repartitionById(count, F.pmod("lot", F.lit(count)).cast("int"))
     buckets, width = 1 << subwords.bits, descent.dimensions
 
@@ -177,6 +192,7 @@ def fit_subword_model(
             yield pa.record_batch({"page": range(len(pages)), "values": pages})
 
     pages = shards.mapInArrow(train, _PAGE).groupBy("page").applyInArrow(_average, _PAGE).collect()
+    release(examples)
     mean = np.frombuffer(b"".join(values for _, values in sorted(pages)), np.float32)
     if not pages:
         mean = np.zeros((buckets + CLASSES) * width + CLASSES, np.float32)

@@ -6,8 +6,8 @@ import pytest
 
 from homesift.llm import jobs
 from homesift.llm.quality import QUALITY_SUBWORDS, fit_quality_model, score_quality
-from homesift.llm.subwords import Subwords
-from homesift.llm.toxicity import fit_toxicity_model, score_toxicity
+from homesift.llm.subwords import Descent, Subwords, fit_subword_model
+from homesift.llm.toxicity import TOXICITY_SUBWORDS, fit_toxicity_model, score_toxicity
 from homesift.llm.words import AS_WRITTEN
 from homesift.sources.dataset import Dataset
 from tests.llm.texts import ODD_ROWS, documents, ids, prose
@@ -51,6 +51,23 @@ def test_unseen_misspellings_of_an_insult_are_toxic(spark):
     assert ids(score_toxicity(asked, model).where("predicted = 1")) == [1, 2, 3, 4]
 
 
+def test_long_texts_are_learned_in_shards_that_fit_a_task(spark):
+    class Frugal(Descent):
+        def run(self, bags, labels, buckets):
+            if sum(len(bag.buckets) for bag in bags) > self.shard_features:
+                raise MemoryError
+            return super().run(bags, labels, buckets)
+
+    # 'grobnitz' stands in for an insult.
+    docs = documents(spark, [(n, f"{prose(n, 200)} {'grobnitz ' * 8 * (n % 2)}") for n in range(320)])
+    labels = spark.range(300).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    descent = Frugal(steps=1_000, shard_features=250_000)
+    model = fit_subword_model(docs, labels, "toxic", TOXICITY_SUBWORDS, descent=descent)
+    assert ids(score_toxicity(docs, model).where("doc_id >= 300 AND predicted = 1")) == list(range(301, 320, 2))
+    bags = TOXICITY_SUBWORDS.bags(docs.where("doc_id < 300").toArrow()["text"].combine_chunks())
+    assert sum(len(bag.buckets) for bag in bags) > descent.shard_features
+
+
 @pytest.mark.parametrize("label", CLASSIFIERS)
 def test_odd_rows_teach_and_score_like_the_mean_of_their_vectors(spark, label):
     (fit, score), docs = CLASSIFIERS[label], documents(spark, ODD_ROWS)
