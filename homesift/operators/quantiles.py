@@ -3,7 +3,8 @@
 Spark's ``median`` holds all distinct values of a group in the memory of a single task, and a
 ranking window sorts the whole group in one. Here values are first counted in narrow logarithmic
 buckets. Running totals over a group's few thousand buckets tell which ranks each bucket covers,
-and values are only ever ordered inside a bucket.
+and values are only ever ordered inside a bucket. On large inputs, the buckets that hold a quantile
+are counted once more in far narrower slices, and only the slices that hold it are ordered.
 """
 
 from __future__ import annotations
@@ -13,13 +14,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homesift.session import COARSE_QUANTILE_BYTES, source_bytes
+
 # A bucket spans about a thousandth of its values' magnitude.
 _BUCKETS_PER_E_FOLD = 1024
+# A power of two, so that no rounding lets a slice straddle two buckets.
+_SLICES_PER_BUCKET = 1 << 16
 
 
-def value_bucket(value: Column) -> Column:
+def value_bucket(value: Column, per_e_fold: int = _BUCKETS_PER_E_FOLD) -> Column:
     """A number that never falls as the value rises. Nulls share the bucket of zero."""
-    scaled = F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD
+    scaled = F.signum(value) * F.log1p(F.abs(value)) * per_e_fold
     return F.coalesce(F.floor(scaled), F.lit(0))
 
 
@@ -47,13 +52,15 @@ def exact_quantiles(
     # Where each quantile lies among a group's `size` sorted values, counted from 0.
     positions = {name: f"({q!r}D * (size - 1))" for name, q in quantiles.items()}
     wanted = " OR ".join(f"start <= ceil({at}) AND floor({at}) < stop" for at in positions.values())
-    targets = _bucket_ranks(counts, groups).where(f"size = 0 OR {wanted}")
+    is_target = F.expr(f"size = 0 OR {wanted}")
+    candidates = counts.join(_bucket_ranks(counts, groups).where(is_target), ["part", "bucket"])
+    if source_bytes(df) > COARSE_QUANTILE_BYTES.of(df.sparkSession):
+        candidates = _target_slices(candidates, is_target)
 
     in_bucket = Window.partitionBy("grp", "bucket").orderBy(F.asc_nulls_last("value"))
     passed = F.sum("copies").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        counts.join(targets, ["part", "bucket"])
-        .repartition("grp")
+        candidates.repartition("grp")
         .withColumn("stop", F.col("start") + passed)
         .groupBy("grp", "size")
         .agg(
@@ -91,6 +98,20 @@ def _bucket_ranks(counts: DataFrame, groups: Sequence[Column] | None) -> DataFra
     )
 
 
+def _target_slices(candidates: DataFrame, is_target: Column) -> DataFrame:
+    """Of the values of some buckets, those whose slice covers a wanted rank. The slice becomes their bucket."""
+    sliced = candidates.withColumn("slice", value_bucket(F.col("value"), _BUCKETS_PER_E_FOLD * _SLICES_PER_BUCKET))
+    targets = (
+        sliced.groupBy("grp", "size", "bucket", "start", "slice")
+        .agg(F.expr("sum(if(value IS NULL, 0, copies)) AS n_values"))
+        .withColumn("stop", F.expr("start + sum(n_values) OVER (PARTITION BY grp, bucket ORDER BY slice)"))
+        .withColumn("start", F.expr("stop - n_values"))
+        .where(is_target)
+        .select("grp", "slice", "start")
+    )
+    return sliced.drop("bucket", "start").join(targets, ["grp", "slice"]).withColumnRenamed("slice", "bucket")
+
+
 def _value_at(position: str) -> Column:
     """Over values whose ``copies`` end before rank ``stop``: the one at a possibly fractional position."""
     low, high = (

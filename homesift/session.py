@@ -22,6 +22,7 @@ class Limit(NamedTuple):
 BROADCAST_ROWS = Limit("spark.homesift.broadcastRows", 500_000)
 HOT_KEY_ROWS = Limit("spark.homesift.hotKeyRows", 100_000)
 TASK_EDGES = Limit("spark.homesift.taskEdges", 200_000)
+COARSE_QUANTILE_BYTES = Limit("spark.homesift.coarseQuantileBytes", 1 << 30)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -45,6 +46,12 @@ def fits_broadcast(df: DataFrame, at_most: DataFrame | int | None = None) -> boo
     return (bound if isinstance(bound, int) else bound.count()) <= BROADCAST_ROWS.of(df.sparkSession)
 
 
+def source_bytes(df: DataFrame) -> int:
+    """The stored size of all tables that a DataFrame reads, without running it. An unknown size is huge."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
+
+
 def build_session(
     name: str = "homesift", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

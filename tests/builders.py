@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift import columns as C
-from homesift.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES
+from homesift.session import BROADCAST_ROWS, COARSE_QUANTILE_BYTES, HOT_KEY_ROWS, TASK_EDGES
 
-TINY_LIMITS = {BROADCAST_ROWS.key: 2, HOT_KEY_ROWS.key: 40, TASK_EDGES.key: 10}
+TINY_LIMITS = {BROADCAST_ROWS.key: 2, HOT_KEY_ROWS.key: 40, TASK_EDGES.key: 10, COARSE_QUANTILE_BYTES.key: 0}
 
 START = datetime(2025, 1, 6)
 

@@ -7,7 +7,8 @@ import pytest
 from homesift.catalog import jobs
 from homesift.operators.regions import with_region
 from homesift.plans.views import Views
-from homesift.session import BROADCAST_ROWS, configured
+from homesift.session import BROADCAST_ROWS, COARSE_QUANTILE_BYTES, configured
+from tests.compare import assert_same_rows
 
 
 def final_plan(df, capsys):
@@ -40,6 +41,15 @@ def test_adverts_are_scanned_and_shuffled_once_without_their_long_texts(spark, s
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|percentile", plan)
 
 
+@pytest.mark.parametrize("name", ["regional_price_report", "rolling_median_prices", "price_map_grid"])
+def test_slicing_the_buckets_of_medians_adds_no_scan_and_changes_no_row(spark, sample_dir, capsys, name):
+    with configured(spark, {COARSE_QUANTILE_BYTES.key: 0}):
+        sliced = jobs()[name](spark, sample_dir)
+    plan = final_plan(sliced, capsys)
+    assert "slice#" in plan and plan.count("FileScan parquet [id#") == 1
+    assert_same_rows(sliced.collect(), jobs()[name](spark, sample_dir).collect())
+
+
 @pytest.mark.parametrize("name", ["stage_verification", "consolidate_scrapes"])
 def test_one_aggregation_per_id_is_the_only_scan_and_shuffle_of_adverts(spark, sample_dir, capsys, name):
     plan = final_plan(jobs()[name](spark, sample_dir), capsys)

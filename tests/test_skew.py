@@ -9,11 +9,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from homesift.operators import quantiles
 from homesift.operators.components import connected_components
 from homesift.operators.quantiles import exact_quantiles, value_ranks
 from homesift.operators.skew import SALT, HotKeys, join_lookup
 from homesift.operators.timelines import along_timelines, nearest, total
-from homesift.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES, configured
+from homesift.session import BROADCAST_ROWS, COARSE_QUANTILE_BYTES, HOT_KEY_ROWS, TASK_EDGES, configured
 from tests.compare import assert_same_rows
 
 _VALUES = st.none() | st.sampled_from([0.0, 100.0, 100.000001, 100.01]) | st.integers(-(10**9), 10**9).map(float)
@@ -37,7 +38,19 @@ def test_quantiles_are_exact(spark, rows):
         values = [value for value in group if value is not None]
         figures = [np.mean(values), *np.quantile(values, list(fractions.values()))] if values else [None] * 5
         expected.append((key, len(group), *figures))
-    assert_same_rows(exact_quantiles(df, ["key"], F.col("value"), fractions).collect(), expected)
+    for limit in (0, 1 << 70):
+        with configured(spark, {COARSE_QUANTILE_BYTES.key: limit}):
+            assert_same_rows(exact_quantiles(df, ["key"], F.col("value"), fractions).collect(), expected)
+
+
+def test_of_a_crowded_bucket_only_the_slices_at_the_quantiles_are_ordered(spark, tiny_limits, monkeypatch):
+    slices, ordered = quantiles._target_slices, []
+    monkeypatch.setattr(quantiles, "_target_slices", lambda *given: ordered.append(slices(*given)) or ordered[-1])
+    crowd = spark.range(100_000).selectExpr("id % 7 AS key", "50000 + id / 8192 AS value")
+    everything = [F.struct(F.lit("all").alias("key"))]
+    found = exact_quantiles(crowd, ["key"], F.col("value"), {"q1": 0.25, "median": 0.5}, everything).first()
+    assert (found.n, found.q1, found.median) == (100_000, 50_000 + 24_999.75 / 8192, 50_000 + 49_999.5 / 8192)
+    assert ordered[0].count() < 30
 
 
 def test_ranks_count_ties_and_values_of_one_bucket(spark):
