@@ -44,6 +44,8 @@ _PRIOR = 0.05
 _UNIT = 1 / 512
 _KNOTS = 25
 _GATES = (_HISTORY + 1) * 8 * 4 * 4
+# The second mixer's inputs: the orders, an idle one that makes rows fill whole cache lines, and the map.
+_TEXT_INPUTS = len(ORDERS) + 2
 _MIXER_RATE = 0.05
 _TEXT_RATE = 3e-4
 # Unfamiliar text has steep slopes. Larger steps than this would make its weights swing.
@@ -111,7 +113,7 @@ class ContextModel:
     def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text takes, and its bytes: a space after every word, then ``END``."""
         stream, starts, sizes = _stream(words)
-        weights = np.tile(np.float32([*[0] * len(ORDERS), 1]), (len(sizes), 1))
+        weights = np.tile(np.eye(_TEXT_INPUTS, dtype=np.float32)[-1], (len(sizes), 1))
         bits = np.zeros(len(sizes))
         for block in blocks(sizes.max(), BLOCK_BYTES):
             lengths = np.clip(sizes - block.start, 0, BLOCK_BYTES)
@@ -122,11 +124,16 @@ class ContextModel:
     def _evidence(self, windows: np.ndarray) -> np.ndarray:
         """For each bit of each window, the log-odds of its actual value by every order and by the map.
         One more row of zeros stands for no byte."""
-        evidence = np.zeros((len(windows) + 1, 8, len(ORDERS) + 1), np.int16)
+        # Arrow's pool aligns the rows, and hands the same pages to batch after batch.
+        memory = pa.allocate_buffer((len(windows) + 1) * 8 * _TEXT_INPUTS * np.int16().nbytes)
+        evidence = np.frombuffer(memory, np.int16).reshape(-1, 8, _TEXT_INPUTS)
+        evidence[-1] = 0
         for block in blocks(len(windows), 2_048):
             seen = self.mixer.forecast(self.opinions.take(_slots(windows[block], len(self.opinions))), windows[block])
             towards = (2 * _BITS.take(_bytes(windows[block]), axis=0) - 1) / _UNIT
-            for column, odds in enumerate([*seen.inputs, np.clip(seen.refined, -20, 20)]):
+            evidence[block] = 0
+            evidence[block, :, -1] = np.clip(seen.refined, -20, 20) * towards
+            for column, odds in enumerate(seen.inputs):
                 evidence[block, :, column] = odds * towards
         return evidence
 
@@ -224,7 +231,7 @@ def _code_adaptively(evidence: np.ndarray, codes: np.ndarray, lengths: np.ndarra
     for step, going in enumerate(np.searchsorted(-strides[longest_first], -np.arange(strides.max())).tolist()):
         for texts in blocks(going, 32):
             inputs = evidence.take(codes[first[texts] + step], axis=0).astype(np.float32)
-            inputs = inputs.reshape(len(inputs), -1, len(ORDERS) + 1)
+            inputs = inputs.reshape(len(inputs), -1, _TEXT_INPUTS)
             against = np.exp(np.clip(inputs @ (own[texts] * -_UNIT), -30, 30))
             nats[texts] += np.log(1 + against).sum(axis=(1, 2))
             slope = inputs.transpose(0, 2, 1) @ (against / (1 + against)) * _UNIT
