stream_live_market: keep advert state in a Spark aggregate

Symptom: The live market spent almost all of its CPU in Python workers.
Evidence: Python took 13,596 of 14,489 CPU seconds per GB on 240,000 updates, because the state step built pandas frames once per advert and batch.
Fix: Rank each batch with Arrow, many adverts at a time, and keep an advert's two highest updates in a streaming aggregate. The state layout changes, so an existing job needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3537 -> 505 s, shuffle 0.07 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 99 -> 7 s, peak JVM execution memory of a task 69 -> 36 MB; at 6 GB of input CPU 18690 -> 1167 s, shuffle 0.40 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 555 -> 14 s, peak JVM execution memory of a task 76 -> 84 MB; with hot keys, at 1 GB of input CPU 3477 -> 534 s, shuffle 0.07 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 89 -> 7 s, peak JVM execution memory of a task 69 -> 36 MB.

@@ -64,16 +64,16 @@ class StreamJob(ABC):
         settings = {key: self.spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = state_partitions
-        prepared = self.prepare(feed)
-        writer = (
-            (track_arrivals(prepared, self.once_by) if self.once_by else prepared)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self._write_once)
-        )
         with configured(self.spark, settings):
-            return writer.start()
+            prepared = self.prepare(feed)
+            return (
+                (track_arrivals(prepared, self.once_by) if self.once_by else prepared)
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.output}/checkpoint")
+                .trigger(**(trigger or {"availableNow": True}))
+                .foreachBatch(self._write_once)
+                .start()
+            )
 
     def replay(self, data_dir: str, batches: int = 3, in_place: bool = False) -> DataFrame:
         """Run the job over its stored source table, from where it stopped, and return the settled result."""

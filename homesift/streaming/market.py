@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.internal import InternalFunction
 
 from homesift import columns as C
 from homesift.functions.checks import has_point, is_missing
@@ -26,6 +27,9 @@ from homesift.streaming.job import StreamJob
 
 _GROUP = ("kraj", "offer_type")
 
+# A task ranks the updates of a batch in this many buckets of adverts, and holds one bucket at a time.
+_BUCKETS_PER_TASK = 64
+
 
 class FeedQuality(StreamJob):
     """Late arrivals and missing values per day of change, under ``output/daily``."""
@@ -106,8 +110,9 @@ class LiveMarket(StreamJob):
     """Count and mean price of the homes on offer per region, under ``output/summary``.
 
     Streaming aggregates cannot take a row back, but a replaced or deleted advert must leave its
-    group. So each advert's deciding update is kept as its state, and a batch subtracts what its
-    adverts contributed before and adds what they contribute now.
+    group. So each batch enters one update per advert, and the advert's state is the two that rank
+    highest. If a batch's own update comes first, the second is the one it replaces, whose share
+    of the totals is subtracted.
     """
 
     source_table = "listing_updates"
@@ -127,15 +132,21 @@ class LiveMarket(StreamJob):
             C.ID,
             epoch_micros(F.col("changed_at")).alias("micros"),
             "update_id",
-            F.when(is_live, F.to_json(F.struct(*_GROUP, "ppm"))).otherwise("").alias("share"),
+            F.when(is_live, F.struct(*_GROUP, "ppm")).alias("share"),
         )
-        contenders = updates.mapInPandas(_deciding_per_chunk, updates.schema).groupBy(C.ID)
-        state = "micros long, update_id long, share string"
-        return contenders.applyInPandasWithState(_replace_share, "share string, n long", state, "update", "NoTimeout")
+        # In a stream this is the time of the batch, and the same again if the batch is repeated after a stop.
+        this_batch = F.current_timestamp()
+        entry = F.struct("micros", "update_id", "share", this_batch.alias("batch"))
+        entries = _deciding_per_batch(updates).select(C.ID, entry.alias("entry"))
+        # Unlike collect_list, this keeps the state from growing with an advert's history.
+        top_two = InternalFunction.collect_top_k(F.col("entry"), num=2, reverse=False)
+        ranked = entries.groupBy(C.ID).agg(top_two.alias("top"))
+        first, second = F.get("top", 0), F.get("top", 1)
+        return ranked.where(first.batch == this_batch).select(second.share.alias("old"), first.share.alias("new"))
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        share = F.from_json("share", "kraj string, offer_type string, ppm decimal(38,6)")
-        shares = batch.where("share <> ''").select(share.alias("share"), "n").select("share.*", "n")
+        signed = batch.selectExpr("stack(2, old, -1L, new, 1L) AS (share, n)")
+        shares = signed.where("share IS NOT NULL").select("share.*", "n")
         _add_to_totals(self.summary, shares.selectExpr(*_GROUP, "n", "if(n > 0, ppm, -ppm) AS total"), _GROUP, tag)
 
     def result(self) -> DataFrame:
@@ -163,22 +174,25 @@ def stream_live_market(
     return LiveMarket(spark, Dataset(spark, data_dir).territory, output, rules).replay(data_dir, in_place=in_place)
 
 
+def _deciding_per_batch(updates: DataFrame) -> DataFrame:
+    """Exactly one update for each advert of a batch. Streams allow no window, and an aggregate would span batches."""
+    buckets = _BUCKETS_PER_TASK * int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    contenders = updates.mapInArrow(_deciding_per_chunk, updates.schema)
+    return contenders.groupBy(F.pmod(F.xxhash64(C.ID), F.lit(buckets))).applyInArrow(_deciding, updates.schema)
+
+
 @runs_in_tasks
-def _deciding_per_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out a busy advert's updates before they are shuffled to its state."""
+def _deciding_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a busy advert's updates before they are shuffled."""
     for chunk in chunks:
-        yield chunk.sort_values(["micros", "update_id"]).drop_duplicates("id", keep="last")
+        yield from _deciding(pa.table(chunk)).to_batches()
 
 
 @runs_in_tasks
-def _replace_share(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """If an update outranks the advert's state, take back the old share and give the new. '' is no share."""
-    latest = max(row for chunk in chunks for row in zip(chunk["micros"], chunk["update_id"], chunk["share"]))
-    if not state.exists or latest > state.get:
-        before = state.get[-1] if state.exists else ""
-        state.update(latest)
-        if before != latest[-1]:
-            yield pd.DataFrame({"share": [before, latest[-1]], "n": [-1, 1]})
+def _deciding(updates: pa.Table) -> pa.Table:
+    """The update of each advert that outranks its others."""
+    ranked = updates.sort_by([("micros", "descending"), ("update_id", "descending")])
+    return ranked.take(pc.index_in(ranked["id"].unique(), ranked["id"]))
 
 
 def _add_to_totals(table: VersionedTable, terms: DataFrame, keys: Sequence[str], tag: str) -> None:

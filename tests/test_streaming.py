@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from homesift import DataError
+from homesift.session import configured
 from homesift.sources.dataset import Dataset
 from homesift.sources.tables import read_table
 from homesift.streaming import alerts, items, listings, market
@@ -107,6 +108,34 @@ def test_very_late_updates_are_set_aside_once(spark, tmp_path):
     assert [row.update_id for row in read_table(spark, f"{job.output}/late").collect()] == [2]
 
 
+def test_live_adverts_are_replaced_once_by_several_repeated_or_late_updates(spark, tmp_path):
+    job = market.LiveMarket(spark, frame(spark, TERRITORY, "territory"), str(tmp_path / "out"))
+
+    def live_after(*updates):
+        with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 1}):
+            return {row.kraj: (row.n_live, row.mean_ppm) for row in deliver(job, tmp_path / "feed", updates)}
+
+    region, unplaced = "JIHOMORAVSKÝ KRAJ", {None: (1, 100_000)}
+    first = [update(1, "a", day=1), update(2, "", day=1, district=None)]
+    ignored = [update(3, None, day=1), update(4, "a", 9, "DELETE"), update(5, "b", day=1, offer=None, price=None)]
+    assert live_after(*first, *first, *ignored) == {region: (1, 100_000), **unplaced}
+    newer = [update(number, "a", day, price=number * 500_000) for number, day in ((8, 3), (9, 2), (7, 3))]
+    assert live_after(*newer) == {region: (1, 80_000), **unplaced}
+    assert live_after(*newer, *first) == live_after(update(10, "a", 2.5, "delete")) == {region: (1, 80_000), **unplaced}
+    assert live_after(update(11, "a", 5, "delete")) == live_after() == unplaced
+    assert live_after(update(12, "a", day=4), update(13, "", day=4, area=None)) == {}
+
+
+def test_the_state_of_a_live_advert_is_an_aggregate_that_does_not_grow_with_its_updates(spark, tmp_path):
+    job, sizes = market.LiveMarket(spark, frame(spark, TERRITORY, "territory"), str(tmp_path / "out")), []
+    for day, count in enumerate((1, 1, 500)):
+        query = run_batch(job, tmp_path / "feed", [update(1_000 * day + number, "a", day) for number in range(count)])
+        assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+        (kept,) = spark.read.format("statestore").load(f"{job.output}/checkpoint").collect()
+        sizes.append(len(kept.value.buf))
+    assert sizes[1] == sizes[2]
+
+
 def write_feed(folder, *files):
     """One file per list of update ids, of which only those that are new or different are written."""
     (folder / "listing_updates").mkdir(exist_ok=True)
