@@ -6,13 +6,17 @@ A join at the full search radius would pair every home of a city with every othe
 2. Along a Z-order curve, the next few homes give each site a radius that surely holds enough.
 3. Each site searches the grid whose cells are about as wide as its own radius. Dense areas thus
    search fine cells and sparse areas coarse ones, and a site meets a few dozen homes on average.
-4. Sites in a crowd within one metre, where distances no longer differ, are left to ``crowds``.
+4. The curve is cut into stretches. A task gets the sites of a stretch and the homes they can reach,
+   each once, so that neither cells nor pairs are shuffled.
+5. Sites in a crowd within one metre, where distances no longer differ, are left to ``crowds``.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,20 +25,25 @@ from homesift import columns as C
 from homesift.functions.geo import METRES_PER_DEGREE, distance_m, metres_per_lon_degree
 from homesift.operators.crowds import least_ids_at_zero_metres
 from homesift.operators.dedup import first_rows
-from homesift.operators.skew import join_lookup, join_salted
+from homesift.operators.skew import HotKeys, join_lookup, join_salted
 from homesift.operators.typed import having
 from homesift.rules import DEFAULT_RULES, Box, Rules
 from homesift.sources.scratch import materialize
 
 _SITE = ["market", "lat", "lon"]
-_CELL = ["market", "level", "y", "x"]
+_CELL = ["y", "x", "level", "market", "stretch"]
+_REGION = ["market", "y", "x"]
 _SPOT = ["market", "spot_y", "spot_x"]
+_VALUATION = [C.ID, "n_comparables", "nearest_id", "farthest_m", "estimated_price"]
+
+# The curve has a stretch for every so many homes, which bounds what a task sorts however large the input is.
+_HOMES_PER_STRETCH = 16_000
 
 # The cells of level n are 4**n metres wide. A site searches the first level that exceeds its radius.
 _SIDE_M = "shiftleft(1L, 2 * level)"
 _LEVEL = "if(radius = 0, 0, length(conv(radius, 10, 4)))"
 
-# Candidates are offered on the levels that are searched within squares of this side.
+# What a stretch searches on each level is summed up as one bounding box per square of this side.
 _REGION_M = 4**7
 
 # How far beyond a whole number of metres a distance can be and still round to it.
@@ -99,52 +108,41 @@ def value_by_comparables(
         "valued-homes",
     )
     # A site needs one neighbour more than k, because each home skips itself.
-    eligible = first_rows(homes.drop("area"), _SITE, [C.ID], k + 1)
-    candidates = materialize(_with_search_radius(eligible, plane, k, radius_m), "comparable-candidates")
+    eligible = first_rows(homes, _SITE, [C.ID], k + 1)
+    stretches = max(math.ceil(homes.count() / _HOMES_PER_STRETCH), homes.sparkSession.sparkContext.defaultParallelism)
+    curve = materialize(_with_search_radius(eligible, plane, k, radius_m, stretches), "comparable-candidates")
 
-    sites, in_crowds = candidates.where("radius IS NOT NULL"), None
-    levels, is_crowded = candidates.selectExpr(f"collect_set({_LEVEL})", "any(is_crowded)").first()
+    sites, candidates = curve.where("radius IS NOT NULL"), curve.select(*_SITE, C.ID, "ppm", "is_crowded")
+    is_crowded = not candidates.where("is_crowded").isEmpty()
     if is_crowded:
         sites, in_crowds = _split_off_crowds(sites, candidates, plane, k)
-    probes = _probes(sites, plane)
-    entries = _entries(candidates, probes, plane, max(levels, default=0))
+    offered = _within_reach(candidates, sites, plane, max(radius_m, _REGION_M))
+    first_home = [C.ID, "stretch", *_SITE, "area", "is_shared"]
+    found = [_nearest(pairs, first_home, k) for pairs in _pairs(sites, offered, plane, stretches)]
+
+    # A home that has its site to itself is finished here. Only shared sites are joined back to their homes.
+    to_share = F.when(F.col("is_shared"), F.struct(*_SITE, "near")).alias("shared")
+    valued = materialize(_with_value(reduce(DataFrame.union, found), k).select(*_VALUATION, to_share), "valued-sites")
+    shared = valued.where("shared IS NOT NULL").select("shared.*")
+    if is_crowded:
+        shared = shared.unionByName(_nearest(in_crowds, _SITE, k))
+    sharing = _with_value(join_salted(homes, shared, _SITE), k)
+    return valued.where("shared IS NULL").select(*_VALUATION).union(sharing.select(*_VALUATION))
 
-    distance = distance_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-    # Spark estimates an exploded table at the size of its source, and must not broadcast it on that ground.
-    pairs = (
-        join_salted(entries, probes.hint("merge"), _CELL)
-        .where(F.expr(f"abs(lat - other_lat) * {METRES_PER_DEGREE} <= radius + 1") & (distance <= F.col("radius")))
-        .select(*_SITE, distance.alias("metres"), C.ID, "ppm")
-    )
-    neighbours = (
-        first_rows(pairs.unionByName(in_crowds) if is_crowded else pairs, _SITE, ["metres", C.ID], k + 1)
-        .groupBy(*_SITE)
-        .agg(F.expr("sort_array(collect_list(struct(metres, id, ppm))) AS near"))
-    )
-    return (
-        join_salted(homes, neighbours, _SITE)
-        .withColumn("near", F.expr(f"slice(filter(near, other -> other.id <> id), 1, {k:d})"))
-        .withColumns({"n": F.size("near"), "prices": F.sort_array("near.ppm")})
-        .selectExpr(
-            C.ID,
-            "n AS n_comparables",
-            "get(near, 0).id AS nearest_id",
-            "get(near, n - 1).metres AS farthest_m",
-            "(get(prices, int((n - 1) div 2)) + get(prices, int(n div 2))) / 2 * area AS estimated_price",
-        )
-    )
 
+def _with_search_radius(candidates: DataFrame, plane: _Plane, k: int, radius_m: int, stretches: int) -> DataFrame:
+    """Add each candidate's ``stretch``, and ``is_crowded``, which holds for some candidate of each crowded spot.
 
-def _with_search_radius(candidates: DataFrame, plane: _Plane, k: int, radius_m: int) -> DataFrame:
-    """Add a ``radius`` that holds ``k`` other candidates, for the first candidate of each site, and
-    ``is_crowded``, which holds for some candidate of each crowded spot."""
-    is_first = F.row_number().over(Window.partitionBy(*_SITE).orderBy(C.ID)) == 1
+    The first candidate of a site gets a ``radius`` that holds ``k`` others, and ``is_shared`` if the site has a second.
+    """
+    by_id = Window.partitionBy(*_SITE).orderBy(C.ID)
+    in_site = {"is_first": F.row_number().over(by_id) == 1, "is_shared": F.lead(C.ID).over(by_id).isNotNull()}
     # Reading a number's binary digits in base 4 puts a zero bit between each two of them.
     z = F.expr("bigint(conv(bin(spot_y), 4, 10)) * 2 + bigint(conv(bin(spot_x), 4, 10))")
     curve = (
-        candidates.withColumns({"is_first": is_first, **plane.spot()})
+        candidates.withColumns({**in_site, **plane.spot()})
         .withColumn("z", z)
-        .repartitionByRange("market", "z", C.ID)
+        .repartitionByRange(stretches, "market", "z", C.ID)
         .withColumn("stretch", F.spark_partition_id())
     )
     along = Window.partitionBy("stretch", "market").orderBy("z", C.ID)
@@ -156,29 +154,106 @@ def _with_search_radius(candidates: DataFrame, plane: _Plane, k: int, radius_m:
     return (
         curve.withColumn("point", F.struct("lat", "lon"))
         .withColumns({**around, "is_crowded": crowded})
-        .selectExpr(*candidates.columns, radius, "is_crowded")
+        .selectExpr(*candidates.columns, radius, "stretch", "is_shared", "is_crowded")
     )
 
 
-def _probes(candidates: DataFrame, plane: _Plane) -> DataFrame:
-    """Each site once per cell that its radius reaches, on its own level."""
-    probes = candidates.where("radius IS NOT NULL").withColumn("level", F.expr(_LEVEL))
-    side, reach = F.expr(_SIDE_M), F.col("radius") + _ROUNDING_M
+def _searched_boxes(sites: DataFrame, plane: _Plane, region_m: int) -> DataFrame:
+    """Per stretch and region: the ``boxes`` around what its sites reach on each level, and the ``box`` around all."""
+    north, east, reach = plane.north(), plane.east(), F.col("radius") + _ROUNDING_M
+    reached = _with_reached_cells(sites, plane, F.lit(region_m)).withColumns(
+        {"south": north - reach, "north": north + reach, "west": east - reach, "east": east + reach}
+    )
+    ends = {"south": F.min, "north": F.max, "west": F.min, "east": F.max}
+    edges = [end(edge).alias(edge) for edge, end in ends.items()]
+    return (
+        reached.groupBy("stretch", *_REGION, F.expr(_LEVEL).alias("level"))
+        .agg(*edges)
+        .groupBy("stretch", *_REGION)
+        .agg(F.struct(*edges).alias("box"), F.collect_list(F.struct("level", *ends)).alias("boxes"))
+    )
+
+
+def _within_reach(candidates: DataFrame, sites: DataFrame, plane: _Plane, region_m: int) -> DataFrame:
+    """Each candidate once per stretch whose sites may reach it, with the ``levels`` on which they may."""
+
+    def holds(box: Column) -> Column:
+        return F.col("north").between(box.south, box.north) & F.col("east").between(box.west, box.east)
+
+    searched = materialize(_searched_boxes(sites, plane, region_m), "searched-boxes")
+    placed = candidates.withColumns({"north": plane.north(), "east": plane.east()})
+    regions = placed.withColumns({"y": F.floor(F.col("north") / region_m), "x": F.floor(F.col("east") / region_m)})
+    return (
+        join_lookup(regions, searched, _REGION, "inner", at_most=searched.select(F.explode("boxes")))
+        .where(holds(F.col("box")))
+        .select("stretch", F.filter("boxes", holds).level.alias("levels"), *_SITE, C.ID, "ppm")
+    )
+
+
+def _pairs(sites: DataFrame, offered: DataFrame, plane: _Plane, stretches: int) -> Iterator[DataFrame]:
+    """Each site with the candidates within its radius, in one or two parts that share no site."""
+    if hot := HotKeys.find(offered, ["stretch"]):
+        # A stretch beside a dense area can reach more homes than one task should get, and is spread by cell.
+        (sites, hot_sites), (offered, hot_offered) = hot.split(sites), hot.split(offered)
+        yield _within_radius(join_salted(_entries(hot_offered, plane), _probes(hot_sites, plane), _CELL))
+    # Tables that are partitioned by id stay in place when they are joined or grouped on that id and further keys.
+    sites, offered = (side.repartitionById(stretches, "stretch") for side in (sites, offered))
+    yield _within_radius(_entries(offered, plane).join(_probes(sites, plane), _CELL))
+
+
+def _with_reached_cells(sites: DataFrame, plane: _Plane, side: Column) -> DataFrame:
+    """Each site once per cell ``y``, ``x`` of the given side that its radius reaches."""
+    reach = F.col("radius") + _ROUNDING_M
     for axis, metres in (("y", plane.north()), ("x", plane.east())):
         cells = F.sequence(F.floor((metres - reach) / side), F.floor((metres + reach) / side))
-        probes = probes.withColumn(axis, F.explode(cells))
-    return probes.select(*_CELL, "lat", "lon", "radius")
+        sites = sites.withColumn(axis, F.explode(cells))
+    return sites
+
+
+def _probes(sites: DataFrame, plane: _Plane) -> DataFrame:
+    """Each site once per cell that its radius reaches, on its own level."""
+    probes = _with_reached_cells(sites.withColumn("level", F.expr(_LEVEL)), plane, F.expr(_SIDE_M))
+    # Spark estimates an exploded table at the size of its source, and must not broadcast it on that ground.
+    return probes.hint("merge")
 
 
-def _entries(candidates: DataFrame, probes: DataFrame, plane: _Plane, top_level: int) -> DataFrame:
-    """Each candidate in its cell, on every level that some probe searches in the candidate's region."""
-    side, region_m = F.expr(_SIDE_M), max(4**top_level, _REGION_M)
-    searched = probes.groupBy("market", *[F.floor(F.col(axis) * side / region_m).alias(axis) for axis in "yx"])
-    regions = candidates.withColumns({"y": F.floor(plane.north() / region_m), "x": F.floor(plane.east() / region_m)})
-    listed = join_lookup(regions, searched.agg(F.collect_set("level").alias("levels")), ["market", "y", "x"], "inner")
+def _entries(offered: DataFrame, plane: _Plane) -> DataFrame:
+    """Each candidate in its cell, on every one of its ``levels``."""
+    side = F.expr(_SIDE_M)
     cell = {"y": F.floor(plane.north() / side), "x": F.floor(plane.east() / side)}
-    placed = listed.withColumn("level", F.explode("levels")).withColumns(cell)
-    return placed.selectExpr(*_CELL, "lat AS other_lat", "lon AS other_lon", C.ID, "ppm")
+    # A null level joins nothing. For a plain explode, Spark would compute the levels twice more to test them.
+    placed = offered.withColumn("level", F.explode_outer("levels")).withColumns(cell)
+    return placed.selectExpr(*_CELL, *[f"{name} AS other_{name}" for name in ("lat", "lon", C.ID, "ppm")])
+
+
+def _within_radius(pairs: DataFrame) -> DataFrame:
+    distance = distance_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
+    is_near = F.expr(f"abs(lat - other_lat) * {METRES_PER_DEGREE} <= radius + 1") & (distance <= F.col("radius"))
+    return pairs.where(is_near).withColumn("metres", distance)
+
+
+def _nearest(pairs: DataFrame, site: Sequence[str], k: int) -> DataFrame:
+    """Each ``site`` with its ``k`` + 1 nearest candidates in order, as ``near``."""
+    return (
+        first_rows(pairs, site, ["metres", "other_id"], k + 1)
+        .groupBy(*site)
+        .agg(F.expr("sort_array(collect_list(struct(metres, other_id AS id, other_ppm AS ppm))) AS near"))
+    )
+
+
+def _with_value(homes: DataFrame, k: int) -> DataFrame:
+    """Add each home's valuation from the ``k`` first others that are ``near`` its site."""
+    return (
+        homes.withColumn("others", F.expr(f"slice(filter(near, other -> other.id <> id), 1, {k:d})"))
+        .withColumns({"n": F.size("others"), "prices": F.sort_array("others.ppm")})
+        .selectExpr(
+            "*",
+            "n AS n_comparables",
+            "get(others, 0).id AS nearest_id",
+            "get(others, n - 1).metres AS farthest_m",
+            "(get(prices, int((n - 1) div 2)) + get(prices, int(n div 2))) / 2 * area AS estimated_price",
+        )
+    )
 
 
 def _split_off_crowds(sites: DataFrame, candidates: DataFrame, plane: _Plane, k: int) -> tuple[DataFrame, DataFrame]:
@@ -190,4 +265,4 @@ def _split_off_crowds(sites: DataFrame, candidates: DataFrame, plane: _Plane, k:
     pairs = least_ids_at_zero_metres(
         inside.withColumns(position), candidates.withColumns(position), _SITE, math.ceil(_ROUNDING_M / side), k + 1
     )
-    return outside, pairs.withColumn("metres", F.lit(0))
+    return outside, pairs.selectExpr(*_SITE, "0L AS metres", "id AS other_id", "ppm AS other_ppm")

@@ -13,9 +13,12 @@ from homesift.operators import comparables, crowds
 from homesift.operators.nearest import with_nearest
 from homesift.operators.polygons import with_enclosing_district
 from homesift.operators.skew import join_salted
+from homesift.operators.typed import with_types
 from homesift.plans.geography import comparable_listings, listing_hotspots, same_property_clusters, smoothed_price_map
+from homesift.session import HOT_KEY_ROWS, configured
 from tests.builders import advert, frame, outline, write_dataset
 from tests.compare import assert_matches_definition, assert_same_rows, select
+from tests.metrics import recorded_stages
 
 
 def at(name, north_m=0.0, east_m=0.0, day=0.0, **changes):
@@ -50,8 +53,13 @@ def test_a_crowd_with_ids_in_order_of_place_stays_exact_at_about_linear_cost(spa
         pairs[size] += joined.count()
         return joined
 
+    def counting_filter(joined, within_radius=comparables._within_radius):
+        pairs[size] += joined.count()
+        return within_radius(joined)
+
     for module in (comparables, crowds):
         monkeypatch.setattr(module, "join_salted", counting_join)
+    monkeypatch.setattr(comparables, "_within_radius", counting_filter)
     for size in (1_000, 2_000):
         random = Random(size)
         adverts = [at(f"{n:05}", n / size, random.random(), price=3_000_000 + n) for n in range(size)]
@@ -65,6 +73,35 @@ def test_comparables_end_at_ten_kilometres_and_at_their_own_market(spark, tmp_pa
     assert nearest == {"a": "b", "b": "a", "c": None, "house": None, "last year": None}
 
 
+def test_a_home_is_shuffled_a_few_times_and_its_cells_and_pairs_not_at_all(spark, tmp_path):
+    random = Random(2)
+    adverts = [at(f"{n:04}", random.gauss(0, 8_000), random.gauss(0, 8_000), price=3_000_000 + n) for n in range(4_000)]
+    with recorded_stages(spark) as stages:
+        run(comparable_listings, spark, tmp_path, adverts)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 12 * len(adverts)
+
+
+@pytest.mark.parametrize("hot_key_rows", [100_000, 150])
+def test_comparables_are_found_across_stretches_beside_a_dense_area(spark, tmp_path, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(comparables, "_HOMES_PER_STRETCH", 25)
+    random, spreads = Random(3), [0] * 30 + [100] * 300 + [15_000] * 270
+    adverts = [
+        at(f"{random.random():.8f}", random.gauss(0, spread), random.gauss(0, spread), price=3_000_000 + number)
+        for number, spread in enumerate(spreads)
+    ]
+    with configured(spark, {HOT_KEY_ROWS.key: hot_key_rows}):
+        run(comparable_listings, spark, tmp_path, adverts)
+
+
+def test_every_row_of_a_repeated_id_is_valued_and_homes_without_id_time_or_point_are_not(spark):
+    repeated = [*[at("a")] * 7, at("a", 100, area=100), at("", 300, price=4_000_000)]
+    untyped = [at("b", offer=None), at("c", offer=None, price=None)]
+    unusable = [at(None), advert("no time", created=None), advert("no point", lat=None)]
+    valued = comparables.value_by_comparables(with_types(frame(spark, repeated + untyped + unusable)))
+    others = [("", 5, "a", 300, 5e6), ("b", 1, "c", 0, None), ("c", 1, "b", 0, 5e6)]
+    assert_same_rows(valued.collect(), [("a", 0, None, None, None)] * 8 + others)
+
+
 def test_links_end_at_their_limits_and_chain_without_one(spark, tmp_path):
     limits = {
         60: ({"north_m": 50.4}, {"north_m": -50.6}),
