@@ -18,7 +18,7 @@ from homesift.sources import schemas
 from homesift.sources.csv_export import BAD_RECORD, read_export
 from homesift.sources.dataset import Dataset
 from homesift.sources.scratch import materialize, release, scratch_path
-from homesift.sources.tables import conform, save_table
+from homesift.sources.tables import conform, save_table, stored_rows
 from homesift.sources.versioned import VersionedTable
 
 
@@ -43,7 +43,7 @@ def load_csv_export(
     def accounts_for_export(loaded: DataFrame) -> None:
         # The export is parsed a second time only if the first pass met a bad record.
         bad_records = records.where(bad) if seen.get["bad"] else records.limit(0)
-        stored = loaded.count() + save_table(bad_records, f"{output}/bad_records").count()
+        stored = stored_rows(loaded, save_table(bad_records, f"{output}/bad_records"))
         for wanted in (seen.get["records"], expected_rows):
             if wanted not in (None, stored):
                 raise DataError(f"{export_dir} should hold {wanted} records, but {stored} were stored")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from homesift.columns import quoted
 from homesift.errors import DataError
+from homesift.session import configured
 from homesift.sources.files import Folder
 from homesift.sources.keyed import KeyedTable
 from homesift.sources.names import namespace_folder, offer_by_name
@@ -22,6 +23,9 @@ from homesift.sources.schemas import Schema
 from homesift.sources.scratch import materialize
 from homesift.sources.versioned import Check, VersionedTable, is_versioned
 
+# Spark answers a count from the footers of Parquet files only through its V2 reader.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 def is_path(location: str) -> bool:
     return "/" in location or location.endswith(".parquet")
@@ -101,6 +105,14 @@ def stage_temp(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def stored_rows(*tables: DataFrame) -> int:
+    """The total rows of tables that ``save_table`` wrote to folders, as the footers of their files state them."""
+    spark = tables[0].sparkSession
+    folders = {unquote(uri.rpartition("/")[0]) for table in tables for uri in table.inputFiles()}
+    with configured(spark, _COUNT_FROM_FOOTERS):
+        return spark.read.schema(tables[0].schema).parquet(*folders).count()
+
+
 def file_statuses(df: DataFrame) -> DataFrame | None:
     """The ``path``, ``length`` and time ``modified`` of a table's files, none of which is opened for it.
     None if the table is not simply read from files."""

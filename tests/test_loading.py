@@ -14,8 +14,10 @@ from homesift.operators.items import flatten_items
 from homesift.plans.loading import load_csv_export, load_scrape_items, scrape_run_intake
 from homesift.sources.csv_export import write_export
 from homesift.sources.tables import read_table
+from homesift.sources.versioned import VersionedTable
 from tests.builders import START, advert, frame, write_dataset
 from tests.compare import assert_same_rows
+from tests.metrics import recorded_stages
 
 HEADER = ",".join(C.FULL_SCRAPE)
 HARD_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', "a\r", "\r\n", "\n\n", "#x", "\\N", "null", "007", "\t,😀"]
@@ -54,6 +56,31 @@ def test_records_of_the_wrong_length_are_set_aside_and_a_reload_changes_nothing(
         load_csv_export(spark, folder, output, expected_rows=4)
 
 
+def test_a_load_reads_each_record_once_and_keeps_null_and_repeated_rows(spark, tmp_path):
+    folder = export(tmp_path, *[f"{HEADER}\n" + f"a{',' * 12}\n{',' * 12}\n" * 250] * 2)
+    with recorded_stages(spark) as stages:
+        loaded = load_csv_export(spark, folder, str(tmp_path / "100% of a+b%20"), expected_rows=1_000)
+    assert 1_000 <= sum(stage.inputRecords() for stage in stages) < 1_010
+    assert_same_rows(loaded.collect(), [("a", *[None] * 12), [None] * 13] * 500)
+
+
+def test_an_export_without_records_empties_both_tables(spark, tmp_path_factory):
+    output = str(tmp_path_factory.mktemp("out"))
+    load_csv_export(spark, export(tmp_path_factory.mktemp("full"), f"{HEADER}\na{',' * 12}\nshort,row\n"), output)
+    empty = export(tmp_path_factory.mktemp("empty"), f"{HEADER}\n")
+    assert load_csv_export(spark, empty, output, expected_rows=0).isEmpty()
+    assert read_table(spark, f"{output}/bad_records").isEmpty()
+
+
+def test_rows_that_are_parsed_but_not_stored_stop_the_load(spark, tmp_path, monkeypatch):
+    def losing_write(table, df, partition_by=(), write=VersionedTable._write):
+        return write(table, df.where("id <> 'b'"), partition_by)
+
+    monkeypatch.setattr(VersionedTable, "_write", losing_write)
+    with pytest.raises(DataError, match="should hold 2 records, but 1 were stored"):
+        load_csv_export(spark, export(tmp_path, f"{HEADER}\na{',' * 12}\nb{',' * 12}\n"))
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     header = ",".join(["floor", *(name.upper() for name in reversed(C.FULL_SCRAPE))])
     folder = export(tmp_path, f'{header}\r\n3,"two\r\nlines"{"," * 12}a\r\n')
