@@ -37,12 +37,14 @@ def load_csv_export(
     """
     output = output or scratch_path(spark, "csv-load")
     records, bad = read_export(spark, export_dir, line_end=line_end), F.col(BAD_RECORD).isNotNull()
+    # Of a bad record, the first pass notes only the name of its file.
+    noted = records.withColumn(BAD_RECORD, F.when(bad, F.substring_index(F.input_file_name(), "/", -1)))
     seen = Observation()
-    counted = records.observe(seen, F.count("*").alias("records"), F.count_if(bad).alias("bad"))
+    counted = noted.observe(seen, F.count("*").alias("records"), F.collect_set(BAD_RECORD).alias("bad_files"))
 
     def accounts_for_export(loaded: DataFrame) -> None:
-        # The export is parsed a second time only if the first pass met a bad record.
-        bad_records = records.where(bad) if seen.get["bad"] else records.limit(0)
+        # A file is parsed a second time only if the first pass met a bad record in it.
+        bad_records = records.where(records.metadataColumn("_metadata").file_name.isin(*seen.get["bad_files"]) & bad)
         stored = stored_rows(loaded, save_table(bad_records, f"{output}/bad_records"))
         for wanted in (seen.get["records"], expected_rows):
             if wanted not in (None, stored):

@@ -64,6 +64,19 @@ def test_a_load_reads_each_record_once_and_keeps_null_and_repeated_rows(spark, t
     assert_same_rows(loaded.collect(), [("a", *[None] * 12), [None] * 13] * 500)
 
 
+def test_only_files_with_bad_records_are_parsed_again(spark, tmp_path):
+    whole = f"{HEADER},_metadata\n" + f"{'a' * 200}{',' * 13}own\n" * 2_000
+    folder, output = export(tmp_path, *[whole] * 9), str(tmp_path / "out")
+    (tmp_path / "export" / "+50% #2 Plzeň.csv").write_text(whole + "short,row\n" * 2)
+    with recorded_stages(spark) as stages:
+        loaded = load_csv_export(spark, folder, output, expected_rows=20_002)
+    assert loaded.columns == [*C.FULL_SCRAPE, "_metadata"] and loaded.where("_metadata = 'own'").count() == 20_000
+    set_aside = read_table(spark, f"{output}/bad_records")
+    assert set_aside.columns == [*loaded.columns, "bad_record"]
+    assert [row.bad_record.strip() for row in set_aside.collect()] == ["short,row"] * 2
+    assert sum(stage.inputBytes() for stage in stages) < 13 * len(whole)
+
+
 def test_an_export_without_records_empties_both_tables(spark, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("out"))
     load_csv_export(spark, export(tmp_path_factory.mktemp("full"), f"{HEADER}\na{',' * 12}\nshort,row\n"), output)
